@@ -50,6 +50,11 @@ def parse_flag(text: str) -> str:
     return first_match(words, parse_binary(text))
 
 
+def is_csv_record(line: str) -> str:
+    """Whether every cell is either free of quotes or wholly enclosed in them."""
+    return f"{line} RLIKE {literal(_RECORD)}"
+
+
 def csv_cells(line: str) -> str:
     """The cells of one CSV record, empty ones as null; null if the record is wrongly quoted.
 
@@ -58,4 +63,4 @@ def csv_cells(line: str) -> str:
     raw = f"regexp_extract_all(concat({line}, ','), {literal(f'({_CELL}),')}, 1)"
     inside_quotes = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
     value = f"""nullif(if(startswith(cell, '"'), {inside_quotes}, cell), '')"""
-    return f"if({line} RLIKE {literal(_RECORD)}, transform({raw}, cell -> {value}), NULL)"
+    return f"if({is_csv_record(line)}, transform({raw}, cell -> {value}), NULL)"

@@ -1,6 +1,7 @@
 """Rounding, ratios and order-preserving buckets."""
 
-BUCKETS_PER_DOUBLING = 4096
+# Fourteen binary digits make buckets about 0.01% wide.
+BUCKET_BITS = 14
 
 
 def round_even(value: str, decimals: int) -> str:
@@ -18,11 +19,14 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce(try_divide({numerator}, {denominator}), 0D)"
 
 
-def magnitude_bucket(value: str) -> str:
-    """A number that never falls as ``value`` rises and changes with every 0.02% of it."""
-    doublings_above_smallest_double = f"log2(abs({value})) + 1075"
-    steps = f"floor(({doublings_above_smallest_double}) * {BUCKETS_PER_DOUBLING})"
-    return f"coalesce(bigint(signum({value})) * {steps}, 0)"
+def magnitude_bucket(value: str, bits: int = BUCKET_BITS) -> str:
+    """``value`` rounded to its leading binary digits, which never falls as the value rises.
+
+    This is Veltkamp's splitting. Values beyond 1e290 share a bucket so that it cannot overflow.
+    """
+    bounded = f"least(greatest({value}, -1e290), 1e290)"
+    inflated = f"{bounded} * {2 ** (53 - bits) + 1}D"
+    return f"({inflated} - ({inflated} - {bounded}))"
 
 
 def odds_bucket(probability: str) -> str:

@@ -4,32 +4,40 @@ A scope is a ``(province, culture)`` struct in which null means "any". A null na
 matches nothing, so a row with one simply belongs to fewer scopes.
 """
 
-from sillon.functions.sql import first_match, listed, record
+from collections.abc import Sequence
 
-ANY = "string(NULL)"
+from sillon.functions.sql import first_match, listed, literal, record
 
+# A kind of scope is given by the names that it restricts.
+Kind = tuple[str, ...]
+PROVINCE_CROP: Kind = ("province", "culture")
+CROP: Kind = ("culture",)
+PROVINCE: Kind = ("province",)
+EVERYTHING: Kind = ()
 
-def scope_of(province: str = ANY, culture: str = ANY) -> str:
-    """The scope restricted to the given names."""
-    return record(province=province, culture=culture)
+# What reports call each kind, from the narrowest to the widest.
+KIND_NAMES = {PROVINCE_CROP: "province_crop", CROP: "crop", PROVINCE: "province", EVERYTHING: "all"}
 
 
-# From the narrowest to the widest.
-PROVINCE_CROP = scope_of("province", "culture")
-CROP = scope_of(culture="culture")
-PROVINCE = scope_of(province="province")
-EVERYTHING = scope_of()
+def scope_of(kind: Kind) -> str:
+    """The row's scope of this kind, or null if the row lacks one of its names."""
+    scope = record(**{name: name if name in kind else "string(NULL)" for name in PROVINCE_CROP})
+    return f"if({_all_known(kind)}, {scope}, NULL)"
 
-# Gives a row once for each scope it belongs to.
-EACH_SCOPE = f"explode(array_distinct(array({listed([PROVINCE_CROP, CROP, PROVINCE, EVERYTHING])})))"
+
+def each_scope(kinds: Sequence[Kind] = tuple(KIND_NAMES)) -> str:
+    """A generator that gives a row once for each scope of these kinds that it belongs to."""
+    scopes = [f"if({_all_known(kind)}, array({scope_of(kind)}), array())" for kind in kinds]
+    return f"explode(concat({listed(scopes)}))"
 
 
 def scope_name(scope: str) -> str:
     """Which kind of scope this is."""
-    by_province, by_crop = f"{scope}.province IS NOT NULL", f"{scope}.culture IS NOT NULL"
-    kinds = [
-        (f"{by_province} AND {by_crop}", "'province_crop'"),
-        (by_crop, "'crop'"),
-        (by_province, "'province'"),
-    ]
-    return first_match(kinds, "'all'")
+    return first_match(
+        (_all_known([f"{scope}.{field}" for field in kind]), literal(name))
+        for kind, name in KIND_NAMES.items()
+    )
+
+
+def _all_known(names: Sequence[str]) -> str:
+    return " AND ".join(f"{name} IS NOT NULL" for name in names) or "true"

@@ -39,10 +39,14 @@ class History:
 
         Identical cases settle the matter, so only plots without any are searched for neighbours.
         """
-        matched = self._while_indexing(with_exact_matches(plots, keys, self.cases))
+        matched, index = concurrently(
+            plots.sparkSession,
+            lambda: materialize(with_exact_matches(materialize(plots), keys, self.cases)),
+            lambda: self.index,
+        )
         # Distances have nine decimals. Adding them as whole numbers keeps the grade limits exact.
         steps = "aggregate(neighbours, 0D, (total, one) -> total + rint(one.distance * 1e9))"
-        near = self.index.nearest(matched.where("n_matches = 0"), keys).selectExpr(
+        near = index.nearest(matched.where("n_matches = 0"), keys).selectExpr(
             *keys,
             f"array_size(array_remove(neighbours.{LABEL}, 0)) / array_size(neighbours) AS near_rate",
             f"{steps} / array_size(neighbours) / 1e9 AS near_distance",
@@ -63,9 +67,14 @@ class History:
 
     def supporting_cases(self, plots: DataFrame, key: str) -> DataFrame:
         """The cases behind each plot's evidence: its first identical ones, else its nearest."""
-        exact = self._while_indexing(first_matches(plots, [key], self.cases, SHOWN_MATCHES))
+        plots = materialize(plots.select(key, *INPUTS))
+        exact, index = concurrently(
+            plots.sparkSession,
+            lambda: materialize(first_matches(plots, [key], self.cases, SHOWN_MATCHES)),
+            lambda: self.index,
+        )
         others = plots.join(exact, key, "left_anti")
-        near = ranked_neighbours(self.index.nearest(others, [key]), [key])
+        near = ranked_neighbours(index.nearest(others, [key]), [key])
         shown = [key, "rank_no", "row_id"]
         return (
             exact.selectExpr(*shown, "true AS is_exact", "0D AS distance")
@@ -73,9 +82,6 @@ class History:
             .join(self.cases, "row_id")
         )
 
-    def _while_indexing(self, frame: DataFrame) -> DataFrame:
-        return concurrently(frame.sparkSession, lambda: materialize(frame), lambda: self.index)[0]
-
 
 def blend(evidenced: DataFrame, model_probability: str) -> DataFrame:
     """Add ``model_probability``, and ``final_probability`` as its weighted mean with history's."""

@@ -4,6 +4,7 @@ Every input is an axis, and the distance adds up the differences along the axes.
 out on their axis and their difference is capped at the weight of a mismatch.
 """
 
+import math
 from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -12,18 +13,17 @@ import pyarrow as pa
 
 # Distances are compared in whole steps, that is at nine decimals.
 STEPS_PER_UNIT = 1e9
-NOT_FOUND = complex(np.inf, np.inf)
+NOT_FOUND = np.iinfo(np.int64).max
 
-MIN_BOX_CASES = 160
+MIN_BOX_CASES = 384
 PAIRS_AT_ONCE = 32_768
-PLOTS_AT_ONCE = 4_096
+PLOTS_AT_ONCE = 8_192
 
 
 @dataclass(frozen=True)
 class CellSearch:
     """The columns and weights of a search for ``count`` neighbours."""
 
-    keys: Sequence[str]
     scaled: Sequence[str]
     flags: Mapping[str, float]
     names: Mapping[str, float]
@@ -31,31 +31,34 @@ class CellSearch:
     count: int
 
     def run(self, plots: pa.Table, cases: pa.Table) -> pa.Table:
-        """Each plot's keys and its ``neighbours`` in this cell, by distance and then ``row_id``."""
-        cases = cases.sort_by("row_id").combine_chunks()
+        """Each ``plot`` and its ``neighbours`` in this cell, by distance and then ``row_id``."""
+        cases = cases.sort_by("row_id")
         axes = [*self.scaled, *self.flags, *self.names]
         caps = np.array([self.names.get(axis, np.inf) for axis in axes])
         points = np.array([self._coordinates(axis, plots, cases) for axis in axes])
-        asked, known = points[:, : len(plots)], points[:, len(plots) :]
+        asked, known = points[:, : len(plots)].copy(), points[:, len(plots) :].copy()
         radius = plots["radius"].to_numpy() * STEPS_PER_UNIT
+        measurable = plots["measurable"].to_numpy()
+        usual = {axes.index(f): plots[f"usual_{f}"].to_numpy() * w for f, w in self.flags.items()}
 
+        chosen = np.full((len(plots), self.count), -1)
+        steps = np.full(chosen.shape, np.nan)
         scope_axes = [axes.index("province"), axes.index("culture")]
-        restricted = [plots["same_province"].to_numpy(), plots["same_crop"].to_numpy()]
-        wanted = np.where(restricted, asked[scope_axes], -1).T
-        scopes, scope_of_plot = np.unique(wanted, axis=0, return_inverse=True)
-        best = np.empty((len(plots), self.count), complex)
-        for scope_no, scope in enumerate(scopes[:, :, None]):
-            members = np.flatnonzero(scope_of_plot == scope_no)
-            rows = np.flatnonzero(((scope < 0) | (scope == known[scope_axes])).all(axis=0))
+        for members, rows in _scopes(plots, asked[scope_axes], known[scope_axes]):
+            chosen[members, : len(rows)] = rows[: self.count]
+            members = members[measurable[members]]
+            if not len(members) or not len(rows):
+                continue
             eligible = known.take(rows, axis=1)
-            for flag, weight in self.flags.items():
-                usual = plots[f"usual_{flag}"][members[0]].as_py()
-                np.nan_to_num(eligible[axes.index(flag)], copy=False, nan=usual * weight)
-            box_size = max(MIN_BOX_CASES, PAIRS_AT_ONCE // len(members))
+            for axis, fills in usual.items():
+                eligible[axis, np.isnan(eligible[axis])] = fills[members[0]]
+            # Small boxes take time to make, which only many plots repay.
+            box_size = max(MIN_BOX_CASES, 64 * math.isqrt(len(rows) // len(members)))
             boxes = list(_boxes(eligible, rows, caps, box_size, self.count))
-            for part in np.array_split(members, -(-len(members) // PLOTS_AT_ONCE)):
-                best[part] = _nearest(asked.take(part, axis=1), radius[part], boxes, caps, self.count)
-        return plots.select(self.keys).append_column("neighbours", self._as_lists(best, cases))
+            for part in _in_parts(members, PLOTS_AT_ONCE):
+                found = _nearest(asked.take(part, axis=1), radius[part], boxes, len(cases), self.count)
+                chosen[part], steps[part] = found
+        return pa.table({"plot": plots["plot"], "neighbours": self._lists(chosen, steps, cases)})
 
     def _coordinates(self, axis: str, plots: pa.Table, cases: pa.Table) -> np.ndarray:
         values = pa.concat_arrays([*plots[axis].chunks, *cases[axis].chunks])
@@ -64,23 +67,61 @@ class CellSearch:
             return codes.to_numpy() * 2 * self.names[axis]
         return values.to_numpy(zero_copy_only=False) * self.flags.get(axis, 1.0)
 
-    def _as_lists(self, best: np.ndarray, cases: pa.Table) -> pa.ListArray:
-        found = np.isfinite(best.imag)
-        chosen = cases.select(["row_id", self.label]).take(best.imag[found].astype(int))
-        fields = [best.real[found] / STEPS_PER_UNIT, *(column.to_numpy() for column in chosen)]
-        neighbours = pa.StructArray.from_arrays(fields, ["distance", *chosen.column_names])
+    def _lists(self, chosen: np.ndarray, steps: np.ndarray, cases: pa.Table) -> pa.ListArray:
+        found = chosen >= 0
+        distances = pa.array(steps[found] / STEPS_PER_UNIT, from_pandas=True)
+        details = cases.select(["row_id", self.label]).take(chosen[found])
+        fields = [distances, *(column.combine_chunks() for column in details)]
+        neighbours = pa.StructArray.from_arrays(fields, ["distance", *details.column_names])
         return pa.ListArray.from_arrays(np.r_[0, found.sum(axis=1).cumsum()], neighbours)
 
 
+class _Box:
+    """Some nearby cases and the smallest box around them."""
+
+    def __init__(self, points: np.ndarray, rows: np.ndarray, caps: np.ndarray) -> None:
+        self.rows, self._caps = rows, caps[:, None]
+        self._low, self._high = points.min(axis=1)[:, None], points.max(axis=1)[:, None]
+        self._varying = (self._low < self._high).ravel()
+        self._points = points[self._varying]
+
+    def gaps(self, asked: np.ndarray) -> np.ndarray:
+        """How far each plot lies outside the box, on each axis."""
+        return np.maximum(self._low - asked, asked - self._high).clip(0, self._caps)
+
+    def distances(self, asked: np.ndarray) -> np.ndarray:
+        """The distance from each plot to each case."""
+        total = self.gaps(asked)[~self._varying].sum(axis=0)[:, None].repeat(len(self.rows), axis=1)
+        for mine, theirs, (cap,) in zip(asked[self._varying], self._points, self._caps[self._varying]):
+            term = np.subtract.outer(mine, theirs)
+            total += np.abs(term, out=term) if cap == np.inf else (term != 0) * cap
+        return total
+
+
+def _in_parts(items: np.ndarray, size: int) -> list[np.ndarray]:
+    return [items[start : start + size] for start in range(0, len(items), size)]
+
+
+def _scopes(
+    plots: pa.Table, asked: np.ndarray, known: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The plots of each scope and the cases in it, given the province and crop of both."""
+    restricted = [plots["same_province"].to_numpy(), plots["same_crop"].to_numpy()]
+    scopes, scope_of = np.unique(np.where(restricted, asked, -1), axis=1, return_inverse=True)
+    for scope_no, scope in enumerate(scopes.T[:, :, None]):
+        inside = ((scope < 0) | (scope == known)).all(axis=0)
+        yield np.flatnonzero(scope_of == scope_no), np.flatnonzero(inside)
+
+
 def _boxes(
     points: np.ndarray, rows: np.ndarray, caps: np.ndarray, size: int, count: int
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+) -> Iterator[_Box]:
     """Halve the cases along their widest axis until each part has at most ``size`` of them."""
-    pending = [(points, rows)] if len(rows) else []
+    pending = [(points, rows)]
     while pending:
         points, rows = pending.pop()
         if len(rows) <= size:
-            yield points, rows
+            yield _Box(points, rows, caps)
             continue
         shifted = points - points[:, :1]
         values = shifted[np.minimum(shifted.std(axis=1), caps / 2).argmax()]
@@ -89,41 +130,32 @@ def _boxes(
             pending += [(points.compress(side, axis=1), rows[side]) for side in (below, ~below)]
         else:
             # Identical cases tie for every plot, so only the earliest can ever be chosen.
-            yield points[:, :count], rows[:count]
+            yield _Box(points[:, :count], rows[:count], caps)
 
 
 def _nearest(
-    asked: np.ndarray,
-    radius: np.ndarray,
-    boxes: Sequence[tuple[np.ndarray, np.ndarray]],
-    caps: np.ndarray,
-    count: int,
-) -> np.ndarray:
-    """Each plot's best cases as ``distance + row * 1j``, which numpy orders by distance, then row."""
-    best = np.full((asked.shape[1], count), NOT_FOUND)
-    if not boxes:
-        return best
-    gaps = np.empty((len(boxes), asked.shape[1]))
-    for gap, (points, _) in zip(gaps, boxes):
-        closest = asked.clip(points.min(axis=1)[:, None], points.max(axis=1)[:, None])
-        gap[:] = np.minimum(np.abs(asked - closest), caps[:, None]).sum(axis=0) * STEPS_PER_UNIT
-
-    def scan(box: int, visitors: np.ndarray) -> None:
-        if not visitors.any():
-            return
-        points, rows = boxes[box]
-        distances = np.zeros((visitors.sum(), len(rows)))
-        for mine, theirs, cap in zip(asked[:, visitors, None], points, caps):
-            distances += np.abs(mine - theirs) if np.isinf(cap) else (mine != theirs) * cap
-        offers = np.hstack([best[visitors], np.rint(distances * STEPS_PER_UNIT) + rows * 1j])
-        offers.partition(count - 1, axis=1)
-        best[visitors] = offers[:, :count]
+    asked: np.ndarray, radius: np.ndarray, boxes: Sequence[_Box], n_cases: int, count: int
+) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each plot's best cases within its radius (-1 for none), and their distances."""
+    gaps = np.array([box.gaps(asked).sum(axis=0) for box in boxes]) * STEPS_PER_UNIT
+    home = gaps.argmin(axis=0)
+    # Counted from the closest box, a distance and a row fit one integer that orders by both.
+    origin = np.floor(gaps.min(axis=0))
+    best = np.full((len(home), count), NOT_FOUND)
+    limit = radius + 1
+
+    def scan(box: _Box, visitors: np.ndarray) -> None:
+        for part in _in_parts(np.flatnonzero(visitors), PAIRS_AT_ONCE // len(box.rows) + 1):
+            steps = np.rint(box.distances(asked[:, part]) * STEPS_PER_UNIT) - origin[part, None]
+            offers = steps.clip(0, NOT_FOUND // (2 * n_cases)).astype(np.int64) * n_cases + box.rows
+            best[part] = np.partition(np.hstack([best[part], offers]), count - 1)[:, :count]
+            limit[part] = np.minimum(limit[part], origin[part] + best[part, -1] // n_cases + 1)
 
     # The closest box gives each plot a tight limit, which most other boxes then fail to meet.
-    home = gaps.argmin(axis=0)
-    for box in range(len(boxes)):
-        scan(box, home == box)
-    for box, gap in enumerate(gaps):
-        scan(box, (home != box) & (gap <= np.minimum(radius, best[:, -1].real) + 1))
-    best[best.real > radius[:, None] + 1] = NOT_FOUND
-    return np.sort(best, axis=1)
+    for number, box in enumerate(boxes):
+        scan(box, home == number)
+    for number, box in enumerate(boxes):
+        scan(box, (home != number) & (gaps[number] <= limit))
+    best.sort(axis=1)
+    steps = origin[:, None] + best // n_cases
+    return np.where((best < NOT_FOUND) & (steps <= limit[:, None]), best % n_cases, -1), steps

@@ -34,7 +34,7 @@ class CellSizes:
 
 
 def block_roots(blocks: DataFrame, sizes: CellSizes) -> DataFrame:
-    """The ``root`` of each block, named after its first row, and whether it is ``oversized``."""
+    """Add the ``root`` of each block, named after its first row, and whether it is ``oversized``."""
     in_crop = "PARTITION BY culture ORDER BY first_row_id"
     packed_before = f"sum(if(oversized, 0, n_rows)) OVER ({in_crop}) - n_rows"
     pack = f"if(oversized, -row_number() OVER ({in_crop}), ({packed_before}) DIV {sizes.packed_cases})"
@@ -42,7 +42,7 @@ def block_roots(blocks: DataFrame, sizes: CellSizes) -> DataFrame:
         blocks.selectExpr("*", f"n_rows > {sizes.max_cases} AS oversized")
         .selectExpr("*", f"{pack} AS pack")
         .withColumns(columns(root="min(first_row_id) OVER (PARTITION BY culture, pack)"))
-        .select("province", "culture", "root", "oversized")
+        .drop("pack")
     )
 
 

@@ -8,7 +8,7 @@ from sillon.domain import LABEL, MODELS, probability_column
 from sillon.functions.labels import model_name, model_order
 from sillon.functions.numbers import ratio_or_zero
 from sillon.functions.sql import as_rows, columns, literal, named, record
-from sillon.operators.roc import FALLING_BUCKET, score_groups
+from sillon.operators.roc import FALLING_BUCKET, score_groups, with_every_model
 
 # The decision thresholds that users can choose from, in percent.
 SELECTABLE_THRESHOLDS = range(30, 81, 5)
@@ -120,9 +120,8 @@ def model_metrics(scored: DataFrame) -> DataFrame:
         .groupBy("model_key", "bucket")
         .agg(*named(good="sum(good)", bad="sum(bad)", won="sum(bad * (above + good / 2))", **outcomes))
     )
-    listing = scored.sparkSession.sql(f"SELECT explode({literal(MODELS)}) AS model_key")
     return (
-        buckets.unionByName(listing, allowMissingColumns=True)
+        with_every_model(buckets)
         .withColumns(good_above("PARTITION BY model_key ORDER BY bucket"))
         .groupBy("model_key")
         .agg(

@@ -5,7 +5,7 @@ with a whole province. So both sides are keyed by a hash of their inputs on a fi
 that lies within tolerance of a grid line is also tried on the other side of it.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,17 +16,22 @@ from sillon.operators.ordering import first_rows
 
 TOLERANCE = 1e-9
 GRID_STEPS_PER_UNIT = 10_000
+MAX_BROADCAST_KEYS = 1_000_000
 
 HAS_ALL_NUMBERS = "(" + " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_INPUTS) + ")"
 
 
 def with_exact_matches(plots: DataFrame, keys: Sequence[str], history: DataFrame) -> DataFrame:
     """Add the number of identical past cases, their success rate and the first of them."""
-    forms = history.groupBy(*INPUTS).agg(
-        *named(n_cases="count(*)", n_good=f"sum({LABEL})", first_row_id="min(row_id)")
+    probes = _probes(plots, keys)
+    # Copies are counted before the join, so much-repeated plots and cases cannot multiply.
+    forms = (
+        _candidates(history, probes)
+        .groupBy("form_key", *INPUTS)
+        .agg(*named(n_cases="count(*)", n_good=f"sum({LABEL})", first_row_id="min(row_id)"))
     )
     matches = (
-        _matching(plots, keys, forms)
+        _matching(probes, forms)
         .groupBy(*named(**{key: f"plot.{key}" for key in keys}))
         .agg(
             *named(
@@ -44,32 +49,44 @@ def first_matches(
     plots: DataFrame, keys: Sequence[str], history: DataFrame, count: int
 ) -> DataFrame:
     """The ``row_id`` and ``rank_no`` of each plot's first ``count`` identical past cases."""
-    earliest = first_rows(history, INPUTS, "row_id", count).select("row_id", *INPUTS)
-    matches = _matching(plots, keys, earliest).select(*(f"plot.{key}" for key in keys), "row_id")
+    probes = _probes(plots, keys)
+    earliest = first_rows(_candidates(history, probes), ["form_key", *INPUTS], "row_id", count)
+    matches = _matching(probes, earliest).select(*(f"plot.{key}" for key in keys), "row_id")
     return first_rows(matches, keys, "row_id", count)
 
 
-def _matching(plots: DataFrame, keys: Sequence[str], cases: DataFrame) -> DataFrame:
-    def grid(value: str) -> str:
-        return f"rint(({value}) * {GRID_STEPS_PER_UNIT}D)"
+def _grid(value: str) -> str:
+    return f"rint(({value}) * {GRID_STEPS_PER_UNIT}D)"
 
-    def form_key(steps: Sequence[str]) -> str:
-        return f"xxhash64({listed([*CATEGORICAL, *(f'int({flag})' for flag in FLAGS), *steps])})"
 
+def _form_key(steps: Iterable[str]) -> str:
+    flags = [f"int({flag})" for flag in FLAGS]
+    return f"xxhash64({listed([*CATEGORICAL, *flags, *steps])}) AS form_key"
+
+
+def _probes(plots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Each ``plot`` under every ``form_key`` that an identical case could have; nearly always one."""
     margin = literal(2 * TOLERANCE)
     probes = plots.where(HAS_ALL_NUMBERS).select(*keys, *INPUTS)
     for name in CONTINUOUS:
-        either_side = f"array({grid(f'{name} - {margin}')}, {grid(f'{name} + {margin}')})"
-        probes = probes.selectExpr("*", f"explode(array_distinct({either_side})) AS step_{name}")
-    probes = probes.selectExpr(
-        f"struct({listed([*keys, *INPUTS])}) AS plot",
-        f"{form_key([f'step_{name}' for name in CONTINUOUS])} AS plot_key",
-    )
-    # Comparing the names as one expression keeps them out of the join key.
-    names_differ = " OR ".join(f"NOT plot.{name} <=> {name}" for name in CATEGORICAL)
-    conditions = [
-        f"plot_key = {form_key([grid(name) for name in CONTINUOUS])}",
-        f"int({names_differ}) = 0",
+        below, above = _grid(f"{name} - {margin}"), _grid(f"{name} + {margin}")
+        steps = f"if({below} = {above}, array({below}), array({below}, {above}))"
+        probes = probes.selectExpr("*", f"explode({steps}) AS step_{name}")
+    plot = f"struct({listed([*keys, *INPUTS])}) AS plot"
+    return probes.selectExpr(plot, _form_key(f"step_{name}" for name in CONTINUOUS))
+
+
+def _candidates(history: DataFrame, probes: DataFrame) -> DataFrame:
+    """History by ``form_key``. Given few enough probes, other keys are dropped before any shuffle."""
+    cases = history.where(HAS_ALL_NUMBERS).selectExpr("*", _form_key(map(_grid, CONTINUOUS)))
+    if probes.count() > MAX_BROADCAST_KEYS:
+        return cases
+    return cases.join(F.broadcast(probes.select("form_key")), "form_key", "left_semi")
+
+
+def _matching(probes: DataFrame, cases: DataFrame) -> DataFrame:
+    agreements = [
+        *(f"plot.{name} <=> {name}" for name in CATEGORICAL),
         *(f"abs(double(plot.{name}) - {name}) <= {literal(TOLERANCE)}" for name in NUMERIC_INPUTS),
     ]
-    return probes.join(cases.where(HAS_ALL_NUMBERS), F.expr(" AND ".join(conditions)))
+    return probes.join(cases, "form_key").where(" AND ".join(agreements))

@@ -47,9 +47,8 @@ class Encoder:
             lambda: _category_frequencies(train),
         )
         figures = {row.colonne: row for row in numeric}
-        if LABEL not in figures:
-            raise ValueError("There are no labelled training rows.")
-        n_rows = figures[LABEL].n_values
+        n_rows = figures[LABEL].n_values if figures else 0
+        n_good = round(figures[LABEL].mean_value * n_rows) if figures else 0
         levels = {name: sorted(frequencies[name]) for name in CATEGORICAL}
         fills = {
             **{name: max(levels[name], key=frequencies[name].get) for name in CATEGORICAL},
@@ -57,7 +56,7 @@ class Encoder:
             **{name: int(name in figures and figures[name].mean_value > 0.5) for name in FLAGS},
         }
         scaling = {name: _scaling_after_fill(figures.get(name), n_rows) for name in CONTINUOUS}
-        return cls(n_rows, round(figures[LABEL].mean_value * n_rows), fills, scaling, levels)
+        return cls(n_rows, n_good, fills, scaling, levels)
 
     @property
     def features(self) -> list[Feature]:

@@ -7,7 +7,7 @@ from sillon.functions import scopes
 from sillon.functions.cleaning import canonical_crop
 from sillon.functions.sql import as_rows, columns, literal, named, record
 from sillon.operators.segments import narrowest_figures
-from sillon.runtime import lookup_table
+from sillon.runtime import precompute
 
 # A scope with fewer labelled rows is too thin to search for similar cases.
 MIN_SCOPE_ROWS = 12
@@ -57,11 +57,11 @@ def history_blocks(history: DataFrame) -> DataFrame:
 def searchable_scopes(blocks: DataFrame) -> DataFrame:
     """The scopes large enough to search, with their size and the commonest value of each flag."""
     usual = {f"usual_{flag}": f"int(sum(lead_{flag}) > 0)" for flag in FLAGS}
-    return lookup_table(
-        blocks.selectExpr("*", f"{scopes.EACH_SCOPE} AS scope")
+    return precompute(
+        blocks.selectExpr("*", f"{scopes.each_scope()} AS scope")
         .groupBy("scope")
         .agg(*named(scope_rows="sum(n_rows)", **usual))
-        .where(f"scope_rows >= {MIN_SCOPE_ROWS} OR scope = {scopes.EVERYTHING}")
+        .where(f"scope_rows >= {MIN_SCOPE_ROWS} OR scope = {scopes.scope_of(scopes.EVERYTHING)}")
     )
 
 

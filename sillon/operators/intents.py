@@ -1,91 +1,111 @@
 """The help chat: learning intents from labelled questions, and answering sessions."""
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import (
-    IDF,
-    CountVectorizer,
-    ElementwiseProduct,
-    IndexToString,
-    Normalizer,
-    StringIndexer,
-)
-from pyspark.ml.functions import vector_to_array
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from sillon.domain import SEED
-from sillon.functions.sql import columns, literal
+from sillon.functions.sql import columns, listed, literal, named
 from sillon.operators.ordering import running_totals
-from sillon.operators.tfidf import terms_of
-from sillon.runtime import concurrently, materialize
+from sillon.operators.softmax import fit_softmax
+from sillon.operators.tfidf import known_terms, learn_vocabulary
+from sillon.runtime import collect_bounded, concurrently, lookup_table, materialize, precompute
 
-# One coefficient per term and intent. The optimiser keeps some twenty copies of them in memory.
-MAX_COEFFICIENTS = 50_000_000
-ITERATIONS = 1000
-TOLERANCE = 1e-8
+MAX_INTENTS = 1_000
+# One coefficient per term and intent. Every task holds them, and the optimiser some forty copies.
+MAX_COEFFICIENTS = 25_000_000
 
 QUIT_WORD = "quit"
 FAREWELL = "La conversation est close. Bonne saison !"
 
+_LENGTH = "sqrt(sum(pow(term_count * idf, 2)))"
+
+
+@dataclass(frozen=True)
+class IntentModel:
+    """The intents, their intercepts, and a vocabulary with each term's ``coefficients``."""
+
+    intents: Sequence[str]
+    intercepts: Sequence[float]
+    vocabulary: DataFrame
+
+    def classify(self, texts: DataFrame, key: str, text: str) -> DataFrame:
+        """Add each text's most probable intent and its ``probability``."""
+        scores = listed(
+            f"sum(term_count * idf * coefficients[{number}]) / {_LENGTH} + {literal(intercept)}"
+            for number, intercept in enumerate(self.intercepts)
+        )
+        known = known_terms(texts, key, text, self.vocabulary)
+        scored = texts.join(known.groupBy(key).agg(*named(scores=f"array({scores})")), key, "left")
+        return (
+            scored.withColumns(columns(scores=f"coalesce(scores, {literal(self.intercepts)})"))
+            .withColumns(columns(best="array_max(scores)"))
+            .selectExpr(
+                *texts.columns,
+                f"{literal(self.intents)}[array_position(scores, best) - 1] AS predicted_intent",
+                "1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)) AS probability",
+            )
+        )
+
 
 def labelled_questions(utterances: DataFrame) -> DataFrame:
     """The corpus: every question that has an intent, repeated and empty ones included."""
     return utterances.where("intent IS NOT NULL")
 
 
-def fit_intents(utterances: DataFrame) -> PipelineModel:
-    """Fit TF-IDF and a multinomial logistic model penalised by half its squared coefficients."""
-    questions = labelled_questions(utterances)
-    corpus = materialize(questions.selectExpr("intent", f"{terms_of('question')} AS _terms"))
-    n_questions = corpus.count()
-    if not n_questions:
-        raise ValueError("There are no labelled questions to learn intents from.")
-    classes, counter = concurrently(
-        corpus.sparkSession,
-        lambda: StringIndexer(inputCol="intent", outputCol="label").fit(corpus),
-        lambda: CountVectorizer(
-            inputCol="_terms", outputCol="_counts", vocabSize=MAX_COEFFICIENTS + 1
-        ).fit(corpus),
-    )
-    counted = counter.transform(classes.transform(corpus))
-    idf = IDF(inputCol="_counts", outputCol="_unused").fit(counted).idf.toArray()
-    if len(idf) * len(classes.labels) > MAX_COEFFICIENTS:
-        raise ValueError(f"{len(idf):,} terms and {len(classes.labels):,} intents are too many.")
-
-    # MLlib's IDF lacks the 1 that keeps a term found in every question from vanishing.
-    weighting = [
-        ElementwiseProduct(scalingVec=idf + 1, inputCol="_counts", outputCol="_products"),
-        Normalizer(inputCol="_products", outputCol="features"),
-    ]
-    learner = LogisticRegression(
-        family="multinomial",
-        regParam=1 / n_questions,
-        standardization=False,
-        maxIter=ITERATIONS,
-        tol=TOLERANCE,
+def fit_intents(utterances: DataFrame) -> IntentModel:
+    """Fit a penalised multinomial logistic model on the TF-IDF weights of the corpus."""
+    spark, corpus = utterances.sparkSession, labelled_questions(utterances)
+    classes, vocabulary = concurrently(
+        spark,
+        lambda: collect_bounded(corpus.select("intent").distinct(), MAX_INTENTS, "intents"),
+        lambda: learn_vocabulary(corpus, "question"),
     )
-    classifier = learner.fit(PipelineModel(weighting).transform(counted))
-    namer = IndexToString(inputCol="prediction", outputCol="predicted_intent", labels=classes.labels)
-    return PipelineModel([counter, *weighting, classifier, namer])
+    intents = sorted(classes["intent"].to_pylist())
+    if not intents:
+        raise ValueError("There are no labelled questions to learn intents from.")
+    terms = collect_bounded(vocabulary, MAX_COEFFICIENTS // len(intents), "distinct terms")
+    terms = terms.sort_by([("doc_count", "descending"), ("term", "ascending")])
+
+    def vocabulary_with(name: str, values: pa.Array) -> DataFrame:
+        return precompute(spark.createDataFrame(terms.append_column(name, [values])))
 
+    numbered = vocabulary_with("feature", pa.array(np.arange(len(terms)) + 1))
+    weights = fit_softmax(_examples(corpus, numbered, intents), len(intents), len(terms) + 1)
+    coefficients = pa.array(list(weights.T[1:]), pa.list_(pa.float64()))
+    return IntentModel(intents, weights[:, 0].tolist(), vocabulary_with("coefficients", coefficients))
 
-def with_intent(texts: DataFrame, text: str, model: PipelineModel) -> DataFrame:
-    """Add the most probable intent of each text and its ``probability``."""
-    classified = model.transform(texts.selectExpr("*", f"{terms_of(text)} AS _terms"))
-    confidence = F.array_max(vector_to_array("probability")).alias("probability")
-    return classified.select(*texts.columns, "predicted_intent", confidence)
+
+def _examples(corpus: DataFrame, numbered: DataFrame, intents: Sequence[str]) -> DataFrame:
+    """The corpus as ``fit_softmax`` takes it. A question without terms has only the intercept."""
+    entries = (
+        known_terms(corpus, "utterance_id", "question", numbered)
+        .groupBy("utterance_id")
+        .agg(*named(entries="collect_list(struct(feature, term_count * idf AS product))", length=_LENGTH))
+    )
+    weights = "transform(entries.product, product -> product / length)"
+    return materialize(
+        corpus.join(entries, "utterance_id", "left").selectExpr(
+            f"array_position({literal(intents)}, intent) - 1 AS class_no",
+            "concat(array(0L), coalesce(entries.feature, array())) AS features",
+            f"concat(array(1D), coalesce({weights}, array())) AS values",
+        )
+    )
 
 
-def answer(messages: DataFrame, model: PipelineModel, replies: DataFrame) -> DataFrame:
+def answer(messages: DataFrame, model: IntentModel, replies: DataFrame) -> DataFrame:
     """Give each message an intent and one of its replies, or the farewell if it quits.
 
     The reply is drawn by a hash of the message id, so a retried task draws the same one.
     """
     drawn = f"replies[int(pmod(xxhash64(message_id, {SEED}), array_size(replies)))]"
+    choices = lookup_table(replies.withColumnRenamed("intent", "predicted_intent"))
     return (
-        with_intent(messages, "body", model)
-        .join(replies.withColumnRenamed("intent", "predicted_intent"), "predicted_intent", "left")
+        model.classify(messages, "message_id", "body")
+        .join(choices, "predicted_intent", "left")
         .withColumns(columns(is_quit=f"lower(body) <=> {literal(QUIT_WORD)}"))
         .selectExpr(
             "message_id",

@@ -34,7 +34,9 @@ GROVES_AT_ONCE = 4
 
 LOGISTIC_ITERATIONS = 1000
 LOGISTIC_TOLERANCE = 1e-12
-LOGISTIC_ROWS_PER_TASK = 60_000
+
+# Every tree level and every iteration is a job, so on little data the number of tasks sets the pace.
+MIN_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -70,9 +72,12 @@ class HoldOut:
         return self.rows.where(f"split = '{split}'")
 
     def examples(self, scaled: bool) -> DataFrame:
-        """The train rows as ``features`` and ``label``."""
+        """The train rows as ``features`` and ``label``, encoded once for MLlib's many passes."""
+        if not self.encoder.n_rows:
+            raise ValueError("There are no labelled observations to train on.")
         encoded = self.encoder.with_vector(self.side("train"), scaled)
-        return encoded.selectExpr("features", f"double({LABEL}) AS label")
+        examples = materialize(encoded.selectExpr("features", f"double({LABEL}) AS label"))
+        return examples.coalesce(max(self.encoder.n_rows // MIN_ROWS_PER_TASK, 2))
 
 
 @dataclass(frozen=True)
@@ -132,12 +137,12 @@ def fit_tree(data: HoldOut, depth: int) -> FittedTrees:
     learner = _tree_learner(
         numTrees=1, maxDepth=depth, maxBins=TREE_BINS, bootstrap=False, featureSubsetStrategy="all"
     )
-    return FittedTrees(data.encoder, [learner.fit(materialize(data.examples(scaled=False)))])
+    return FittedTrees(data.encoder, [learner.fit(data.examples(scaled=False))])
 
 
 def fit_forest(data: HoldOut, sizes: Sequence[int], depth: int) -> FittedTrees:
     """Grow the largest of ``sizes`` in bootstrapped trees; each smaller forest is its beginning."""
-    examples = materialize(data.examples(scaled=False))
+    examples = data.examples(scaled=False)
     ends = sorted({*range(0, max(sizes), GROVE_TREES), *sizes})
     learners = [
         _tree_learner(
@@ -167,9 +172,7 @@ def fit_logistic(data: HoldOut) -> FittedLogistic:
         probabilityCol="_classes",
         predictionCol="_class",
     )
-    # Each iteration is a job, so on little data the number of tasks sets the pace.
-    examples = data.examples(scaled=True).coalesce(max(n_rows // LOGISTIC_ROWS_PER_TASK, 1) + 1)
-    return FittedLogistic(data.encoder, learner.fit(examples))
+    return FittedLogistic(data.encoder, learner.fit(data.examples(scaled=True)))
 
 
 def fit_models(

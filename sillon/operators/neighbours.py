@@ -26,7 +26,7 @@ from sillon.operators.exact_match import HAS_ALL_NUMBERS
 from sillon.operators.history import history_blocks, searchable_scopes, with_search_scope
 from sillon.operators.ordering import first_rows
 from sillon.operators.quantiles import summarize_columns
-from sillon.runtime import concurrently, lookup_table, materialize
+from sillon.runtime import broadcast_if_small, concurrently, lookup_table, materialize, precompute
 
 # Tasks carry this helper with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(cell_search)
@@ -34,6 +34,12 @@ cloudpickle.register_pickle_by_value(cell_search)
 NEIGHBOURS = 25
 NEIGHBOUR_LIST = f"ARRAY<STRUCT<distance: DOUBLE, row_id: BIGINT, {LABEL}: INT>>"
 
+# The extra cell in which a subdivided block keeps its first rows, for plots without distances.
+EARLIEST_NODE = "0L"
+
+# As a struct, a province and crop equal themselves even where one of them is null.
+_BLOCK = "struct(province, culture) AS block"
+
 # What every case of a block adds to a plot's distance by lying in another province or crop.
 _BLOCK_DISTANCE = " + ".join(
     f"if({name} <=> block.{name}, 0D, {literal(DISTANCE_WEIGHTS[name])})"
@@ -73,20 +79,31 @@ class NeighbourIndex:
     def __init__(
         self, history: DataFrame, count: int = NEIGHBOURS, sizes: CellSizes = CellSizes()
     ) -> None:
-        self._history, self._count, self._sizes = history, count, sizes
-        self._axes, (self._searchable, roots, self._routes) = concurrently(
-            history.sparkSession, lambda: _fit_axes(history), lambda: _directory(history, sizes)
+        def directory() -> tuple[DataFrame, DataFrame]:
+            blocks = precompute(block_roots(history_blocks(history), sizes))
+            return blocks, searchable_scopes(blocks)
+
+        self._count, self._sizes = count, sizes
+        self._axes, (blocks, self._searchable) = concurrently(
+            history.sparkSession, lambda: _fit_axes(history), directory
         )
         self._coordinates = [*(axis.coordinate for axis in self._axes.values()), *FLAGS, *CATEGORICAL]
+        lookup = broadcast_if_small(blocks).selectExpr("*", _BLOCK)
+        # Blocks that share a root share their crop, so its first block answers for the wide scopes.
+        self._routes = (
+            lookup.selectExpr("*", f"{scopes.each_scope()} AS scope")
+            .where("scope.province IS NOT NULL OR first_row_id = root")
+            .select("scope", "block", "root", "oversized")
+        )
         self._cases = (
-            history.selectExpr("*", f"{scopes.PROVINCE_CROP} AS block")
-            .join(roots, "block")
+            history.selectExpr("*", _BLOCK)
+            .join(lookup.select("block", "root", "oversized"), "block")
             .selectExpr(
                 "root", f"{TOP_NODE} AS node", "oversized", "row_id", LABEL, *self._coordinates
             )
         )
         self._subdivision = Subdivision({}, [])
-        if not roots.where("oversized").isEmpty():
+        if not blocks.where("oversized").isEmpty():
             self._subdivide()
 
     def nearest(self, plots: DataFrame, keys: Sequence[str], reach: float = 1.0) -> DataFrame:
@@ -98,14 +115,12 @@ class NeighbourIndex:
         A ``reach`` below 1 makes the search approximate: it skips the cells at the edge of a plot's
         limit, which are most of them and seldom hold a neighbour.
         """
-        scoped = with_search_scope(plots.select(*keys, *INPUTS), self._searchable)
-        # The plots' own keys may be called row_id, so they travel under a name of their own.
-        scoped = materialize(
-            scoped.selectExpr(f"struct({listed(keys)}) AS plot", f"* EXCEPT ({listed(keys)})")
-        )
-        searched = self._search(scoped.where(HAS_ALL_NUMBERS), reach)
-        unmeasurable = scoped.where(f"NOT {HAS_ALL_NUMBERS}").join(self._first_cases(), "scope")
-        found = searched.unionByName(unmeasurable.select("plot", "neighbours"))
+        at_home = self._subdivision.locate(self._route(plots, keys))
+        found = self._merge(self._visit(at_home.withColumns(columns(radius="double('inf')"))))
+        if self._subdivision.levels:
+            found = materialize(found)
+            elsewhere = materialize(self._route_further(at_home, found, reach))
+            found = self._merge(found.unionByName(self._visit(elsewhere)))
         return found.select("plot.*", "neighbours")
 
     def _subdivide(self) -> None:
@@ -116,36 +131,39 @@ class NeighbourIndex:
         large = materialize(large.drop("rank_no"))
         extents = {name: axis.extent for name, axis in self._axes.items()}
         self._subdivision = Subdivision.fit(large, extents, self._sizes.max_cases)
-        small = self._cases.where("NOT oversized")
-        self._cases = small.unionByName(self._subdivision.locate(large))
+        earliest = first_rows(large, ["root"], "row_id", self._count).drop("rank_no")
+        self._cases = materialize(
+            self._cases.where("NOT oversized")
+            .unionByName(self._subdivision.locate(large))
+            .unionByName(earliest.withColumns(columns(node=EARLIEST_NODE)))
+        )
 
-    def _search(self, scoped: DataFrame, reach: float) -> DataFrame:
-        routed = scoped.join(self._routes, "scope").selectExpr(
+    def _route(self, plots: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """A visit of each plot to each root of its scope."""
+        scoped = with_search_scope(plots.select(*keys, *INPUTS), self._searchable)
+        return scoped.join(self._routes, "scope").selectExpr(
             "root",
-            f"{TOP_NODE} AS node",
-            "block IS NOT NULL AS oversized",
+            f"if(oversized AND NOT {HAS_ALL_NUMBERS}, {EARLIEST_NODE}, {TOP_NODE}) AS node",
+            "oversized",
+            f"struct({listed(keys)}) AS plot",
+            f"{HAS_ALL_NUMBERS} AS measurable",
             f"{_BLOCK_DISTANCE} AS block_distance",
-            "plot",
             "scope.province IS NOT NULL AS same_province",
             "scope.culture IS NOT NULL AS same_crop",
             *(f"usual_{flag}" for flag in FLAGS),
             *self._coordinates,
         )
-        at_home = self._subdivision.locate(routed)
-        found = self._merge(self._visit(at_home.withColumns(columns(radius="double('inf')"))))
-        if not self._subdivision.levels:
-            return found
 
-        found = materialize(found)
+    def _route_further(self, at_home: DataFrame, found: DataFrame, reach: float) -> DataFrame:
+        """A visit of each plot to each other cell that could improve on what it has found."""
         farthest = f"coalesce(get(neighbours, {self._count - 1}).distance, double('inf'))"
         limited = (
-            at_home.where("oversized")
+            at_home.where("oversized AND measurable")
             .join(found.selectExpr("plot", f"{farthest} AS radius"), "plot")
             .withColumns(columns(home="node", node=TOP_NODE))
         )
         nearby = self._subdivision.within(limited, "radius - block_distance", reach)
-        elsewhere = materialize(nearby.where("node <> home").drop("home"))
-        return self._merge(found.unionByName(self._visit(elsewhere)))
+        return nearby.where("node <> home").drop("home")
 
     def _visit(self, visits: DataFrame) -> DataFrame:
         """Search each visit's cell, giving a cell one lane for every ``max_plots`` visitors."""
@@ -158,7 +176,6 @@ class NeighbourIndex:
             "* EXCEPT (oversized, lanes)", "explode(sequence(0, lanes - 1)) AS lane"
         )
         search = cell_search.CellSearch(
-            keys=["plot"],
             scaled=list(self._axes),
             flags={name: DISTANCE_WEIGHTS[name] for name in FLAGS},
             names={name: DISTANCE_WEIGHTS[name] for name in CATEGORICAL},
@@ -170,6 +187,8 @@ class NeighbourIndex:
             return search.run(cell_plots, cell_cases)
 
         schema = visits.selectExpr("plot", f"CAST(NULL AS {NEIGHBOUR_LIST}) AS neighbours").schema
+        # Plots and cases may come from one table. Renaming lets Spark tell their columns apart.
+        cases = cases.toDF(*cases.columns)
         together = visits.groupBy(*CELL, "lane").cogroup(cases.groupBy(*CELL, "lane"))
         return together.applyInArrow(search_cell, schema).where("array_size(neighbours) > 0")
 
@@ -179,16 +198,6 @@ class NeighbourIndex:
         merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self._count})"
         return leading.groupBy("plot").agg(*named(neighbours=merged))
 
-    def _first_cases(self) -> DataFrame:
-        in_block = first_rows(self._history, ["province", "culture"], "row_id", self._count)
-        members = in_block.selectExpr(f"{scopes.EACH_SCOPE} AS scope", "row_id", LABEL)
-        case = record(distance="double(NULL)", row_id="row_id", **{LABEL: LABEL})
-        return (
-            first_rows(members, ["scope"], "row_id", self._count)
-            .groupBy("scope")
-            .agg(*named(neighbours=f"sort_array(collect_list({case}))"))
-        )
-
 
 def ranked_neighbours(found: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The result of ``NeighbourIndex.nearest`` with one row per neighbour, numbered from 1."""
@@ -202,18 +211,3 @@ def _fit_axes(history: DataFrame) -> Mapping[str, Axis]:
     figures = summarize_columns(history, CONTINUOUS).collect()
     axes = {row.colonne: Axis(row.colonne, row.min_value, row.max_value, row.q50) for row in figures}
     return {name: axes[name] for name in CONTINUOUS if name in axes}
-
-
-def _directory(history: DataFrame, sizes: CellSizes) -> Sequence[DataFrame]:
-    """Lookup tables of the searchable scopes, each block's root, and the roots of each scope."""
-    blocks = lookup_table(history_blocks(history))
-    roots = block_roots(blocks, sizes)
-    by_block = roots.selectExpr(f"{scopes.PROVINCE_CROP} AS block", "root", "oversized")
-    own_block = f"if(oversized, {scopes.PROVINCE_CROP}, NULL) AS block"
-    by_scope = roots.selectExpr(f"{scopes.EACH_SCOPE} AS scope", "root", own_block).distinct()
-    return concurrently(
-        history.sparkSession,
-        lambda: searchable_scopes(blocks),
-        lambda: lookup_table(by_block),
-        lambda: lookup_table(by_scope),
-    )

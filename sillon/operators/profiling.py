@@ -9,7 +9,8 @@ from sillon.functions.labels import class_name
 from sillon.functions.numbers import magnitude_bucket, percent_of, round_even
 from sillon.functions.sql import as_rows, literal, named, record
 from sillon.operators.ordering import with_rank
-from sillon.operators.quantiles import long_values, summarize, summarize_columns, value_counts
+from sillon.operators.quantiles import QUARTILES, long_values, summarize, summarize_columns
+from sillon.runtime import broadcast_if_small
 
 WHISKER_REACH = 1.5
 
@@ -29,7 +30,7 @@ def missing_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
 
 def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    return for_every_column(summarize_columns(rows, measures), measures).selectExpr(
+    return for_every_column(summarize_columns(rows, measures, QUARTILES), measures).selectExpr(
         "colonne",
         "coalesce(n_values, 0) AS n_values",
         "mean_value",
@@ -133,18 +134,17 @@ def success_rate(rows: DataFrame, flag: str, practice: str) -> DataFrame:
 def box_plot(rows: DataFrame, group: str, measure: str) -> DataFrame:
     """Quartiles, whiskers and outlier count of a measure for each non-null key."""
     values = rows.where(f"{group} IS NOT NULL").selectExpr(group, f"{measure} AS value")
-    counts = value_counts(values, [group])
-    boxes = summarize(counts, [group]).select(group, "n_values", "q25", "q50", "q75")
+    boxes = broadcast_if_small(summarize(values, [group], QUARTILES))
     reach = f"{literal(WHISKER_REACH)} * (q75 - q25)"
     inside = f"value BETWEEN {round_even(f'q25 - {reach}', 9)} AND {round_even(f'q75 + {reach}', 9)}"
     return (
-        counts.join(boxes, group)
-        .groupBy(*boxes.columns)
+        values.join(boxes, group)
+        .groupBy(group, "n_values", *QUARTILES)
         .agg(
             *named(
                 whisker_low=f"min(if({inside}, value, NULL))",
                 whisker_high=f"max(if({inside}, value, NULL))",
-                n_outliers=f"sum(if({inside}, 0, frequency))",
+                n_outliers=f"count_if(NOT {inside})",
             )
         )
     )

@@ -1,62 +1,120 @@
-"""Exact quantiles that never gather a group's values in one place.
+"""Exact quantiles that neither gather a group's values in one place nor shuffle them all.
 
 Spark's ``percentile`` and ``median`` keep every distinct value of a group in one task's memory.
-Here equal values are counted first, and the counts are accumulated across tasks.
+Here one pass builds a fine histogram, which shows the bucket that holds each wanted rank. Measured
+values are seldom finer than the buckets, so that usually settles it. Otherwise a second pass ranks
+the values of those few buckets.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from sillon.functions.numbers import magnitude_bucket
-from sillon.functions.sql import literal, named
+from sillon.functions.sql import columns, listed, literal, named, record
 from sillon.operators.ordering import running_totals
+from sillon.runtime import broadcast_if_small, precompute
 
+MEDIAN = {"q50": 0.5}
+QUARTILES = {"q25": 0.25, "q50": 0.5, "q75": 0.75}
 
-def long_values(rows: DataFrame, measures: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
+# A bucket has a million of these finer ones, and each of those half a million possible doubles.
+FINE_BITS = 34
+
+
+def long_values(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     """One row per input row and measure: its name in ``colonne`` and its ``value`` as a double."""
-    doubles = rows.selectExpr(*keep, *(f"double({name}) AS {name}" for name in measures))
-    return doubles.unpivot(list(keep), list(measures), "colonne", "value")
+    doubles = rows.selectExpr(*(f"double({name}) AS {name}" for name in measures))
+    return doubles.unpivot([], None, "colonne", "value")
 
 
-def value_counts(values: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """How often (``frequency``) each non-null ``value`` occurs in each group."""
+def summarize(
+    values: DataFrame, groups: Sequence[str], quantiles: Mapping[str, float] = MEDIAN
+) -> DataFrame:
+    """Size, mean, squared deviations, extremes and interpolated quantiles of ``value`` by group.
+
+    A group without values gives no row.
+    """
     present = values.where("value IS NOT NULL")
-    return present.groupBy(*groups, "value").agg(*named(frequency="count(*)"))
+    bucketed = present.selectExpr(*groups, "value", f"{magnitude_bucket('value')} AS bucket")
+    positions = [f"({literal(fraction)} * (n_values - 1))" for fraction in quantiles.values()]
+    ranks = [f"{side}({position})" for position in positions for side in ("floor", "ceil")]
+    outline = precompute(_outline(bucketed, groups, ranks))
+    if outline.where("exists(wanted, one -> one.low < one.high)").isEmpty():
+        settled = outline.selectExpr("*", "wanted.low AS picks")
+    else:
+        settled = _with_picks(outline, bucketed, groups, len(ranks))
 
+    def interpolated(place: int) -> str:
+        lower, upper, share = f"picks[{2 * place}]", f"picks[{2 * place + 1}]", f"{positions[place]} % 1"
+        return f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * ({share}))"
 
-def summarize(counts: DataFrame, groups: Sequence[str]) -> DataFrame:
-    """Size, mean, squared deviations, extremes and interpolated quartiles from ``value_counts``."""
-    ranked = running_totals(
-        counts,
-        groups,
-        buckets=[magnitude_bucket("value")],
-        order="value",
-        amounts={"seen": "frequency", "mass": "frequency * value"},
-    )
-    squares = "sum(frequency * pow(value - mass_overall / seen_overall, 2))"
-    return ranked.groupBy(*groups).agg(
+    results = [f"{interpolated(place)} AS {name}" for place, name in enumerate(quantiles)]
+    return precompute(settled.selectExpr("* EXCEPT (wanted, picks)", *results))
+
+
+def summarize_columns(
+    rows: DataFrame, measures: Sequence[str], quantiles: Mapping[str, float] = MEDIAN
+) -> DataFrame:
+    """``summarize`` for whole columns, all in the same scan."""
+    return summarize(long_values(rows, measures), ["colonne"], quantiles)
+
+
+def _outline(bucketed: DataFrame, groups: Sequence[str], ranks: Sequence[str]) -> DataFrame:
+    """Each group's moments and, per rank, its bucket's range and how many values to skip in it."""
+    histogram = bucketed.groupBy(*groups, "bucket").agg(
         *named(
-            n_values="sum(frequency)",
-            mean_value="if(count(*) = 1, min(value), max(mass_overall / seen_overall))",
-            squared_deviations=f"if(count(*) = 1, 0D, {squares})",
-            min_value="min(value)",
-            q25=_quantile(0.25),
-            q50=_quantile(0.5),
-            q75=_quantile(0.75),
-            max_value="max(value)",
+            size="count(*)",
+            low="min(value)",
+            high="max(value)",
+            mass="sum(value)",
+            variance="var_pop(value)",
+        )
+    )
+    cumulated = running_totals(histogram, groups, [], "bucket", {"seen": "size", "summed": "mass"})
+    wanted = [
+        record(
+            low=f"min(if(seen > {rank}, low, NULL))",
+            high=f"min(if(seen > {rank}, high, NULL))",
+            skip=f"max(if(seen > {rank}, {rank} - (seen - size), NULL))",
+        )
+        for rank in ranks
+    ]
+    constant = "min(low) = max(high)"
+    squares = "sum(size * (variance + pow(mass / size - mean, 2)))"
+    return (
+        cumulated.withColumns(columns(n_values="seen_overall", mean="summed_overall / seen_overall"))
+        .groupBy(*groups, "n_values")
+        .agg(
+            *named(
+                mean_value=f"if({constant}, min(low), max(mean))",
+                squared_deviations=f"if({constant}, 0D, {squares})",
+                min_value="min(low)",
+                max_value="max(high)",
+                wanted=f"array({listed(wanted)})",
+            )
         )
     )
 
 
-def summarize_columns(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """``summarize`` for whole columns, in one scan. A column without values gives no row."""
-    return summarize(value_counts(long_values(rows, measures), ["colonne"]), ["colonne"])
-
-
-def _quantile(fraction: float) -> str:
-    position = f"({literal(fraction)} * (seen_overall - 1))"
-    lower = f"min(if(seen > floor({position}), value, NULL))"
-    upper = f"min(if(seen > ceil({position}), value, NULL))"
-    share = f"max({position} - floor({position}))"
-    return f"if({lower} = {upper}, {lower}, {lower} * (1 - {share}) + {upper} * {share})"
+def _with_picks(
+    outline: DataFrame, bucketed: DataFrame, groups: Sequence[str], n_ranks: int
+) -> DataFrame:
+    """Add the value at each wanted rank, by ranking the distinct values of the wanted buckets."""
+    key = f"struct({listed(groups)}) AS key"
+    wanted = (
+        broadcast_if_small(outline)
+        .selectExpr(key, "posexplode(wanted) AS (place, one)")
+        .selectExpr("key", f"{magnitude_bucket('one.low')} AS bucket", "place", "one.skip")
+    )
+    counts = (
+        bucketed.selectExpr(key, "bucket", "value")
+        .join(wanted, ["key", "bucket"], "left_semi")
+        .groupBy("key", "bucket", "value")
+        .agg(*named(size="count(*)"))
+    )
+    finer = [magnitude_bucket("value", FINE_BITS)]
+    ranked = running_totals(counts, ["key", "bucket"], finer, "value", {"seen": "size"})
+    each = listed(f"min(if(place = {place} AND seen > skip, value, NULL))" for place in range(n_ranks))
+    picks = ranked.join(wanted, ["key", "bucket"]).groupBy("key").agg(*named(picks=f"array({each})"))
+    return outline.selectExpr("*", key).join(picks, "key").drop("key")

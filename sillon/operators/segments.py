@@ -8,48 +8,44 @@ from pyspark.sql import DataFrame
 from sillon.domain import DEFAULT_SEASON, INPUTS, LABEL
 from sillon.functions import scopes
 from sillon.functions.sql import columns, listed, literal, named, record
-from sillon.operators.quantiles import summarize, value_counts
-from sillon.runtime import concurrently, lookup_table
+from sillon.operators.quantiles import summarize
+from sillon.runtime import broadcast_if_small, concurrently, precompute
 
 
 def narrowest_figures(
-    plots: DataFrame, figures: DataFrame, narrower: Sequence[str], if_empty: Mapping[str, Any]
+    plots: DataFrame, figures: DataFrame, narrower: Sequence[scopes.Kind], if_empty: Mapping[str, Any]
 ) -> DataFrame:
     """Add the row of ``figures`` for the first ``narrower`` scope that has one, else the widest.
 
-    ``figures`` is a lookup table keyed by ``scope``. Its one row for the whole data becomes a
+    ``figures`` is a precomputed table keyed by ``scope``. Its one row for the whole data becomes a
     constant, so that no join has to send every plot to the same key. Where even that row is
     lacking, the figures are those of ``if_empty``, or null.
     """
-    kinds = dict(figures.drop("scope").dtypes)
-    widest = figures.where(f"scope = {scopes.EVERYTHING}").first()
+    types = dict(figures.drop("scope").dtypes)
+    widest = figures.where(f"scope = {scopes.scope_of(scopes.EVERYTHING)}").first()
     known = widest.asDict() if widest else if_empty
     fallback = record(
-        scope=scopes.EVERYTHING,
-        **{name: f"CAST({literal(known.get(name))} AS {kind})" for name, kind in kinds.items()},
+        scope=scopes.scope_of(scopes.EVERYTHING),
+        **{name: f"CAST({literal(known.get(name))} AS {types[name]})" for name in types},
     )
     own_columns, candidates = plots.columns, []
-    for level, scope in enumerate(narrower):
+    for level, kind in enumerate(narrower):
         key, found = f"_scope{level}", f"_found{level}"
-        lookup = figures.selectExpr(f"scope AS {key}", f"struct(scope, {listed(kinds)}) AS {found}")
-        plots = plots.selectExpr("*", f"{scope} AS {key}").join(lookup, key, "left")
+        lookup = broadcast_if_small(figures).selectExpr(
+            f"scope AS {key}", f"struct(scope, {listed(types)}) AS {found}"
+        )
+        plots = plots.selectExpr("*", f"{scopes.scope_of(kind)} AS {key}").join(lookup, key, "left")
         candidates.append(found)
     chosen = f"coalesce({listed([*candidates, fallback])}) AS _chosen"
     return plots.selectExpr(*own_columns, chosen).selectExpr(*own_columns, "_chosen.*")
 
 
-def scope_medians(harvests: DataFrame, measure: str, by: Sequence[str]) -> DataFrame:
-    """The exact ``median`` of a measure for every ``scope`` that the names in ``by`` can form."""
-    names = [name if name in by else f"{scopes.ANY} AS {name}" for name in ("province", "culture")]
-    values = harvests.selectExpr(*names, f"double({measure}) AS value")
-    counts = (
-        value_counts(values, ["province", "culture"])
-        .selectExpr(f"{scopes.EACH_SCOPE} AS scope", "value", "frequency")
-        .groupBy("scope.province", "scope.culture", "value")
-        .agg(*named(frequency="sum(frequency)"))
-    )
-    return summarize(counts, ["province", "culture"]).selectExpr(
-        f"{scopes.PROVINCE_CROP} AS scope", "q50 AS median"
+def scope_medians(harvests: DataFrame, measure: str, narrower: Sequence[scopes.Kind]) -> DataFrame:
+    """The exact median of a measure for each ``scope`` of the narrower kinds, and for all rows."""
+    member_of = scopes.each_scope([*narrower, scopes.EVERYTHING])
+    values = harvests.selectExpr(f"{member_of} AS scope", f"double({measure}) AS value")
+    return summarize(values.select("scope.*", "value"), ["province", "culture"]).selectExpr(
+        "struct(province, culture) AS scope", f"q50 AS {measure}"
     )
 
 
@@ -61,7 +57,7 @@ def scope_sums(harvests: DataFrame, measures: Sequence[str], also_by: Sequence[s
     return (
         harvests.groupBy("province", "culture", *also_by)
         .agg(*named(**partial))
-        .selectExpr(f"{scopes.EACH_SCOPE} AS scope", *also_by, *partial)
+        .selectExpr(f"{scopes.each_scope()} AS scope", *also_by, *partial)
         .groupBy("scope", *also_by)
         .agg(*named(**{name: f"sum({name})" for name in partial}))
     )
@@ -86,11 +82,10 @@ def with_segment_profile(plots: DataFrame, harvests: DataFrame) -> DataFrame:
             )
         )
     )
-    rain = scope_medians(harvests, "pluviometrie_mm", by=["province", "culture"])
-    figures = means.join(rain.withColumnRenamed("median", "pluie_mediane"), "scope", "left")
-    return narrowest_figures(
-        plots, lookup_table(figures), [scopes.PROVINCE_CROP, scopes.PROVINCE], {"observations": 0}
-    )
+    narrower = [scopes.PROVINCE_CROP, scopes.PROVINCE]
+    rain = scope_medians(harvests, "pluviometrie_mm", narrower).toDF("scope", "pluie_mediane")
+    figures = precompute(means.join(rain, "scope", "left"))
+    return narrowest_figures(plots, figures, narrower, {"observations": 0})
 
 
 def segment_means(harvests: DataFrame) -> DataFrame:
@@ -122,7 +117,7 @@ def approximate_scope_medians(harvests: DataFrame, rank_error: float = 0.005) ->
         menages_mediane=median("nb_menages"),
     )
     return (
-        harvests.selectExpr(f"{scopes.EACH_SCOPE} AS member_of", "* EXCEPT (province, culture)")
+        harvests.selectExpr(f"{scopes.each_scope()} AS member_of", "* EXCEPT (province, culture)")
         .groupBy("member_of")
         .agg(*figures)
         .selectExpr(
@@ -135,13 +130,15 @@ def complete_scenarios(scenarios: DataFrame, harvests: DataFrame) -> DataFrame:
     """Give partial plots the latest year, their crop's usual area and their province's households."""
     areas, households, (latest_year,) = concurrently(
         harvests.sparkSession,
-        lambda: lookup_table(scope_medians(harvests, "superficie_ha", by=["culture"])),
-        lambda: lookup_table(scope_medians(harvests, "nb_menages", by=["province"])),
+        lambda: precompute(scope_medians(harvests, "superficie_ha", [scopes.CROP])),
+        lambda: precompute(scope_medians(harvests, "nb_menages", [scopes.PROVINCE])),
         harvests.selectExpr("max(annee)").first,
     )
-    areas = areas.selectExpr("scope", "median AS superficie_ha")
-    households = households.selectExpr("scope", "int(median) AS nb_menages")
     completed = narrowest_figures(scenarios, areas, [scopes.CROP], {})
     completed = narrowest_figures(completed, households, [scopes.PROVINCE], {})
-    period = columns(annee=f"int({literal(latest_year)})", saison=literal(DEFAULT_SEASON))
-    return completed.withColumns(period).select("scenario_id", "scenario", *INPUTS)
+    rest = columns(
+        nb_menages="int(nb_menages)",
+        annee=f"int({literal(latest_year)})",
+        saison=literal(DEFAULT_SEASON),
+    )
+    return completed.withColumns(rest).select("scenario_id", "scenario", *INPUTS)

@@ -53,7 +53,7 @@ def slice_heads(filters: DataFrame, harvests: DataFrame, count: int = PREVIEW_RO
     cell = ["province", "culture", "annee"]
     dated = harvests.where("annee IS NOT NULL")
     leading = materialize(first_rows(dated, cell, "row_id", count).drop("rank_no"))
-    members = leading.selectExpr(f"{scopes.EACH_SCOPE} AS scope", "annee", "row_id")
+    members = leading.selectExpr(f"{scopes.each_scope()} AS scope", "annee", "row_id")
     cells = (
         first_rows(members, ["scope", "annee"], "row_id", count)
         .groupBy("scope", "annee")
@@ -89,7 +89,7 @@ def _selected_cells(filters: DataFrame, cells: DataFrame, how: str) -> DataFrame
             "filter_id",
             "year_from",
             "year_to",
-            f"if({matches_nothing}, NULL, {scopes.PROVINCE_CROP}) AS wanted",
+            f"if({matches_nothing}, NULL, struct(province, culture)) AS wanted",
         )
     )
     return wanted.join(cells, F.expr("wanted = scope AND annee BETWEEN year_from AND year_to"), how)

@@ -1,0 +1,117 @@
+"""Penalised multinomial logistic regression on sparse rows, with the sums done by Spark.
+
+MLlib's ``LogisticRegression`` rescales each feature by its deviation even when told not to. A rare
+term of a long text is then magnified so much that a thousand passes do not reach the optimum. This
+fit runs L-BFGS in the geometry of the features instead and needs a few dozen passes.
+"""
+
+from collections import deque
+from collections.abc import Callable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+MAX_PASSES = 1000
+REMEMBERED_STEPS = 15
+# The fit ends when no coefficient is expected to move by more than this.
+TOLERANCE = 2e-3
+
+# The first features are the commonest. Their overlaps, not just their sizes, shape the geometry.
+COMMON_FEATURES = 384
+# A typical p * (1 - p). It affects the number of passes, not the result.
+CURVATURE = 0.01
+
+# Takes a batch as the row, feature and value of each entry and the class of each row.
+BatchSum = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+Scaling = Callable[[np.ndarray], np.ndarray]
+
+
+def fit_softmax(examples: DataFrame, n_classes: int, n_features: int) -> np.ndarray:
+    """The class-by-feature matrix that minimises the summed log loss plus half its squares.
+
+    ``examples`` has a ``class_no`` and the lists ``features`` and ``values``. Feature 0 is the
+    intercept: it is 1 in every row and is not penalised.
+    """
+    penalised = np.arange(n_features) > 0
+
+    def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
+        sums = _sum_over(examples, _loss_and_gradient(weights), weights.size + 1)
+        shrink = weights * penalised
+        return sums[0] + np.vdot(shrink, shrink) / 2, sums[1:].reshape(weights.shape) + shrink
+
+    scaled = _inverse_curvature(examples, n_features)
+    weights = np.zeros((n_classes, n_features))
+    loss, gradient = objective(weights)
+    steps: deque[tuple[np.ndarray, np.ndarray]] = deque(maxlen=REMEMBERED_STEPS)
+    step = -scaled(gradient) * CURVATURE * n_classes
+    for _ in range(MAX_PASSES):
+        if np.abs(scaled(gradient)).max() < TOLERANCE:
+            return weights
+        new_loss, new_gradient = objective(weights + step)
+        if new_loss < loss or np.vdot(new_gradient, step) < 0:
+            steps.append((step, new_gradient - gradient))
+            weights, loss, gradient = weights + step, new_loss, new_gradient
+            step = _quasi_newton_step(gradient, steps, scaled)
+        else:
+            step = step / 4
+    raise RuntimeError(f"The model did not converge in {MAX_PASSES} passes.")
+
+
+def _sum_over(examples: DataFrame, of_batch: BatchSum, size: int) -> np.ndarray:
+    """One pass: each task adds up its batches, and a shuffle adds up the tasks."""
+
+    def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(size)
+        for batch in batches:
+            features, values = batch["features"], batch["values"]
+            parts = features.value_parent_indices(), features.flatten(), values.flatten()
+            total += of_batch(*(part.to_numpy() for part in (*parts, batch["class_no"])))
+        places = np.flatnonzero(total)
+        yield pa.record_batch({"place": places, "amount": total[places]})
+
+    partial = examples.mapInArrow(of_partition, "place BIGINT, amount DOUBLE")
+    places, amounts = partial.groupBy("place").sum("amount").toArrow().columns
+    return np.bincount(places.to_numpy(), amounts.to_numpy(), size)
+
+
+def _loss_and_gradient(weights: np.ndarray) -> BatchSum:
+    def of_batch(rows, features, values, classes):
+        scores = np.array([np.bincount(rows, values * of_class[features]) for of_class in weights])
+        log_p = scores - np.logaddexp.reduce(scores)
+        is_own = classes == np.arange(len(weights))[:, None]
+        errors = np.exp(log_p) - is_own
+        gradient = [np.bincount(features, values * error[rows], weights.shape[1]) for error in errors]
+        return np.r_[-log_p[is_own].sum(), *gradient]
+
+    return of_batch
+
+
+def _inverse_curvature(examples: DataFrame, n_features: int) -> Scaling:
+    """Approximate division by the Hessian, from the features' sums of squares and products."""
+    n_common = min(COMMON_FEATURES, n_features)
+
+    def of_batch(rows, features, values, classes):
+        dense, is_common = np.zeros((len(classes), n_common)), features < n_common
+        dense[rows[is_common], features[is_common]] = values[is_common]
+        return np.r_[np.bincount(features, values**2, n_features), (dense.T @ dense).ravel()]
+
+    sums = CURVATURE * _sum_over(examples, of_batch, n_features + n_common**2)
+    of_rare = 1 + sums[n_common:n_features]
+    of_common = np.linalg.inv(np.eye(n_common) + sums[n_features:].reshape(n_common, n_common))
+    return lambda slope: np.c_[slope[:, :n_common] @ of_common, slope[:, n_common:] / of_rare]
+
+
+def _quasi_newton_step(
+    gradient: np.ndarray, steps: Sequence[tuple[np.ndarray, np.ndarray]], scaled: Scaling
+) -> np.ndarray:
+    """The two-loop recursion (Nocedal, 1980) over past steps and their changes of gradient."""
+    direction, shares = -gradient, []
+    for step, change in reversed(steps):
+        shares.append(np.vdot(step, direction) / np.vdot(step, change))
+        direction -= shares[-1] * change
+    step, change = steps[-1]
+    direction = scaled(direction) * np.vdot(step, change) / np.vdot(change, scaled(change))
+    for (step, change), share in zip(steps, reversed(shares)):
+        direction += step * (share - np.vdot(change, direction) / np.vdot(step, change))
+    return direction

@@ -2,35 +2,55 @@
 
 from pyspark.sql import DataFrame
 
-from sillon.functions.sql import columns, literal, named
+from sillon.functions.sql import columns, literal, named, record
+from sillon.runtime import broadcast_if_small, lookup_table, precompute
 
 # A term is a run of at least two letters, digits or underscores, in any script.
 TERM = r"[\p{L}\p{N}_]{2,}+"
 
-
-def terms_of(text: str) -> str:
-    """The lower-case terms of a text, in order and with repeats; none for null."""
-    return f"regexp_extract_all(lower(coalesce({text}, '')), {literal(TERM)}, 0)"
+COMMON_TERMS = 20_000
 
 
 def term_counts(documents: DataFrame, key: str, text: str) -> DataFrame:
-    """How often each ``term`` occurs in each document."""
-    terms = documents.selectExpr(key, f"explode({terms_of(text)}) AS term")
-    return terms.groupBy(key, "term").agg(*named(term_count="count(*)"))
+    """How often each ``term`` occurs in each document. Counting within the row needs no shuffle."""
+    starts = "filter(sequence(0, array_size(terms)), i -> NOT get(terms, i) <=> get(terms, i - 1))"
+    run = record(term="terms[starts[i]]", term_count="bigint(next - starts[i])")
+    return (
+        documents.selectExpr(key, f"sort_array({_terms(text)}) AS terms")
+        .selectExpr("*", f"{starts} AS starts")
+        .selectExpr(key, f"inline(transform(slice(starts, 2, array_size(starts)), (next, i) -> {run}))")
+    )
 
 
-def inverse_frequencies(corpus: DataFrame, text: str) -> DataFrame:
+def learn_vocabulary(corpus: DataFrame, text: str) -> DataFrame:
     """For each term, the number of documents that hold it and its smoothed ``idf``."""
-    terms = corpus.selectExpr(f"explode(array_distinct({terms_of(text)})) AS term")
+    terms = corpus.selectExpr(f"explode(array_distinct({_terms(text)})) AS term")
     idf = f"ln((1 + {corpus.count()}L) / (1 + count(*))) + 1"
-    return terms.groupBy("term").agg(*named(doc_count="count(*)", idf=idf))
+    return precompute(terms.groupBy("term").agg(*named(doc_count="count(*)", idf=idf)))
+
+
+def known_terms(documents: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
+    """The ``term_counts`` of the terms in a precomputed vocabulary, with that table's columns.
 
+    Of a vocabulary too large to broadcast, the commonest terms still are. Only the rare ones are
+    then shuffled, and none of those can crowd a task.
+    """
+    counts = term_counts(documents, key, text)
+    if vocabulary.isLocal():
+        return counts.join(broadcast_if_small(vocabulary), "term")
+    common = lookup_table(vocabulary.orderBy("doc_count", ascending=False).limit(COMMON_TERMS))
+    rare = counts.join(common, "term", "left_anti").join(vocabulary, "term")
+    return counts.join(common, "term").unionByName(rare)
 
-def weigh(documents: DataFrame, key: str, text: str, frequencies: DataFrame) -> DataFrame:
-    """The ``weight`` of each known term in each document, scaled to unit length per document."""
+
+def weigh(documents: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
+    """``known_terms`` with their ``weight``, scaled to unit length per document."""
     # Summing in term order gives equal texts bit-for-bit equal weights.
     every_term = "ORDER BY term ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
     length = f"sqrt(sum(pow(term_count * idf, 2)) OVER (PARTITION BY {key} {every_term}))"
-    known = term_counts(documents, key, text).join(frequencies, "term")
-    weighted = known.withColumns(columns(weight=f"term_count * idf / {length}"))
-    return weighted.select(key, "term", "term_count", "doc_count", "idf", "weight")
+    known = known_terms(documents, key, text, vocabulary)
+    return known.withColumns(columns(weight=f"term_count * idf / {length}"))
+
+
+def _terms(text: str) -> str:
+    return f"regexp_extract_all(lower(coalesce({text}, '')), {literal(TERM)}, 0)"

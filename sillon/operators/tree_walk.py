@@ -61,8 +61,10 @@ class Trees:
             levels = [np.tile(np.arange(self.count), (len(chunk), 1))]
             for _ in range(self.depth):
                 nodes = levels[-1]
-                values = chunk.take(self._feature.take(nodes) + plot_offsets)
-                levels.append(self._left.take(nodes) + (values > self._threshold.take(nodes)))
+                # All indices are valid; "wrap" is merely the fastest way to have numpy check them.
+                tested = self._feature.take(nodes, mode="wrap") + plot_offsets
+                right = chunk.take(tested, mode="wrap") > self._threshold.take(nodes, mode="wrap")
+                levels.append(self._left.take(nodes, mode="wrap") + right)
             for cut, (trees, depth) in enumerate(cuts):
                 reached = levels[-1 if depth is None else min(depth, self.depth)][:, :trees]
                 means[cut, start : start + step] = self._p_good.take(reached).mean(axis=1)

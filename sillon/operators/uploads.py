@@ -162,9 +162,10 @@ def upload_figures(
     tallies = (
         line_tallies(scored, threshold)
         .unionByName(unreadable, allowMissingColumns=True)
-        .unionByName(uploads.select("upload_id"), allowMissingColumns=True)
+        .unionByName(uploads.selectExpr("upload_id", "1L AS n_files"), allowMissingColumns=True)
     )
-    return add_tallies(tallies).selectExpr(
+    of_known_uploads = add_tallies(tallies).where("n_files > 0")
+    return of_known_uploads.selectExpr(
         "upload_id",
         "n_scored",
         "n_to_watch",

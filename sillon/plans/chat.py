@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.functions.cleaning import repaired_text
 from sillon.operators import intents
-from sillon.operators.tfidf import inverse_frequencies, weigh
-from sillon.runtime import lookup_table
+from sillon.operators.tfidf import learn_vocabulary, weigh
+from sillon.runtime import materialize
 from sillon.sources.tables import read_messages, read_table
 
 
@@ -17,32 +17,29 @@ def repair_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the labelled questions into TF-IDF weights of unit length."""
-    corpus, frequencies = _corpus(spark, data_dir)
-    return weigh(corpus, "utterance_id", "question", frequencies)
+    corpus = intents.labelled_questions(read_table(spark, data_dir, "utterances"))
+    weighted = weigh(corpus, "utterance_id", "question", learn_vocabulary(corpus, "question"))
+    return weighted.select("utterance_id", "term", "term_count", "doc_count", "idf", "weight")
 
 
 def tfidf_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of the chat messages by the vocabulary of the labelled questions."""
-    _, frequencies = _corpus(spark, data_dir)
-    weighted = weigh(read_messages(spark, data_dir), "message_id", "body", frequencies)
-    return weighted.drop("doc_count", "idf")
+    corpus = intents.labelled_questions(read_table(spark, data_dir, "utterances"))
+    vocabulary = learn_vocabulary(corpus, "question")
+    weighted = weigh(read_messages(spark, data_dir), "message_id", "body", vocabulary)
+    return weighted.select("message_id", "term", "term_count", "weight")
 
 
 def intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn intents from the labelled questions, and classify every question."""
     utterances = read_table(spark, data_dir, "utterances")
-    classified = intents.with_intent(utterances, "question", intents.fit_intents(utterances))
-    return classified.drop("question")
+    model = intents.fit_intents(utterances)
+    return model.classify(utterances, "utterance_id", "question").drop("question")
 
 
 def chatbot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the intents, and answer every chat session up to the message that quits it."""
     model = intents.fit_intents(read_table(spark, data_dir, "utterances"))
     replies = read_table(spark, data_dir, "intent_replies")
-    answered = intents.answer(read_messages(spark, data_dir), model, replies)
+    answered = materialize(intents.answer(read_messages(spark, data_dir), model, replies))
     return intents.transcript(intents.with_turns(answered))
-
-
-def _corpus(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    corpus = intents.labelled_questions(read_table(spark, data_dir, "utterances"))
-    return corpus, lookup_table(inverse_frequencies(corpus, "question"))

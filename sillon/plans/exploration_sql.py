@@ -32,8 +32,8 @@ WITH h AS {OBSERVED}
 SELECT request_id,
     CASE WHEN of_pair IS NOT NULL THEN 'province_crop' WHEN of_province IS NOT NULL THEN 'province'
         ELSE 'all' END AS scope,
-    unnest(coalesce(of_pair, of_province, (SELECT {_FIGURES} FROM h)))
-FROM {REQUESTS}
+    unnest(coalesce(of_pair, of_province, of_all))
+FROM (SELECT {_FIGURES} AS of_all FROM h), {REQUESTS}
 LEFT JOIN (SELECT province, culture, {_FIGURES} AS of_pair FROM h GROUP BY ALL)
     USING (province, culture)
 LEFT JOIN (SELECT province, {_FIGURES} AS of_province FROM h GROUP BY ALL) USING (province)

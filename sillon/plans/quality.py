@@ -1,11 +1,14 @@
 """Jobs that describe the observations and their quality."""
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.domain import CATEGORICAL, NUMERIC_COLUMNS
 from sillon.operators import correlation, profiling
-from sillon.runtime import new_folder
-from sillon.sources.csv_files import write_reports
+from sillon.runtime import concurrently, new_folder
+from sillon.sources.csv_files import write_csv
 from sillon.sources.tables import read_harvests
 
 
@@ -91,5 +94,9 @@ def data_quality_run(
         production_by_year,
         success_rate_by_flag,
     )
-    write_reports(spark, {job.__name__: job(spark, data_dir) for job in reports}, output_dir)
+
+    def publish(report: Callable[[SparkSession, str], DataFrame]) -> None:
+        write_csv(report(spark, data_dir), output_dir, report.__name__)
+
+    concurrently(spark, *(partial(publish, report) for report in reports))
     return dataset_summary(spark, data_dir)

@@ -12,9 +12,10 @@ from typing import Any
 import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-LOOKUP_ROWS = 100_000
-LOOKUP_BYTES = 32 * 1024 * 1024
+SMALL_ROWS = 100_000
+SMALL_BYTES = 32 * 1024 * 1024
 
 _folder_lock = threading.Lock()
 
@@ -49,18 +50,24 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
-def lookup_table(frame: DataFrame) -> DataFrame:
-    """Evaluate the lookup side of a join ahead of time.
-
-    A table that proves small is kept in memory, so Spark knows its size while planning and
-    broadcasts it without shuffling the other side. A larger one is checkpointed and shuffled.
-    """
-    head = frame.limit(LOOKUP_ROWS + 1).toArrow()
-    if head.num_rows > LOOKUP_ROWS or head.nbytes > LOOKUP_BYTES:
+def precompute(frame: DataFrame) -> DataFrame:
+    """Evaluate a summary now: into memory if it proves small, else into a checkpoint."""
+    head = frame.limit(SMALL_ROWS + 1).toArrow()
+    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
         return materialize(frame)
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
+def broadcast_if_small(precomputed: DataFrame) -> DataFrame:
+    """Have joins broadcast a result of ``precompute`` that passed its size check, and no other."""
+    return F.broadcast(precomputed) if precomputed.isLocal() else precomputed
+
+
+def lookup_table(frame: DataFrame) -> DataFrame:
+    """Prepare the lookup side of a join: broadcast if it proves small, shuffled if not."""
+    return broadcast_if_small(precompute(frame))
+
+
 def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
     """Fetch model parameters, refusing rather than truncating when there are too many."""
     head = frame.limit(max_rows + 1).toArrow()

@@ -4,7 +4,7 @@ from collections.abc import Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import IntegerType, StructField, StructType
+from pyspark.sql.types import StructField, StructType
 
 from sillon.functions.cleaning import display_crop
 from sillon.functions.sql import columns
@@ -65,8 +65,13 @@ def read_optional_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
 
 
 def _typed(field: StructField) -> str:
-    cell = f"nullif({field.name}, '')"
-    if field.dataType == IntegerType():
+    cell, kind = f"nullif({field.name}, '')", field.dataType.simpleString()
+    if kind == "string":
+        return f"{cell} AS {field.name}"
+    value = f"try_cast({cell} AS {kind})"
+    if kind == "int":
         # Spreadsheets write a column of whole numbers as '1.0' as soon as it has a gap.
-        cell = f"double({cell})"
-    return f"CAST({cell} AS {field.dataType.simpleString()}) AS {field.name}"
+        number = f"try_cast({cell} AS DOUBLE)"
+        value = f"if({number} = rint({number}), try_cast({number} AS INT), NULL)"
+    complaint = f"raise_error(concat('{field.name} is not of type {kind}: ', {cell}))"
+    return f"if({cell} <> 'NaN', coalesce({value}, {complaint}), NULL) AS {field.name}"

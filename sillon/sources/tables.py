@@ -88,12 +88,12 @@ def read_harvests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The submitted forms, each once however often it was delivered."""
-    return read_table(spark, data_dir, "plot_requests").dropDuplicates(["request_id"])
+    return read_table(spark, data_dir, "plot_requests").distinct()
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat messages, each once however often it was delivered."""
-    return read_table(spark, data_dir, "chat_messages").dropDuplicates(["message_id"])
+    return read_table(spark, data_dir, "chat_messages").distinct()
 
 
 def stream_table(

@@ -4,11 +4,11 @@ The transcript table is the only state. A late message renumbers the turns after
 withdraws them, which per-session stream state could only do by holding a whole session in one task.
 """
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.operators import intents
 from sillon.runtime import materialize, new_folder
+from sillon.sources.intent_models import load_intent_model, save_intent_model
 from sillon.sources.tables import exists, read_table, stream_table, table_path
 from sillon.streaming.sinks import checkpoint_path, drain_batches, latest, read_batches, write_batch
 
@@ -35,7 +35,7 @@ def stream_chat_replies(
         stored = read_batches(spark, path, TRANSCRIPT_SCHEMA, before=batch_id)
         sessions = arrived.select("session_id").distinct()
         known = latest(stored.join(sessions, "session_id", "left_semi"), ["message_id"])
-        unseen = arrived.dropDuplicates(["message_id"]).join(known, "message_id", "left_anti")
+        unseen = arrived.distinct().join(known, "message_id", "left_anti")
         answered = intents.answer(unseen, model, replies).selectExpr("*", "0 AS stored_turn")
         messages = answered.unionByName(known.withColumnRenamed("turn_no", "stored_turn"))
         changed = intents.with_turns(materialize(messages)).where("NOT turn_no <=> stored_turn")
@@ -46,11 +46,10 @@ def stream_chat_replies(
     return intents.transcript(latest(read_batches(spark, path, TRANSCRIPT_SCHEMA), ["message_id"]))
 
 
-def _model_of_stream(spark: SparkSession, data_dir: str, output_dir: str) -> PipelineModel:
+def _model_of_stream(spark: SparkSession, data_dir: str, output_dir: str) -> intents.IntentModel:
     """Fit and save the model before a stream first starts; a resumed stream loads that one."""
-    model_path = f"{output_dir}/intent_model"
     if exists(spark, checkpoint_path(output_dir, TRANSCRIPT)):
-        return PipelineModel.load(model_path)
+        return load_intent_model(spark, output_dir)
     model = intents.fit_intents(read_table(spark, data_dir, "utterances"))
-    model.write().overwrite().save(model_path)
+    save_intent_model(spark, model, output_dir)
     return model

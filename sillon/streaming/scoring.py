@@ -53,7 +53,7 @@ def stream_predict_and_log(
     models, history = load_models(spark, data_dir), History(read_harvests(spark, data_dir))
 
     def log_batch(arrived: DataFrame, _batch_id: int) -> None:
-        requests = materialize(log.unlogged(arrived.dropDuplicates(["request_id"])))
+        requests = materialize(log.unlogged(arrived.distinct()))
         log.append(audit_records(requests, models, history))
 
     stream = stream_table(spark, data_dir, "plot_requests", files_per_batch)

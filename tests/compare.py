@@ -1,10 +1,13 @@
 """Comparing a job's result with DuckDB's."""
 
+import io
 import os
+from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from sillon.sources.tables import SCHEMAS, table_path
 
@@ -41,3 +44,15 @@ def assert_same(actual: pa.Table, expected: pa.Table) -> None:
             f"{name} differs on {len(wrong)} rows, such as\n"
             f"{actual.take(wrong[:1]).to_pylist()}\n{expected.take(wrong[:1]).to_pylist()}"
         )
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+    """The result is what DuckDB computes from the tables in the folder."""
+    assert_same(result.toArrow(), duck(data_dir).sql(statement).to_arrow_table())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The formatted plan of a result."""
+    with redirect_stdout(io.StringIO()) as printed:
+        result.explain("formatted")
+    return printed.getvalue()
