@@ -12,7 +12,7 @@ from sillon.functions.sql import columns, listed, literal, named
 from sillon.operators.ordering import running_totals
 from sillon.operators.softmax import fit_softmax
 from sillon.operators.tfidf import known_terms, learn_vocabulary
-from sillon.runtime import collect_bounded, concurrently, lookup_table, materialize, precompute
+from sillon.runtime import collect_bounded, concurrently, from_arrow, lookup_table, materialize
 
 MAX_INTENTS = 1_000
 # One coefficient per term and intent. Every task holds them, and the optimiser some forty copies.
@@ -71,7 +71,7 @@ def fit_intents(utterances: DataFrame) -> IntentModel:
     terms = terms.sort_by([("doc_count", "descending"), ("term", "ascending")])
 
     def vocabulary_with(name: str, values: pa.Array) -> DataFrame:
-        return precompute(spark.createDataFrame(terms.append_column(name, [values])))
+        return from_arrow(spark, terms.append_column(name, [values]))
 
     numbered = vocabulary_with("feature", pa.array(np.arange(len(terms)) + 1))
     weights = fit_softmax(_examples(corpus, numbered, intents), len(intents), len(terms) + 1)

@@ -21,7 +21,7 @@ from sillon.domain import FOREST, LABEL, LOGISTIC, SEED, TREE
 from sillon.operators.evaluation import predicted_good
 from sillon.operators.features import Encoder
 from sillon.operators.splitting import stratified_split
-from sillon.runtime import concurrently, materialize, spread
+from sillon.runtime import concurrently, for_many_passes, materialize, spread
 
 # Candidate thresholds per continuous feature. A single tree needs finer ones than a forest.
 TREE_BINS = 256
@@ -35,8 +35,7 @@ GROVES_AT_ONCE = 4
 LOGISTIC_ITERATIONS = 1000
 LOGISTIC_TOLERANCE = 1e-12
 
-# Every tree level and every iteration is a job, so on little data the number of tasks sets the pace.
-MIN_ROWS_PER_TASK = 100_000
+MIN_ROWS_PER_TASK = 50_000
 
 
 @dataclass(frozen=True)
@@ -77,7 +76,7 @@ class HoldOut:
             raise ValueError("There are no labelled observations to train on.")
         encoded = self.encoder.with_vector(self.side("train"), scaled)
         examples = materialize(encoded.selectExpr("features", f"double({LABEL}) AS label"))
-        return examples.coalesce(max(self.encoder.n_rows // MIN_ROWS_PER_TASK, 2))
+        return for_many_passes(examples, self.encoder.n_rows, MIN_ROWS_PER_TASK)
 
 
 @dataclass(frozen=True)

@@ -10,8 +10,11 @@ from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from sillon.runtime import for_many_passes
+
 MAX_PASSES = 1000
 REMEMBERED_STEPS = 15
 # The fit ends when no coefficient is expected to move by more than this.
@@ -22,6 +25,9 @@ COMMON_FEATURES = 384
 # A typical p * (1 - p). It affects the number of passes, not the result.
 CURVATURE = 0.01
 
+MIN_ROWS_PER_TASK = 40_000
+MAX_FETCHED_SUMS = 4_000_000
+
 # Takes a batch as the row, feature and value of each entry and the class of each row.
 BatchSum = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 Scaling = Callable[[np.ndarray], np.ndarray]
@@ -33,12 +39,13 @@ def fit_softmax(examples: DataFrame, n_classes: int, n_features: int) -> np.ndar
     ``examples`` has a ``class_no`` and the lists ``features`` and ``values``. Feature 0 is the
     intercept: it is 1 in every row and is not penalised.
     """
+    examples = for_many_passes(examples, examples.count(), MIN_ROWS_PER_TASK)
     penalised = np.arange(n_features) > 0
 
     def objective(weights: np.ndarray) -> tuple[float, np.ndarray]:
         sums = _sum_over(examples, _loss_and_gradient(weights), weights.size + 1)
         shrink = weights * penalised
-        return sums[0] + np.vdot(shrink, shrink) / 2, sums[1:].reshape(weights.shape) + shrink
+        return sums[0] + _dot(shrink, shrink) / 2, sums[1:].reshape(weights.shape) + shrink
 
     scaled = _inverse_curvature(examples, n_features)
     weights = np.zeros((n_classes, n_features))
@@ -49,7 +56,7 @@ def fit_softmax(examples: DataFrame, n_classes: int, n_features: int) -> np.ndar
         if np.abs(scaled(gradient)).max() < TOLERANCE:
             return weights
         new_loss, new_gradient = objective(weights + step)
-        if new_loss < loss or np.vdot(new_gradient, step) < 0:
+        if new_loss < loss or _dot(new_gradient, step) < 0:
             steps.append((step, new_gradient - gradient))
             weights, loss, gradient = weights + step, new_loss, new_gradient
             step = _quasi_newton_step(gradient, steps, scaled)
@@ -59,7 +66,7 @@ def fit_softmax(examples: DataFrame, n_classes: int, n_features: int) -> np.ndar
 
 
 def _sum_over(examples: DataFrame, of_batch: BatchSum, size: int) -> np.ndarray:
-    """One pass: each task adds up its batches, and a shuffle adds up the tasks."""
+    """One pass: each task adds up its batches, and a shuffle adds up the tasks unless they are few."""
 
     def of_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(size)
@@ -67,11 +74,13 @@ def _sum_over(examples: DataFrame, of_batch: BatchSum, size: int) -> np.ndarray:
             features, values = batch["features"], batch["values"]
             parts = features.value_parent_indices(), features.flatten(), values.flatten()
             total += of_batch(*(part.to_numpy() for part in (*parts, batch["class_no"])))
-        places = np.flatnonzero(total)
-        yield pa.record_batch({"place": places, "amount": total[places]})
+        yield pa.record_batch({"sums": pa.ListArray.from_arrays([0, size], total)})
 
-    partial = examples.mapInArrow(of_partition, "place BIGINT, amount DOUBLE")
-    places, amounts = partial.groupBy("place").sum("amount").toArrow().columns
+    by_task = examples.mapInArrow(of_partition, "sums ARRAY<DOUBLE>")
+    if examples.rdd.getNumPartitions() * size <= MAX_FETCHED_SUMS:
+        return pc.list_flatten(by_task.toArrow()["sums"]).to_numpy().reshape(-1, size).sum(axis=0)
+    terms = by_task.selectExpr("posexplode(sums) AS (place, amount)").where("amount <> 0")
+    places, amounts = terms.groupBy("place").sum("amount").toArrow().columns
     return np.bincount(places.to_numpy(), amounts.to_numpy(), size)
 
 
@@ -99,7 +108,12 @@ def _inverse_curvature(examples: DataFrame, n_features: int) -> Scaling:
     sums = CURVATURE * _sum_over(examples, of_batch, n_features + n_common**2)
     of_rare = 1 + sums[n_common:n_features]
     of_common = np.linalg.inv(np.eye(n_common) + sums[n_features:].reshape(n_common, n_common))
-    return lambda slope: np.c_[slope[:, :n_common] @ of_common, slope[:, n_common:] / of_rare]
+
+    def scaled(slope: np.ndarray) -> np.ndarray:
+        common, rare = np.hsplit(slope, [n_common])
+        return np.hstack([np.einsum("ij,jk->ik", common, of_common), rare / of_rare])
+
+    return scaled
 
 
 def _quasi_newton_step(
@@ -108,10 +122,14 @@ def _quasi_newton_step(
     """The two-loop recursion (Nocedal, 1980) over past steps and their changes of gradient."""
     direction, shares = -gradient, []
     for step, change in reversed(steps):
-        shares.append(np.vdot(step, direction) / np.vdot(step, change))
+        shares.append(_dot(step, direction) / _dot(step, change))
         direction -= shares[-1] * change
     step, change = steps[-1]
-    direction = scaled(direction) * np.vdot(step, change) / np.vdot(change, scaled(change))
+    direction = scaled(direction) * _dot(step, change) / _dot(change, scaled(change))
     for (step, change), share in zip(steps, reversed(shares)):
-        direction += step * (share - np.vdot(change, direction) / np.vdot(step, change))
+        direction += step * (share - _dot(change, direction) / _dot(step, change))
     return direction
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    return np.einsum("ij,ij->", left, right)

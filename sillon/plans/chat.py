@@ -6,7 +6,7 @@ from sillon.functions.cleaning import repaired_text
 from sillon.operators import intents
 from sillon.operators.tfidf import learn_vocabulary, weigh
 from sillon.runtime import materialize
-from sillon.sources.tables import read_messages, read_table
+from sillon.sources.tables import read_messages, read_table, read_utterances
 
 
 def repair_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,14 +17,14 @@ def repair_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the labelled questions into TF-IDF weights of unit length."""
-    corpus = intents.labelled_questions(read_table(spark, data_dir, "utterances"))
+    corpus = intents.labelled_questions(read_utterances(spark, data_dir))
     weighted = weigh(corpus, "utterance_id", "question", learn_vocabulary(corpus, "question"))
     return weighted.select("utterance_id", "term", "term_count", "doc_count", "idf", "weight")
 
 
 def tfidf_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weigh the terms of the chat messages by the vocabulary of the labelled questions."""
-    corpus = intents.labelled_questions(read_table(spark, data_dir, "utterances"))
+    corpus = intents.labelled_questions(read_utterances(spark, data_dir))
     vocabulary = learn_vocabulary(corpus, "question")
     weighted = weigh(read_messages(spark, data_dir), "message_id", "body", vocabulary)
     return weighted.select("message_id", "term", "term_count", "weight")
@@ -32,14 +32,14 @@ def tfidf_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def intent_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn intents from the labelled questions, and classify every question."""
-    utterances = read_table(spark, data_dir, "utterances")
+    utterances = read_utterances(spark, data_dir)
     model = intents.fit_intents(utterances)
     return model.classify(utterances, "utterance_id", "question").drop("question")
 
 
 def chatbot_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn the intents, and answer every chat session up to the message that quits it."""
-    model = intents.fit_intents(read_table(spark, data_dir, "utterances"))
+    model = intents.fit_intents(read_utterances(spark, data_dir))
     replies = read_table(spark, data_dir, "intent_replies")
     answered = materialize(intents.answer(read_messages(spark, data_dir), model, replies))
     return intents.transcript(intents.with_turns(answered))

@@ -53,11 +53,17 @@ def materialize(frame: DataFrame) -> DataFrame:
 def precompute(frame: DataFrame) -> DataFrame:
     """Evaluate a summary now: into memory if it proves small, else into a checkpoint."""
     head = frame.limit(SMALL_ROWS + 1).toArrow()
-    if head.num_rows > SMALL_ROWS or head.nbytes > SMALL_BYTES:
+    if not _is_small(head):
         return materialize(frame)
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
+def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
+    """Model parameters as a table, under the same size check as ``precompute``."""
+    frame = spark.createDataFrame(table)
+    return frame if _is_small(table) else materialize(frame)
+
+
 def broadcast_if_small(precomputed: DataFrame) -> DataFrame:
     """Have joins broadcast a result of ``precompute`` that passed its size check, and no other."""
     return F.broadcast(precomputed) if precomputed.isLocal() else precomputed
@@ -82,6 +88,11 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def for_many_passes(frame: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
+    """Merge partitions so small that starting their task, pass after pass, would set the pace."""
+    return frame.coalesce(max(n_rows // min_rows_per_task, 2))
+
+
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle whose rows are few in bytes but costly to process."""
     configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -94,3 +105,7 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
     with ThreadPoolExecutor(max_workers=at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
         return [step.result() for step in running]
+
+
+def _is_small(table: pa.Table) -> bool:
+    return table.num_rows <= SMALL_ROWS and table.nbytes <= SMALL_BYTES

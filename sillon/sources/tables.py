@@ -5,6 +5,8 @@ A table is a Parquet file, or a folder of them, named ``<data_dir>/<table>.parqu
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sillon.runtime import spread
+
 PLOT_SCHEMA = """saison STRING, province STRING, culture STRING, annee INT, altitude_m DOUBLE,
     pluviometrie_mm DOUBLE, temperature_moy_c DOUBLE, superficie_ha DOUBLE, nb_menages INT,
     utilisation_engrais INT, acces_irrigation INT"""
@@ -91,6 +93,11 @@ def read_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "plot_requests").distinct()
 
 
+def read_utterances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labelled questions. Text is costly for its size, so every core gets some."""
+    return spread(read_table(spark, data_dir, "utterances"))
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The chat messages, each once however often it was delivered."""
     return read_table(spark, data_dir, "chat_messages").distinct()

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sillon.operators import intents
 from sillon.runtime import materialize, new_folder
 from sillon.sources.intent_models import load_intent_model, save_intent_model
-from sillon.sources.tables import exists, read_table, stream_table, table_path
+from sillon.sources.tables import exists, read_table, read_utterances, stream_table, table_path
 from sillon.streaming.sinks import checkpoint_path, drain_batches, latest, read_batches, write_batch
 
 TRANSCRIPT = "transcript"
@@ -50,6 +50,6 @@ def _model_of_stream(spark: SparkSession, data_dir: str, output_dir: str) -> int
     """Fit and save the model before a stream first starts; a resumed stream loads that one."""
     if exists(spark, checkpoint_path(output_dir, TRANSCRIPT)):
         return load_intent_model(spark, output_dir)
-    model = intents.fit_intents(read_table(spark, data_dir, "utterances"))
+    model = intents.fit_intents(read_utterances(spark, data_dir))
     save_intent_model(spark, model, output_dir)
     return model
