@@ -29,9 +29,9 @@ def magnitude_bucket(value: str, bits: int = BUCKET_BITS) -> str:
     return f"({inflated} - ({inflated} - {bounded}))"
 
 
-def odds_bucket(probability: str) -> str:
+def odds_bucket(probability: str, bits: int) -> str:
     """Like ``magnitude_bucket``, but as fine near a probability of 1 as near 0."""
-    return magnitude_bucket(f"({probability} / greatest(1 - {probability}, 1e-300))")
+    return magnitude_bucket(f"({probability} / greatest(1 - {probability}, 1e-300))", bits)
 
 
 def id_buckets(unique_id: str) -> list[str]:

@@ -11,6 +11,7 @@ from sillon.functions.sql import columns, first_match, literal, named, record
 from sillon.operators.cells import CellSizes
 from sillon.operators.exact_match import first_matches, with_exact_matches
 from sillon.operators.history import labelled_history
+from sillon.operators.joins import salted_join
 from sillon.operators.neighbours import NeighbourIndex, ranked_neighbours
 from sillon.operators.scoring import CHOSEN_PROBABILITY, MEAN_PROBABILITY, Models, with_votes
 from sillon.runtime import concurrently, materialize
@@ -75,12 +76,11 @@ class History:
         )
         others = plots.join(exact, key, "left_anti")
         near = ranked_neighbours(index.nearest(others, [key]), [key])
-        shown = [key, "rank_no", "row_id"]
-        return (
-            exact.selectExpr(*shown, "true AS is_exact", "0D AS distance")
-            .unionByName(near.selectExpr(*shown, "false AS is_exact", "distance"))
-            .join(self.cases, "row_id")
+        ranked = [key, "rank_no", "row_id"]
+        shown = exact.selectExpr(*ranked, "true AS is_exact", "0D AS distance").unionByName(
+            near.selectExpr(*ranked, "false AS is_exact", "distance")
         )
+        return salted_join(materialize(shown), self.cases, "row_id")
 
 
 def blend(evidenced: DataFrame, model_probability: str) -> DataFrame:

@@ -8,7 +8,7 @@ from sillon.domain import LABEL, MODELS, probability_column
 from sillon.functions.labels import model_name, model_order
 from sillon.functions.numbers import ratio_or_zero
 from sillon.functions.sql import as_rows, columns, literal, named, record
-from sillon.operators.roc import FALLING_BUCKET, score_groups, with_every_model
+from sillon.operators.roc import score_groups, with_every_model
 
 # The decision thresholds that users can choose from, in percent.
 SELECTABLE_THRESHOLDS = range(30, 81, 5)
@@ -115,7 +115,6 @@ def model_metrics(scored: DataFrame) -> DataFrame:
 
     buckets = (
         score_groups(scored)
-        .withColumns(columns(bucket=FALLING_BUCKET))
         .withColumns(good_above("PARTITION BY model_key, bucket ORDER BY probability DESC"))
         .groupBy("model_key", "bucket")
         .agg(*named(good="sum(good)", bad="sum(bad)", won="sum(bad * (above + good / 2))", **outcomes))
@@ -143,6 +142,27 @@ def model_metrics(scored: DataFrame) -> DataFrame:
     )
 
 
+def hold_out_metrics(train: DataFrame, test: DataFrame) -> DataFrame:
+    """Each model's metrics on the scored test rows, beside its accuracy on the train rows."""
+    fit = outcome_counts(train).selectExpr(
+        "model_key", f"{N_ROWS} AS n_train", f"{ACCURACY} AS train_accuracy"
+    )
+    return fit.join(model_metrics(test), "model_key").selectExpr(
+        "model_key",
+        "model",
+        "n_train",
+        "n_rows AS n_test",
+        "accuracy",
+        "train_accuracy",
+        "precision_macro",
+        "recall_macro",
+        "f1_macro",
+        "auc",
+        FP,
+        FN,
+    )
+
+
 def leaderboard(metrics: DataFrame) -> DataFrame:
     """Rank ``model_metrics`` by AUC and mark the most accurate model."""
 

@@ -5,13 +5,14 @@ with a whole province. So both sides are keyed by a hash of their inputs on a fi
 that lies within tolerance of a grid line is also tried on the other side of it.
 """
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sillon.domain import CATEGORICAL, CONTINUOUS, FLAGS, INPUTS, LABEL, NUMERIC_INPUTS
 from sillon.functions.sql import columns, listed, literal, named
+from sillon.operators.joins import salted_join
 from sillon.operators.ordering import first_rows
 
 TOLERANCE = 1e-9
@@ -20,18 +21,18 @@ MAX_BROADCAST_KEYS = 1_000_000
 
 HAS_ALL_NUMBERS = "(" + " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_INPUTS) + ")"
 
+_FORM = ["form_key", *INPUTS]
+
 
 def with_exact_matches(plots: DataFrame, keys: Sequence[str], history: DataFrame) -> DataFrame:
     """Add the number of identical past cases, their success rate and the first of them."""
-    probes = _probes(plots, keys)
-    # Copies are counted before the join, so much-repeated plots and cases cannot multiply.
-    forms = (
-        _candidates(history, probes)
-        .groupBy("form_key", *INPUTS)
-        .agg(*named(n_cases="count(*)", n_good=f"sum({LABEL})", first_row_id="min(row_id)"))
-    )
+
+    def counted(cases: DataFrame) -> DataFrame:
+        figures = named(n_cases="count(*)", n_good=f"sum({LABEL})", first_row_id="min(row_id)")
+        return cases.groupBy(*_FORM).agg(*figures)
+
     matches = (
-        _matching(probes, forms)
+        _matching(plots, keys, history, counted)
         .groupBy(*named(**{key: f"plot.{key}" for key in keys}))
         .agg(
             *named(
@@ -49,10 +50,31 @@ def first_matches(
     plots: DataFrame, keys: Sequence[str], history: DataFrame, count: int
 ) -> DataFrame:
     """The ``row_id`` and ``rank_no`` of each plot's first ``count`` identical past cases."""
+    matches = _matching(plots, keys, history, lambda cases: first_rows(cases, _FORM, "row_id", count))
+    pairs = matches.select(*(f"plot.{key}" for key in keys), "row_id")
+    return first_rows(pairs, keys, "row_id", count)
+
+
+def _matching(
+    plots: DataFrame,
+    keys: Sequence[str],
+    history: DataFrame,
+    condense_copies: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Pair each ``plot`` with its cases, condensed first so that copies on both sides do not multiply."""
     probes = _probes(plots, keys)
-    earliest = first_rows(_candidates(history, probes), ["form_key", *INPUTS], "row_id", count)
-    matches = _matching(probes, earliest).select(*(f"plot.{key}" for key in keys), "row_id")
-    return first_rows(matches, keys, "row_id", count)
+    cases = history.where(HAS_ALL_NUMBERS).selectExpr("*", _form_key(map(_grid, CONTINUOUS)))
+    if probes.count() <= MAX_BROADCAST_KEYS:
+        # The cases that no plot asks for are then dropped before any shuffle.
+        asked_for = cases.join(F.broadcast(probes.select("form_key")), "form_key", "left_semi")
+        pairs = probes.join(condense_copies(asked_for), "form_key")
+    else:
+        pairs = salted_join(probes, condense_copies(cases), "form_key")
+    agreements = [
+        *(f"plot.{name} <=> {name}" for name in CATEGORICAL),
+        *(f"abs(double(plot.{name}) - {name}) <= {literal(TOLERANCE)}" for name in NUMERIC_INPUTS),
+    ]
+    return pairs.where(" AND ".join(agreements))
 
 
 def _grid(value: str) -> str:
@@ -74,19 +96,3 @@ def _probes(plots: DataFrame, keys: Sequence[str]) -> DataFrame:
         probes = probes.selectExpr("*", f"explode({steps}) AS step_{name}")
     plot = f"struct({listed([*keys, *INPUTS])}) AS plot"
     return probes.selectExpr(plot, _form_key(f"step_{name}" for name in CONTINUOUS))
-
-
-def _candidates(history: DataFrame, probes: DataFrame) -> DataFrame:
-    """History by ``form_key``. Given few enough probes, other keys are dropped before any shuffle."""
-    cases = history.where(HAS_ALL_NUMBERS).selectExpr("*", _form_key(map(_grid, CONTINUOUS)))
-    if probes.count() > MAX_BROADCAST_KEYS:
-        return cases
-    return cases.join(F.broadcast(probes.select("form_key")), "form_key", "left_semi")
-
-
-def _matching(probes: DataFrame, cases: DataFrame) -> DataFrame:
-    agreements = [
-        *(f"plot.{name} <=> {name}" for name in CATEGORICAL),
-        *(f"abs(double(plot.{name}) - {name}) <= {literal(TOLERANCE)}" for name in NUMERIC_INPUTS),
-    ]
-    return probes.join(cases, "form_key").where(" AND ".join(agreements))

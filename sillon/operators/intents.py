@@ -121,12 +121,12 @@ def answer(messages: DataFrame, model: IntentModel, replies: DataFrame) -> DataF
 def with_turns(answered: DataFrame) -> DataFrame:
     """Number each session's messages as sent; ``turn_no`` is null after its first quit.
 
-    Sessions are counted hour by hour, so that one endless session does not end up in one task.
+    Sessions are counted minute by minute, so that an endless one does not end up in one task.
     """
     counted = running_totals(
         answered,
         groups=["session_id"],
-        buckets=["unix_date(date(sent_at)) * 24L + hour(sent_at)"],
+        buckets=["(unix_date(date(sent_at)) * 24L + hour(sent_at)) * 60 + minute(sent_at)"],
         order="sent_at, message_id",
         amounts={"turns": "1", "quits": "int(is_quit)"},
     )

@@ -29,8 +29,8 @@ FOREST_BINS = 32
 
 # MLlib keeps a bootstrap count and a node number per row and tree. Growing a forest in groves
 # bounds that memory, and lets one grove use the executors while another plans its next level.
-GROVE_TREES = 25
-GROVES_AT_ONCE = 4
+GROVE_TREES = 50
+GROVES_AT_ONCE = 2
 
 LOGISTIC_ITERATIONS = 1000
 LOGISTIC_TOLERANCE = 1e-12

@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame
 
 from sillon.domain import CATEGORICAL, CONTINUOUS, DISTANCE_WEIGHTS, FLAGS, INPUTS, LABEL
 from sillon.functions import scopes
-from sillon.functions.sql import columns, listed, literal, named, record
+from sillon.functions.sql import columns, listed, literal, named
 from sillon.operators import cell_search
 from sillon.operators.cells import CELL, TOP_NODE, CellSizes, Subdivision, block_roots
 from sillon.operators.exact_match import HAS_ALL_NUMBERS
 from sillon.operators.history import history_blocks, searchable_scopes, with_search_scope
-from sillon.operators.ordering import first_rows
+from sillon.operators.ordering import first_rows, merge_sorted_lists
 from sillon.operators.quantiles import summarize_columns
 from sillon.runtime import broadcast_if_small, concurrently, lookup_table, materialize, precompute
 
@@ -193,10 +193,7 @@ class NeighbourIndex:
         return together.applyInArrow(search_cell, schema).where("array_size(neighbours) > 0")
 
     def _merge(self, lists: DataFrame) -> DataFrame:
-        """The best cases of each plot. They lie in the ``count`` lists with the best first case."""
-        leading = first_rows(lists, ["plot"], "neighbours[0]", self._count)
-        merged = f"slice(sort_array(flatten(collect_list(neighbours))), 1, {self._count})"
-        return leading.groupBy("plot").agg(*named(neighbours=merged))
+        return merge_sorted_lists(lists, ["plot"], "neighbours", self._count)
 
 
 def ranked_neighbours(found: DataFrame, keys: Sequence[str]) -> DataFrame:

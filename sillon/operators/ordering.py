@@ -53,7 +53,8 @@ def running_totals(
 
     so_far = f"PARTITION BY {run} ORDER BY {order} ROWS UNBOUNDED PRECEDING"
     sums = {name: f"_before_{name} + sum({amounts[name]}) OVER ({so_far})" for name in amounts}
-    totalled = rows.join(offsets, run).withColumns(columns(**sums))
+    # The window needs the rows shuffled by bucket anyway, and this join shares that shuffle.
+    totalled = rows.join(offsets.hint("shuffle_hash"), run).withColumns(columns(**sums))
     return totalled.drop(run, *(f"_before_{name}" for name in amounts))
 
 
@@ -67,6 +68,16 @@ def first_rows(rows: DataFrame, groups: Sequence[str], order: str, count: int) -
     return rows.withColumns(columns(rank_no=rank)).where(f"rank_no <= {count}")
 
 
+def merge_sorted_lists(rows: DataFrame, groups: Sequence[str], lists: str, count: int) -> DataFrame:
+    """The smallest ``count`` items of each group's sorted, non-empty ``lists``, as one such list.
+
+    They lie in the ``count`` lists that start lowest, so no group gathers more than those.
+    """
+    leading = first_rows(rows, groups, f"{lists}[0]", count)
+    merged = f"slice(sort_array(flatten(collect_list({lists}))), 1, {count})"
+    return leading.groupBy(*groups).agg(*named(**{lists: merged}))
+
+
 def with_rank(
     rows: DataFrame, groups: Sequence[str], buckets: Sequence[str], order: str
 ) -> DataFrame:

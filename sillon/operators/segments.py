@@ -83,8 +83,12 @@ def with_segment_profile(plots: DataFrame, harvests: DataFrame) -> DataFrame:
         )
     )
     narrower = [scopes.PROVINCE_CROP, scopes.PROVINCE]
-    rain = scope_medians(harvests, "pluviometrie_mm", narrower).toDF("scope", "pluie_mediane")
-    figures = precompute(means.join(rain, "scope", "left"))
+    profiles, rain = concurrently(
+        harvests.sparkSession,
+        lambda: precompute(means),
+        lambda: scope_medians(harvests, "pluviometrie_mm", narrower),
+    )
+    figures = precompute(profiles.join(rain.toDF("scope", "pluie_mediane"), "scope", "left"))
     return narrowest_figures(plots, figures, narrower, {"observations": 0})
 
 

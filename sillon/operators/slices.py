@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 
 from sillon.domain import LABEL
 from sillon.functions import scopes
-from sillon.functions.sql import columns, named
-from sillon.operators.ordering import first_rows
+from sillon.functions.sql import named
+from sillon.operators.joins import lookup_join, salted_join
+from sillon.operators.ordering import first_rows, merge_sorted_lists
 from sillon.operators.segments import pooled_mean, scope_sums
-from sillon.runtime import materialize, task_count
+from sillon.runtime import materialize, precompute, task_count
 
 PREVIEW_ROWS = 350
 
@@ -34,7 +35,8 @@ def slice_figures(filters: DataFrame, harvests: DataFrame) -> DataFrame:
     """Size, mean rainfall, mean yield and success rate of what each filter selects."""
     cells = scope_sums(harvests, ["pluviometrie_mm", "rendement_t_ha", LABEL], also_by=["annee"])
     return (
-        _selected_cells(filters, cells, "left")
+        _selected_cells(filters, cells)
+        .unionByName(filters.select("filter_id"), allowMissingColumns=True)
         .groupBy("filter_id")
         .agg(
             *named(
@@ -51,45 +53,31 @@ def slice_heads(filters: DataFrame, harvests: DataFrame, count: int = PREVIEW_RO
     """The first ``count`` observations, by ``row_id``, of what each filter selects."""
     # A row can only open a selection if it opens its own province, crop and year.
     cell = ["province", "culture", "annee"]
-    dated = harvests.where("annee IS NOT NULL")
-    leading = materialize(first_rows(dated, cell, "row_id", count).drop("rank_no"))
-    members = leading.selectExpr(f"{scopes.each_scope()} AS scope", "annee", "row_id")
-    cells = (
-        first_rows(members, ["scope", "annee"], "row_id", count)
-        .groupBy("scope", "annee")
+    leading = first_rows(harvests.where("annee IS NOT NULL"), cell, "row_id", count)
+    lists = (
+        leading.groupBy(*cell)
         .agg(*named(row_ids="sort_array(collect_list(row_id))"))
+        .selectExpr(f"{scopes.each_scope()} AS scope", "annee", "row_ids")
     )
-    # Once one of a filter's cells can fill the preview alone, later rows of any cell are too late.
-    last_needed = f"min(get(row_ids, {count - 1})) OVER (PARTITION BY filter_id)"
-    candidates = (
-        _selected_cells(filters, cells, "inner")
-        .repartition(task_count(filters.sparkSession), "filter_id")
-        .withColumns(columns(last_needed=last_needed))
-        .selectExpr("filter_id", "last_needed", "explode(row_ids) AS row_id")
-        .where("last_needed IS NULL OR row_id <= last_needed")
+    cells = merge_sorted_lists(lists, ["scope", "annee"], "row_ids", count)
+    by_filter = filters.repartition(task_count(filters.sparkSession), "filter_id")
+    heads = merge_sorted_lists(_selected_cells(by_filter, cells), ["filter_id"], "row_ids", count)
+    shown = materialize(heads).selectExpr("filter_id", "posexplode(row_ids) AS (place, row_id)")
+    return salted_join(shown, harvests, "row_id").selectExpr(
+        "filter_id", "place + 1 AS rank_no", *harvests.columns
     )
-    shown = first_rows(candidates, ["filter_id"], "row_id", count)
-    return shown.join(leading, "row_id").select("filter_id", "rank_no", *harvests.columns)
 
 
-def _selected_cells(filters: DataFrame, cells: DataFrame, how: str) -> DataFrame:
+def _selected_cells(filters: DataFrame, cells: DataFrame) -> DataFrame:
     """Pair each filter with the disjoint (scope, year) cells that make up its selection."""
 
     def each_name(names: str) -> str:
-        return f"explode_outer(array_distinct(array_compact({names})))"
+        listed_once = f"array_distinct(array_compact({names}))"
+        return f"explode(if(array_size({names}) > 0, {listed_once}, array(NULL)))"
 
-    def only_nulls(names: str) -> str:
-        return f"coalesce(array_size({names}) > 0 AND array_max({names}) IS NULL, false)"
-
-    matches_nothing = f"{only_nulls('provinces')} OR {only_nulls('cultures')}"
     wanted = (
         filters.selectExpr("*", f"{each_name('provinces')} AS province")
         .selectExpr("*", f"{each_name('cultures')} AS culture")
-        .selectExpr(
-            "filter_id",
-            "year_from",
-            "year_to",
-            f"if({matches_nothing}, NULL, struct(province, culture)) AS wanted",
-        )
+        .selectExpr("filter_id", "year_from", "year_to", "struct(province, culture) AS scope")
     )
-    return wanted.join(cells, F.expr("wanted = scope AND annee BETWEEN year_from AND year_to"), how)
+    return lookup_join(wanted, precompute(cells), "scope").where("annee BETWEEN year_from AND year_to")

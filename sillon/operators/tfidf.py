@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame
 
 from sillon.functions.sql import columns, literal, named, record
-from sillon.runtime import broadcast_if_small, lookup_table, precompute
+from sillon.operators.joins import lookup_join
+from sillon.runtime import precompute
 
 # A term is a run of at least two letters, digits or underscores, in any script.
 TERM = r"[\p{L}\p{N}_]{2,}+"
 
-COMMON_TERMS = 20_000
-
 
 def term_counts(documents: DataFrame, key: str, text: str) -> DataFrame:
     """How often each ``term`` occurs in each document. Counting within the row needs no shuffle."""
@@ -30,17 +29,8 @@ def learn_vocabulary(corpus: DataFrame, text: str) -> DataFrame:
 
 
 def known_terms(documents: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
-    """The ``term_counts`` of the terms in a precomputed vocabulary, with that table's columns.
-
-    Of a vocabulary too large to broadcast, the commonest terms still are. Only the rare ones are
-    then shuffled, and none of those can crowd a task.
-    """
-    counts = term_counts(documents, key, text)
-    if vocabulary.isLocal():
-        return counts.join(broadcast_if_small(vocabulary), "term")
-    common = lookup_table(vocabulary.orderBy("doc_count", ascending=False).limit(COMMON_TERMS))
-    rare = counts.join(common, "term", "left_anti").join(vocabulary, "term")
-    return counts.join(common, "term").unionByName(rare)
+    """The ``term_counts`` of the terms in a precomputed vocabulary, with that table's columns."""
+    return lookup_join(term_counts(documents, key, text), vocabulary, "term")
 
 
 def weigh(documents: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:

@@ -17,7 +17,9 @@ from sillon.functions.cleaning import (
     parse_number,
 )
 from sillon.functions.sql import as_rows, first_match, listed, literal, named, record
+from sillon.operators.joins import lookup_join
 from sillon.operators.ordering import first_rows
+from sillon.runtime import precompute
 
 BYTE_ORDER_MARK = "\ufeff"
 READ_COLUMNS = (*INPUTS, LABEL)
@@ -38,10 +40,10 @@ class Expectations:
 def parse_headers(uploads: DataFrame) -> DataFrame:
     """Each upload's ``header`` as a list of names; null if it is empty or wrongly quoted."""
     line = f"nullif(regexp_replace(header_line, {literal('^' + BYTE_ORDER_MARK)}, ''), '')"
-    return uploads.selectExpr("upload_id", f"{csv_cells(line)} AS header")
+    return precompute(uploads.selectExpr("upload_id", f"{csv_cells(line)} AS header"))
 
 
-def parse_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
+def parse_lines(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Every non-empty line with its ``header``, its ``cells`` and its ``problem``, if it has one."""
     problem = first_match(
         [
@@ -50,12 +52,8 @@ def parse_lines(lines: DataFrame, uploads: DataFrame) -> DataFrame:
             ("array_size(cells) > array_size(header)", "'too_many_cells'"),
         ]
     )
-    return (
-        lines.where("csv_line <> ''")
-        .selectExpr("*", f"{csv_cells('csv_line')} AS cells")
-        .join(parse_headers(uploads), "upload_id", "left")
-        .selectExpr("*", f"{problem} AS problem")
-    )
+    records = lines.where("csv_line <> ''").selectExpr("*", f"{csv_cells('csv_line')} AS cells")
+    return lookup_join(records, headers, "upload_id", "left").selectExpr("*", f"{problem} AS problem")
 
 
 def unreadable_lines(parsed: DataFrame) -> DataFrame:
@@ -108,7 +106,7 @@ def conform(parsed: DataFrame, expected: Expectations) -> DataFrame:
     )
 
 
-def warnings(uploads: DataFrame, parsed: DataFrame, expected: Expectations) -> DataFrame:
+def warnings(headers: DataFrame, parsed: DataFrame, expected: Expectations) -> DataFrame:
     """Absent columns, extra columns and unknown categories of each upload. Nothing is rejected."""
 
     def about_columns(finding: str, names: str) -> str:
@@ -118,7 +116,7 @@ def warnings(uploads: DataFrame, parsed: DataFrame, expected: Expectations) -> D
     absent = f"array_except({literal(INPUTS)}, header)"
     extra = f"slice(array_except(array_compact(header), {literal(INPUTS)}), 1, {EXTRA_COLUMNS_SHOWN})"
     findings = listed([about_columns("absent_column", absent), about_columns("extra_column", extra)])
-    in_headers = parse_headers(uploads).selectExpr("upload_id", f"inline(concat({findings}))")
+    in_headers = headers.selectExpr("upload_id", f"inline(concat({findings}))")
     return in_headers.unionByName(_unknown_values(parsed, expected))
 
 
@@ -155,14 +153,14 @@ def add_tallies(tallies: DataFrame) -> DataFrame:
 
 
 def upload_figures(
-    uploads: DataFrame, parsed: DataFrame, scored: DataFrame, threshold: float
+    headers: DataFrame, parsed: DataFrame, scored: DataFrame, threshold: float
 ) -> DataFrame:
     """For every upload: lines scored, lines to watch, mean agreement and unreadable lines."""
     unreadable = unreadable_lines(parsed).selectExpr("upload_id", "1L AS n_unreadable")
     tallies = (
         line_tallies(scored, threshold)
         .unionByName(unreadable, allowMissingColumns=True)
-        .unionByName(uploads.selectExpr("upload_id", "1L AS n_files"), allowMissingColumns=True)
+        .unionByName(headers.selectExpr("upload_id", "1L AS n_files"), allowMissingColumns=True)
     )
     of_known_uploads = add_tallies(tallies).where("n_files > 0")
     return of_known_uploads.selectExpr(

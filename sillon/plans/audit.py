@@ -15,6 +15,11 @@ from sillon.sources.prediction_log import PredictionLog
 LATEST_SHOWN = 6
 
 
+def prediction_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give each request the audit record it would get, without touching the log."""
+    return audit_records(*serving_inputs(spark, data_dir))
+
+
 def predict_and_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append an audit record for every request that has none, and return all the requests' records.
 

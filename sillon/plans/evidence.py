@@ -8,6 +8,7 @@ from sillon.operators import history
 from sillon.operators.anchoring import History
 from sillon.operators.exact_match import with_exact_matches
 from sillon.operators.neighbours import NeighbourIndex, ranked_neighbours
+from sillon.runtime import materialize
 from sillon.sources.csv_files import for_display
 from sillon.sources.tables import read_harvests, read_requests
 
@@ -22,9 +23,8 @@ def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each request's identical past cases and give their success rate."""
-    matched = with_exact_matches(
-        read_requests(spark, data_dir), ["request_id"], labelled_history(spark, data_dir)
-    )
+    requests = materialize(read_requests(spark, data_dir))
+    matched = with_exact_matches(requests, ["request_id"], labelled_history(spark, data_dir))
     return matched.select("request_id", "n_matches", "match_rate", "first_row_id")
 
 

@@ -4,10 +4,10 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from sillon.domain import FOREST, LOGISTIC, MODELS, TREE
-from sillon.operators import inspection, learners, tuning
+from sillon.domain import FOREST, LABEL, LOGISTIC, MODELS, PROBABILITIES, TREE, probability_column
+from sillon.operators import evaluation, inspection, learners, tuning
 from sillon.operators.learners import Fitted, HoldOut, TrainingSettings
-from sillon.runtime import new_folder
+from sillon.runtime import materialize, new_folder
 from sillon.sources.csv_files import publish_csv, write_reports
 from sillon.sources.tables import read_harvests
 
@@ -33,6 +33,18 @@ def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_and_predict(spark, data_dir, LOGISTIC, STANDARD)
 
 
+def model_metrics(
+    spark: SparkSession, data_dir: str, settings: TrainingSettings = STANDARD
+) -> DataFrame:
+    """Fit the three models and compare them on held-out rows, without the sweeps of a full run."""
+    data = HoldOut.for_training(read_harvests(spark, data_dir))
+    scored = data.rows
+    for key, model in learners.fit_models(data, MODELS, settings).items():
+        scored = model.with_probability(scored, probability_column(key))
+    scored = materialize(scored.select("split", LABEL, *PROBABILITIES))
+    return evaluation.hold_out_metrics(scored.where("split = 'train'"), scored.where("split = 'test'"))
+
+
 def tree_nodes(
     spark: SparkSession, data_dir: str, settings: TrainingSettings = STANDARD
 ) -> DataFrame:

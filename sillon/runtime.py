@@ -31,7 +31,7 @@ def shared_folder(spark: SparkSession) -> str:
         if context.getCheckpointDir() is None:
             folder = spark.conf.get("spark.checkpoint.dir", None)
             if not folder:
-                if not context.master.startswith("local"):
+                if not _on_one_machine(spark):
                     raise RuntimeError("Set spark.checkpoint.dir to a folder all executors share.")
                 folder = tempfile.mkdtemp(prefix="sillon-")
                 atexit.register(shutil.rmtree, folder, ignore_errors=True)
@@ -95,9 +95,10 @@ def for_many_passes(frame: DataFrame, n_rows: int, min_rows_per_task: int) -> Da
 
 def task_count(spark: SparkSession) -> int:
     """Partitions for a shuffle whose rows are few in bytes but costly to process."""
-    configured = int(spark.conf.get("spark.sql.shuffle.partitions"))
     cores = spark.sparkContext.defaultParallelism
-    return max(cores, min(configured, 4 * cores))
+    if _on_one_machine(spark):
+        return cores
+    return max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int = 8) -> list[Any]:
@@ -107,5 +108,9 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
         return [step.result() for step in running]
 
 
+def _on_one_machine(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
+
+
 def _is_small(table: pa.Table) -> bool:
     return table.num_rows <= SMALL_ROWS and table.nbytes <= SMALL_BYTES

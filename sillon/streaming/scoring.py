@@ -73,12 +73,12 @@ def stream_score_uploads(
     scored_path, unreadable_path, tallies_path = (
         table_path(output_dir, name) for name in ("scored_lines", "unreadable_lines", "upload_tallies")
     )
-    files = read_table(spark, data_dir, "uploads")
+    headers = uploads.parse_headers(read_table(spark, data_dir, "uploads"))
     models, expected = load_models(spark, data_dir), load_expectations(spark, data_dir)
     history = History(read_harvests(spark, data_dir))
 
     def score_lines(lines: DataFrame, batch_id: int) -> None:
-        parsed = materialize(uploads.parse_lines(spread(lines), files))
+        parsed = materialize(uploads.parse_lines(spread(lines), headers))
         plots = uploads.conform(parsed, expected)
         scored = materialize(score_batch(plots, "line_id", models, history, threshold))
         added = uploads.add_tallies(uploads.line_tallies(scored, threshold))

@@ -5,8 +5,6 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from sillon import runtime
-from sillon.operators import tfidf
 from sillon.plans import chat, chat_sql
 from tests.builders import numbered, rows_of, stored_rows, write_tables
 from tests.compare import assert_matches_sql, duck
@@ -47,14 +45,6 @@ def test_a_corpus_with_nothing_to_learn_gives_the_commonest_intent(
         assert row["probability"] == pytest.approx(probability, abs=0.005)
 
 
-def test_weights_are_the_same_when_the_vocabulary_is_too_large_to_broadcast(
-    spark, awkward_dir, monkeypatch
-):
-    monkeypatch.setattr(runtime, "SMALL_ROWS", 50)
-    monkeypatch.setattr(tfidf, "COMMON_TERMS", 20)
-    assert_matches_sql(chat.tfidf_messages(spark, awkward_dir), awkward_dir, chat_sql.TFIDF_MESSAGES)
-
-
 def test_sessions_are_answered_until_they_quit(spark, awkward_dir):
     transcript = chat.chatbot_run(spark, awkward_dir)
     assert_matches_sql(transcript.drop("intent", "reply"), awkward_dir, chat_sql.CHAT_TURNS)

@@ -15,7 +15,8 @@ from sillon.sources.prediction_log import PredictionLog
 from sillon.sources.tables import read_harvests, read_table
 from tests.builders import BIG_ID, csv_rows, harvests, requests, rows_of, stored_rows, write_tables
 
-HARD_TEXTS = [" a ", 'x"y', '"', "a,b", "l1\nl2", "l1\r\nl2", "cr\r", "\\", '\\"', "#", "null", "\0", "é😀", "\ufeffb", "\t"]
+HARD_TEXTS = [" a ", 'x"y', '"', "a,b", "l1\nl2", "l1\r\nl2", "cr\r"]
+HARD_TEXTS += ["\\", '\\"', "#", "null", "\0", "é😀", "\ufeffb", "\t"]
 
 
 def test_csv_files_keep_every_value(spark, tmp_path):

@@ -67,6 +67,7 @@ STATEMENTS = {
     batches.complete_scenarios: batches_sql.COMPLETE_SCENARIOS,
     batches.score_scenarios: batches_sql.SCORE_SCENARIOS,
     batches.scenario_dashboard: batches_sql.SCENARIO_DASHBOARD,
+    audit.prediction_record: audit_sql.AUDIT_RECORDS,
     audit.predict_and_log: audit_sql.AUDIT_RECORDS,
     audit.log_export: audit_sql.LOG_EXPORT,
     audit.log_latest: audit_sql.LOG_LATEST,

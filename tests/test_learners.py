@@ -77,7 +77,8 @@ def test_tree_layout_and_importances_follow_from_the_train_rows(spark, data, mod
             feature = names.index(node["feature"])
             left = dense.raw[:, feature] <= node["threshold"]
             reaching |= {path + "L": reaching[path] & left, path + "R": reaching[path] & ~left}
-            own, *children = [n["n_samples"] * n["gini"] for n in map(nodes.get, [path, path + "L", path + "R"])]
+            family = [node, nodes[path + "L"], nodes[path + "R"]]
+            own, *children = [member["n_samples"] * member["gini"] for member in family]
             removed[feature] += own - sum(children)
     assert models[TREE].influences == pytest.approx(removed / removed.sum())
 
@@ -113,7 +114,7 @@ def test_depth_sweep_tracks_the_greedy_tree(data, dense):
 
 
 def test_size_sweep_scores_the_first_trees_of_the_forest(data, models, dense):
-    for row in rows_of(tuning.sweep_forest_sizes(data, models[FOREST], [25, 100])):
+    for row in rows_of(tuning.sweep_forest_sizes(data, models[FOREST], [50, 100])):
         found = probabilities(data, models[FOREST].first(row["n_estimators"]))
         assert row["test_accuracy"] == ((found > 0.5) == dense.labels)[~dense.train].mean()
 

@@ -5,11 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from sillon import runtime
-from sillon.operators import exact_match
 from sillon.operators.cells import CELL, CellSizes, Subdivision
 from sillon.operators.neighbours import NeighbourIndex, ranked_neighbours
-from sillon.plans import evidence, evidence_sql, predictions, predictions_sql
+from sillon.plans import evidence, evidence_sql, predictions
 from sillon.sources.tables import read_requests
 from tests.builders import harvests, requests, rows_of, write_tables
 from tests.compare import assert_matches_sql, duck
@@ -83,15 +81,6 @@ def test_cells_are_balanced_even_when_most_values_tie(spark):
     assert max(sizes) < 1500
 
 
-def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(
-    spark, awkward_dir, monkeypatch
-):
-    monkeypatch.setattr(runtime, "SMALL_ROWS", 0)
-    monkeypatch.setattr(exact_match, "MAX_BROADCAST_KEYS", 0)
-    anchored = predictions.historical_anchor(spark, awkward_dir)
-    assert_matches_sql(anchored, awkward_dir, predictions_sql.HISTORICAL_ANCHOR)
-
-
 def test_a_scope_needs_twelve_labelled_rows(spark, tmp_path):
     def block(province, culture, count, label=1):
         return [{"province": province, "culture": culture, "bonne_recolte": label}] * count

@@ -40,6 +40,13 @@ def test_saved_models_reproduce_the_metrics(spark, awkward_dir, release):
         assert (reported["cv_accuracy_mean"] is not None) == (key == FOREST)
 
 
+def test_a_quick_comparison_agrees_with_the_full_run(spark, awkward_dir, release):
+    compared = rows_of(experiments.model_metrics(spark, awkward_dir, SMALL))
+    assert len(compared) == len(MODELS)
+    for row in compared:
+        assert row == pytest.approx({name: release[1][row["model_key"]][name] for name in row})
+
+
 def test_a_release_has_all_its_reports(awkward_dir, release):
     n_scenarios = len(stored_rows(awkward_dir, "scenarios"))
     sizes = {path.name: len(csv_rows(path)) for path in Path(release[0], "reports").iterdir()}
