@@ -1,4 +1,4 @@
-"""Rounding, ratios and order-preserving buckets."""
+"""Rounding, ratios, order-preserving buckets and quantile sketches."""
 
 # Fourteen binary digits make buckets about 0.01% wide.
 BUCKET_BITS = 14
@@ -37,3 +37,14 @@ def odds_bucket(probability: str, bits: int) -> str:
 def id_buckets(unique_id: str) -> list[str]:
     """Nested ranges of a 64-bit id, each holding at most four million of the next finer one."""
     return [f"shiftright({unique_id}, 42)", f"shiftright({unique_id}, 20)"]
+
+
+def quantile_sketch(value: str, rank_error: float) -> str:
+    """Aggregate for a mergeable KLL sketch, sized to put ``rank_error`` over ten deviations away."""
+    return f"kll_sketch_agg_double(double({value}), {round(16 / rank_error)})"
+
+
+def sketched_quantile(sketch: str, fraction: float) -> str:
+    """A quantile of a ``quantile_sketch``; null if it saw no values."""
+    quantile = f"kll_sketch_get_quantile_double({sketch}, {fraction}D)"
+    return f"if(kll_sketch_get_n_double({sketch}) > 0, {quantile}, NULL)"

@@ -19,6 +19,8 @@ TOP_NODE = "1L"
 SLABS = 4
 MAX_LEVELS = 30
 SAMPLE_PER_CELL = 64
+PREFERRED_CELLS = 150_000
+MAX_GROWTH = 16
 
 # Distances are compared at nine decimals, so a case slightly beyond a limit can still tie.
 TIE_MARGIN = 2e-9
@@ -56,6 +58,8 @@ class Subdivision:
     @classmethod
     def fit(cls, cases: DataFrame, extents: Mapping[str, float], max_cases: int) -> "Subdivision":
         """Choose cuts from a sample. The sample affects the balance of the cells, not any result."""
+        # Cells grow with a vast history, so that even the deepest cuts can usually be broadcast.
+        max_cases = min(max(max_cases, cases.count() // PREFERRED_CELLS), MAX_GROWTH * max_cases)
         stride = max(max_cases // SAMPLE_PER_CELL, 1)
         sample = cases.where(f"pmod(xxhash64(row_id), {stride}) = 0").select(*CELL, *extents)
         levels = []

@@ -7,6 +7,7 @@ label that is nearly always 1.
 """
 
 import math
+import threading
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
@@ -35,7 +36,9 @@ GROVES_AT_ONCE = 2
 LOGISTIC_ITERATIONS = 1000
 LOGISTIC_TOLERANCE = 1e-12
 
-MIN_ROWS_PER_TASK = 50_000
+# The fewest rows worth a task of their own in each pass over the data.
+TREE_ROWS_PER_TASK = 6_000
+LOGISTIC_ROWS_PER_TASK = 60_000
 
 
 @dataclass(frozen=True)
@@ -49,34 +52,38 @@ class TrainingSettings:
     swept_forests: Sequence[int] = (10, 25, 50, 75, 100, 150, 200, 300, 400, 500)
 
 
-@dataclass(frozen=True)
 class HoldOut:
     """Labelled rows with a ``split``, and the encoder learned from their train side."""
 
-    rows: DataFrame
-    encoder: Encoder
-
-    @classmethod
-    def of(cls, rows: DataFrame) -> "HoldOut":
-        """Learn the encoder for rows that are already split."""
-        return cls(rows, Encoder.fit(rows.where("split = 'train'")))
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self.encoder = Encoder.fit(self.side("train"))
+        self._tree_examples: DataFrame | None = None
+        self._lock = threading.Lock()
 
     @classmethod
     def for_training(cls, harvests: DataFrame) -> "HoldOut":
         """Split the observations and checkpoint them, so that a retried task sees the same rows."""
-        return cls.of(materialize(spread(stratified_split(harvests))))
+        return cls(materialize(spread(stratified_split(harvests))))
 
     def side(self, split: str) -> DataFrame:
         """The 'train' or the 'test' rows."""
         return self.rows.where(f"split = '{split}'")
 
-    def examples(self, scaled: bool) -> DataFrame:
+    def tree_examples(self) -> DataFrame:
+        """The unscaled ``examples``, made once however many trees and forests are fitted."""
+        with self._lock:
+            if self._tree_examples is None:
+                self._tree_examples = self.examples(scaled=False, rows_per_task=TREE_ROWS_PER_TASK)
+            return self._tree_examples
+
+    def examples(self, scaled: bool, rows_per_task: int) -> DataFrame:
         """The train rows as ``features`` and ``label``, encoded once for MLlib's many passes."""
         if not self.encoder.n_rows:
             raise ValueError("There are no labelled observations to train on.")
         encoded = self.encoder.with_vector(self.side("train"), scaled)
         examples = materialize(encoded.selectExpr("features", f"double({LABEL}) AS label"))
-        return for_many_passes(examples, self.encoder.n_rows, MIN_ROWS_PER_TASK)
+        return for_many_passes(examples, self.encoder.n_rows, rows_per_task)
 
 
 @dataclass(frozen=True)
@@ -136,12 +143,12 @@ def fit_tree(data: HoldOut, depth: int) -> FittedTrees:
     learner = _tree_learner(
         numTrees=1, maxDepth=depth, maxBins=TREE_BINS, bootstrap=False, featureSubsetStrategy="all"
     )
-    return FittedTrees(data.encoder, [learner.fit(data.examples(scaled=False))])
+    return FittedTrees(data.encoder, [learner.fit(data.tree_examples())])
 
 
 def fit_forest(data: HoldOut, sizes: Sequence[int], depth: int) -> FittedTrees:
     """Grow the largest of ``sizes`` in bootstrapped trees; each smaller forest is its beginning."""
-    examples = data.examples(scaled=False)
+    examples = data.tree_examples()
     ends = sorted({*range(0, max(sizes), GROVE_TREES), *sizes})
     learners = [
         _tree_learner(
@@ -171,7 +178,8 @@ def fit_logistic(data: HoldOut) -> FittedLogistic:
         probabilityCol="_classes",
         predictionCol="_class",
     )
-    return FittedLogistic(data.encoder, learner.fit(data.examples(scaled=True)))
+    examples = data.examples(scaled=True, rows_per_task=LOGISTIC_ROWS_PER_TASK)
+    return FittedLogistic(data.encoder, learner.fit(examples))
 
 
 def fit_models(

@@ -6,7 +6,13 @@ from pyspark.sql import DataFrame
 
 from sillon.domain import CONTINUOUS, DEFAULT_SEASON, FLAGS, LABEL
 from sillon.functions.labels import class_name
-from sillon.functions.numbers import magnitude_bucket, percent_of, round_even
+from sillon.functions.numbers import (
+    magnitude_bucket,
+    percent_of,
+    quantile_sketch,
+    round_even,
+    sketched_quantile,
+)
 from sillon.functions.sql import as_rows, literal, named, record
 from sillon.operators.ordering import with_rank
 from sillon.operators.quantiles import QUARTILES, long_values, summarize, summarize_columns
@@ -47,27 +53,19 @@ def describe_approximately(
     rows: DataFrame, measures: Sequence[str], rank_error: float = 0.001
 ) -> DataFrame:
     """Exact count and extremes, with quartiles from fixed-size sketches instead of a shuffle."""
-    # Merging the sketches of many partitions loses some precision, so ask for twice as much.
-    accuracy = round(2 / rank_error)
-    sketches = [
+    figures = [
         record(
             colonne=literal(name),
             n_values=f"count({name})",
             min_value=f"double(min({name}))",
-            quartiles=f"percentile_approx(double({name}), array(0.25, 0.5, 0.75), {accuracy})",
+            sketch=quantile_sketch(name, rank_error),
             max_value=f"double(max({name}))",
         )
         for name in measures
     ]
-    return rows.selectExpr(as_rows(sketches)).selectExpr(
-        "colonne",
-        "n_values",
-        "min_value",
-        "quartiles[0] AS q25",
-        "quartiles[1] AS q50",
-        "quartiles[2] AS q75",
-        "max_value",
-    )
+    quartiles = named(**{name: sketched_quantile("sketch", share) for name, share in QUARTILES.items()})
+    sketched = rows.selectExpr(as_rows(figures))
+    return sketched.select("colonne", "n_values", "min_value", *quartiles, "max_value")
 
 
 def moments(rows: DataFrame, measures: Sequence[str]) -> DataFrame:

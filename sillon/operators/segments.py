@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from sillon.domain import DEFAULT_SEASON, INPUTS, LABEL
 from sillon.functions import scopes
+from sillon.functions.numbers import quantile_sketch, sketched_quantile
 from sillon.functions.sql import columns, listed, literal, named, record
 from sillon.operators.quantiles import summarize
 from sillon.runtime import broadcast_if_small, concurrently, precompute
@@ -111,21 +112,28 @@ def segment_means(harvests: DataFrame) -> DataFrame:
 
 
 def approximate_scope_medians(harvests: DataFrame, rank_error: float = 0.005) -> DataFrame:
-    """Sketched medians of rainfall, area and households for every scope."""
-    # Merging the sketches of many partitions loses some precision, so ask for twice as much.
-    median = f"percentile_approx(double({{}}), 0.5, {round(2 / rank_error)})".format
-    figures = named(
-        observations="count(*)",
-        pluie_mediane=median("pluviometrie_mm"),
-        superficie_mediane=median("superficie_ha"),
-        menages_mediane=median("nb_menages"),
-    )
+    """Sketched medians of rainfall, area and households for every scope.
+
+    Each row enters one sketch, that of its province and crop. Wider scopes merge those sketches.
+    """
+    measures = {
+        "pluie_mediane": "pluviometrie_mm",
+        "superficie_mediane": "superficie_ha",
+        "menages_mediane": "nb_menages",
+    }
+    sketches = {name: quantile_sketch(measure, rank_error) for name, measure in measures.items()}
+    merged = {name: f"kll_merge_agg_double({name})" for name in measures}
     return (
-        harvests.selectExpr(f"{scopes.each_scope()} AS member_of", "* EXCEPT (province, culture)")
+        harvests.groupBy("province", "culture")
+        .agg(*named(observations="count(*)", **sketches))
+        .selectExpr(f"{scopes.each_scope()} AS member_of", "observations", *measures)
         .groupBy("member_of")
-        .agg(*figures)
+        .agg(*named(observations="sum(observations)", **merged))
         .selectExpr(
-            f"{scopes.scope_name('member_of')} AS scope", "member_of.*", "* EXCEPT (member_of)"
+            f"{scopes.scope_name('member_of')} AS scope",
+            "member_of.*",
+            "observations",
+            *(f"{sketched_quantile(name, 0.5)} AS {name}" for name in measures),
         )
     )
 

@@ -25,7 +25,7 @@ COMMON_FEATURES = 384
 # A typical p * (1 - p). It affects the number of passes, not the result.
 CURVATURE = 0.01
 
-MIN_ROWS_PER_TASK = 40_000
+MIN_ROWS_PER_TASK = 20_000
 MAX_FETCHED_SUMS = 4_000_000
 
 # Takes a batch as the row, feature and value of each entry and the class of each row.

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.functions.scopes import scope_name
 from sillon.operators import segments, slices
-from sillon.runtime import new_folder, spread
+from sillon.runtime import new_folder
 from sillon.sources.csv_files import for_display, read_csv, write_csv
+from sillon.sources.storage import publish_parquet
 from sillon.sources.tables import SCHEMAS, read_harvests, read_requests, read_table, table_path
 
 # The selection that is exported unless another is asked for.
@@ -19,8 +20,7 @@ def import_harvests(spark: SparkSession, csv_dir: str, output_dir: str | None =
     """Load observations from CSV files into the typed ``harvests`` table that other jobs read."""
     output_dir = output_dir or new_folder(spark, "import")
     observations = read_csv(spark, csv_dir, SCHEMAS["harvests"])
-    observations.write.parquet(table_path(output_dir, "harvests"), mode="overwrite")
-    return read_harvests(spark, output_dir)
+    return publish_parquet(observations, table_path(output_dir, "harvests"))
 
 
 def slice_export(
@@ -66,4 +66,4 @@ def segment_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_segment_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sketch the medians of rainfall, area and households by province, by crop, both and overall."""
-    return segments.approximate_scope_medians(spread(read_harvests(spark, data_dir)))
+    return segments.approximate_scope_medians(read_harvests(spark, data_dir))

@@ -8,8 +8,9 @@ from sillon.operators.anchoring import History
 from sillon.operators.html_report import report_pages
 from sillon.operators.scoring import Models, by_model, with_votes
 from sillon.plans.evaluation import model_leaderboard
-from sillon.runtime import concurrently, lookup_table, new_folder
+from sillon.runtime import concurrently, lookup_table, new_folder, task_count
 from sillon.sources.releases import load_expectations, load_models
+from sillon.sources.storage import publish_parquet
 from sillon.sources.tables import read_harvests, read_requests, table_path
 
 
@@ -117,6 +118,5 @@ def row_reports(spark: SparkSession, data_dir: str, output_dir: str | None = Non
         lambda: forms.assess(*serving_inputs(spark, data_dir)),
         lambda: lookup_table(model_leaderboard(spark, data_dir).select("model_key", "auc")),
     )
-    pages = report_pages(assessed, aucs)
-    pages.sortWithinPartitions("request_id").write.parquet(path, mode="overwrite")
-    return spark.read.schema(pages.schema).parquet(path)
+    in_order = assessed.repartition(task_count(spark), "request_id").sortWithinPartitions("request_id")
+    return publish_parquet(report_pages(in_order, aucs), path)

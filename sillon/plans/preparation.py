@@ -15,23 +15,23 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def impute_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill missing inputs with the medians and commonest values of the train rows."""
-    data = HoldOut.of(stratified_split(spark, data_dir))
+    data = HoldOut(stratified_split(spark, data_dir))
     return data.encoder.impute(data.rows).drop(LABEL)
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scale the continuous inputs by the mean and deviation of the train rows."""
-    data = HoldOut.of(stratified_split(spark, data_dir))
+    data = HoldOut(stratified_split(spark, data_dir))
     return data.encoder.standardize(data.rows).select("row_id", "split", *CONTINUOUS)
 
 
 def one_hot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode the categories of the requests with the levels of the train rows."""
-    data = HoldOut.of(stratified_split(spark, data_dir))
+    data = HoldOut(stratified_split(spark, data_dir))
     return data.encoder.indicators(read_requests(spark, data_dir), "request_id")
 
 
 def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the named feature matrix that the models are trained and tested on."""
-    data = HoldOut.of(stratified_split(spark, data_dir))
+    data = HoldOut(stratified_split(spark, data_dir))
     return data.encoder.matrix(data.rows, "row_id")

@@ -90,7 +90,7 @@ def spread(scan: DataFrame) -> DataFrame:
 
 def for_many_passes(frame: DataFrame, n_rows: int, min_rows_per_task: int) -> DataFrame:
     """Merge partitions so small that starting their task, pass after pass, would set the pace."""
-    return frame.coalesce(max(n_rows // min_rows_per_task, 2))
+    return frame.coalesce(n_rows // min_rows_per_task + 1)
 
 
 def task_count(spark: SparkSession) -> int:

@@ -9,7 +9,8 @@ from pyspark.sql.types import StructField, StructType
 from sillon.functions.cleaning import display_crop
 from sillon.functions.sql import columns
 from sillon.runtime import concurrently, materialize
-from sillon.sources.tables import empty_table, exists, nan_as_null
+from sillon.sources.storage import exists, replacing
+from sillon.sources.tables import empty_table, nan_as_null
 
 _DIALECT = {
     "header": True,
@@ -28,7 +29,8 @@ def for_display(frame: DataFrame) -> DataFrame:
 
 def write_csv(frame: DataFrame, output_dir: str, name: str) -> None:
     """Write the report ``name`` inside ``output_dir``, replacing its previous edition."""
-    frame.write.options(**_DIALECT, emptyValue="").csv(f"{output_dir}/{name}", mode="overwrite")
+    with replacing(frame.sparkSession, f"{output_dir}/{name}") as target:
+        frame.write.options(**_DIALECT, emptyValue="").csv(target)
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str) -> None:

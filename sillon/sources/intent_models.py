@@ -5,14 +5,15 @@ from pyspark.sql import SparkSession
 
 from sillon.operators.intents import MAX_INTENTS, IntentModel
 from sillon.runtime import collect_bounded, precompute
+from sillon.sources.storage import publish_parquet
 from sillon.sources.tables import table_path
 
 
 def save_intent_model(spark: SparkSession, model: IntentModel, folder: str) -> None:
     """Write the model, replacing the folder's earlier one."""
     classes = spark.createDataFrame(pa.table({"intent": model.intents, "intercept": model.intercepts}))
-    classes.coalesce(1).write.parquet(table_path(folder, "intent_classes"), mode="overwrite")
-    model.vocabulary.write.parquet(table_path(folder, "intent_terms"), mode="overwrite")
+    publish_parquet(classes.coalesce(1), table_path(folder, "intent_classes"))
+    publish_parquet(model.vocabulary, table_path(folder, "intent_terms"))
 
 
 def load_intent_model(spark: SparkSession, folder: str) -> IntentModel:

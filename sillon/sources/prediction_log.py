@@ -10,7 +10,8 @@ from sillon.functions.numbers import id_buckets
 from sillon.functions.sql import columns
 from sillon.operators.ordering import with_rank
 from sillon.runtime import materialize
-from sillon.sources.tables import SCHEMAS, is_committed, read_optional, table_path
+from sillon.sources.storage import is_committed
+from sillon.sources.tables import SCHEMAS, read_optional, table_path
 
 TABLE = "prediction_log"
 

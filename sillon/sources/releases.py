@@ -21,7 +21,8 @@ from sillon.operators.scoring import ModelInput, Models, collect_trees
 from sillon.operators.tree_walk import Trees
 from sillon.operators.uploads import Expectations
 from sillon.runtime import concurrently
-from sillon.sources.tables import SCHEMAS, exists, read_table, table_path
+from sillon.sources.storage import exists, publish_parquet, replacing
+from sillon.sources.tables import SCHEMAS, read_table, table_path
 
 INTERCEPT = "intercept"
 
@@ -89,15 +90,14 @@ def save_models(
         "model_inputs": spark.createDataFrame(inputs, SCHEMAS["model_inputs"]),
     }
     for name, table in tables.items():
-        table.repartition(1).write.parquet(table_path(folder, name), mode="overwrite")
+        publish_parquet(table.repartition(1), table_path(folder, name))
 
 
 def save_profile(spark: SparkSession, profile: Mapping[str, Any], folder: str) -> None:
     """Write a release's profile as one JSON document. NaN is refused, since JSON has none."""
     document = json.dumps(profile, ensure_ascii=False, allow_nan=False)
-    spark.createDataFrame(pa.table({"value": [document]})).write.mode("overwrite").text(
-        f"{folder}/profile"
-    )
+    with replacing(spark, f"{folder}/profile") as target:
+        spark.createDataFrame(pa.table({"value": [document]})).write.text(target)
 
 
 def profile_document(spark: SparkSession, folder: str) -> DataFrame:

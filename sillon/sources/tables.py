@@ -6,6 +6,7 @@ A table is a Parquet file, or a folder of them, named ``<data_dir>/<table>.parqu
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.runtime import spread
+from sillon.sources.storage import exists
 
 PLOT_SCHEMA = """saison STRING, province STRING, culture STRING, annee INT, altitude_m DOUBLE,
     pluviometrie_mm DOUBLE, temperature_moy_c DOUBLE, superficie_ha DOUBLE, nb_menages INT,
@@ -45,17 +46,6 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists, on whichever Hadoop file system it names."""
-    location = spark._jvm.org.apache.hadoop.fs.Path(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)
-
-
-def is_committed(spark: SparkSession, path: str) -> bool:
-    """Whether a Spark job has finished writing to the folder ``path``."""
-    return exists(spark, f"{path}/_SUCCESS")
-
-
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A table without rows, which the optimizer knows to be empty."""
     return spark.createDataFrame([], schema).limit(0)

@@ -7,9 +7,11 @@ withdraws them, which per-session stream state could only do by holding a whole
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.operators import intents
-from sillon.runtime import materialize, new_folder
+from sillon.operators.joins import lookup_join
+from sillon.runtime import materialize, new_folder, precompute
 from sillon.sources.intent_models import load_intent_model, save_intent_model
-from sillon.sources.tables import exists, read_table, read_utterances, stream_table, table_path
+from sillon.sources.storage import exists
+from sillon.sources.tables import read_table, read_utterances, stream_table, table_path
 from sillon.streaming.sinks import checkpoint_path, drain_batches, latest, read_batches, write_batch
 
 TRANSCRIPT = "transcript"
@@ -33,8 +35,8 @@ def stream_chat_replies(
 
     def answer_batch(arrived: DataFrame, batch_id: int) -> None:
         stored = read_batches(spark, path, TRANSCRIPT_SCHEMA, before=batch_id)
-        sessions = arrived.select("session_id").distinct()
-        known = latest(stored.join(sessions, "session_id", "left_semi"), ["message_id"])
+        sessions = precompute(arrived.select("session_id").distinct())
+        known = latest(lookup_join(stored, sessions, "session_id", "left_semi"), ["message_id"])
         unseen = arrived.distinct().join(known, "message_id", "left_anti")
         answered = intents.answer(unseen, model, replies).selectExpr("*", "0 AS stored_turn")
         messages = answered.unionByName(known.withColumnRenamed("turn_no", "stored_turn"))

@@ -1,7 +1,7 @@
 """Running a stream to its current end, into Parquet tables that tolerate a replayed batch.
 
 The tables are partitioned by the micro-batch that wrote each row. After a failure Spark runs the
-last batch again under the same number. It then rewrites its own partition and nothing else, so no
+last batch again under the same number. It then replaces its own partition and nothing else, so no
 row is lost or doubled. Read whole, such a table is append-only. Read through ``latest``, each write
 is an upsert that costs only the rows it changes.
 """
@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from sillon.operators.ordering import first_rows
+from sillon.sources.storage import publish_parquet
 from sillon.sources.tables import read_optional
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     """Store the rows of one micro-batch."""
-    rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
+    publish_parquet(rows, f"{path}/batch_id={batch_id}")
 
 
 def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:

@@ -105,6 +105,7 @@ ODD_PLOTS = [
     *({"superficie_ha": 2.00005 + nudge} for nudge in (-4e-10, 4e-10, 1e-8)),
 ]
 
+# Files made up for the tests, with deliberately corrupted headers and lines.
 _HEADER = ",".join(INPUTS)
 _LINE = "A,Valdorine,Mais,2020,1500,900,20,2,70,Oui,Non"
 ODD_FILES = {
@@ -132,6 +133,7 @@ ODD_FILES = {
     "province": [],
 }
 
+# Chat turns made up for the tests, one of them deliberately mis-decoded.
 ODD_TEXTS = [None, "", "a", "ÇA ça\u00a0va_t'il 42", "pluie, PLUIE !", "e\u0301te\u0301 rÃ©coltes"]
 
 

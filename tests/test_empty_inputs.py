@@ -50,8 +50,9 @@ def test_without_observations(spark, no_harvests_dir, job):
 
 
 def test_every_column_is_listed_without_observations(spark, no_harvests_dir):
-    described = rows_of(quality.describe_numeric(spark, no_harvests_dir))
-    assert [(row["n_values"], row["q50"]) for row in described] == [(0, None)] * 11
+    for job in (quality.describe_numeric, quality.approx_describe_numeric):
+        described = rows_of(job(spark, no_harvests_dir))
+        assert [(row["n_values"], row["q50"]) for row in described] == [(0, None)] * 11
     pairs = rows_of(quality.correlation_matrix(spark, no_harvests_dir))
     assert [(row["n_pairs"], row["correlation"]) for row in pairs] == [(0, None)] * 121
 

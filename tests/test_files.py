@@ -47,7 +47,7 @@ def test_a_csv_value_that_would_be_altered_stops_the_load(spark, tmp_path, cell)
         read_csv(spark, str(tmp_path), "n INT").collect()
 
 
-def test_a_rerun_replaces_an_export_and_leaves_its_neighbours(spark, awkward_dir, tmp_path):
+def test_a_rerun_replaces_an_export_and_deletes_nothing(spark, awkward_dir, tmp_path):
     (tmp_path / "notes.txt").write_text("keep")
     for crops in ([], ["Maïs", "Riz"]):
         returned = rows_of(exploration.slice_export(spark, awkward_dir, str(tmp_path), [], crops))
@@ -57,6 +57,15 @@ def test_a_rerun_replaces_an_export_and_leaves_its_neighbours(spark, awkward_dir
         )
     assert {row["culture"] for row in written} == {"Mais", "Riz"}
     assert (tmp_path / "notes.txt").exists()
+    (earlier,) = tmp_path.glob("_replaced/*/selected_harvests")
+    assert len(csv_rows(earlier)) > len(written)
+
+
+def test_a_failed_rerun_leaves_the_earlier_report_in_place(spark, tmp_path):
+    write_csv(spark.range(3), str(tmp_path), "report")
+    with pytest.raises(Exception, match="broken"):
+        write_csv(spark.range(3).selectExpr("string(raise_error('broken')) AS id"), str(tmp_path), "report")
+    assert len(csv_rows(tmp_path / "report")) == 3
 
 
 def test_a_missing_log_or_report_is_an_empty_table(spark, small_dir, tmp_path):

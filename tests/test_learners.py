@@ -132,7 +132,7 @@ def test_test_rows_never_affect_the_encoder(data):
         "if(split = 'test', 1e6, altitude_m) AS altitude_m",
         "if(split = 'test', 'unseen', culture) AS culture",
     )
-    encoder = HoldOut.of(spoiled).encoder
+    encoder = HoldOut(spoiled).encoder
     assert (encoder.fills, encoder.levels) == (data.encoder.fills, data.encoder.levels)
     assert encoder.scaling["altitude_m"] == pytest.approx(data.encoder.scaling["altitude_m"])
 

@@ -70,12 +70,14 @@ def test_sketched_quartiles_stay_within_their_rank_error(spark, medium_dir):
             assert (values <= row[name]).sum() >= (share - 0.001) * len(values) - 1
 
 
-def test_sketched_medians_cover_every_scope_within_their_rank_error(spark, awkward_dir):
+@pytest.mark.parametrize("data_set", ["awkward_dir", "medium_dir"])
+def test_sketched_medians_cover_every_scope_within_their_rank_error(spark, request, data_set):
+    folder = request.getfixturevalue(data_set)
     members = defaultdict(list)
-    for row in stored_rows(awkward_dir, "harvests"):
+    for row in stored_rows(folder, "harvests"):
         for key in {(p, c) for p in (row["province"], None) for c in (row["culture"], None)}:
             members[key].append(row)
-    sketched = rows_of(exploration.approx_segment_medians(spark, awkward_dir))
+    sketched = rows_of(exploration.approx_segment_medians(spark, folder))
     measures = {
         "pluie_mediane": "pluviometrie_mm",
         "superficie_mediane": "superficie_ha",
