@@ -1,7 +1,7 @@
 """Anchoring model probabilities to what happened on identical or similar plots."""
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from functools import cached_property, partial
 
 from pyspark.sql import DataFrame
 
@@ -9,6 +9,7 @@ from sillon.domain import INPUTS, LABEL
 from sillon.functions.labels import class_name, risk_level, verdict
 from sillon.functions.sql import columns, first_match, literal, named, record
 from sillon.operators.cells import CellSizes
+from sillon.operators.copies import DistinctPlots
 from sillon.operators.exact_match import first_matches, with_exact_matches
 from sillon.operators.history import labelled_history
 from sillon.operators.joins import salted_join
@@ -35,20 +36,16 @@ class History:
         """The index for nearest-case searches."""
         return NeighbourIndex(self.cases, sizes=self._sizes)
 
-    def with_evidence(self, plots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def with_evidence(self, plots: DataFrame) -> DataFrame:
         """Add what history says about each plot, and how much weight that deserves.
 
         Identical cases settle the matter, so only plots without any are searched for neighbours.
         """
-        matched, index = concurrently(
-            plots.sparkSession,
-            lambda: materialize(with_exact_matches(materialize(plots), keys, self.cases)),
-            lambda: self.index,
-        )
+        distinct, matched = self._match_while_indexing(plots, with_exact_matches)
         # Distances have nine decimals. Adding them as whole numbers keeps the grade limits exact.
         steps = "aggregate(neighbours, 0D, (total, one) -> total + rint(one.distance * 1e9))"
-        near = index.nearest(matched.where("n_matches = 0"), keys).selectExpr(
-            *keys,
+        near = self.index.nearest(matched.where("n_matches = 0")).selectExpr(
+            "plot",
             f"array_size(array_remove(neighbours.{LABEL}, 0)) / array_size(neighbours) AS near_rate",
             f"{steps} / array_size(neighbours) / 1e9 AS near_distance",
         )
@@ -64,23 +61,36 @@ class History:
             ],
             otherwise=blended(*POOR_FIT),
         )
-        return _with_fields(matched.join(near, list(keys), "left"), plots.columns, evidence)
+        return distinct.attach(_with_fields(matched.join(near, "plot", "left"), ["plot"], evidence))
+
+    def nearest_cases(self, plots: DataFrame, key: str, reach: float = 1.0) -> DataFrame:
+        """One row for each plot and each of its nearest cases; see ``NeighbourIndex.nearest``."""
+        distinct, index = concurrently(plots.sparkSession, lambda: DistinctPlots(plots), lambda: self.index)
+        return ranked_neighbours(distinct.attach(index.nearest(distinct.rows, reach)), key)
 
     def supporting_cases(self, plots: DataFrame, key: str) -> DataFrame:
         """The cases behind each plot's evidence: its first identical ones, else its nearest."""
-        plots = materialize(plots.select(key, *INPUTS))
-        exact, index = concurrently(
-            plots.sparkSession,
-            lambda: materialize(first_matches(plots, [key], self.cases, SHOWN_MATCHES)),
-            lambda: self.index,
-        )
-        others = plots.join(exact, key, "left_anti")
-        near = ranked_neighbours(index.nearest(others, [key]), [key])
-        ranked = [key, "rank_no", "row_id"]
+        distinct, exact = self._match_while_indexing(plots, partial(first_matches, count=SHOWN_MATCHES))
+        others = distinct.rows.join(exact, "plot", "left_anti")
+        near = ranked_neighbours(self.index.nearest(others), "plot")
+        ranked = ["plot", "rank_no", "row_id"]
         shown = exact.selectExpr(*ranked, "true AS is_exact", "0D AS distance").unionByName(
             near.selectExpr(*ranked, "false AS is_exact", "distance")
         )
-        return salted_join(materialize(shown), self.cases, "row_id")
+        for_each_plot = distinct.attach(shown).select(key, *shown.drop("plot").columns)
+        return salted_join(materialize(for_each_plot), self.cases, "row_id")
+
+    def _match_while_indexing(
+        self, plots: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> tuple[DistinctPlots, DataFrame]:
+        """The distinct plots and what ``match`` finds for them, worked out while the index builds."""
+
+        def find_matches() -> tuple[DistinctPlots, DataFrame]:
+            distinct = DistinctPlots(plots)
+            return distinct, materialize(match(distinct.rows, self.cases))
+
+        matches, _ = concurrently(plots.sparkSession, find_matches, lambda: self.index)
+        return matches
 
 
 def blend(evidenced: DataFrame, model_probability: str) -> DataFrame:
@@ -91,16 +101,12 @@ def blend(evidenced: DataFrame, model_probability: str) -> DataFrame:
     )
 
 
-def anchor_requests(
-    requests: DataFrame, keys: Sequence[str], models: Models, history: History
-) -> DataFrame:
+def anchor_requests(requests: DataFrame, models: Models, history: History) -> DataFrame:
     """Score requests with all models, and anchor the probability of the one each of them chose."""
-    return blend(history.with_evidence(models.score(requests), keys), CHOSEN_PROBABILITY)
+    return blend(history.with_evidence(models.score(requests)), CHOSEN_PROBABILITY)
 
 
-def score_batch(
-    plots: DataFrame, key: str, models: Models, history: History, threshold: float
-) -> DataFrame:
+def score_batch(plots: DataFrame, models: Models, history: History, threshold: float) -> DataFrame:
     """Score plots, let the models vote, anchor their mean to history and band the risk.
 
     A plot that carries its own outcome keeps it and is not looked up in history.
@@ -110,7 +116,7 @@ def score_batch(
     scored = models.score(plots)
     own_outcome = _evidence(LABEL, "NULL", 1.0, "observed", None)
     observed = _with_fields(scored.where(f"{LABEL} IS NOT NULL"), scored.columns, own_outcome)
-    estimated = history.with_evidence(scored.where(f"{LABEL} IS NULL"), [key])
+    estimated = history.with_evidence(scored.where(f"{LABEL} IS NULL"))
     voted = with_votes(observed.unionByName(estimated), literal(threshold))
     return (
         blend(voted, "mean_probability")
@@ -137,9 +143,9 @@ def backtest(held_out: DataFrame, models: Models, history: History, threshold: f
     def right(probability: str) -> str:
         return f"count_if(int({probability} >= {literal(threshold)}) = {LABEL})"
 
-    scored = models.score(held_out.select("row_id", LABEL, *INPUTS))
+    scored = models.score(held_out.select(LABEL, *INPUTS))
     return (
-        blend(history.with_evidence(scored, ["row_id"]), MEAN_PROBABILITY)
+        blend(history.with_evidence(scored), MEAN_PROBABILITY)
         .groupBy("conformite_csv")
         .agg(
             *named(

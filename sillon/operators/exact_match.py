@@ -3,96 +3,80 @@
 The tolerance rules out a plain equi-join, and joining on the names alone would pair every plot
 with a whole province. So both sides are keyed by a hash of their inputs on a fine grid, and a plot
 that lies within tolerance of a grid line is also tried on the other side of it.
+
+The plots are the ``rows`` of a ``DistinctPlots``, and copies in history are condensed before the
+join, so no key is crowded on either side.
 """
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sillon.domain import CATEGORICAL, CONTINUOUS, FLAGS, INPUTS, LABEL, NUMERIC_INPUTS
 from sillon.functions.sql import columns, listed, literal, named
-from sillon.operators.joins import salted_join
+from sillon.operators.copies import HAS_ALL_NUMBERS
 from sillon.operators.ordering import first_rows
 
 TOLERANCE = 1e-9
 GRID_STEPS_PER_UNIT = 10_000
 MAX_BROADCAST_KEYS = 1_000_000
 
-HAS_ALL_NUMBERS = "(" + " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_INPUTS) + ")"
-
-_FORM = ["form_key", *INPUTS]
 
-
-def with_exact_matches(plots: DataFrame, keys: Sequence[str], history: DataFrame) -> DataFrame:
+def with_exact_matches(plots: DataFrame, history: DataFrame) -> DataFrame:
     """Add the number of identical past cases, their success rate and the first of them."""
-
-    def counted(cases: DataFrame) -> DataFrame:
-        figures = named(n_cases="count(*)", n_good=f"sum({LABEL})", first_row_id="min(row_id)")
-        return cases.groupBy(*_FORM).agg(*figures)
-
-    matches = (
-        _matching(plots, keys, history, counted)
-        .groupBy(*named(**{key: f"plot.{key}" for key in keys}))
-        .agg(
-            *named(
-                n_matches="sum(n_cases)",
-                match_rate="sum(n_good) / sum(n_cases)",
-                first_row_id="min(first_row_id)",
-            )
-        )
+    probes = _probes(plots)
+    counted = (
+        _candidates(history, probes)
+        .groupBy("grid_key", *INPUTS)
+        .agg(*named(n_cases="count(*)", n_good=f"sum({LABEL})", row_id="min(row_id)"))
     )
-    matched = plots.join(matches, list(keys), "left")
-    return matched.withColumns(columns(n_matches="coalesce(n_matches, 0)"))
+    figures = named(
+        n_matches="sum(n_cases)", match_rate="sum(n_good) / sum(n_cases)", first_row_id="min(row_id)"
+    )
+    matches = _matching(probes, counted).groupBy("plot").agg(*figures)
+    return plots.join(matches, "plot", "left").withColumns(columns(n_matches="coalesce(n_matches, 0)"))
 
 
-def first_matches(
-    plots: DataFrame, keys: Sequence[str], history: DataFrame, count: int
-) -> DataFrame:
+def first_matches(plots: DataFrame, history: DataFrame, count: int) -> DataFrame:
     """The ``row_id`` and ``rank_no`` of each plot's first ``count`` identical past cases."""
-    matches = _matching(plots, keys, history, lambda cases: first_rows(cases, _FORM, "row_id", count))
-    pairs = matches.select(*(f"plot.{key}" for key in keys), "row_id")
-    return first_rows(pairs, keys, "row_id", count)
-
-
-def _matching(
-    plots: DataFrame,
-    keys: Sequence[str],
-    history: DataFrame,
-    condense_copies: Callable[[DataFrame], DataFrame],
-) -> DataFrame:
-    """Pair each ``plot`` with its cases, condensed first so that copies on both sides do not multiply."""
-    probes = _probes(plots, keys)
-    cases = history.where(HAS_ALL_NUMBERS).selectExpr("*", _form_key(map(_grid, CONTINUOUS)))
-    if probes.count() <= MAX_BROADCAST_KEYS:
-        # The cases that no plot asks for are then dropped before any shuffle.
-        asked_for = cases.join(F.broadcast(probes.select("form_key")), "form_key", "left_semi")
-        pairs = probes.join(condense_copies(asked_for), "form_key")
-    else:
-        pairs = salted_join(probes, condense_copies(cases), "form_key")
-    agreements = [
-        *(f"plot.{name} <=> {name}" for name in CATEGORICAL),
-        *(f"abs(double(plot.{name}) - {name}) <= {literal(TOLERANCE)}" for name in NUMERIC_INPUTS),
-    ]
-    return pairs.where(" AND ".join(agreements))
+    probes = _probes(plots)
+    earliest = first_rows(_candidates(history, probes), ["grid_key", *INPUTS], "row_id", count)
+    return first_rows(_matching(probes, earliest).select("plot", "row_id"), ["plot"], "row_id", count)
 
 
 def _grid(value: str) -> str:
     return f"rint(({value}) * {GRID_STEPS_PER_UNIT}D)"
 
 
-def _form_key(steps: Iterable[str]) -> str:
+def _grid_key(steps: Iterable[str]) -> str:
     flags = [f"int({flag})" for flag in FLAGS]
-    return f"xxhash64({listed([*CATEGORICAL, *flags, *steps])}) AS form_key"
+    return f"xxhash64({listed([*CATEGORICAL, *flags, *steps])}) AS grid_key"
 
 
-def _probes(plots: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Each ``plot`` under every ``form_key`` that an identical case could have; nearly always one."""
+def _probes(plots: DataFrame) -> DataFrame:
+    """Each plot under every ``grid_key`` that an identical case could have; nearly always one."""
     margin = literal(2 * TOLERANCE)
-    probes = plots.where(HAS_ALL_NUMBERS).select(*keys, *INPUTS)
+    probes = plots.where(HAS_ALL_NUMBERS)
     for name in CONTINUOUS:
         below, above = _grid(f"{name} - {margin}"), _grid(f"{name} + {margin}")
         steps = f"if({below} = {above}, array({below}), array({below}, {above}))"
         probes = probes.selectExpr("*", f"explode({steps}) AS step_{name}")
-    plot = f"struct({listed([*keys, *INPUTS])}) AS plot"
-    return probes.selectExpr(plot, _form_key(f"step_{name}" for name in CONTINUOUS))
+    key = _grid_key(f"step_{name}" for name in CONTINUOUS)
+    return probes.selectExpr("plot", f"struct({listed(INPUTS)}) AS asked", key)
+
+
+def _candidates(history: DataFrame, probes: DataFrame) -> DataFrame:
+    """History by ``grid_key``. Given few enough probes, other keys are dropped before any shuffle."""
+    cases = history.where(HAS_ALL_NUMBERS).selectExpr("*", _grid_key(map(_grid, CONTINUOUS)))
+    if probes.count() > MAX_BROADCAST_KEYS:
+        return cases
+    return cases.join(F.broadcast(probes.select("grid_key")), "grid_key", "left_semi")
+
+
+def _matching(probes: DataFrame, cases: DataFrame) -> DataFrame:
+    agreements = [
+        *(f"asked.{name} <=> {name}" for name in CATEGORICAL),
+        *(f"abs(double(asked.{name}) - {name}) <= {literal(TOLERANCE)}" for name in NUMERIC_INPUTS),
+    ]
+    return probes.join(cases, "grid_key").where(" AND ".join(agreements))

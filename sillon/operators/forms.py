@@ -58,7 +58,7 @@ def violations(requests: DataFrame, categories: Mapping[str, Sequence[str]]) ->
 
 def assess(requests: DataFrame, models: Models, history: History) -> DataFrame:
     """Anchor each request's chosen model, and let all models vote at the request's threshold."""
-    return with_votes(anchor_requests(requests, ["request_id"], models, history), "seuil")
+    return with_votes(anchor_requests(requests, models, history), "seuil")
 
 
 def audit_records(requests: DataFrame, models: Models, history: History) -> DataFrame:

@@ -6,27 +6,30 @@ join, and only after one shuffle partition has received all of it. These joins d
 
 from pyspark.sql import DataFrame
 
-from sillon.functions.sql import named
-from sillon.runtime import broadcast_if_small, lookup_table
+from sillon.runtime import broadcast_if_small, precompute
 
 ROWS_PER_LANE = 100_000
 
 
-def salted_join(rows: DataFrame, partners: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, partners: DataFrame, key: str, how: str = "inner", key_counts: DataFrame | None = None
+) -> DataFrame:
     """Deal the rows of each crowded key into lanes, and give every lane that key's partners.
 
-    ``rows`` is read twice, first to find the crowded keys.
+    Unless ``key_counts`` already has the ``count`` of each key, ``rows`` is read once more for it.
     """
-    # In a struct, a null key is counted and dealt out like any other.
-    boxed = f"struct({key})"
-    lanes = named(_lanes=f"int(ceil(count(*) / {ROWS_PER_LANE}))")
-    crowded = lookup_table(rows.groupBy(*named(_key=boxed)).agg(*lanes).where("_lanes > 1"))
+    # In a struct, a null key is dealt out like any other.
+    boxed = f"struct({key}) AS _key"
+    counts = (key_counts or rows.groupBy(key).count()).where(f"count > {ROWS_PER_LANE}")
+    crowded = precompute(counts.selectExpr(boxed, f"int(ceil(count / {ROWS_PER_LANE})) AS _lanes"))
+    if crowded.isEmpty():
+        return rows.join(partners, key, how)
 
     def in_lanes(side: DataFrame, lane: str) -> DataFrame:
-        sized = side.selectExpr("*", f"{boxed} AS _key").join(crowded, "_key", "left")
+        sized = side.selectExpr("*", boxed).join(broadcast_if_small(crowded), "_key", "left")
         return sized.selectExpr(*side.columns, f"{lane} AS _lane")
 
-    dealt = in_lanes(rows, "int(pmod(xxhash64(*), coalesce(_lanes, 1)))")
+    dealt = in_lanes(rows, "coalesce(int(pmod(xxhash64(*), _lanes)), 0)")
     copied = in_lanes(partners, "explode(sequence(0, coalesce(_lanes, 1) - 1))")
     return dealt.join(copied, [key, "_lane"], how).drop("_lane")
 

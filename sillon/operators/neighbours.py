@@ -10,7 +10,7 @@ A cell that attracts too many plots is searched by several tasks, each with a sh
 of a plot and a case are never rows, so the shuffles grow with the inputs and not with their product.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 import pyarrow as pa
@@ -19,10 +19,10 @@ from pyspark.sql import DataFrame
 
 from sillon.domain import CATEGORICAL, CONTINUOUS, DISTANCE_WEIGHTS, FLAGS, INPUTS, LABEL
 from sillon.functions import scopes
-from sillon.functions.sql import columns, listed, literal, named
+from sillon.functions.sql import columns, literal, named
 from sillon.operators import cell_search
 from sillon.operators.cells import CELL, TOP_NODE, CellSizes, Subdivision, block_roots
-from sillon.operators.exact_match import HAS_ALL_NUMBERS
+from sillon.operators.copies import HAS_ALL_NUMBERS
 from sillon.operators.history import history_blocks, searchable_scopes, with_search_scope
 from sillon.operators.ordering import first_rows, merge_sorted_lists
 from sillon.operators.quantiles import summarize_columns
@@ -106,22 +106,22 @@ class NeighbourIndex:
         if not blocks.where("oversized").isEmpty():
             self._subdivide()
 
-    def nearest(self, plots: DataFrame, keys: Sequence[str], reach: float = 1.0) -> DataFrame:
-        """Each plot's ``neighbours``, nearest first, with ``distance``, ``row_id`` and label.
+    def nearest(self, plots: DataFrame, reach: float = 1.0) -> DataFrame:
+        """The ``neighbours`` of each distinct ``plot``, nearest first: distance, row id and label.
 
-        ``keys`` must identify the plots. A plot that lacks a number has no distance to anything
-        and gets the first cases of its scope. Without any history there are no rows.
+        A plot that lacks a number has no distance to anything and gets the first cases of its
+        scope. Without any history there are no rows.
 
         A ``reach`` below 1 makes the search approximate: it skips the cells at the edge of a plot's
         limit, which are most of them and seldom hold a neighbour.
         """
-        at_home = self._subdivision.locate(self._route(plots, keys))
+        at_home = self._subdivision.locate(self._route(plots))
         found = self._merge(self._visit(at_home.withColumns(columns(radius="double('inf')"))))
         if self._subdivision.levels:
             found = materialize(found)
             elsewhere = materialize(self._route_further(at_home, found, reach))
             found = self._merge(found.unionByName(self._visit(elsewhere)))
-        return found.select("plot.*", "neighbours")
+        return found
 
     def _subdivide(self) -> None:
         # Identical cases tie for every plot, so only the earliest can ever be chosen. Leaving the
@@ -138,14 +138,14 @@ class NeighbourIndex:
             .unionByName(earliest.withColumns(columns(node=EARLIEST_NODE)))
         )
 
-    def _route(self, plots: DataFrame, keys: Sequence[str]) -> DataFrame:
+    def _route(self, plots: DataFrame) -> DataFrame:
         """A visit of each plot to each root of its scope."""
-        scoped = with_search_scope(plots.select(*keys, *INPUTS), self._searchable)
+        scoped = with_search_scope(plots.select("plot", *INPUTS), self._searchable)
         return scoped.join(self._routes, "scope").selectExpr(
             "root",
             f"if(oversized AND NOT {HAS_ALL_NUMBERS}, {EARLIEST_NODE}, {TOP_NODE}) AS node",
             "oversized",
-            f"struct({listed(keys)}) AS plot",
+            "plot",
             f"{HAS_ALL_NUMBERS} AS measurable",
             f"{_BLOCK_DISTANCE} AS block_distance",
             "scope.province IS NOT NULL AS same_province",
@@ -196,10 +196,10 @@ class NeighbourIndex:
         return merge_sorted_lists(lists, ["plot"], "neighbours", self._count)
 
 
-def ranked_neighbours(found: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The result of ``NeighbourIndex.nearest`` with one row per neighbour, numbered from 1."""
-    return found.selectExpr(*keys, "posexplode_outer(neighbours) AS (place, neighbour)").selectExpr(
-        *keys, "place + 1 AS rank_no", "neighbour.row_id", "neighbour.distance", f"neighbour.{LABEL}"
+def ranked_neighbours(found: DataFrame, key: str) -> DataFrame:
+    """One row for each of the ``neighbours`` of each key, numbered from 1."""
+    return found.selectExpr(key, "posexplode_outer(neighbours) AS (place, one)").selectExpr(
+        key, "place + 1 AS rank_no", "one.row_id", "one.distance", f"one.{LABEL}"
     )
 
 

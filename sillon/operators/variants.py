@@ -68,7 +68,7 @@ def compare_variants(
     ]
     variants = _shared_out(requests).selectExpr(*requests.drop(*touched).columns, as_rows(copies))
     if history:
-        scored = anchor_requests(variants, ["request_id", "variant_no"], models, history)
+        scored = anchor_requests(variants, models, history)
         scored = scored.withColumnRenamed("final_probability", "probability")
     else:
         scored = models.score(variants).withColumns(columns(probability=CHOSEN_PROBABILITY))

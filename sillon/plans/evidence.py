@@ -6,9 +6,8 @@ from sillon.domain import FLAGS, LABEL
 from sillon.functions.scopes import scope_name
 from sillon.operators import history
 from sillon.operators.anchoring import History
+from sillon.operators.copies import DistinctPlots
 from sillon.operators.exact_match import with_exact_matches
-from sillon.operators.neighbours import NeighbourIndex, ranked_neighbours
-from sillon.runtime import materialize
 from sillon.sources.csv_files import for_display
 from sillon.sources.tables import read_harvests, read_requests
 
@@ -23,9 +22,9 @@ def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each request's identical past cases and give their success rate."""
-    requests = materialize(read_requests(spark, data_dir))
-    matched = with_exact_matches(requests, ["request_id"], labelled_history(spark, data_dir))
-    return matched.select("request_id", "n_matches", "match_rate", "first_row_id")
+    distinct = DistinctPlots(read_requests(spark, data_dir))
+    matched = with_exact_matches(distinct.rows, labelled_history(spark, data_dir))
+    return distinct.attach(matched).select("request_id", "n_matches", "match_rate", "first_row_id")
 
 
 def out_of_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,9 +42,8 @@ def neighbour_scope(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_cases(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
     """Find the 25 most similar past harvests of every request."""
-    index = NeighbourIndex(labelled_history(spark, data_dir))
-    found = index.nearest(read_requests(spark, data_dir), ["request_id"], reach)
-    return ranked_neighbours(found, ["request_id"])
+    past = History(read_harvests(spark, data_dir))
+    return past.nearest_cases(read_requests(spark, data_dir), "request_id", reach)
 
 
 def approx_nearest_cases(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,8 +79,8 @@ def stream_score_uploads(
 
     def score_lines(lines: DataFrame, batch_id: int) -> None:
         parsed = materialize(uploads.parse_lines(spread(lines), headers))
-        plots = uploads.conform(parsed, expected)
-        scored = materialize(score_batch(plots, "line_id", models, history, threshold))
+        plots = materialize(uploads.conform(parsed, expected))
+        scored = materialize(score_batch(plots, models, history, threshold))
         added = uploads.add_tallies(uploads.line_tallies(scored, threshold))
         earlier = read_batches(spark, tallies_path, TALLY_SCHEMA, before=batch_id)
         so_far = latest(earlier.join(added, "upload_id", "left_semi"), ["upload_id"])

@@ -5,18 +5,17 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from sillon.operators.anchoring import History
 from sillon.operators.cells import CELL, CellSizes, Subdivision
-from sillon.operators.neighbours import NeighbourIndex, ranked_neighbours
 from sillon.plans import evidence, evidence_sql, predictions
-from sillon.sources.tables import read_requests
+from sillon.sources.tables import read_harvests, read_requests
 from tests.builders import harvests, requests, rows_of, write_tables
 from tests.compare import assert_matches_sql, duck
 
 
 def search(spark, data_dir, sizes, reach=1.0):
-    index = NeighbourIndex(evidence.labelled_history(spark, data_dir), sizes=sizes)
-    found = index.nearest(read_requests(spark, data_dir), ["request_id"], reach)
-    return ranked_neighbours(found, ["request_id"])
+    history = History(read_harvests(spark, data_dir), sizes)
+    return history.nearest_cases(read_requests(spark, data_dir), "request_id", reach)
 
 
 def random_plots(count, seed):
