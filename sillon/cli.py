@@ -51,6 +51,10 @@ OPTIONS = {
     "provinces": {"nargs": "*", "help": "provinces to keep; none keeps all"},
     "crops": {"nargs": "*", "help": "crops to keep; none keeps all"},
     "years": {"nargs": 2, "type": int, "help": "first and last year to keep"},
+    "line_breaks": {
+        "action": argparse.BooleanOptionalAction,
+        "help": "whether cells may hold line breaks; if not, large files are read in parallel",
+    },
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
 }
 MODEL_SIZES = ("tree_depth", "forest_trees", "forest_depth")

@@ -13,6 +13,7 @@ CONTINUOUS = (
 FLAGS = ("utilisation_engrais", "acces_irrigation")
 NUMERIC_INPUTS = CONTINUOUS + FLAGS
 INPUTS = CATEGORICAL + NUMERIC_INPUTS
+INPUT_KINDS = {"categorical": CATEGORICAL, "continuous": CONTINUOUS, "binary": FLAGS}
 
 # The label, and the outcome measurements that would give it away if a model saw them.
 LABEL = "bonne_recolte"

@@ -4,7 +4,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from sillon.functions.cleaning import display_crop
 from sillon.functions.sql import first_match, listed, literal, record
 
 CROP_MARK = "{crop}"
@@ -25,7 +24,7 @@ class Rule:
         """The advice as a struct, with the plot's crop named where the action asks for it."""
         action = literal(self.action)
         if CROP_MARK in self.action:
-            crop = f"coalesce(nullif({display_crop('culture')}, ''), 'la culture en place')"
+            crop = "coalesce(nullif(culture, ''), 'la culture en place')"
             action = f"replace({action}, {literal(CROP_MARK)}, {crop})"
         return record(
             rule_code=literal(self.code),

@@ -90,6 +90,8 @@ def report_pages(assessed: DataFrame, model_aucs: DataFrame) -> DataFrame:
 
 
 def _field_text(name: str, kind: str) -> str:
+    if kind == "double":
+        return f"coalesce(format_number({name}, '0.0{'#' * 16}'), '')"
     if kind != "string":
         return f"coalesce(string({name}), '')"
     return html_text(display_crop(name) if name == "culture" else name)

@@ -71,19 +71,21 @@ class HoldOut:
         return self.rows.where(f"split = '{split}'")
 
     def tree_examples(self) -> DataFrame:
-        """The unscaled ``examples``, made once however many trees and forests are fitted."""
+        """The train rows with unscaled features, encoded once however many groves are grown."""
         with self._lock:
             if self._tree_examples is None:
-                self._tree_examples = self.examples(scaled=False, rows_per_task=TREE_ROWS_PER_TASK)
-            return self._tree_examples
+                self._tree_examples = materialize(self._examples(scaled=False))
+        return for_many_passes(self._tree_examples, self.encoder.n_rows, TREE_ROWS_PER_TASK)
 
-    def examples(self, scaled: bool, rows_per_task: int) -> DataFrame:
-        """The train rows as ``features`` and ``label``, encoded once for MLlib's many passes."""
+    def logistic_examples(self) -> DataFrame:
+        """The train rows with standardised features."""
+        return for_many_passes(self._examples(scaled=True), self.encoder.n_rows, LOGISTIC_ROWS_PER_TASK)
+
+    def _examples(self, scaled: bool) -> DataFrame:
         if not self.encoder.n_rows:
             raise ValueError("There are no labelled observations to train on.")
         encoded = self.encoder.with_vector(self.side("train"), scaled)
-        examples = materialize(encoded.selectExpr("features", f"double({LABEL}) AS label"))
-        return for_many_passes(examples, self.encoder.n_rows, rows_per_task)
+        return encoded.selectExpr("features", f"double({LABEL}) AS label")
 
 
 @dataclass(frozen=True)
@@ -178,8 +180,7 @@ def fit_logistic(data: HoldOut) -> FittedLogistic:
         probabilityCol="_classes",
         predictionCol="_class",
     )
-    examples = data.examples(scaled=True, rows_per_task=LOGISTIC_ROWS_PER_TASK)
-    return FittedLogistic(data.encoder, learner.fit(examples))
+    return FittedLogistic(data.encoder, learner.fit(data.logistic_examples()))
 
 
 def fit_models(

@@ -89,7 +89,8 @@ class NeighbourIndex:
         )
         self._coordinates = [*(axis.coordinate for axis in self._axes.values()), *FLAGS, *CATEGORICAL]
         lookup = broadcast_if_small(blocks).selectExpr("*", _BLOCK)
-        # Blocks that share a root share their crop, so its first block answers for the wide scopes.
+        # Blocks that share a root share their crop, so its first block stands for them all in the
+        # scopes that name no province.
         self._routes = (
             lookup.selectExpr("*", f"{scopes.each_scope()} AS scope")
             .where("scope.province IS NOT NULL OR first_row_id = root")
@@ -132,11 +133,9 @@ class NeighbourIndex:
         extents = {name: axis.extent for name, axis in self._axes.items()}
         self._subdivision = Subdivision.fit(large, extents, self._sizes.max_cases)
         earliest = first_rows(large, ["root"], "row_id", self._count).drop("rank_no")
-        self._cases = materialize(
-            self._cases.where("NOT oversized")
-            .unionByName(self._subdivision.locate(large))
-            .unionByName(earliest.withColumns(columns(node=EARLIEST_NODE)))
-        )
+        earliest = earliest.withColumns(columns(node=EARLIEST_NODE))
+        uncut = materialize(self._cases.where("NOT oversized").unionByName(earliest))
+        self._cases = uncut.unionByName(self._subdivision.locate(large))
 
     def _route(self, plots: DataFrame) -> DataFrame:
         """A visit of each plot to each root of its scope."""

@@ -28,8 +28,9 @@ CURVATURE = 0.01
 MIN_ROWS_PER_TASK = 20_000
 MAX_FETCHED_SUMS = 4_000_000
 
+Vector = np.ndarray
 # Takes a batch as the row, feature and value of each entry and the class of each row.
-BatchSum = Callable[[np.ndarray, np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+BatchSum = Callable[[Vector, Vector, Vector, Vector], Vector]
 Scaling = Callable[[np.ndarray], np.ndarray]
 
 
@@ -85,7 +86,7 @@ def _sum_over(examples: DataFrame, of_batch: BatchSum, size: int) -> np.ndarray:
 
 
 def _loss_and_gradient(weights: np.ndarray) -> BatchSum:
-    def of_batch(rows, features, values, classes):
+    def of_batch(rows: Vector, features: Vector, values: Vector, classes: Vector) -> Vector:
         scores = np.array([np.bincount(rows, values * of_class[features]) for of_class in weights])
         log_p = scores - np.logaddexp.reduce(scores)
         is_own = classes == np.arange(len(weights))[:, None]
@@ -100,7 +101,7 @@ def _inverse_curvature(examples: DataFrame, n_features: int) -> Scaling:
     """Approximate division by the Hessian, from the features' sums of squares and products."""
     n_common = min(COMMON_FEATURES, n_features)
 
-    def of_batch(rows, features, values, classes):
+    def of_batch(rows: Vector, features: Vector, values: Vector, classes: Vector) -> Vector:
         dense, is_common = np.zeros((len(classes), n_common)), features < n_common
         dense[rows[is_common], features[is_common]] = values[is_common]
         return np.r_[np.bincount(features, values**2, n_features), (dense.T @ dense).ravel()]

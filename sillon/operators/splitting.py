@@ -5,8 +5,10 @@ its side by comparing itself with them.
 """
 
 import math
+from bisect import bisect_left
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
@@ -35,11 +37,9 @@ def stratified_split(
     # The id, made sortable as text, follows the hash so that no two rows can tie.
     sortable_id = "lpad(hex(row_id ^ shiftleft(1L, 63)), 16, '0')"
     ticket = f"concat(md5(concat('{seed}:', row_id)), {sortable_id})"
-    last = _last_test_prefixes(rows.selectExpr(LABEL, f"{ticket} AS ticket"), test_share)
-    held_out = [
-        f"({LABEL} = {label} AND left({ticket}, {len(prefix)}) <= {literal(prefix)})"
-        for label, prefix in last.items()
-    ]
+    prefixes = _last_test_prefixes(rows.selectExpr(LABEL, f"{ticket} AS ticket"), test_share)
+    # A tilde sorts after every digit, so this bound takes in all tickets that start with the prefix.
+    held_out = [f"({LABEL} = {label} AND {ticket} < '{prefix}~')" for label, prefix in prefixes.items()]
     side = f"if({' OR '.join(held_out) or 'false'}, 'test', 'train') AS split"
     return rows.selectExpr("row_id", side, *INPUTS, LABEL)
 
@@ -73,26 +73,28 @@ def _last_test_prefixes(tickets: DataFrame, share: Fraction) -> dict[int, str]:
     Every pass counts rows by their next few digits and follows the range in which the quota runs
     out. That fetches a few thousand counts, and four passes suffice for a trillion rows.
     """
-    ranges = _count_ranges(tickets, DIGITS_PER_PASS)
+    digits = DIGITS_PER_PASS
+    ranges = _count_ranges(tickets, digits)
     sizes = {label: sum(size for _, size in counted) for label, counted in ranges.items()}
-    needed = {label: quota for label, quota in class_quotas(sizes, share).items() if quota}
+    unfilled = {label: quota for label, quota in class_quotas(sizes, share).items() if quota}
     prefixes: dict[int, str] = {}
-    while needed:
-        for label in list(needed):
-            for prefixes[label], size in ranges[label]:
-                if size >= needed[label]:
-                    break
-                needed[label] -= size
-            if size == needed[label]:
-                del needed[label]
-        if needed:
-            open_ranges = [
-                f"({LABEL} = {label} AND startswith(ticket, {literal(prefixes[label])}))"
-                for label in needed
-            ]
-            digits = max(len(prefixes[label]) for label in needed) + DIGITS_PER_PASS
-            ranges = _count_ranges(tickets.where(" OR ".join(open_ranges)), digits)
-    return prefixes
+    while True:
+        for label, places in unfilled.items():
+            prefixes[label], unfilled[label] = _last_range(ranges[label], places)
+        unfilled = {label: places for label, places in unfilled.items() if places}
+        if not unfilled:
+            return prefixes
+        inside = [f"({LABEL} = {label} AND startswith(ticket, '{prefixes[label]}'))" for label in unfilled]
+        digits += DIGITS_PER_PASS
+        ranges = _count_ranges(tickets.where(" OR ".join(inside)), digits)
+
+
+def _last_range(ranges: Sequence[tuple[str, int]], places: int) -> tuple[str, int]:
+    """The range in which the places run out, and how many fall inside it; 0 if it fills exactly."""
+    ends = list(accumulate(size for _, size in ranges))
+    last = bisect_left(ends, places)
+    prefix, size = ranges[last]
+    return prefix, (places - (ends[last] - size)) % size
 
 
 def _count_ranges(tickets: DataFrame, digits: int) -> Mapping[int, Sequence[tuple[str, int]]]:

@@ -23,7 +23,8 @@ def prediction_record(spark: SparkSession, data_dir: str) -> DataFrame:
 def predict_and_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Append an audit record for every request that has none, and return all the requests' records.
 
-    The log in ``output_dir`` starts as a copy of the one in ``data_dir``; they may be the same.
+    The log in ``output_dir`` starts as a copy of the one in ``data_dir``. Name the same folder
+    twice to append to a log in place, provided that it is a folder of files.
     """
     log = PredictionLog(spark, output_dir or new_folder(spark, "log"))
     (requests, models, history), _ = concurrently(

@@ -16,10 +16,15 @@ EXPORTED_PROVINCES = ("Valdorine", "Haute-Sélve", "Mirevanne, rive est")
 EXPORTED_YEARS = (2018, 2023)
 
 
-def import_harvests(spark: SparkSession, csv_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Load observations from CSV files into the typed ``harvests`` table that other jobs read."""
+def import_harvests(
+    spark: SparkSession, csv_dir: str, output_dir: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """Load observations from CSV files into the typed ``harvests`` table that other jobs read.
+
+    Files without a ``row_id`` column have their rows numbered in order.
+    """
     output_dir = output_dir or new_folder(spark, "import")
-    observations = read_csv(spark, csv_dir, SCHEMAS["harvests"])
+    observations = read_csv(spark, csv_dir, SCHEMAS["harvests"], "row_id", line_breaks)
     return publish_parquet(observations, table_path(output_dir, "harvests"))
 
 

@@ -8,6 +8,7 @@ import uuid
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
@@ -26,16 +27,18 @@ def shared_folder(spark: SparkSession) -> str:
     Only a single-machine session may leave the setting out. It then gets a temporary folder that
     lasts as long as the process.
     """
-    context = spark.sparkContext
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
     with _folder_lock:
-        if context.getCheckpointDir() is None:
-            folder = spark.conf.get("spark.checkpoint.dir", None)
-            if not folder:
-                if not _on_one_machine(spark):
-                    raise RuntimeError("Set spark.checkpoint.dir to a folder all executors share.")
-                folder = tempfile.mkdtemp(prefix="sillon-")
-                atexit.register(shutil.rmtree, folder, ignore_errors=True)
-            context.setCheckpointDir(folder)
+        current = context.getCheckpointDir()
+        if configured:
+            if not current or urlparse(configured).path.rstrip("/") not in current:
+                context.setCheckpointDir(configured)
+        elif not current:
+            if not _on_one_machine(spark):
+                raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+            temporary = tempfile.mkdtemp(prefix="sillon-")
+            atexit.register(shutil.rmtree, temporary, ignore_errors=True)
+            context.setCheckpointDir(temporary)
         return context.getCheckpointDir()
 
 

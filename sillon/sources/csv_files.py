@@ -8,6 +8,7 @@ from pyspark.sql.types import StructField, StructType
 
 from sillon.functions.cleaning import display_crop
 from sillon.functions.sql import columns
+from sillon.operators.ordering import with_rank
 from sillon.runtime import concurrently, materialize
 from sillon.sources.storage import exists, replacing
 from sillon.sources.tables import empty_table, nan_as_null
@@ -21,6 +22,13 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
+# Columns that together put the rows of a scan in file order.
+FILE_POSITION = (
+    "_metadata.file_path",
+    "_metadata.file_block_start AS file_split",
+    "monotonically_increasing_id() AS file_place",
+)
+
 
 def for_display(frame: DataFrame) -> DataFrame:
     """The table with its crop column in export form."""
@@ -46,18 +54,26 @@ def publish_csv(frame: DataFrame, output_dir: str, name: str) -> DataFrame:
     return frame
 
 
-def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """CSV files under a declared schema, with columns taken by header name.
+def read_csv(
+    spark: SparkSession, path: str, schema: str, number_as: str | None = None, line_breaks: bool = True
+) -> DataFrame:
+    """CSV files under a declared schema, with columns taken by header name in any case.
 
     An absent column, a value of the wrong type or a file whose header differs from the others
-    stops the job, since each would otherwise lose values silently.
+    stops the job, since each would otherwise lose values silently. Only the column ``number_as``
+    may be absent; the rows are then numbered in file order. Unless cells may hold ``line_breaks``,
+    a large file is split between tasks.
     """
-    options = {**_DIALECT, "multiLine": True, "enforceSchema": False, "lineSep": None}
+    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False, "lineSep": None}
     text = spark.read.csv(path, **options)
+    present = {name.lower() for name in text.columns}
     fields = StructType.fromDDL(schema).fields
-    absent = [field.name for field in fields if field.name not in text.columns]
-    if absent:
+    if absent := [field.name for field in fields if field.name not in present | {number_as}]:
         raise ValueError(f"The CSV files in {path} lack the column(s): {', '.join(absent)}.")
+    if number_as and number_as not in present:
+        placed = materialize(text.selectExpr("*", *FILE_POSITION))
+        numbered = with_rank(placed, [], ["file_path", "file_split"], "file_place")
+        text = numbered.withColumns(columns(**{number_as: "string(rank_no)"}))
     return nan_as_null(text.selectExpr(*map(_typed, fields)))
 
 

@@ -13,7 +13,7 @@ from typing import Any
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sillon.domain import CATEGORICAL, CONTINUOUS, FOREST, INPUTS, LOGISTIC, TREE
+from sillon.domain import CATEGORICAL, FOREST, INPUT_KINDS, INPUTS, LOGISTIC, TREE
 from sillon.functions.sql import literal
 from sillon.operators.inspection import node_table
 from sillon.operators.learners import Fitted, FittedLogistic
@@ -136,11 +136,10 @@ def _input_rows(logistic: FittedLogistic, defaults: Mapping[str, Any]) -> list[M
         coefficients[feature.colonne].append(float(coefficient))
 
     def row(name: str) -> ModelInput:
-        kind = "categorical" if name in CATEGORICAL else "continuous" if name in CONTINUOUS else "binary"
         center, spread = encoder.scaling.get(name, (0.0, 1.0))
         return ModelInput(
             colonne=name,
-            kind=kind,
+            kind=next(kind for kind, names in INPUT_KINDS.items() if name in names),
             categories=encoder.levels.get(name, []),
             default_value="" if defaults.get(name) is None else str(defaults[name]),
             fill_value=str(encoder.fills[name]),

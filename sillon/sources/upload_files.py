@@ -11,6 +11,7 @@ from sillon.functions.cleaning import is_csv_record
 from sillon.functions.sql import columns, named
 from sillon.operators.ordering import running_totals
 from sillon.runtime import materialize
+from sillon.sources.csv_files import FILE_POSITION
 
 # A quote that stays open for longer than this is taken for a stray one.
 MAX_RECORD_LINES = 10_000
@@ -31,20 +32,18 @@ def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
     lines = spark.read.text(folder, lineSep="\n").selectExpr(
         "value AS text",
         """regexp_count(value, '"') AS quotes""",
-        "_metadata.file_path",
         "_metadata.file_name",
         "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_at",
-        "_metadata.file_block_start AS split",
-        "monotonically_increasing_id() AS place",
+        *FILE_POSITION,
     )
     in_file = {"line_no": "1", "quotes_seen": "quotes"}
-    lines = running_totals(materialize(lines), ["file_path"], ["split"], "place", in_file)
+    lines = running_totals(materialize(lines), ["file_path"], ["file_split"], "file_place", in_file)
     overall = {
         "line_id": "1",
         "upload_id": "int(line_no = 1)",
         "record_no": "int((quotes_seen - quotes) % 2 = 0)",
     }
-    return materialize(running_totals(lines, [], ["file_path", "split"], "place", overall))
+    return materialize(running_totals(lines, [], ["file_path", "file_split"], "file_place", overall))
 
 
 def _records(lines: DataFrame) -> DataFrame:

@@ -1,8 +1,6 @@
 """Comparing a job's result with DuckDB's."""
 
-import io
 import os
-from contextlib import redirect_stdout
 
 import duckdb
 import numpy as np
@@ -52,7 +50,6 @@ def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None
 
 
 def physical_plan(result: DataFrame) -> str:
-    """The formatted plan of a result."""
-    with redirect_stdout(io.StringIO()) as printed:
-        result.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` would print."""
+    explain = result.sparkSession._jvm.PythonSQLUtils.explainString
+    return explain(result._jdf.queryExecution(), "formatted")

@@ -1,6 +1,7 @@
 """The Spark session and the data sets that the tests share."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -40,3 +41,21 @@ def medium_dir():
 def awkward_dir(small_dir, tmp_path_factory):
     """The small data set with odd rows and one huge group of copies added to each table."""
     return write_awkward_tables(small_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def side_by_side():
+    """Run one check for every selected ``job`` of a test at once, and report each in its own case.
+
+    A job on small tables spends most of its time waiting, so several fit on one machine.
+    """
+    started = {}
+
+    def run(request, check):
+        if request.node not in started:
+            cases = [case for case in request.session.items if case.function is request.function]
+            with ThreadPoolExecutor(max_workers=4) as pool:
+                started.update({case: pool.submit(check, case.callspec.params["job"]) for case in cases})
+        started[request.node].result()
+
+    return run

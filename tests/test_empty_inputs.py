@@ -45,8 +45,11 @@ def no_harvests_dir(small_dir, tmp_path_factory):
     ],
     ids=name_of,
 )
-def test_without_observations(spark, no_harvests_dir, job):
-    assert_matches_sql(job(spark, no_harvests_dir), no_harvests_dir, STATEMENTS[job])
+def test_without_observations(spark, no_harvests_dir, side_by_side, request, job):
+    def check(job):
+        assert_matches_sql(job(spark, no_harvests_dir), no_harvests_dir, STATEMENTS[job])
+
+    side_by_side(request, check)
 
 
 def test_every_column_is_listed_without_observations(spark, no_harvests_dir):

@@ -40,6 +40,16 @@ def test_csv_from_a_spreadsheet_is_read_by_header_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), "name STRING, rain DOUBLE")
 
 
+@pytest.mark.parametrize("line_breaks", [True, False])
+def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, line_breaks):
+    for name, values in {"a.csv": range(1, 10), "b.csv": range(10, 300)}.items():
+        (tmp_path / name).write_text("\n".join(["N", *map(str, values)]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 200)
+    rows = rows_of(read_csv(session, str(tmp_path), "id BIGINT, n INT", "id", line_breaks), "id")
+    assert rows == [{"id": number, "n": number} for number in range(1, 300)]
+
+
 @pytest.mark.parametrize("cell", ["1.5", "douze"])
 def test_a_csv_value_that_would_be_altered_stops_the_load(spark, tmp_path, cell):
     (tmp_path / "a.csv").write_text(f"n\n{cell}\n")

@@ -91,12 +91,15 @@ STATEMENTS = {
 
 
 @pytest.mark.parametrize("job", STATEMENTS, ids=lambda job: job.__name__)
-def test_job_matches_sql_with_a_plan_that_scales(spark, awkward_dir, job):
-    result = job(spark, awkward_dir)
-    assert_matches_sql(result, awkward_dir, STATEMENTS[job])
-    plan = physical_plan(result)
-    for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-        assert slow_step not in plan
+def test_job_matches_sql_with_a_plan_that_scales(spark, awkward_dir, side_by_side, request, job):
+    def check(job):
+        result = job(spark, awkward_dir)
+        assert_matches_sql(result, awkward_dir, STATEMENTS[job])
+        plan = physical_plan(result)
+        for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+            assert slow_step not in plan
+
+    side_by_side(request, check)
 
 
 def test_recommendations_fire_the_right_rules(spark, awkward_dir):

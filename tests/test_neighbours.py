@@ -70,6 +70,11 @@ def test_approximate_search_stays_close_to_the_exact_one(spark, one_block_dir):
     assert (near <= exact[:, -1:]).mean() >= 0.90
 
 
+def test_approximate_search_is_exact_while_no_block_is_subdivided(spark, small_dir):
+    found = evidence.approx_nearest_cases(spark, small_dir)
+    assert_matches_sql(found, small_dir, evidence_sql.NEAREST_CASES)
+
+
 def test_cells_are_balanced_even_when_most_values_tie(spark):
     points = spark.range(20_000).selectExpr(
         "id AS row_id", "1L AS root", "1L AS node", "if(id % 10 > 0, 1D, 0D) AS x", "id / 2e5 AS y"
