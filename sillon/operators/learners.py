@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import RandomForestRegressionModel, RandomForestRegressor
 from pyspark.sql import DataFrame
 
-from sillon.domain import FOREST, LABEL, LOGISTIC, SEED, TREE
+from sillon.domain import FLAGS, FOREST, LABEL, LOGISTIC, SEED, TREE
 from sillon.operators.evaluation import predicted_good
 from sillon.operators.features import Encoder
 from sillon.operators.splitting import stratified_split
@@ -74,17 +74,20 @@ class HoldOut:
         """The train rows with unscaled features, encoded once however many groves are grown."""
         with self._lock:
             if self._tree_examples is None:
-                self._tree_examples = materialize(self._examples(scaled=False))
+                # A fixed order makes the bootstrap repeatable, and like rows then visit like nodes.
+                ordered = self.side("train").sortWithinPartitions(*FLAGS, "pluviometrie_mm", "row_id")
+                self._tree_examples = materialize(self._examples(ordered, scaled=False))
         return for_many_passes(self._tree_examples, self.encoder.n_rows, TREE_ROWS_PER_TASK)
 
     def logistic_examples(self) -> DataFrame:
         """The train rows with standardised features."""
-        return for_many_passes(self._examples(scaled=True), self.encoder.n_rows, LOGISTIC_ROWS_PER_TASK)
+        examples = self._examples(self.side("train"), scaled=True)
+        return for_many_passes(examples, self.encoder.n_rows, LOGISTIC_ROWS_PER_TASK)
 
-    def _examples(self, scaled: bool) -> DataFrame:
+    def _examples(self, train: DataFrame, scaled: bool) -> DataFrame:
         if not self.encoder.n_rows:
             raise ValueError("There are no labelled observations to train on.")
-        encoded = self.encoder.with_vector(self.side("train"), scaled)
+        encoded = self.encoder.with_vector(train, scaled)
         return encoded.selectExpr("features", f"double({LABEL}) AS label")
 
 

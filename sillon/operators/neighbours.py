@@ -24,9 +24,10 @@ from sillon.operators import cell_search
 from sillon.operators.cells import CELL, TOP_NODE, CellSizes, Subdivision, block_roots
 from sillon.operators.copies import HAS_ALL_NUMBERS
 from sillon.operators.history import history_blocks, searchable_scopes, with_search_scope
+from sillon.operators.joins import lookup_join
 from sillon.operators.ordering import first_rows, merge_sorted_lists
 from sillon.operators.quantiles import summarize_columns
-from sillon.runtime import broadcast_if_small, concurrently, lookup_table, materialize, precompute
+from sillon.runtime import concurrently, lookup_table, materialize, precompute
 
 # Tasks carry this helper with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(cell_search)
@@ -79,32 +80,16 @@ class NeighbourIndex:
     def __init__(
         self, history: DataFrame, count: int = NEIGHBOURS, sizes: CellSizes = CellSizes()
     ) -> None:
-        def directory() -> tuple[DataFrame, DataFrame]:
-            blocks = precompute(block_roots(history_blocks(history), sizes))
-            return blocks, searchable_scopes(blocks)
-
         self._count, self._sizes = count, sizes
-        self._axes, (blocks, self._searchable) = concurrently(
-            history.sparkSession, lambda: _fit_axes(history), directory
+        self._axes, (self._searchable, self._routes, roots) = concurrently(
+            history.sparkSession, lambda: _fit_axes(history), lambda: _directory(history, sizes)
         )
         self._coordinates = [*(axis.coordinate for axis in self._axes.values()), *FLAGS, *CATEGORICAL]
-        lookup = broadcast_if_small(blocks).selectExpr("*", _BLOCK)
-        # Blocks that share a root share their crop, so its first block stands for them all in the
-        # scopes that name no province.
-        self._routes = (
-            lookup.selectExpr("*", f"{scopes.each_scope()} AS scope")
-            .where("scope.province IS NOT NULL OR first_row_id = root")
-            .select("scope", "block", "root", "oversized")
-        )
-        self._cases = (
-            history.selectExpr("*", _BLOCK)
-            .join(lookup.select("block", "root", "oversized"), "block")
-            .selectExpr(
-                "root", f"{TOP_NODE} AS node", "oversized", "row_id", LABEL, *self._coordinates
-            )
+        self._cases = lookup_join(history.selectExpr("*", _BLOCK), roots, "block").selectExpr(
+            "root", f"{TOP_NODE} AS node", "oversized", "row_id", LABEL, *self._coordinates
         )
         self._subdivision = Subdivision({}, [])
-        if not blocks.where("oversized").isEmpty():
+        if not roots.where("oversized").isEmpty():
             self._subdivide()
 
     def nearest(self, plots: DataFrame, reach: float = 1.0) -> DataFrame:
@@ -140,7 +125,7 @@ class NeighbourIndex:
     def _route(self, plots: DataFrame) -> DataFrame:
         """A visit of each plot to each root of its scope."""
         scoped = with_search_scope(plots.select("plot", *INPUTS), self._searchable)
-        return scoped.join(self._routes, "scope").selectExpr(
+        return lookup_join(scoped, self._routes, "scope").selectExpr(
             "root",
             f"if(oversized AND NOT {HAS_ALL_NUMBERS}, {EARLIEST_NODE}, {TOP_NODE}) AS node",
             "oversized",
@@ -207,3 +192,21 @@ def _fit_axes(history: DataFrame) -> Mapping[str, Axis]:
     figures = summarize_columns(history, CONTINUOUS).collect()
     axes = {row.colonne: Axis(row.colonne, row.min_value, row.max_value, row.q50) for row in figures}
     return {name: axes[name] for name in CONTINUOUS if name in axes}
+
+
+def _directory(history: DataFrame, sizes: CellSizes) -> list[DataFrame]:
+    """Three lookup tables: the searchable scopes, the roots of each scope, and each block's root."""
+    blocks = precompute(block_roots(history_blocks(history), sizes))
+    # Blocks that share a root share their crop, so in a scope that names no province the first of
+    # them stands for all.
+    routes = (
+        blocks.selectExpr("*", f"{scopes.each_scope()} AS scope")
+        .where("scope.province IS NOT NULL OR first_row_id = root")
+        .selectExpr("scope", _BLOCK, "root", "oversized")
+    )
+    return concurrently(
+        history.sparkSession,
+        lambda: searchable_scopes(blocks),
+        lambda: precompute(routes),
+        lambda: precompute(blocks.selectExpr(_BLOCK, "root", "oversized")),
+    )

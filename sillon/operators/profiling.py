@@ -14,9 +14,9 @@ from sillon.functions.numbers import (
     sketched_quantile,
 )
 from sillon.functions.sql import as_rows, literal, named, record
+from sillon.operators.joins import lookup_join
 from sillon.operators.ordering import with_rank
 from sillon.operators.quantiles import QUARTILES, long_values, summarize, summarize_columns
-from sillon.runtime import broadcast_if_small
 
 WHISKER_REACH = 1.5
 
@@ -132,11 +132,11 @@ def success_rate(rows: DataFrame, flag: str, practice: str) -> DataFrame:
 def box_plot(rows: DataFrame, group: str, measure: str) -> DataFrame:
     """Quartiles, whiskers and outlier count of a measure for each non-null key."""
     values = rows.where(f"{group} IS NOT NULL").selectExpr(group, f"{measure} AS value")
-    boxes = broadcast_if_small(summarize(values, [group], QUARTILES))
+    boxes = summarize(values, [group], QUARTILES)
     reach = f"{literal(WHISKER_REACH)} * (q75 - q25)"
     inside = f"value BETWEEN {round_even(f'q25 - {reach}', 9)} AND {round_even(f'q75 + {reach}', 9)}"
     return (
-        values.join(boxes, group)
+        lookup_join(values, boxes, group)
         .groupBy(group, "n_values", *QUARTILES)
         .agg(
             *named(

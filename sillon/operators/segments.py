@@ -9,8 +9,9 @@ from sillon.domain import DEFAULT_SEASON, INPUTS, LABEL
 from sillon.functions import scopes
 from sillon.functions.numbers import quantile_sketch, sketched_quantile
 from sillon.functions.sql import columns, listed, literal, named, record
+from sillon.operators.joins import lookup_join
 from sillon.operators.quantiles import summarize
-from sillon.runtime import broadcast_if_small, concurrently, precompute
+from sillon.runtime import concurrently, precompute
 
 
 def narrowest_figures(
@@ -31,12 +32,12 @@ def narrowest_figures(
     )
     own_columns, candidates = plots.columns, []
     for level, kind in enumerate(narrower):
-        key, found = f"_scope{level}", f"_found{level}"
-        lookup = broadcast_if_small(figures).selectExpr(
-            f"scope AS {key}", f"struct(scope, {listed(types)}) AS {found}"
-        )
-        plots = plots.selectExpr("*", f"{scopes.scope_of(kind)} AS {key}").join(lookup, key, "left")
-        candidates.append(found)
+        scoped = plots.selectExpr("*", f"{scopes.scope_of(kind)} AS scope")
+        joined = lookup_join(scoped, figures, "scope", "left")
+        has_figures = " OR ".join(f"{name} IS NOT NULL" for name in types)
+        found = f"if({has_figures}, struct(scope, {listed(types)}), NULL) AS _found{level}"
+        plots = joined.selectExpr(*own_columns, *candidates, found)
+        candidates.append(f"_found{level}")
     chosen = f"coalesce({listed([*candidates, fallback])}) AS _chosen"
     return plots.selectExpr(*own_columns, chosen).selectExpr(*own_columns, "_chosen.*")
 
@@ -146,7 +147,7 @@ def complete_scenarios(scenarios: DataFrame, harvests: DataFrame) -> DataFrame:
         lambda: precompute(scope_medians(harvests, "nb_menages", [scopes.PROVINCE])),
         harvests.selectExpr("max(annee)").first,
     )
-    completed = narrowest_figures(scenarios, areas, [scopes.CROP], {})
+    completed = narrowest_figures(scenarios, areas, [scopes.CROP], {}).drop("scope")
     completed = narrowest_figures(completed, households, [scopes.PROVINCE], {})
     rest = columns(
         nb_menages="int(nb_menages)",

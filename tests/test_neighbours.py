@@ -50,6 +50,13 @@ def test_subdivided_search_equals_brute_force_on_odd_rows(spark, awkward_dir):
     assert_matches_sql(found, awkward_dir, evidence_sql.NEAREST_CASES)
 
 
+def test_a_lane_that_no_plot_falls_into_is_harmless(spark, tmp_path):
+    folder = write_tables(
+        tmp_path, harvests=harvests(random_plots(40, 3)), plot_requests=requests(random_plots(30, 4))
+    )
+    assert_matches_sql(search(spark, folder, CellSizes(max_plots=1)), folder, evidence_sql.NEAREST_CASES)
+
+
 def test_deeply_subdivided_block_equals_brute_force(spark, one_block_dir):
     found = search(spark, one_block_dir, CellSizes(max_cases=256))
     assert_matches_sql(found, one_block_dir, evidence_sql.NEAREST_CASES)
