@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from sillon.functions.sql import columns, literal, named, record
 from sillon.operators.joins import lookup_join
-from sillon.runtime import precompute
+from sillon.runtime import precompute, task_count
 
 # A term is a run of at least two letters, digits or underscores, in any script.
 TERM = r"[\p{L}\p{N}_]{2,}+"
@@ -29,8 +29,13 @@ def learn_vocabulary(corpus: DataFrame, text: str) -> DataFrame:
 
 
 def known_terms(documents: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
-    """The ``term_counts`` of the terms in a precomputed vocabulary, with that table's columns."""
-    return lookup_join(term_counts(documents, key, text), vocabulary, "term")
+    """The ``term_counts`` of the terms in a precomputed vocabulary, with that table's columns.
+
+    Texts are smaller than their rows of terms, so it is the texts that are shuffled by key. Unless
+    the vocabulary is too large to broadcast, sums by document then need no further shuffle.
+    """
+    by_key = documents.select(key, text).repartition(task_count(documents.sparkSession), key)
+    return lookup_join(term_counts(by_key, key, text), vocabulary, "term")
 
 
 def weigh(documents: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:

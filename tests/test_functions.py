@@ -1,6 +1,8 @@
 """Row-level expressions, at the edges of their rules."""
 
+import csv
 import html
+import io
 import random
 
 import pyarrow as pa
@@ -123,3 +125,19 @@ def test_report_numbers_agree_with_exact_binary_rounding(apply):
 def test_html_text_is_escaped_once(check):
     text = """<a href="x">&amp;'"""
     check(formatting.html_text("x"), {text: html.escape(text), None: ""})
+
+
+def test_csv_records_agree_with_the_standard_library_on_random_cells(apply):
+    draw = random.Random(2)
+    records = [
+        ["".join(draw.choices('a ,"\n\ré😀', k=draw.randint(0, 6))) for _ in range(draw.randint(1, 5))]
+        for _ in range(2000)
+    ]
+
+    def as_line(cells):
+        text = io.StringIO()
+        csv.writer(text, quoting=draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(cells)
+        return text.getvalue().removesuffix("\r\n")
+
+    expected = [[cell or None for cell in cells] for cells in records]
+    assert apply(cleaning.csv_cells("x"), map(as_line, records)) == expected
