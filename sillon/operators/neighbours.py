@@ -125,7 +125,10 @@ class NeighbourIndex:
     def _route(self, plots: DataFrame) -> DataFrame:
         """A visit of each plot to each root of its scope."""
         scoped = with_search_scope(plots.select("plot", *INPUTS), self._searchable)
-        return lookup_join(scoped, self._routes, "scope").selectExpr(
+        # A scope's first cases lie under the roots that start earliest.
+        needed = f"{HAS_ALL_NUMBERS} OR route_no <= {self._count}"
+        visits = lookup_join(scoped, self._routes, "scope").where(needed)
+        return visits.selectExpr(
             "root",
             f"if(oversized AND NOT {HAS_ALL_NUMBERS}, {EARLIEST_NODE}, {TOP_NODE}) AS node",
             "oversized",
@@ -202,7 +205,8 @@ def _directory(history: DataFrame, sizes: CellSizes) -> list[DataFrame]:
     routes = (
         blocks.selectExpr("*", f"{scopes.each_scope()} AS scope")
         .where("scope.province IS NOT NULL OR first_row_id = root")
-        .selectExpr("scope", _BLOCK, "root", "oversized")
+        .withColumns(columns(route_no="row_number() OVER (PARTITION BY scope ORDER BY first_row_id)"))
+        .selectExpr("scope", _BLOCK, "root", "oversized", "route_no")
     )
     return concurrently(
         history.sparkSession,
