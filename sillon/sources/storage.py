@@ -23,6 +23,21 @@ def is_committed(spark: SparkSession, path: str) -> bool:
     return exists(spark, f"{path}/_SUCCESS")
 
 
+def new_directory(spark: SparkSession, path: str) -> str:
+    """Create a folder that must not exist yet, and return the URI under which tasks reach it."""
+    files, location = _resolve(spark, path)
+    if files.exists(location):
+        raise FileExistsError(f"{path} exists already.")
+    files.mkdirs(location)
+    return uri_of(spark, path)
+
+
+def uri_of(spark: SparkSession, path: str) -> str:
+    """A path as a URI that names its file system, and so means the same on every machine."""
+    files, location = _resolve(spark, path)
+    return files.makeQualified(location).toUri().toASCIIString()
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give the place to write a result that is to end up at ``path``.
