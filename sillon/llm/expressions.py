@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # ASCII white space: the space, tab, line feed, vertical tab, form feed and carriage return.
@@ -20,6 +20,11 @@ def text_bytes(name: str = "text") -> Column:
     return whole_text(name).cast("binary")
 
 
+def ids_and_bytes(docs: DataFrame) -> DataFrame:
+    """What tasks work on: ``doc_id`` as a long, ``text`` as bytes, and no other column."""
+    return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
+
+
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
     return F.regexp_extract_all(text, F.lit(WORD), 0)

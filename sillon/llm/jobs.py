@@ -1,12 +1,19 @@
 """Each corpus operator applied to the tables of a data folder, with production settings."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.llm import exact_dedup, mixing
+from sillon.llm import bpe, exact_dedup, mixing, quality, token_files, warc
+from sillon.llm.expressions import fold_of
+from sillon.runtime import new_folder
 from sillon.sources.tables import table_path
 
+QUALITY_FOLDS, QUALITY_HELD_OUT, QUALITY_THRESHOLD = 5, 0, 0.3
 SOURCE_WEIGHTS = (3, 1, 2)
+RANK_FILE = "byte_bpe_multi_50k.tiktoken"
+TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,6 +21,34 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, "documents"))
 
 
+def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
+    """Fit the quality classifier on the folder's labels, leaving out those of the held-out fold."""
+    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
+    return quality.fit_quality(docs, labels.where(fold_of(QUALITY_FOLDS) != QUALITY_HELD_OUT))
+
+
+def verified_tokens(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each text's BPE ids, with their digest and that of the bytes that they decode to."""
+    return bpe.encode_and_decode(docs, bpe.load_ranks(_vocabulary(RANK_FILE, tokenizer_dir))).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
+    )
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quality of every document. One in five is held out of training, to judge the model by."""
+    docs = read_documents(spark, data_dir)
+    return quality_model(docs, data_dir).score(docs).select(
+        "doc_id",
+        (fold_of(QUALITY_FOLDS) == QUALITY_HELD_OUT).alias("held_out"),
+        "score",
+        (F.col("score") >= QUALITY_THRESHOLD).cast("int").alias("predicted"),
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which copy of its text stays, white space aside."""
     return exact_dedup.exact_duplicate_groups(read_documents(spark, data_dir))
@@ -25,3 +60,41 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     planned = mixing.plan_mix(docs, mixing.cycle_weights(docs, SOURCE_WEIGHTS))
     taken = F.col("size") * F.col("copies")
     return planned.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+
+
+def bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Encode every document with the multilingual byte-level vocabulary, and decode it again."""
+    return verified_tokens(read_documents(spark, data_dir), tokenizer_dir).drop("token_ids")
+
+
+def token_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write the corpus as token files, and list each document's place and checksum as read from them."""
+    folder = output_dir or new_folder(spark, "tokens")
+    tokenizer = _vocabulary(TOKENIZER_FILE, tokenizer_dir)
+    token_files.write_token_files(read_documents(spark, data_dir), tokenizer, END_ID, folder)
+    written = token_files.read_token_files(spark, folder, packed=True)
+    return written.select("doc_id", "start", "n_tokens", F.crc32("token_ids").alias("ids_crc32"))
+
+
+def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Archive the pages as WARC files, each payload once, and list the records as read from them.
+
+    A record that does not read back intact fails the job.
+    """
+    folder = output_dir or new_folder(spark, "archive")
+    warc.write_warc(spark.read.parquet(table_path(data_dir, "pages")), folder)
+    headers = F.col("headers")
+    intact = F.assert_true(F.isnull("problem"), F.concat_ws(" ", "problem", F.lit("in"), "file")).isNull()
+    return warc.read_warc(spark, folder).where(intact).select(
+        warc.page_id_in(headers["warc-record-id"]).alias("page_id"),
+        F.col("http_headers")["content-length"].cast("long").alias("payload_bytes"),
+        F.substring_index(headers["warc-payload-digest"], ":", -1).alias("payload_digest"),
+        headers["warc-type"].alias("record_type"),
+        warc.page_id_in(headers["warc-refers-to"]).alias("refers_to"),
+    )
+
+
+def _vocabulary(name: str, tokenizer_dir: str | None) -> str:
+    return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)

@@ -12,3 +12,18 @@ SELECT doc_id, first_value(doc_id) OVER by_preference AS keep_id,
 FROM texts
 WINDOW by_preference AS (PARTITION BY content ORDER BY n_chars DESC, doc_id)
 """
+
+PAGE_ARCHIVE = """
+WITH payloads AS (
+    SELECT page_id, strlen(coalesce(html, '')) AS payload_bytes,
+        unhex(sha1(coalesce(html, '')))::BIT::VARCHAR AS bits,
+        nullif(min(page_id) OVER (PARTITION BY coalesce(html, '')), page_id) AS refers_to
+    FROM pages
+)
+SELECT page_id, payload_bytes,
+    array_to_string(
+        ['ABCDEFGHIJKLMNOPQRSTUVWXYZ234567'[('0b' || bits[place:place + 4])::INT + 1] FOR place IN range(1, 160, 5)], ''
+    ) AS payload_digest,
+    if(refers_to IS NULL, 'response', 'revisit') AS record_type, refers_to
+FROM payloads
+"""

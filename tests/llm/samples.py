@@ -35,6 +35,13 @@ def prose(seed: int, n_words: int) -> str:
     return " ".join("".join(rng.choices(SYLLABLES, odds, k=rng.randint(1, 3))) for _ in range(n_words))
 
 
+def scrambled_texts(count: int) -> list[str]:
+    """Short jumbles of the characters at which splitting a text is most delicate."""
+    rng = random.Random(0)
+    parts = [*"  \n\n\t\r\x0b\x1c\x00''stdm1.!_é×²漢🙂\x85\xa0\u1680\u2003\u2028\u3000\u0301", "re", "ll", "the"]
+    return ["".join(rng.choices(parts, k=rng.randint(0, 14))) for _ in range(count)]
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple], schema: str = "doc_id LONG, text STRING") -> DataFrame:
     """The rows in three partitions, with extra columns under clashing names."""
     frame = spark.createDataFrame(list(rows), schema).coalesce(3)
