@@ -60,6 +60,13 @@ def run_starts(values: np.ndarray) -> np.ndarray:
     return starts
 
 
+def grouped(numbers: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each distinct one of some small non-negative numbers, with its positions in order."""
+    order = np.argsort(numbers.astype(np.min_scalar_type(numbers.max(initial=0))), kind="stable")
+    starts = np.flatnonzero(run_starts(numbers[order]))
+    return zip(numbers[order[starts]].tolist(), np.split(order, starts[1:]))
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A well-mixed 64-bit hash of each integer. The constants are those of SplitMix64."""
     mixed = values.astype(np.uint64)

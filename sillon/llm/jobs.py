@@ -5,12 +5,23 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sillon.llm import bpe, exact_dedup, mixing, quality, token_files, warc
+from sillon.llm import (
+    bpe,
+    exact_dedup,
+    language_model,
+    mixing,
+    near_dedup,
+    quality,
+    substring_dedup,
+    token_files,
+    warc,
+)
 from sillon.llm.expressions import fold_of
 from sillon.runtime import new_folder
 from sillon.sources.tables import table_path
 
 QUALITY_FOLDS, QUALITY_HELD_OUT, QUALITY_THRESHOLD = 5, 0, 0.3
+LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
 SOURCE_WEIGHTS = (3, 1, 2)
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
@@ -49,11 +60,43 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def language_scores(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Score every document with a trigram model of the corpus. One in seven is held out of training."""
+    docs = read_documents(spark, data_dir)
+    held_out = fold_of(LANGUAGE_FOLDS) == LANGUAGE_HELD_OUT
+    model = language_model.fit_ngram_model(docs.where(~held_out), output_dir or new_folder(spark, "ngrams"))
+    return language_model.score_texts(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.n_tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
 def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for every document which copy of its text stays, white space aside."""
     return exact_dedup.exact_duplicate_groups(read_documents(spark, data_dir))
 
 
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document its class of near copies: five-word shingles, a similarity of 0.8 or more."""
+    return near_dedup.near_duplicate_classes(read_documents(spark, data_dir))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove all strings of 400 bytes that occur twice, and tell for every document what that leaves."""
+    return substring_dedup.remove_repeated_strings(read_documents(spark, data_dir)).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell how many words of every document a mix of 150% of the corpus takes, at two epochs at most."""
     docs = read_documents(spark, data_dir)
