@@ -57,7 +57,7 @@ OPTIONS = {
     },
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
 }
-MODEL_SIZES = ("tree_depth", "forest_trees", "forest_depth")
+MODEL_SIZES = ("tree_depth", "tree_bins", "forest_trees", "forest_depth", "forest_bins")
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

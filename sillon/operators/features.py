@@ -6,18 +6,18 @@ MLlib's transformers are close but not the same: ``Imputer`` does not interpolat
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.ml.feature import CountVectorizerModel, VectorAssembler
 from pyspark.sql import DataFrame, Row
 
 from sillon.domain import CATEGORICAL, CONTINUOUS, FLAGS, LABEL, NUMERIC_INPUTS
-from sillon.functions.sql import as_rows, columns, listed, literal, record
+from sillon.functions.sql import as_rows, columns, listed, literal, named, record
+from sillon.operators.joins import lookup_join
+from sillon.operators.ordering import with_rank
 from sillon.operators.quantiles import summarize_columns
-from sillon.runtime import collect_bounded, concurrently
-
-MAX_LEVELS = 50_000
+from sillon.runtime import concurrently, precompute
 
 
 class Feature(NamedTuple):
@@ -28,42 +28,59 @@ class Feature(NamedTuple):
     category: str = ""
 
 
-@dataclass(frozen=True)
+NUMERIC_FEATURES = (
+    *(Feature(f"continuous__{name}", name) for name in CONTINUOUS),
+    *(Feature(f"binary__{name}", name) for name in FLAGS),
+)
+
+
 class Encoder:
-    """Fill values, scaling and category levels, and the size of the data they came from."""
-
-    n_rows: int
-    n_good: int
-    fills: Mapping[str, float | int | str]
-    scaling: Mapping[str, tuple[float, float]]
-    levels: Mapping[str, Sequence[str]]
-
-    @classmethod
-    def fit(cls, train: DataFrame) -> "Encoder":
-        """Learn medians, commonest values, means, deviations and levels from labelled rows."""
-        numeric, frequencies = concurrently(
-            train.sparkSession,
-            lambda: summarize_columns(train, [*NUMERIC_INPUTS, LABEL]).collect(),
-            lambda: _category_frequencies(train),
-        )
-        figures = {row.colonne: row for row in numeric}
-        n_rows = figures[LABEL].n_values if figures else 0
-        n_good = round(figures[LABEL].mean_value * n_rows) if figures else 0
-        levels = {name: sorted(frequencies[name]) for name in CATEGORICAL}
-        fills = {
-            **{name: max(levels[name], key=frequencies[name].get) for name in CATEGORICAL},
-            **{name: figures[name].q50 if name in figures else 0.0 for name in CONTINUOUS},
-            **{name: int(name in figures and figures[name].mean_value > 0.5) for name in FLAGS},
-        }
-        scaling = {name: _scaling_after_fill(figures.get(name), n_rows) for name in CONTINUOUS}
-        return cls(n_rows, n_good, fills, scaling, levels)
+    """Fill values, scaling and category levels. Each is learned from ``train`` when first needed.
+
+    Levels are a table that plots are joined to, so there may be any number of them. Only fitting
+    lists them, since a fitted model has a parameter for each anyway.
+    """
+
+    def __init__(self, train: DataFrame) -> None:
+        self._train = train
+
+    def learn(self) -> "Encoder":
+        """Learn about the numbers and the categories now, side by side."""
+        concurrently(self._train.sparkSession, lambda: self._numbers, lambda: self._categories)
+        return self
 
     @property
+    def n_rows(self) -> int:
+        """The number of train rows."""
+        return self._numbers[LABEL].n_values if self._numbers else 0
+
+    @property
+    def n_good(self) -> int:
+        """The number of good harvests among them."""
+        return round(self._numbers[LABEL].mean_value * self.n_rows) if self._numbers else 0
+
+    @cached_property
+    def fills(self) -> Mapping[str, float | int | str]:
+        """The median of each continuous input and the commonest value of each other one."""
+        self.learn()
+        return {name: self._categories[name].commonest for name in CATEGORICAL} | self._numeric_fills
+
+    @cached_property
+    def scaling(self) -> Mapping[str, tuple[float, float]]:
+        """The mean and deviation of each continuous input, once filled."""
+        return {name: _scaling_after_fill(self._numbers.get(name), self.n_rows) for name in CONTINUOUS}
+
+    @cached_property
+    def levels(self) -> Mapping[str, Sequence[str]]:
+        """The categories of each input in code point order."""
+        known = sorted(self._frequencies.select("colonne", "category").collect())
+        return {name: [row.category for row in known if row.colonne == name] or [""] for name in CATEGORICAL}
+
+    @cached_property
     def features(self) -> list[Feature]:
         """The columns of the feature matrix: continuous inputs, flags, then indicators."""
         return [
-            *(Feature(f"continuous__{name}", name) for name in CONTINUOUS),
-            *(Feature(f"binary__{name}", name) for name in FLAGS),
+            *NUMERIC_FEATURES,
             *(
                 Feature(f"categorical__{name}_{level}", name, level)
                 for name in CATEGORICAL
@@ -81,25 +98,21 @@ class Encoder:
         return plots.withColumns(columns(**self.filled))
 
     def standardize(self, plots: DataFrame) -> DataFrame:
-        """The filled plots, with continuous inputs in standard deviations from the mean."""
-        return self.impute(plots).withColumns(columns(**{n: self._scaled(n) for n in CONTINUOUS}))
+        """The plots with their continuous inputs filled, in standard deviations from the mean."""
+        filled = {name: f"coalesce({name}, {literal(self._numeric_fills[name])})" for name in CONTINUOUS}
+        return plots.withColumns(columns(**{name: self._scaled(name, filled[name]) for name in filled}))
 
     def indicators(self, plots: DataFrame, key: str) -> DataFrame:
         """For each plot and categorical input, the indicator that is set, if any."""
-        encodings = [
-            record(
-                colonne=literal(name),
-                n_indicators=literal(len(self.levels[name]) - 1),
-                indicator_no=self._indicator_no(name),
-                feature=_indicator_name(name),
-            )
-            for name in CATEGORICAL
-        ]
-        encoded = self.impute(plots).selectExpr(key, as_rows(encodings))
-        return encoded.withColumns(columns(feature="nvl2(indicator_no, feature, NULL)"))
+        levels = [record(level=_level(name), n_indicators=literal(self._n_indicators(name))) for name in CATEGORICAL]
+        rows = self.impute(plots).selectExpr(key, as_rows(levels))
+        return lookup_join(rows, self._indicator_numbers, "level", "left").selectExpr(
+            key, "level.colonne", "n_indicators", "indicator_no", "indicator AS feature"
+        )
 
     def matrix(self, plots: DataFrame, key: str) -> DataFrame:
         """The feature matrix as a long table, in which indicators that are 0 have no row."""
+        plots, offset = self.impute(plots), len(NUMERIC_FEATURES)
         entries = [
             record(
                 feature_no=literal(number),
@@ -107,20 +120,16 @@ class Encoder:
                 tree_value=f"double({feature.colonne})",
                 logistic_value=f"double({self._scaled(feature.colonne)})",
             )
-            for number, feature in enumerate(self.features[: len(NUMERIC_INPUTS)])
+            for number, feature in enumerate(NUMERIC_FEATURES)
         ]
-        offset = len(entries)
         for name in CATEGORICAL:
-            entries.append(
-                record(
-                    feature_no=f"{offset} + {self._indicator_no(name)}",
-                    feature=_indicator_name(name),
-                    tree_value="1D",
-                    logistic_value="1D",
-                )
-            )
-            offset += len(self.levels[name]) - 1
-        return self.impute(plots).selectExpr(key, as_rows(entries)).where("feature_no IS NOT NULL")
+            leveled = plots.selectExpr("*", f"{_level(name)} AS level")
+            entry = record(feature_no=f"{offset} + indicator_no", feature="indicator", tree_value="1D", logistic_value="1D")
+            numbered = lookup_join(leveled, self._indicator_numbers, "level", "left")
+            plots = numbered.selectExpr(*plots.columns, f"{entry} AS _{name}")
+            entries.append(f"_{name}")
+            offset += self._n_indicators(name)
+        return plots.selectExpr(key, as_rows(entries)).where("feature_no IS NOT NULL")
 
     def with_vector(self, plots: DataFrame, scaled: bool) -> DataFrame:
         """Add the sparse ``features`` vector that MLlib takes; the plots' own columns stay."""
@@ -128,7 +137,7 @@ class Encoder:
             f"_{name}": self._scaled(name, self.filled[name]) if scaled else self.filled[name]
             for name in NUMERIC_INPUTS
         }
-        tokens = listed(_indicator_name(name, self.filled[name]) for name in CATEGORICAL)
+        tokens = listed(_indicator_name(literal(name), self.filled[name]) for name in CATEGORICAL)
         encoded = plots.withColumns(columns(**values, _tokens=f"array({tokens})"))
         parts = list(values)
         if known := [feature.name for feature in self.features[len(values) :]]:
@@ -142,24 +151,52 @@ class Encoder:
         center, spread = self.scaling.get(name, (0.0, 1.0))
         return f"({value or name} - {literal(center)}) / {literal(spread)}"
 
-    def _indicator_no(self, name: str) -> str:
-        place = f"array_position(CAST({literal(self.levels[name][1:])} AS ARRAY<STRING>), {name})"
-        return f"int(nullif({place}, 0) - 1)"
+    def _n_indicators(self, name: str) -> int:
+        return self._categories[name].n_levels - 1
+
+    @cached_property
+    def _numbers(self) -> Mapping[str, Row]:
+        return {row.colonne: row for row in summarize_columns(self._train, [*NUMERIC_INPUTS, LABEL]).collect()}
+
+    @property
+    def _numeric_fills(self) -> dict[str, float | int]:
+        figures = self._numbers
+        return {
+            **{name: figures[name].q50 if name in figures else 0.0 for name in CONTINUOUS},
+            **{name: int(name in figures and figures[name].mean_value > 0.5) for name in FLAGS},
+        }
+
+    @cached_property
+    def _frequencies(self) -> DataFrame:
+        pairs = self._train.select(*CATEGORICAL).unpivot([], list(CATEGORICAL), "colonne", "category")
+        return precompute(pairs.where("category IS NOT NULL").groupBy("colonne", "category").count())
+
+    @cached_property
+    def _categories(self) -> Mapping[str, Row]:
+        """Each input's commonest category and number of levels. One without values has the empty string."""
+        figures = named(commonest="min_by(category, struct(-count, category))", n_levels="count(*)")
+        found = {row.colonne: row for row in self._frequencies.groupBy("colonne").agg(*figures).collect()}
+        return {name: found.get(name, Row(commonest="", n_levels=1)) for name in CATEGORICAL}
+
+    @cached_property
+    def _indicator_numbers(self) -> DataFrame:
+        """The number and name of the indicator of every ``level`` but each input's first."""
+        buckets = [] if self._frequencies.isLocal() else ["left(category, 3)"]
+        ranked = with_rank(self._frequencies, ["colonne"], buckets, "category").where("rank_no > 1")
+        numbers = named(
+            level="struct(colonne, category)",
+            indicator_no="int(rank_no - 2)",
+            indicator=_indicator_name("colonne", "category"),
+        )
+        return precompute(ranked.select(*numbers))
 
 
-def _indicator_name(name: str, value: str | None = None) -> str:
-    return f"concat('categorical__{name}_', {value or name})"
+def _level(name: str) -> str:
+    return record(colonne=literal(name), category=name)
 
 
-def _category_frequencies(train: DataFrame) -> Mapping[str, Mapping[str, int]]:
-    """How often each category occurs. An input without any value has only the empty string."""
-    pairs = train.select(*CATEGORICAL).unpivot([], list(CATEGORICAL), "colonne", "category")
-    counts = pairs.where("category IS NOT NULL").groupBy("colonne", "category").count()
-    rows = collect_bounded(counts, MAX_LEVELS, "distinct categories").to_pylist()
-    return {
-        name: {row["category"]: row["count"] for row in rows if row["colonne"] == name} or {"": 0}
-        for name in CATEGORICAL
-    }
+def _indicator_name(colonne: str, category: str) -> str:
+    return f"concat('categorical__', {colonne}, '_', {category})"
 
 
 def _scaling_after_fill(present: Row | None, n_rows: int) -> tuple[float, float]:

@@ -1,54 +1,54 @@
 """The help chat: learning intents from labelled questions, and answering sessions."""
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from sillon.domain import SEED
-from sillon.functions.sql import columns, listed, literal, named
-from sillon.operators.ordering import running_totals
-from sillon.operators.softmax import fit_softmax
+from sillon.functions.sql import columns, literal, named, record
+from sillon.operators.joins import lookup_join
+from sillon.operators.ordering import running_totals, with_rank
 from sillon.operators.tfidf import known_terms, learn_vocabulary
-from sillon.runtime import collect_bounded, concurrently, from_arrow, lookup_table, materialize
+from sillon.runtime import concurrently, for_many_passes, lookup_table, materialize, precompute
 
-MAX_INTENTS = 1_000
-# One coefficient per term and intent. Every task holds them, and the optimiser some forty copies.
-MAX_COEFFICIENTS = 25_000_000
+ITERATIONS = 1000
+# Fitting stops once the summed loss no longer falls by about this much.
+TOLERANCE = 0.01
+EXAMPLES_PER_TASK = 100_000
+
+# MLlib divides each feature by its deviation, which blows the faintest terms up so far that its
+# optimiser needs thousands of passes. Each rare term therefore gets a ballast example, whose large
+# value lifts the deviation and whose tiny weight moves the coefficient by ``BALLAST_PULL`` at most.
+# A coefficient never exceeds its term's document count, so the value cannot overflow the softmax.
+RARE_TERM_DOCUMENTS = 30
+BALLAST_VALUE = "300D / doc_count"
+BALLAST_PULL = 0.001
 
 QUIT_WORD = "quit"
 FAREWELL = "La conversation est close. Bonne saison !"
 
-_LENGTH = "sqrt(sum(pow(term_count * idf, 2)))"
-
 
 @dataclass(frozen=True)
 class IntentModel:
-    """The intents, their intercepts, and a vocabulary with each term's ``coefficients``."""
+    """Precomputed tables of each intent's ``label`` and each term's ``feature``, and the classifier."""
 
-    intents: Sequence[str]
-    intercepts: Sequence[float]
+    classes: DataFrame
     vocabulary: DataFrame
+    classifier: LogisticRegressionModel
 
     def classify(self, texts: DataFrame, key: str, text: str) -> DataFrame:
         """Add each text's most probable intent and its ``probability``."""
-        scores = listed(
-            f"sum(term_count * idf * coefficients[{number}]) / {_LENGTH} + {literal(intercept)}"
-            for number, intercept in enumerate(self.intercepts)
-        )
-        known = known_terms(texts, key, text, self.vocabulary)
-        scored = texts.join(known.groupBy(key).agg(*named(scores=f"array({scores})")), key, "left")
-        return (
-            scored.withColumns(columns(scores=f"coalesce(scores, {literal(self.intercepts)})"))
-            .withColumns(columns(best="array_max(scores)"))
-            .selectExpr(
-                *texts.columns,
-                f"{literal(self.intents)}[array_position(scores, best) - 1] AS predicted_intent",
-                "1 / aggregate(scores, 0D, (odds, score) -> odds + exp(score - best)) AS probability",
-            )
-        )
+        weighed = _with_entries(texts, key, text, self.vocabulary)
+        scored = self.classifier.transform(weighed.withColumn("features", _vector(self.classifier.numFeatures)))
+        best = F.array_max(vector_to_array("probability")).alias("probability")
+        labelled = scored.select(*texts.columns, *named(label="int(prediction)"), best)
+        names = precompute(self.classes.selectExpr("label", "intent AS predicted_intent"))
+        return lookup_join(labelled, names, "label", "left").select(*texts.columns, "predicted_intent", "probability")
 
 
 def labelled_questions(utterances: DataFrame) -> DataFrame:
@@ -57,43 +57,57 @@ def labelled_questions(utterances: DataFrame) -> DataFrame:
 
 
 def fit_intents(utterances: DataFrame) -> IntentModel:
-    """Fit a penalised multinomial logistic model on the TF-IDF weights of the corpus."""
-    spark, corpus = utterances.sparkSession, labelled_questions(utterances)
+    """Fit a multinomial logistic model on TF-IDF weights: summed log loss plus half the squared coefficients."""
+    corpus = labelled_questions(utterances)
     classes, vocabulary = concurrently(
-        spark,
-        lambda: collect_bounded(corpus.select("intent").distinct(), MAX_INTENTS, "intents"),
-        lambda: learn_vocabulary(corpus, "question"),
+        utterances.sparkSession,
+        lambda: _numbered(precompute(corpus.select("intent").distinct()), "intent", "label"),
+        lambda: _numbered(learn_vocabulary(corpus, "question"), "term", "feature"),
     )
-    intents = sorted(classes["intent"].to_pylist())
-    if not intents:
+    if classes.isEmpty():
         raise ValueError("There are no labelled questions to learn intents from.")
-    terms = collect_bounded(vocabulary, MAX_COEFFICIENTS // len(intents), "distinct terms")
-    terms = terms.sort_by([("doc_count", "descending"), ("term", "ascending")])
 
-    def vocabulary_with(name: str, values: pa.Array) -> DataFrame:
-        return from_arrow(spark, terms.append_column(name, [values]))
+    questions = _with_entries(corpus, "utterance_id", "question", vocabulary)
+    distinct = questions.groupBy("entries", "intent").agg(*named(copies="double(count(*))"))
+    ballast = vocabulary.where(f"doc_count <= {RARE_TERM_DOCUMENTS}").selectExpr(
+        f"array({record(feature='feature', weight=BALLAST_VALUE)})",
+        f"feature % {classes.count()}",
+        f"{literal(BALLAST_PULL)} / ({BALLAST_VALUE})",
+    )
+    examples = lookup_join(distinct, classes, "intent").select("entries", "label", "copies").union(ballast)
+    examples = materialize(examples.select(_vector(max(vocabulary.count(), 1)).alias("features"), "label", "copies"))
+    n_examples, n_questions = examples.selectExpr("count(*)", "sum(copies)").first()
+    learner = LogisticRegression(
+        family="multinomial",
+        weightCol="copies",
+        regParam=1 / n_questions,
+        standardization=False,
+        maxIter=ITERATIONS,
+        tol=TOLERANCE / n_questions,
+    )
+    return IntentModel(classes, vocabulary, learner.fit(for_many_passes(examples, n_examples, EXAMPLES_PER_TASK)))
+
 
-    numbered = vocabulary_with("feature", pa.array(np.arange(len(terms)) + 1))
-    weights = fit_softmax(_examples(corpus, numbered, intents), len(intents), len(terms) + 1)
-    coefficients = pa.array(list(weights.T[1:]), pa.list_(pa.float64()))
-    return IntentModel(intents, weights[:, 0].tolist(), vocabulary_with("coefficients", coefficients))
+def _numbered(precomputed: DataFrame, name: str, number: str) -> DataFrame:
+    """Number distinct names from 0, in order."""
+    ranked = with_rank(precomputed, [], [] if precomputed.isLocal() else [f"left({name}, 3)"], name)
+    return precompute(ranked.selectExpr(*precomputed.columns, f"int(rank_no - 1) AS {number}"))
 
 
-def _examples(corpus: DataFrame, numbered: DataFrame, intents: Sequence[str]) -> DataFrame:
-    """The corpus as ``fit_softmax`` takes it. A question without terms has only the intercept."""
-    entries = (
-        known_terms(corpus, "utterance_id", "question", numbered)
-        .groupBy("utterance_id")
-        .agg(*named(entries="collect_list(struct(feature, term_count * idf AS product))", length=_LENGTH))
-    )
-    weights = "transform(entries.product, product -> product / length)"
-    return materialize(
-        corpus.join(entries, "utterance_id", "left").selectExpr(
-            f"array_position({literal(intents)}, intent) - 1 AS class_no",
-            "concat(array(0L), coalesce(entries.feature, array())) AS features",
-            f"concat(array(1D), coalesce({weights}, array())) AS values",
-        )
-    )
+def _with_entries(texts: DataFrame, key: str, text: str, vocabulary: DataFrame) -> DataFrame:
+    """Add ``entries``: each known term's feature and weight, in order and scaled to unit length."""
+    products = "sort_array(collect_list(struct(feature, term_count * idf AS weight)))"
+    length = "sqrt(aggregate(products.weight, 0D, (total, weight) -> total + weight * weight))"
+    scaled = f"transform(products, one -> {record(feature='one.feature', weight='one.weight / length')})"
+    weighed = known_terms(texts, key, text, vocabulary).groupBy(key).agg(*named(products=products))
+    weighed = weighed.withColumns(columns(length=length)).withColumns(columns(entries=f"if(length > 0, {scaled}, NULL)"))
+    return texts.join(weighed.select(key, "entries"), key, "left").withColumns(columns(entries="coalesce(entries, array())"))
+
+
+def _vector(size: int) -> Column:
+    """``entries`` as a sparse vector. JSON is the one way to make one without leaving the JVM."""
+    parts = record(type="0", size=literal(size), indices="entries.feature", values="entries.weight")
+    return F.from_json(F.expr(f"to_json({record(vector=parts)})"), StructType().add("vector", VectorUDT()))["vector"]
 
 
 def answer(messages: DataFrame, model: IntentModel, replies: DataFrame) -> DataFrame:

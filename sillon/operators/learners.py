@@ -24,17 +24,13 @@ from sillon.operators.features import Encoder
 from sillon.operators.splitting import stratified_split
 from sillon.runtime import concurrently, for_many_passes, materialize, spread
 
-# Candidate thresholds per continuous feature. A single tree needs finer ones than a forest.
-TREE_BINS = 256
-FOREST_BINS = 32
-
 # MLlib keeps a bootstrap count and a node number per row and tree. Growing a forest in groves
 # bounds that memory, and lets one grove use the executors while another plans its next level.
 GROVE_TREES = 50
 GROVES_AT_ONCE = 2
 
 LOGISTIC_ITERATIONS = 1000
-LOGISTIC_TOLERANCE = 1e-12
+LOGISTIC_TOLERANCE = 1e-10
 
 # The fewest rows worth a task of their own in each pass over the data.
 TREE_ROWS_PER_TASK = 6_000
@@ -43,11 +39,16 @@ LOGISTIC_ROWS_PER_TASK = 60_000
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """The sizes of the models and of the two sweeps."""
+    """The sizes of the models and of the two sweeps.
+
+    Bins are the candidate thresholds per continuous feature. Depths may go up to 30.
+    """
 
     tree_depth: int = 4
+    tree_bins: int = 256
     forest_trees: int = 100
     forest_depth: int = 10
+    forest_bins: int = 32
     swept_depths: Sequence[int] = range(1, 21)
     swept_forests: Sequence[int] = (10, 25, 50, 75, 100, 150, 200, 300, 400, 500)
 
@@ -57,14 +58,16 @@ class HoldOut:
 
     def __init__(self, rows: DataFrame) -> None:
         self.rows = rows
-        self.encoder = Encoder.fit(self.side("train"))
+        self.encoder = Encoder(self.side("train"))
         self._tree_examples: DataFrame | None = None
         self._lock = threading.Lock()
 
     @classmethod
     def for_training(cls, harvests: DataFrame) -> "HoldOut":
         """Split the observations and checkpoint them, so that a retried task sees the same rows."""
-        return cls(materialize(spread(stratified_split(harvests))))
+        data = cls(materialize(spread(stratified_split(harvests))))
+        data.encoder.learn()
+        return data
 
     def side(self, split: str) -> DataFrame:
         """The 'train' or the 'test' rows."""
@@ -143,23 +146,23 @@ class FittedLogistic:
 Fitted = FittedTrees | FittedLogistic
 
 
-def fit_tree(data: HoldOut, depth: int) -> FittedTrees:
+def fit_tree(data: HoldOut, depth: int, bins: int) -> FittedTrees:
     """Grow one greedy tree on all train rows and all features."""
     learner = _tree_learner(
-        numTrees=1, maxDepth=depth, maxBins=TREE_BINS, bootstrap=False, featureSubsetStrategy="all"
+        numTrees=1, maxDepth=depth, maxBins=bins, bootstrap=False, featureSubsetStrategy="all"
     )
     return FittedTrees(data.encoder, [learner.fit(data.tree_examples())])
 
 
-def fit_forest(data: HoldOut, sizes: Sequence[int], depth: int) -> FittedTrees:
+def fit_forest(data: HoldOut, sizes: Sequence[int], settings: TrainingSettings) -> FittedTrees:
     """Grow the largest of ``sizes`` in bootstrapped trees; each smaller forest is its beginning."""
     examples = data.tree_examples()
     ends = sorted({*range(0, max(sizes), GROVE_TREES), *sizes})
     learners = [
         _tree_learner(
             numTrees=end - start,
-            maxDepth=depth,
-            maxBins=FOREST_BINS,
+            maxDepth=settings.forest_depth,
+            maxBins=settings.forest_bins,
             featureSubsetStrategy=str(math.isqrt(len(data.encoder.features))),
             seed=SEED + start,
         )
@@ -191,8 +194,8 @@ def fit_models(
 ) -> Mapping[str, Fitted]:
     """Fit the named models side by side."""
     fits = {
-        TREE: lambda: fit_tree(data, settings.tree_depth),
-        FOREST: lambda: fit_forest(data, [settings.forest_trees], settings.forest_depth),
+        TREE: lambda: fit_tree(data, settings.tree_depth, settings.tree_bins),
+        FOREST: lambda: fit_forest(data, [settings.forest_trees], settings),
         LOGISTIC: lambda: fit_logistic(data),
     }
     return dict(zip(model_keys, concurrently(data.rows.sparkSession, *map(fits.get, model_keys))))

@@ -6,21 +6,13 @@ Scoring is a projection: it needs no shuffle and no state, so it works on stream
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-import pyarrow as pa
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sillon.domain import INPUTS, LOGISTIC, MODELS, PROBABILITIES, probability_column
 from sillon.functions.labels import verdict
-from sillon.functions.sql import as_rows, columns, first_match, listed, literal, record
-from sillon.operators import tree_walk
-from sillon.runtime import collect_bounded
-
-# Tasks carry this helper with them, so executors need not have the package installed.
-cloudpickle.register_pickle_by_value(tree_walk)
-
-MAX_NODES = 5_000_000
+from sillon.functions.sql import as_rows, columns, first_match, literal, record
+from sillon.operators.stored_trees import StoredTrees
 
 # The probability of the model that a request names in its ``model_key``.
 CHOSEN_PROBABILITY = first_match(
@@ -64,13 +56,16 @@ class Models:
 
     inputs: Mapping[str, ModelInput]
     intercept: float
-    trees: Mapping[str, tree_walk.Trees]
+    trees: Mapping[str, StoredTrees]
+
+    def score(self, plots: DataFrame, only_chosen: bool = False) -> DataFrame:
+        """Add each model's probability of a good harvest.
 
-    def score(self, plots: DataFrame) -> DataFrame:
-        """Add each model's probability of a good harvest."""
+        With ``only_chosen``, trees are walked just for the requests whose ``model_key`` names them.
+        """
         filled = {name: self.inputs[name].filled for name in INPUTS}
         scores = {
-            probability_column(key): tree_means(trees, filled, [(None, None)])["cut0"]
+            probability_column(key): trees.probability(filled, f"model_key <=> {literal(key)}" if only_chosen else "true")
             for key, trees in self.trees.items()
         }
         terms = [literal(self.intercept), *(self.inputs[name].log_odds for name in INPUTS)]
@@ -78,29 +73,6 @@ class Models:
         return plots.withColumns(scores)
 
 
-def collect_trees(nodes: DataFrame) -> tree_walk.Trees:
-    """Fetch one model's nodes, whose number depends on its settings and not on the data scored."""
-    table = collect_bounded(nodes, MAX_NODES, "tree nodes")
-    if not table.num_rows:
-        raise LookupError("The model has no nodes.")
-    return tree_walk.Trees(table)
-
-
-def tree_means(
-    trees: tree_walk.Trees, inputs: Mapping[str, str], cuts: Sequence[tree_walk.Cut]
-) -> Column:
-    """A struct of ``cut0``, ``cut1``, ...: the trees' probability under each cut."""
-    names = list(inputs)
-    fields = [f"cut{place}" for place in range(len(cuts))]
-
-    @F.arrow_udf(listed(f"{field} DOUBLE" for field in fields))
-    def walk_trees(*values: pa.Array) -> pa.Array:
-        means = trees.predict(dict(zip(names, values)), cuts)
-        return pa.StructArray.from_arrays(list(means), fields)
-
-    return walk_trees(*map(F.expr, inputs.values()))
-
-
 def by_model(scored: DataFrame, keep: Sequence[str]) -> DataFrame:
     """One row per plot and model, with ``model_key`` and its ``probability``."""
     scores = [record(model_key=literal(key), probability=probability_column(key)) for key in MODELS]

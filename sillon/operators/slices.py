@@ -53,7 +53,7 @@ def slice_heads(filters: DataFrame, harvests: DataFrame, count: int = PREVIEW_RO
     """The first ``count`` observations, by ``row_id``, of what each filter selects."""
     # A row can only open a selection if it opens its own province, crop and year.
     cell = ["province", "culture", "annee"]
-    leading = first_rows(harvests.where("annee IS NOT NULL"), cell, "row_id", count)
+    leading = materialize(first_rows(harvests.where("annee IS NOT NULL"), cell, "row_id", count).drop("rank_no"))
     lists = (
         leading.groupBy(*cell)
         .agg(*named(row_ids="sort_array(collect_list(row_id))"))
@@ -63,7 +63,7 @@ def slice_heads(filters: DataFrame, harvests: DataFrame, count: int = PREVIEW_RO
     by_filter = filters.repartition(task_count(filters.sparkSession), "filter_id")
     heads = merge_sorted_lists(_selected_cells(by_filter, cells), ["filter_id"], "row_ids", count)
     shown = materialize(heads).selectExpr("filter_id", "posexplode(row_ids) AS (place, row_id)")
-    return salted_join(shown, harvests, "row_id").selectExpr(
+    return salted_join(shown, leading, "row_id").selectExpr(
         "filter_id", "place + 1 AS rank_no", *harvests.columns
     )
 

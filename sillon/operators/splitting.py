@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame
 
 from sillon.domain import INPUTS, LABEL, SEED
 from sillon.functions.numbers import id_buckets
-from sillon.functions.sql import literal, named
+from sillon.functions.sql import listed, literal, named
 from sillon.operators.history import labelled
-from sillon.operators.ordering import running_totals
+from sillon.operators.ordering import running_totals, with_rank
+from sillon.runtime import lookup_table
 
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
@@ -58,11 +59,18 @@ def class_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
 def stratified_folds(harvests: DataFrame, folds: int = FOLDS) -> DataFrame:
     """The labelled rows with a ``fold_no``: each class cut into consecutive runs, longer first."""
     rows = labelled(harvests)
-    ids = rows.select(LABEL, "row_id")
-    ranked = running_totals(ids, [LABEL], id_buckets("row_id"), "row_id", {"rank_no": "1"})
-    size, longer = f"(rank_no_overall DIV {folds})", f"pmod(rank_no_overall, {folds})"
-    ends = [f"{fold} * {size} + least({fold}, {longer})" for fold in range(1, folds)]
-    boundaries = ranked.where(f"rank_no IN ({', '.join(ends)})").select(LABEL, "row_id").collect()
+    *coarser, fine = id_buckets("row_id")
+    ids = rows.selectExpr(LABEL, "row_id", f"{fine} AS bucket")
+    buckets = ids.groupBy(LABEL, "bucket").agg(*named(size="count(*)", row_id="min(row_id)"))
+    size, longer = f"(seen_overall DIV {folds})", f"pmod(seen_overall, {folds})"
+    places = listed(f"{fold} * {size} + least({fold}, {longer}) - (seen - size)" for fold in range(1, folds))
+    ends = (
+        running_totals(buckets, [LABEL], coarser, "bucket", {"seen": "size"})
+        .selectExpr(LABEL, "bucket", f"filter(array({places}), place -> place BETWEEN 1 AND size) AS places")
+        .where("array_size(places) > 0")
+    )
+    ranked = with_rank(ids.join(lookup_table(ends), [LABEL, "bucket"]), [LABEL, "bucket"], [], "row_id")
+    boundaries = ranked.where("array_contains(places, rank_no)").select(LABEL, "row_id").collect()
     passed = [f"int({LABEL} = {label} AND row_id > {literal(last)})" for label, last in boundaries]
     return rows.selectExpr("row_id", f"{' + '.join(['1', *passed])} AS fold_no", *INPUTS, LABEL)
 

@@ -18,42 +18,39 @@ Cut = tuple[int | None, int | None]
 
 
 class Trees:
-    """One model's rows of a node table, as arrays."""
+    """Some whole trees of a node table, as arrays."""
 
     def __init__(self, nodes: pa.Table) -> None:
         # In this order a node's right child directly follows its left child.
         nodes = nodes.append_column("level", pc.utf8_length(nodes["node_path"])).sort_by(
             [("level", "ascending"), ("tree_no", "ascending"), ("node_path", "ascending")]
         )
-        places = list(zip(nodes["tree_no"].to_pylist(), nodes["node_path"].to_pylist()))
-        tests = list(zip(nodes["colonne"].to_pylist(), nodes["category"].to_pylist()))
-        position = {place: node for node, place in enumerate(places)}
+        places = pc.binary_join_element_wise(nodes["tree_no"].cast(pa.string()), nodes["node_path"], "")
+        left = pc.index_in(pc.binary_join_element_wise(places, "L", ""), places).fill_null(0).to_numpy()
         inner = ~nodes["is_leaf"].to_numpy()
+        tests = pc.binary_join_element_wise(nodes["colonne"], nodes["category"], "=").filter(inner)
+        tests = tests.combine_chunks().dictionary_encode()
+        by_category = pc.not_equal(nodes["category"], "").to_numpy()
 
-        self.count = sum(path == "" for _, path in places)
-        self.depth = len(places[-1][1])
+        self.count = int(np.count_nonzero(nodes["level"].to_numpy() == 0))
+        self.depth = nodes["level"][-1].as_py()
         self._p_good = nodes["p_good"].to_numpy()
         # A leaf leads back to itself, so all paths can take the same number of steps.
-        self._threshold = np.where(inner, nodes["threshold"].to_numpy(), np.inf)
-        self._left = np.arange(len(places))
+        self._threshold = np.where(inner, np.where(by_category, 0.5, nodes["threshold"].to_numpy()), np.inf)
+        self._left = np.where(inner, left, np.arange(len(nodes)))
         self._feature = np.zeros_like(self._left)
-        self._features: dict[tuple[str, str], int] = {}
-        for node in np.flatnonzero(inner):
-            tree_no, path = places[node]
-            self._left[node] = position[tree_no, path + "L"]
-            self._feature[node] = self._features.setdefault(tests[node], len(self._features))
-            if tests[node][1]:
-                self._threshold[node] = 0.5
+        self._feature[inner] = tests.indices
+        self._features = [test.split("=", 1) for test in tests.dictionary.to_pylist()]
 
-    def predict(self, plots: Mapping[str, pa.Array], cuts: Sequence[Cut]) -> np.ndarray:
-        """For each cut and plot, the mean probability of the nodes reached."""
+    def sums(self, plots: Mapping[str, pa.Array], cuts: Sequence[Cut]) -> np.ndarray:
+        """For each cut and plot, the summed probability of the nodes reached."""
         n_plots = len(next(iter(plots.values())))
         features = np.zeros((max(len(self._features), 1), n_plots))
-        for (name, category), feature in self._features.items():
+        for feature, (name, category) in enumerate(self._features):
             values = pc.equal(plots[name], category) if category else plots[name]
             features[feature] = values.to_numpy(zero_copy_only=False)
 
-        means = np.empty((len(cuts), n_plots))
+        sums = np.empty((len(cuts), n_plots))
         step = max(PATHS_AT_ONCE // self.count, 1)
         for start in range(0, n_plots, step):
             chunk = np.ascontiguousarray(features[:, start : start + step].T)
@@ -67,5 +64,5 @@ class Trees:
                 levels.append(self._left.take(nodes, mode="wrap") + right)
             for cut, (trees, depth) in enumerate(cuts):
                 reached = levels[-1 if depth is None else min(depth, self.depth)][:, :trees]
-                means[cut, start : start + step] = self._p_good.take(reached).mean(axis=1)
-        return means
+                sums[cut, start : start + step] = self._p_good.take(reached).sum(axis=1)
+        return sums

@@ -8,7 +8,7 @@ from sillon.domain import PROBABILITIES
 from sillon.functions.labels import risk_level, verdict
 from sillon.functions.numbers import round_even
 from sillon.functions.sql import as_rows, columns, literal, named, record
-from sillon.operators.anchoring import History, anchor_requests
+from sillon.operators.anchoring import History, blend
 from sillon.operators.scoring import CHOSEN_PROBABILITY, Models
 from sillon.runtime import task_count
 
@@ -67,11 +67,10 @@ def compare_variants(
         for number, (title, change) in enumerate({UNCHANGED: {}, **changes}.items(), start=1)
     ]
     variants = _shared_out(requests).selectExpr(*requests.drop(*touched).columns, as_rows(copies))
+    scored = models.score(variants, only_chosen=True)
     if history:
-        scored = anchor_requests(variants, models, history)
-        scored = scored.withColumnRenamed("final_probability", "probability")
-    else:
-        scored = models.score(variants).withColumns(columns(probability=CHOSEN_PROBABILITY))
+        scored = blend(history.with_evidence(scored), CHOSEN_PROBABILITY)
+    scored = scored.withColumns(columns(probability="final_probability" if history else CHOSEN_PROBABILITY))
     base = "min_by(probability, variant_no) OVER (PARTITION BY request_id)"
     impact = round_even("probability - base_probability", 9)
     return scored.withColumns(columns(base_probability=base)).withColumns(columns(impact=impact))

@@ -108,7 +108,7 @@ def forest_size_sweep(
 ) -> DataFrame:
     """Publish the test accuracy of forests of 10 to 500 trees."""
     data = HoldOut.for_training(read_harvests(spark, data_dir))
-    forest = learners.fit_forest(data, [max(settings.swept_forests)], settings.forest_depth)
+    forest = learners.fit_forest(data, [max(settings.swept_forests)], settings)
     sweep = tuning.sweep_forest_sizes(data, forest, settings.swept_forests)
     return publish_csv(sweep, output_dir or new_folder(spark, "sweep"), "forest_size_sweep")
 

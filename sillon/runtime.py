@@ -5,8 +5,9 @@ import shutil
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
@@ -61,12 +62,6 @@ def precompute(frame: DataFrame) -> DataFrame:
     return frame.sparkSession.createDataFrame(head, frame.schema)
 
 
-def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
-    """Model parameters as a table, under the same size check as ``precompute``."""
-    frame = spark.createDataFrame(table)
-    return frame if _is_small(table) else materialize(frame)
-
-
 def broadcast_if_small(precomputed: DataFrame) -> DataFrame:
     """Have joins broadcast a result of ``precompute`` that passed its size check, and no other."""
     return F.broadcast(precomputed) if precomputed.isLocal() else precomputed
@@ -77,14 +72,6 @@ def lookup_table(frame: DataFrame) -> DataFrame:
     return broadcast_if_small(precompute(frame))
 
 
-def collect_bounded(frame: DataFrame, max_rows: int, what: str) -> pa.Table:
-    """Fetch model parameters, refusing rather than truncating when there are too many."""
-    head = frame.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        raise ValueError(f"Found more than {max_rows:,} {what}; a model cannot hold that many.")
-    return head
-
-
 def spread(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has too few splits; larger scans are left alone."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
@@ -111,8 +98,19 @@ def concurrently(spark: SparkSession, *steps: Callable[[], Any], at_once: int =
         return [step.result() for step in running]
 
 
+@contextmanager
+def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    """Change a session setting for the jobs started inside the block."""
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def _on_one_machine(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def _is_small(table: pa.Table) -> bool:

@@ -1,24 +1,24 @@
-"""The intent classifier, stored as a table of intents and a table of terms."""
+"""The intent model, stored as one folder: a table of intents, a table of terms and the classifier."""
 
-import pyarrow as pa
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import SparkSession
 
-from sillon.operators.intents import MAX_INTENTS, IntentModel
-from sillon.runtime import collect_bounded, precompute
-from sillon.sources.storage import publish_parquet
+from sillon.operators.intents import IntentModel
+from sillon.runtime import precompute
+from sillon.sources.storage import replacing
 from sillon.sources.tables import table_path
 
 
 def save_intent_model(spark: SparkSession, model: IntentModel, folder: str) -> None:
     """Write the model, replacing the folder's earlier one."""
-    classes = spark.createDataFrame(pa.table({"intent": model.intents, "intercept": model.intercepts}))
-    publish_parquet(classes.coalesce(1), table_path(folder, "intent_classes"))
-    publish_parquet(model.vocabulary, table_path(folder, "intent_terms"))
+    with replacing(spark, f"{folder}/intent_model") as target:
+        model.classes.write.parquet(table_path(target, "classes"))
+        model.vocabulary.write.parquet(table_path(target, "terms"))
+        model.classifier.save(f"{target}/classifier")
 
 
 def load_intent_model(spark: SparkSession, folder: str) -> IntentModel:
     """The model that was saved in a folder."""
-    stored = spark.read.parquet(table_path(folder, "intent_classes"))
-    classes = collect_bounded(stored, MAX_INTENTS, "intents").sort_by("intent").to_pydict()
-    vocabulary = precompute(spark.read.parquet(table_path(folder, "intent_terms")))
-    return IntentModel(classes["intent"], classes["intercept"], vocabulary)
+    source = f"{folder}/intent_model"
+    classes, terms = (precompute(spark.read.parquet(table_path(source, name))) for name in ("classes", "terms"))
+    return IntentModel(classes, terms, LogisticRegressionModel.load(f"{source}/classifier"))

@@ -17,8 +17,8 @@ from sillon.domain import CATEGORICAL, FOREST, INPUT_KINDS, INPUTS, LOGISTIC, TR
 from sillon.functions.sql import literal
 from sillon.operators.inspection import node_table
 from sillon.operators.learners import Fitted, FittedLogistic
-from sillon.operators.scoring import ModelInput, Models, collect_trees
-from sillon.operators.tree_walk import Trees
+from sillon.operators.scoring import ModelInput, Models
+from sillon.operators.stored_trees import StoredTrees
 from sillon.operators.uploads import Expectations
 from sillon.runtime import concurrently
 from sillon.sources.storage import exists, publish_parquet, replacing
@@ -37,10 +37,10 @@ class MissingModelError(FileNotFoundError):
 def load_models(spark: SparkSession, folder: str) -> Models:
     """The three models of a release. No training data is read."""
 
-    def load_trees(model_key: str) -> Trees:
+    def load_trees(model_key: str) -> StoredTrees:
         nodes = _model_table(spark, folder, "model_nodes").where(f"model_key = {literal(model_key)}")
         try:
-            return collect_trees(nodes)
+            return StoredTrees(nodes)
         except LookupError as error:
             raise MissingModelError(f"complete {model_key}", folder) from error
 

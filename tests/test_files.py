@@ -193,8 +193,3 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
-
-
-def test_an_oversized_collect_is_refused_not_cut_short(spark):
-    with pytest.raises(ValueError, match="more than 5 things"):
-        runtime.collect_bounded(spark.range(6), 5, "things")

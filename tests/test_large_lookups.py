@@ -3,9 +3,9 @@
 import pytest
 
 from sillon import runtime
-from sillon.operators import exact_match, joins, softmax
-from sillon.plans import batches, chat, evidence, exploration, quality
-from tests.builders import rows_of
+from sillon.operators import exact_match, joins, stored_trees
+from sillon.plans import batches, chat, evidence, exploration, predictions, preparation, quality
+from tests.builders import harvests, requests, rows_of, write_tables
 from tests.compare import assert_matches_sql
 from tests.test_jobs_against_sql import STATEMENTS
 
@@ -49,11 +49,34 @@ def test_salting_spreads_a_key_that_holds_half_of_the_rows(without_broadcasts, c
     assert max(sizes) < 1400
 
 
-def test_gradients_summed_by_a_shuffle_give_the_same_model(spark, small_dir, monkeypatch):
+def test_a_vocabulary_too_large_to_fetch_gives_the_same_model(spark, small_dir, monkeypatch):
     def probabilities():
         classified = rows_of(chat.intent_classifier(spark, small_dir), "utterance_id")
         return [row["probability"] for row in classified]
 
     fetched = probabilities()
-    monkeypatch.setattr(softmax, "MAX_FETCHED_SUMS", 0)
+    monkeypatch.setattr(runtime, "SMALL_ROWS", 0)
     assert probabilities() == pytest.approx(fetched, abs=1e-6)
+
+
+@pytest.fixture(scope="module")
+def many_crops_dir(tmp_path_factory):
+    crops = [{"culture": f"essai {number * 7919 % 64_000}", "altitude_m": number % 997.0} for number in range(80_000)]
+    return write_tables(tmp_path_factory.mktemp("crops"), harvests=harvests(crops), plot_requests=requests(crops[::500]))
+
+
+@pytest.mark.parametrize(
+    "job",
+    [preparation.impute_features, preparation.standardize, preparation.one_hot, preparation.assemble_features],
+    ids=lambda job: job.__name__,
+)
+def test_preparation_takes_any_number_of_categories(spark, many_crops_dir, side_by_side, request, monkeypatch, job):
+    monkeypatch.setattr(runtime, "SMALL_ROWS", 1000)
+    side_by_side(request, lambda job: assert_matches_sql(job(spark, many_crops_dir), many_crops_dir, STATEMENTS[job]))
+
+
+def test_a_forest_in_many_groves_scores_as_in_one(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(stored_trees, "NODES_PER_GROVE", 2000)
+    monkeypatch.setattr(stored_trees, "NODES_IN_SQL", 0)
+    job = predictions.local_sensitivity
+    assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
