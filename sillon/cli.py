@@ -45,6 +45,12 @@ JOB_MODULES = (
 OPTIONS = {
     "output_dir": {"help": "folder to publish in; name it again to replace or to resume"},
     "models_dir": {"help": "folder of the model release to use"},
+    "index_dir": {"help": "folder in which index_history stored the history to search"},
+    "files_dir": {"help": "folder of raw CSV files"},
+    "request_ids": {"nargs": "+", "type": int, "help": "requests whose reports to fetch"},
+    "k": {"type": int, "help": "number of nearest cases"},
+    "counts": {"nargs": "+", "type": int, "help": "numbers of nearest cases to compare"},
+    "anchored": {"action": argparse.BooleanOptionalAction, "help": "whether to blend in history"},
     "reports_dir": {"help": "folder in which the scenarios were published"},
     "threshold": {"type": float, "help": "lowest probability that counts as a good harvest"},
     "reach": {"type": float, "help": "share of the exact search radius to cover"},
@@ -53,7 +59,7 @@ OPTIONS = {
     "years": {"nargs": 2, "type": int, "help": "first and last year to keep"},
     "line_breaks": {
         "action": argparse.BooleanOptionalAction,
-        "help": "whether cells may hold line breaks; if not, large files are read in parallel",
+        "help": "whether cells may hold line breaks; if not, large files need no shuffle",
     },
     "files_per_batch": {"type": int, "help": "most input files in one micro-batch"},
 }

@@ -1,5 +1,7 @@
 """The harvest domain: column roles, vocabularies, limits and weights shared by every job."""
 
+from dataclasses import astuple, dataclass
+
 # The eleven model inputs, by role.
 CATEGORICAL = ("saison", "province", "culture")
 CONTINUOUS = (
@@ -79,6 +81,32 @@ DISTANCE_WEIGHTS = {
 }
 
 
+@dataclass(frozen=True)
+class Roles:
+    """The inputs by which two plots are compared. Scopes go by province and crop regardless."""
+
+    categorical: tuple[str, ...] = CATEGORICAL
+    continuous: tuple[str, ...] = CONTINUOUS
+    binary: tuple[str, ...] = FLAGS
+
+    @property
+    def numeric(self) -> tuple[str, ...]:
+        """The inputs without which a plot can neither match another nor be measured against it."""
+        return self.continuous + self.binary
+
+    @property
+    def inputs(self) -> tuple[str, ...]:
+        """All the inputs that have a role."""
+        return self.categorical + self.numeric
+
+    def without(self, *ignored: str) -> "Roles":
+        """The same roles but for some inputs."""
+        return Roles(*(tuple(name for name in names if name not in ignored) for names in astuple(self)))
+
+
+ALL_INPUTS = Roles()
+
+
 def probability_column(model_key: str) -> str:
     """Name of the column holding a model's probability of a good harvest."""
     return f"{model_key}_prob_bonne"

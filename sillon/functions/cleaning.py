@@ -13,6 +13,7 @@ from sillon.functions.sql import first_match, is_one_of, literal
 # Possessive quantifiers keep matching linear and off the stack, however long a cell is.
 _NUMBER = r"\A *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+\z"
 _CELL = r'"(?:[^"]++|"")*+"|[^,"]*+'
+_NEEDS_QUOTES = r'[",\r\n\ufeff]'
 _RECORD = rf"\A(?:{_CELL})(?:,(?:{_CELL}))*+\z"
 
 
@@ -64,3 +65,10 @@ def csv_cells(line: str) -> str:
     inside_quotes = """replace(substr(cell, 2, length(cell) - 2), '""', '"')"""
     value = f"""nullif(if(startswith(cell, '"'), {inside_quotes}, cell), '')"""
     return f"if({is_csv_record(line)}, transform({raw}, cell -> {value}), NULL)"
+
+
+def csv_record(cells: str) -> str:
+    """A list of cells as one CSV record with its line ending. Nulls are empty, and quotes are few."""
+    quoted = """concat('"', replace(cell, '"', '""'), '"')"""
+    written = f"transform({cells}, cell -> if(cell RLIKE {literal(_NEEDS_QUOTES)}, {quoted}, cell))"
+    return rf"concat(array_join({written}, ',', ''), '\n')"

@@ -1,21 +1,21 @@
 """Anchoring model probabilities to what happened on identical or similar plots."""
 
-from collections.abc import Callable, Sequence
-from functools import cached_property, partial
+from collections.abc import Callable, Mapping, Sequence
+from functools import cached_property, partial, reduce
 
 from pyspark.sql import DataFrame
 
-from sillon.domain import INPUTS, LABEL
+from sillon.domain import ALL_INPUTS, INPUTS, LABEL, Roles
 from sillon.functions.labels import class_name, risk_level, verdict
 from sillon.functions.sql import columns, first_match, literal, named, record
 from sillon.operators.cells import CellSizes
 from sillon.operators.copies import DistinctPlots
-from sillon.operators.exact_match import first_matches, with_exact_matches
+from sillon.operators.exact_match import first_matches, with_exact_matches, with_grid_key
 from sillon.operators.history import labelled_history
-from sillon.operators.joins import salted_join
-from sillon.operators.neighbours import NeighbourIndex, ranked_neighbours
+from sillon.operators.joins import near_keys, salted_join, sieved
+from sillon.operators.neighbours import NEIGHBOURS, NeighbourIndex, ranked_neighbours
 from sillon.operators.scoring import CHOSEN_PROBABILITY, MEAN_PROBABILITY, Models, with_votes
-from sillon.runtime import concurrently, materialize
+from sillon.runtime import concurrently, materialize, precompute
 
 # Largest mean distance, weight given to history, and name of each grade of fit.
 CLOSE_FITS = ((0.20, 0.5, "Forte"), (0.45, 0.4, "Moyenne"))
@@ -25,29 +25,46 @@ SHOWN_MATCHES = 10
 
 
 class History:
-    """The labelled observations, with a search index that is built when first needed."""
+    """The labelled observations, with a search index that is built when first needed.
 
-    def __init__(self, harvests: DataFrame, sizes: CellSizes = CellSizes()) -> None:
+    Plots are compared by the inputs that have ``roles``, and anchored to ``count`` neighbours.
+    """
+
+    def __init__(
+        self, harvests: DataFrame, sizes: CellSizes = CellSizes(), roles: Roles = ALL_INPUTS, count: int = NEIGHBOURS
+    ) -> None:
         self.cases = labelled_history(harvests)
-        self._sizes = sizes
+        self._sizes, self._roles, self._count = sizes, roles, count
 
     @cached_property
     def index(self) -> NeighbourIndex:
         """The index for nearest-case searches."""
-        return NeighbourIndex(self.cases, sizes=self._sizes)
+        return NeighbourIndex.build(self.cases, self._roles, self._count, self._sizes)
 
-    def with_evidence(self, plots: DataFrame) -> DataFrame:
+    def exact_matches(self, plots: DataFrame) -> DataFrame:
+        """Add the number of identical past cases, their success rate and the first of them."""
+        distinct = DistinctPlots(plots, self._roles)
+        matched = with_exact_matches(distinct.rows, self._cases_for(distinct), self._roles)
+        return distinct.attach(matched.select("plot", "n_matches", "match_rate", "first_row_id"))
+
+    def with_evidence(self, plots: DataFrame, counts: Sequence[int] = ()) -> DataFrame:
         """Add what history says about each plot, and how much weight that deserves.
 
         Identical cases settle the matter, so only plots without any are searched for neighbours.
+        Given smaller ``counts`` of neighbours, a plot gets a row for each as ``k``, from one search.
         """
         distinct, matched = self._match_while_indexing(plots, with_exact_matches)
+        found = self.index.nearest(matched.where("n_matches = 0"))
+        keys = ["plot", "k"] if counts else ["plot"]
+        if counts:
+            matched, found = (rows.selectExpr("*", f"explode({literal(counts)}) AS k") for rows in (matched, found))
+            found = found.withColumns(columns(neighbours="slice(neighbours, 1, k)"))
         # Distances have nine decimals. Adding them as whole numbers keeps the grade limits exact.
-        steps = "aggregate(neighbours, 0D, (total, one) -> total + rint(one.distance * 1e9))"
-        near = self.index.nearest(matched.where("n_matches = 0")).selectExpr(
-            "plot",
+        steps = "aggregate(neighbours, 0D, (total, one) -> total + rint(one.distance * unit))"
+        near = found.withColumns(columns(unit="if(neighbours[0].distance < 1e290, 1e9, 1e-9)")).selectExpr(
+            *keys,
             f"array_size(array_remove(neighbours.{LABEL}, 0)) / array_size(neighbours) AS near_rate",
-            f"{steps} / array_size(neighbours) / 1e9 AS near_distance",
+            f"{steps} / array_size(neighbours) / unit AS near_distance",
         )
 
         def blended(weight: float, grade: str) -> str:
@@ -56,16 +73,16 @@ class History:
         evidence = first_match(
             [
                 ("n_matches > 0", _evidence("match_rate", "0", 1.0, "exact_match", "Exacte")),
-                ("near_rate IS NULL", _evidence("NULL", "NULL", 0.0, "model_only", "Non disponible")),
+                ("near_rate IS NULL", _NO_EVIDENCE),
                 *((f"near_distance <= {literal(far)}", blended(*fit)) for far, *fit in CLOSE_FITS),
             ],
             otherwise=blended(*POOR_FIT),
         )
-        return distinct.attach(_with_fields(matched.join(near, "plot", "left"), ["plot"], evidence))
+        return distinct.attach(_with_fields(matched.join(near, keys, "left"), keys, evidence))
 
     def nearest_cases(self, plots: DataFrame, key: str, reach: float = 1.0) -> DataFrame:
         """One row for each plot and each of its nearest cases; see ``NeighbourIndex.nearest``."""
-        distinct, index = concurrently(plots.sparkSession, lambda: DistinctPlots(plots), lambda: self.index)
+        distinct, index = concurrently(plots.sparkSession, lambda: DistinctPlots(plots, self._roles), lambda: self.index)
         return ranked_neighbours(distinct.attach(index.nearest(distinct.rows, reach)), key)
 
     def supporting_cases(self, plots: DataFrame, key: str) -> DataFrame:
@@ -77,22 +94,39 @@ class History:
         shown = exact.selectExpr(*ranked, "true AS is_exact", "0D AS distance").unionByName(
             near.selectExpr(*ranked, "false AS is_exact", "distance")
         )
+        shown = materialize(shown)
+        needed = sieved(self._cases_for(distinct), shown, "row_id")
         for_each_plot = distinct.attach(shown).select(key, *shown.drop("plot").columns)
-        return salted_join(materialize(for_each_plot), self.cases, "row_id")
+        return salted_join(materialize(for_each_plot), needed, "row_id")
+
+    def _cases_for(self, distinct: DistinctPlots) -> DataFrame:
+        """With their ``grid_key``, at least all the cases that can matter to these plots."""
+        return with_grid_key(self.cases, self._roles)
 
     def _match_while_indexing(
-        self, plots: DataFrame, match: Callable[[DataFrame, DataFrame], DataFrame]
+        self, plots: DataFrame, match: Callable[[DataFrame, DataFrame, Roles], DataFrame]
     ) -> tuple[DistinctPlots, DataFrame]:
         """The distinct plots and what ``match`` finds for them, worked out while the index builds."""
 
         def find_matches() -> tuple[DistinctPlots, DataFrame]:
-            distinct = DistinctPlots(plots)
-            return distinct, materialize(match(distinct.rows, self.cases))
+            distinct = DistinctPlots(plots, self._roles)
+            return distinct, materialize(match(distinct.rows, self._cases_for(distinct), self._roles))
 
         matches, _ = concurrently(plots.sparkSession, find_matches, lambda: self.index)
         return matches
 
 
+class IndexedHistory(History):
+    """A history whose index is built already, and whose cases are stored by root with their grid key."""
+
+    def __init__(self, cases: DataFrame, index: NeighbourIndex) -> None:
+        super().__init__(cases, index.sizes, index.roles, index.count)
+        self.index = index
+
+    def _cases_for(self, distinct: DistinctPlots) -> DataFrame:
+        return near_keys(self.cases, precompute(self.index.roots_in_scope(distinct.rows)), "root")
+
+
 def blend(evidenced: DataFrame, model_probability: str) -> DataFrame:
     """Add ``model_probability``, and ``final_probability`` as its weighted mean with history's."""
     from_history = "history_weight * coalesce(historical_probability, 0)"
@@ -160,6 +194,43 @@ def backtest(held_out: DataFrame, models: Models, history: History, threshold: f
     )
 
 
+def compare_settings(
+    held_out: DataFrame,
+    models: Models,
+    past: DataFrame,
+    role_sets: Mapping[str, Roles | None],
+    counts: Sequence[int],
+    threshold: float,
+) -> DataFrame:
+    """The errors and Brier score of anchoring to ``past`` under each named set of roles and each ``k``.
+
+    Roles of None stand for no anchoring, with a ``k`` of 0. Every setting has a row, even without plots.
+    """
+    spark = held_out.sparkSession
+    scored = materialize(models.score(held_out.select(LABEL, *INPUTS)))
+
+    def outcomes(name: str, roles: Roles | None) -> DataFrame:
+        if roles:
+            evidenced = History(past, roles=roles, count=max(counts)).with_evidence(scored, counts)
+        else:
+            evidenced = _with_fields(scored.selectExpr("*", "0 AS k"), [*scored.columns, "k"], _NO_EVIDENCE)
+        listing = spark.sql(f"SELECT explode({literal(counts if roles else [0])}) AS k")
+        rows = blend(evidenced, MEAN_PROBABILITY).unionByName(listing, allowMissingColumns=True)
+        return rows.selectExpr(f"{literal(name)} AS roles", "k", LABEL, "source_conformite", "final_probability")
+
+    each = concurrently(spark, *(partial(outcomes, *entry) for entry in role_sets.items()))
+    good = f"final_probability >= {literal(threshold)}"
+    figures = named(
+        n_rows=f"count({LABEL})",
+        n_exact="count_if(source_conformite = 'exact_match')",
+        false_positives=f"count_if({good} AND {LABEL} = 0)",
+        false_negatives=f"count_if(NOT {good} AND {LABEL} = 1)",
+        mean_final="avg(final_probability)",
+        brier=f"avg(pow(final_probability - {LABEL}, 2))",
+    )
+    return reduce(DataFrame.union, each).groupBy("roles", "k").agg(*figures)
+
+
 def _evidence(rate: str, distance: str, weight: float, source: str, grade: str | None) -> str:
     return record(
         historical_probability=f"double({rate})",
@@ -170,5 +241,8 @@ def _evidence(rate: str, distance: str, weight: float, source: str, grade: str |
     )
 
 
+_NO_EVIDENCE = _evidence("NULL", "NULL", 0.0, "model_only", "Non disponible")
+
+
 def _with_fields(rows: DataFrame, keep: Sequence[str], struct: str) -> DataFrame:
     return rows.selectExpr(*keep, f"{struct} AS _fields").select(*keep, "_fields.*")

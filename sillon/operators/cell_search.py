@@ -22,13 +22,17 @@ PLOTS_AT_ONCE = 8_192
 
 @dataclass(frozen=True)
 class CellSearch:
-    """The columns and weights of a search for ``count`` neighbours."""
+    """The columns and weights of a search for ``count`` neighbours.
+
+    A ``reach`` below 1 leaves out the boxes that lie beyond that share of a plot's limit.
+    """
 
     scaled: Sequence[str]
     flags: Mapping[str, float]
     names: Mapping[str, float]
     label: str
     count: int
+    reach: float
 
     def run(self, plots: pa.Table, cases: pa.Table) -> pa.Table:
         """Each ``plot`` and its ``neighbours`` in this cell, by distance and then ``row_id``."""
@@ -37,14 +41,13 @@ class CellSearch:
         caps = np.array([self.names.get(axis, np.inf) for axis in axes])
         points = np.array([self._coordinates(axis, plots, cases) for axis in axes])
         asked, known = points[:, : len(plots)].copy(), points[:, len(plots) :].copy()
-        radius = plots["radius"].to_numpy() * STEPS_PER_UNIT
+        radius = plots["radius"].to_numpy()
         measurable = plots["measurable"].to_numpy()
         usual = {axes.index(f): plots[f"usual_{f}"].to_numpy() * w for f, w in self.flags.items()}
 
         chosen = np.full((len(plots), self.count), -1)
-        steps = np.full(chosen.shape, np.nan)
-        scope_axes = [axes.index("province"), axes.index("culture")]
-        for members, rows in _scopes(plots, asked[scope_axes], known[scope_axes]):
+        distances = np.full(chosen.shape, np.nan)
+        for members, rows in _scopes(plots, cases):
             chosen[members, : len(rows)] = rows[: self.count]
             members = members[measurable[members]]
             if not len(members) or not len(rows):
@@ -56,22 +59,19 @@ class CellSearch:
             box_size = max(MIN_BOX_CASES, 64 * math.isqrt(len(rows) // len(members)))
             boxes = list(_boxes(eligible, rows, caps, box_size, self.count))
             for part in _in_parts(members, PLOTS_AT_ONCE):
-                found = _nearest(asked.take(part, axis=1), radius[part], boxes, len(cases), self.count)
-                chosen[part], steps[part] = found
-        return pa.table({"plot": plots["plot"], "neighbours": self._lists(chosen, steps, cases)})
+                found = _nearest(asked.take(part, axis=1), radius[part], boxes, len(cases), self)
+                chosen[part], distances[part] = found
+        return pa.table({"plot": plots["plot"], "neighbours": self._lists(chosen, distances, cases)})
 
     def _coordinates(self, axis: str, plots: pa.Table, cases: pa.Table) -> np.ndarray:
-        values = pa.concat_arrays([*plots[axis].chunks, *cases[axis].chunks])
         if axis in self.names:
-            codes = values.dictionary_encode(null_encoding="encode").indices
-            return codes.to_numpy() * 2 * self.names[axis]
-        return values.to_numpy(zero_copy_only=False) * self.flags.get(axis, 1.0)
+            return _codes(axis, plots, cases) * 2 * self.names[axis]
+        return np.concatenate((plots[axis].to_numpy(), cases[axis].to_numpy())) * self.flags.get(axis, 1.0)
 
-    def _lists(self, chosen: np.ndarray, steps: np.ndarray, cases: pa.Table) -> pa.ListArray:
+    def _lists(self, chosen: np.ndarray, distances: np.ndarray, cases: pa.Table) -> pa.ListArray:
         found = chosen >= 0
-        distances = pa.array(steps[found] / STEPS_PER_UNIT, from_pandas=True)
         details = cases.select(["row_id", self.label]).take(chosen[found])
-        fields = [distances, *(column.combine_chunks() for column in details)]
+        fields = [pa.array(distances[found], from_pandas=True), *(column.combine_chunks() for column in details)]
         neighbours = pa.StructArray.from_arrays(fields, ["distance", *details.column_names])
         return pa.ListArray.from_arrays(np.r_[0, found.sum(axis=1).cumsum()], neighbours)
 
@@ -102,10 +102,15 @@ def _in_parts(items: np.ndarray, size: int) -> list[np.ndarray]:
     return [items[start : start + size] for start in range(0, len(items), size)]
 
 
-def _scopes(
-    plots: pa.Table, asked: np.ndarray, known: np.ndarray
-) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The plots of each scope and the cases in it, given the province and crop of both."""
+def _codes(name: str, plots: pa.Table, cases: pa.Table) -> np.ndarray:
+    """A number for the name of each plot and then each case. Null is a name too."""
+    names = pa.concat_arrays([*plots[name].chunks, *cases[name].chunks])
+    return names.dictionary_encode(null_encoding="encode").indices.to_numpy()
+
+
+def _scopes(plots: pa.Table, cases: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The plots of each scope and the cases in it."""
+    asked, known = np.hsplit(np.array([_codes(name, plots, cases) for name in ("province", "culture")]), [len(plots)])
     restricted = [plots["same_province"].to_numpy(), plots["same_crop"].to_numpy()]
     scopes, scope_of = np.unique(np.where(restricted, asked, -1), axis=1, return_inverse=True)
     for scope_no, scope in enumerate(scopes.T[:, :, None]):
@@ -134,19 +139,22 @@ def _boxes(
 
 
 def _nearest(
-    asked: np.ndarray, radius: np.ndarray, boxes: Sequence[_Box], n_cases: int, count: int
+    asked: np.ndarray, radius: np.ndarray, boxes: Sequence[_Box], n_cases: int, search: CellSearch
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of each plot's best cases within its radius (-1 for none), and their distances."""
-    gaps = np.array([box.gaps(asked).sum(axis=0) for box in boxes]) * STEPS_PER_UNIT
+    count, gaps = search.count, np.array([box.gaps(asked).sum(axis=0) for box in boxes])
+    # A distance so vast that it has no decimals left is not scaled, lest it overflow.
+    per_unit = np.where(gaps.min(axis=0) < 2**53, STEPS_PER_UNIT, 1.0)
+    gaps *= per_unit
     home = gaps.argmin(axis=0)
     # Counted from the closest box, a distance and a row fit one integer that orders by both.
     origin = np.floor(gaps.min(axis=0))
     best = np.full((len(home), count), NOT_FOUND)
-    limit = radius + 1
+    limit = radius * per_unit + 1
 
     def scan(box: _Box, visitors: np.ndarray) -> None:
         for part in _in_parts(np.flatnonzero(visitors), PAIRS_AT_ONCE // len(box.rows) + 1):
-            steps = np.rint(box.distances(asked[:, part]) * STEPS_PER_UNIT) - origin[part, None]
+            steps = np.rint(box.distances(asked[:, part]) * per_unit[part, None]) - origin[part, None]
             offers = steps.clip(0, NOT_FOUND // (2 * n_cases)).astype(np.int64) * n_cases + box.rows
             best[part] = np.partition(np.hstack([best[part], offers]), count - 1)[:, :count]
             limit[part] = np.minimum(limit[part], origin[part] + best[part, -1] // n_cases + 1)
@@ -155,7 +163,7 @@ def _nearest(
     for number, box in enumerate(boxes):
         scan(box, home == number)
     for number, box in enumerate(boxes):
-        scan(box, (home != number) & (gaps[number] <= limit))
+        scan(box, (home != number) & (gaps[number] - origin <= search.reach * (limit - origin)))
     best.sort(axis=1)
     steps = origin[:, None] + best // n_cases
-    return np.where((best < NOT_FOUND) & (steps <= limit[:, None]), best % n_cases, -1), steps
+    return np.where((best < NOT_FOUND) & (steps <= limit[:, None]), best % n_cases, -1), steps / per_unit[:, None]

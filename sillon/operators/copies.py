@@ -6,13 +6,16 @@ same inputs over and over. History has the same answer for each of them.
 
 from pyspark.sql import DataFrame
 
-from sillon.domain import INPUTS, NUMERIC_INPUTS
+from sillon.domain import ALL_INPUTS, Roles
 from sillon.functions.scopes import PROVINCE_CROP
 from sillon.functions.sql import listed, named
 from sillon.operators.joins import salted_join
 from sillon.runtime import materialize
 
-HAS_ALL_NUMBERS = "(" + " AND ".join(f"{name} IS NOT NULL" for name in NUMERIC_INPUTS) + ")"
+
+def has_all_numbers(roles: Roles) -> str:
+    """Whether a plot has every number and flag that is compared."""
+    return "(" + " AND ".join(["true", *(f"{name} IS NOT NULL" for name in roles.numeric)]) + ")"
 
 
 class DistinctPlots:
@@ -21,9 +24,10 @@ class DistinctPlots:
     A plot that lacks a number can neither match nor be measured, so only its scope tells it apart.
     """
 
-    def __init__(self, plots: DataFrame) -> None:
-        key = f"if({HAS_ALL_NUMBERS}, {_fingerprint(INPUTS)}, {_fingerprint(PROVINCE_CROP)})"
-        others = {name: f"if({HAS_ALL_NUMBERS}, {name}, NULL)" for name in ("saison", *NUMERIC_INPUTS)}
+    def __init__(self, plots: DataFrame, roles: Roles = ALL_INPUTS) -> None:
+        complete = has_all_numbers(roles)
+        others = {name: f"if({complete}, {name}, NULL)" for name in roles.inputs if name not in PROVINCE_CROP}
+        key = f"if({complete}, {_fingerprint((*PROVINCE_CROP, *others))}, {_fingerprint(PROVINCE_CROP)})"
         self._keyed = plots.selectExpr("*", f"{key} AS plot")
         self.rows = materialize(self._keyed.groupBy("plot", *PROVINCE_CROP, *named(**others)).count())
 

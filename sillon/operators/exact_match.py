@@ -1,4 +1,4 @@
-"""Past observations whose eleven inputs equal a plot's, numbers to within a tolerance.
+"""Past observations whose compared inputs equal a plot's, numbers to within a tolerance.
 
 The tolerance rules out a plain equi-join, and joining on the names alone would pair every plot
 with a whole province. So both sides are keyed by a hash of their inputs on a fine grid, and a plot
@@ -11,72 +11,74 @@ join, so no key is crowded on either side.
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from sillon.domain import CATEGORICAL, CONTINUOUS, FLAGS, INPUTS, LABEL, NUMERIC_INPUTS
+from sillon.domain import LABEL, Roles
 from sillon.functions.sql import columns, listed, literal, named
-from sillon.operators.copies import HAS_ALL_NUMBERS
+from sillon.operators.copies import has_all_numbers
+from sillon.operators.joins import KEYS_IN_FILTER, near_keys, sieved
 from sillon.operators.ordering import first_rows
 
 TOLERANCE = 1e-9
 GRID_STEPS_PER_UNIT = 10_000
-MAX_BROADCAST_KEYS = 1_000_000
 
 
-def with_exact_matches(plots: DataFrame, history: DataFrame) -> DataFrame:
+def with_grid_key(history: DataFrame, roles: Roles) -> DataFrame:
+    """The cases as the two lookups below take them."""
+    return history.selectExpr("*", _grid_key(map(_grid, roles.continuous), roles))
+
+
+def with_exact_matches(plots: DataFrame, history: DataFrame, roles: Roles) -> DataFrame:
     """Add the number of identical past cases, their success rate and the first of them."""
-    probes = _probes(plots)
+    probes = _probes(plots, roles)
     counted = (
         _candidates(history, probes)
-        .groupBy("grid_key", *INPUTS)
+        .groupBy("grid_key", *roles.inputs)
         .agg(*named(n_cases="count(*)", n_good=f"sum({LABEL})", row_id="min(row_id)"))
     )
     figures = named(
         n_matches="sum(n_cases)", match_rate="sum(n_good) / sum(n_cases)", first_row_id="min(row_id)"
     )
-    matches = _matching(probes, counted).groupBy("plot").agg(*figures)
+    matches = _matching(probes, counted, roles).groupBy("plot").agg(*figures)
     return plots.join(matches, "plot", "left").withColumns(columns(n_matches="coalesce(n_matches, 0)"))
 
 
-def first_matches(plots: DataFrame, history: DataFrame, count: int) -> DataFrame:
+def first_matches(plots: DataFrame, history: DataFrame, roles: Roles, count: int) -> DataFrame:
     """The ``row_id`` and ``rank_no`` of each plot's first ``count`` identical past cases."""
-    probes = _probes(plots)
-    earliest = first_rows(_candidates(history, probes), ["grid_key", *INPUTS], "row_id", count)
-    return first_rows(_matching(probes, earliest).select("plot", "row_id"), ["plot"], "row_id", count)
+    probes = _probes(plots, roles)
+    earliest = first_rows(_candidates(history, probes), ["grid_key", *roles.inputs], "row_id", count)
+    return first_rows(_matching(probes, earliest, roles).select("plot", "row_id"), ["plot"], "row_id", count)
 
 
 def _grid(value: str) -> str:
     return f"rint(({value}) * {GRID_STEPS_PER_UNIT}D)"
 
 
-def _grid_key(steps: Iterable[str]) -> str:
-    flags = [f"int({flag})" for flag in FLAGS]
-    return f"xxhash64({listed([*CATEGORICAL, *flags, *steps])}) AS grid_key"
+def _grid_key(steps: Iterable[str], roles: Roles) -> str:
+    flags = [f"int({flag})" for flag in roles.binary]
+    return f"xxhash64({listed([*roles.categorical, *flags, *steps])}) AS grid_key"
 
 
-def _probes(plots: DataFrame) -> DataFrame:
+def _probes(plots: DataFrame, roles: Roles) -> DataFrame:
     """Each plot under every ``grid_key`` that an identical case could have; nearly always one."""
     margin = literal(2 * TOLERANCE)
-    probes = plots.where(HAS_ALL_NUMBERS)
-    for name in CONTINUOUS:
+    probes = plots.where(has_all_numbers(roles))
+    for name in roles.continuous:
         below, above = _grid(f"{name} - {margin}"), _grid(f"{name} + {margin}")
         steps = f"if({below} = {above}, array({below}), array({below}, {above}))"
         probes = probes.selectExpr("*", f"explode({steps}) AS step_{name}")
-    key = _grid_key(f"step_{name}" for name in CONTINUOUS)
-    return probes.selectExpr("plot", f"struct({listed(INPUTS)}) AS asked", key)
+    key = _grid_key((f"step_{name}" for name in roles.continuous), roles)
+    return probes.selectExpr("plot", f"struct({listed(roles.inputs)}) AS asked", key)
 
 
 def _candidates(history: DataFrame, probes: DataFrame) -> DataFrame:
-    """History by ``grid_key``. Given few enough probes, other keys are dropped before any shuffle."""
-    cases = history.where(HAS_ALL_NUMBERS).selectExpr("*", _grid_key(map(_grid, CONTINUOUS)))
-    if probes.count() > MAX_BROADCAST_KEYS:
-        return cases
-    return cases.join(F.broadcast(probes.select("grid_key")), "grid_key", "left_semi")
+    """Drop most of the cases under other keys before any shuffle; for a few probes, in the scan itself."""
+    narrow = near_keys if probes.count() <= KEYS_IN_FILTER else sieved
+    return narrow(history, probes, "grid_key")
 
 
-def _matching(probes: DataFrame, cases: DataFrame) -> DataFrame:
+def _matching(probes: DataFrame, cases: DataFrame, roles: Roles) -> DataFrame:
     agreements = [
-        *(f"asked.{name} <=> {name}" for name in CATEGORICAL),
-        *(f"abs(double(asked.{name}) - {name}) <= {literal(TOLERANCE)}" for name in NUMERIC_INPUTS),
+        *(f"asked.{name} <=> {name}" for name in roles.categorical),
+        *(f"abs(double(asked.{name}) - {name}) <= {literal(TOLERANCE)}" for name in roles.numeric),
     ]
     return probes.join(cases, "grid_key").where(" AND ".join(agreements))

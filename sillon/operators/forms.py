@@ -9,8 +9,8 @@ from sillon.functions.formatting import timestamp_text
 from sillon.functions.labels import harvest_verdict, model_name, risk_level
 from sillon.functions.numbers import round_even
 from sillon.functions.sql import as_rows, first_match, literal, named, record
-from sillon.operators.anchoring import History, anchor_requests
-from sillon.operators.scoring import Models, with_votes
+from sillon.operators.anchoring import History, anchor_requests, blend
+from sillon.operators.scoring import CHOSEN_PROBABILITY, Models, with_votes
 
 # The fields of an audit record, from the columns of ``assess``. Labels use unrounded figures.
 AUDIT_FIELDS = {
@@ -61,6 +61,21 @@ def assess(requests: DataFrame, models: Models, history: History) -> DataFrame:
     return with_votes(anchor_requests(requests, models, history), "seuil")
 
 
+def with_answer(evidenced: DataFrame, models: Models, categories: Mapping[str, Sequence[str]], prefix: str) -> DataFrame:
+    """Add one release's probabilities, verdict and number of unknown names, under a prefix."""
+    unknown = [
+        f"int({name} IS NOT NULL AND NOT array_contains({literal(categories[name])}, {name}))" for name in CATEGORICAL
+    ]
+    answer = {
+        "model_probability": "model_probability",
+        "final_probability": "final_probability",
+        "prediction": harvest_verdict("final_probability", "seuil"),
+        "n_unknown": " + ".join(unknown),
+    }
+    blended = blend(models.score(evidenced, only_chosen=True), CHOSEN_PROBABILITY)
+    return blended.select(*evidenced.columns, *named(**{f"{prefix}_{name}": value for name, value in answer.items()}))
+
+
 def audit_records(requests: DataFrame, models: Models, history: History) -> DataFrame:
     """The record of each prediction: verdict, the figures behind it, and the inputs."""
     return assess(requests, models, history).select(*named(**AUDIT_FIELDS))

@@ -44,12 +44,13 @@ def outside_history(plots: DataFrame, key: str, history: DataFrame) -> DataFrame
 
 
 def history_blocks(history: DataFrame) -> DataFrame:
-    """For each province and crop: size, first row, and by how much each flag's 1s outnumber 0s."""
+    """For each province and crop: size, first row, by how much each flag's 1s outnumber 0s, and ranges."""
     return history.groupBy("province", "culture").agg(
         *named(
             n_rows="count(*)",
             first_row_id="min(row_id)",
             **{f"lead_{flag}": f"count_if({flag} = 1) - count_if({flag} = 0)" for flag in FLAGS},
+            **{f"{figure}_{name}": f"{figure}({name})" for name in CONTINUOUS for figure in ("min", "max", "count")},
         )
     )
 

@@ -89,6 +89,11 @@ def report_pages(assessed: DataFrame, model_aucs: DataFrame) -> DataFrame:
     )
 
 
+def shown_verdict(html: str) -> str:
+    """The verdict that a page shows."""
+    return f"regexp_extract({html}, '<dt>Verdict</dt><dd>([^<]*)')"
+
+
 def _field_text(name: str, kind: str) -> str:
     if kind == "double":
         return f"coalesce(format_number({name}, '0.0{'#' * 16}'), '')"

@@ -5,10 +5,14 @@ join, and only after one shuffle partition has received all of it. These joins d
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from sillon.functions.sql import is_one_of, literal, named
 from sillon.runtime import broadcast_if_small, precompute
 
 ROWS_PER_LANE = 100_000
+KEYS_IN_FILTER = 1000
+SIEVE_WORDS = 1 << 21
 
 
 def salted_join(
@@ -39,3 +43,27 @@ def lookup_join(rows: DataFrame, precomputed: DataFrame, key: str, how: str = "i
     if precomputed.isLocal():
         return rows.join(broadcast_if_small(precomputed), key, how)
     return salted_join(rows, precomputed, key, how)
+
+
+def near_keys(stored: DataFrame, precomputed: DataFrame, key: str) -> DataFrame:
+    """Narrow a table, ahead of a join, by a filter on an integer key that its scan can use.
+
+    The filter lists the other side's keys if they are few, and else gives their range. A table that is
+    partitioned or sorted by the key then skips the folders and row groups that cannot match.
+    """
+    keys = [row[0] for row in precomputed.select(key).take(KEYS_IN_FILTER + 1)]
+    if len(keys) <= KEYS_IN_FILTER:
+        return stored.where(is_one_of(key, set(keys)) if keys else "false")
+    low, high = precomputed.selectExpr(f"min({key})", f"max({key})").first()
+    return stored.where(f"{key} BETWEEN {literal(low)} AND {literal(high)}")
+
+
+def sieved(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose key ``others`` lacks, and none whose key it has.
+
+    The keys set bits in a table of at most ``SIEVE_WORDS`` words, which is broadcast whatever their number.
+    """
+    word, bit = f"pmod(shiftright(xxhash64({key}), 6), {SIEVE_WORDS})", f"shiftleft(1L, int(xxhash64({key}) & 63))"
+    sieve = others.groupBy(*named(_word=word)).agg(*named(_bits=f"bit_or({bit})"))
+    passed = rows.selectExpr("*", f"{word} AS _word").join(F.broadcast(sieve), "_word").where(f"_bits & {bit} <> 0")
+    return passed.select(*rows.columns)

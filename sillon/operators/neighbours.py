@@ -1,38 +1,40 @@
 """An exact nearest-neighbour join between plots and history, both of any size.
 
 1. History is cut into cells of bounded size (see ``cells``).
-2. Each plot goes to the cells of its search scope; in a subdivided block, only to its own cell.
+2. Each plot goes to the most promising root of its search scope, and there to its own cell.
 3. The farthest neighbour found so far limits how far a better one can be. The plot goes on to the
-   other cells within that distance. This pass is skipped when no block had to be subdivided.
+   other cells whose bounding box lies within that distance. A history of few cells is instead
+   searched in a single pass.
 4. The best lists of each plot are merged.
 
 A cell that attracts too many plots is searched by several tasks, each with a share of them. Pairs
 of a plot and a case are never rows, so the shuffles grow with the inputs and not with their product.
 """
 
-from collections.abc import Mapping
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 
-from sillon.domain import CATEGORICAL, CONTINUOUS, DISTANCE_WEIGHTS, FLAGS, INPUTS, LABEL
+from sillon.domain import DISTANCE_WEIGHTS, LABEL, Roles
 from sillon.functions import scopes
-from sillon.functions.sql import columns, literal, named
+from sillon.functions.sql import columns, listed, literal, named
 from sillon.operators import cell_search
-from sillon.operators.cells import CELL, TOP_NODE, CellSizes, Subdivision, block_roots
-from sillon.operators.copies import HAS_ALL_NUMBERS
+from sillon.operators.cells import CELL, TIE_MARGIN, TOP_NODE, CellSizes, Subdivision, block_roots
+from sillon.operators.copies import has_all_numbers
 from sillon.operators.history import history_blocks, searchable_scopes, with_search_scope
-from sillon.operators.joins import lookup_join
+from sillon.operators.joins import lookup_join, near_keys
 from sillon.operators.ordering import first_rows, merge_sorted_lists
 from sillon.operators.quantiles import summarize_columns
-from sillon.runtime import concurrently, lookup_table, materialize, precompute
+from sillon.runtime import broadcast_if_small, concurrently, materialize, precompute
 
 # Tasks carry this helper with them, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(cell_search)
 
 NEIGHBOURS = 25
+ROOTS_IN_ONE_PASS = 64
 NEIGHBOUR_LIST = f"ARRAY<STRUCT<distance: DOUBLE, row_id: BIGINT, {LABEL}: INT>>"
 
 # The extra cell in which a subdivided block keeps its first rows, for plots without distances.
@@ -41,12 +43,6 @@ EARLIEST_NODE = "0L"
 # As a struct, a province and crop equal themselves even where one of them is null.
 _BLOCK = "struct(province, culture) AS block"
 
-# What every case of a block adds to a plot's distance by lying in another province or crop.
-_BLOCK_DISTANCE = " + ".join(
-    f"if({name} <=> block.{name}, 0D, {literal(DISTANCE_WEIGHTS[name])})"
-    for name in ("province", "culture")
-)
-
 
 @dataclass(frozen=True)
 class Axis:
@@ -67,30 +63,56 @@ class Axis:
         """The largest coordinate in history; the smallest is 0."""
         return (self.high - self.low) * self.scale
 
-    @property
-    def coordinate(self) -> str:
-        """The input's place on the axis, at the median when it is missing."""
-        value = f"coalesce({self.name}, {literal(self.median)})"
-        return f"({value} - {literal(self.low)}) * {literal(self.scale)} AS {self.name}"
+    def coordinate(self, value: str) -> str:
+        """A value's place on the axis, at the median when it is missing."""
+        return f"(coalesce({value}, {literal(self.median)}) - {literal(self.low)}) * {literal(self.scale)}"
 
 
+@dataclass(frozen=True)
 class NeighbourIndex:
-    """History prepared for searching. Build it once and search it with any number of tables."""
-
-    def __init__(
-        self, history: DataFrame, count: int = NEIGHBOURS, sizes: CellSizes = CellSizes()
-    ) -> None:
-        self._count, self._sizes = count, sizes
-        self._axes, (self._searchable, self._routes, roots) = concurrently(
-            history.sparkSession, lambda: _fit_axes(history), lambda: _directory(history, sizes)
+    """History prepared for finding ``count`` neighbours. Build it once and search it with any tables.
+
+    ``searchable`` scopes, the ``routes`` from a scope to its roots, and each block's ``roots`` are
+    precomputed lookup tables. ``cells`` has the coordinates of the cases.
+    """
+
+    roles: Roles
+    count: int
+    sizes: CellSizes
+    axes: Sequence[Axis]
+    searchable: DataFrame
+    routes: DataFrame
+    roots: DataFrame
+    cells: DataFrame
+    subdivision: Subdivision
+
+    @classmethod
+    def build(cls, history: DataFrame, roles: Roles, count: int, sizes: CellSizes) -> "NeighbourIndex":
+        """Scan the labelled cases for their ranges and blocks, and cut up the blocks that are too large."""
+        spark = history.sparkSession
+        axes, blocks = concurrently(
+            spark, lambda: _fit_axes(history, roles), lambda: precompute(block_roots(history_blocks(history), sizes))
+        )
+        searchable, routes, roots = concurrently(
+            spark,
+            lambda: searchable_scopes(blocks),
+            lambda: precompute(_routes(blocks, axes)),
+            lambda: precompute(blocks.selectExpr(_BLOCK, "root", "oversized")),
         )
-        self._coordinates = [*(axis.coordinate for axis in self._axes.values()), *FLAGS, *CATEGORICAL]
-        self._cases = lookup_join(history.selectExpr("*", _BLOCK), roots, "block").selectExpr(
-            "root", f"{TOP_NODE} AS node", "oversized", "row_id", LABEL, *self._coordinates
+        cells = lookup_join(history.selectExpr("*", _BLOCK), roots, "block").selectExpr(
+            "root", f"{TOP_NODE} AS node", "oversized", "row_id", LABEL, *_coordinates(axes, roles)
         )
-        self._subdivision = Subdivision({}, [])
-        if not roots.where("oversized").isEmpty():
-            self._subdivide()
+        uncut = Subdivision({axis.name: axis.extent for axis in axes}, [])
+        index = cls(roles, count, sizes, axes, searchable, routes, roots, cells, uncut)
+        return index if roots.where("oversized").isEmpty() else index._subdivided()
+
+    def with_roots(self, cases: DataFrame) -> DataFrame:
+        """Add the ``root`` under which each case lies."""
+        return lookup_join(cases.selectExpr("*", _BLOCK), self.roots, "block").select(*cases.columns, "root")
+
+    def roots_in_scope(self, plots: DataFrame) -> DataFrame:
+        """Each ``root`` that holds cases of any of the plots' scopes."""
+        return self._route(plots).select("root").distinct()
 
     def nearest(self, plots: DataFrame, reach: float = 1.0) -> DataFrame:
         """The ``neighbours`` of each distinct ``plot``, nearest first: distance, row id and label.
@@ -98,76 +120,80 @@ class NeighbourIndex:
         A plot that lacks a number has no distance to anything and gets the first cases of its
         scope. Without any history there are no rows.
 
-        A ``reach`` below 1 makes the search approximate: it skips the cells at the edge of a plot's
-        limit, which are most of them and seldom hold a neighbour.
+        A ``reach`` below 1 makes the search approximate: it skips the cells, and the boxes within
+        them, at the edge of a plot's limit, which are most of them and seldom hold a neighbour.
         """
-        at_home = self._subdivision.locate(self._route(plots))
-        found = self._merge(self._visit(at_home.withColumns(columns(radius="double('inf')"))))
-        if self._subdivision.levels:
-            found = materialize(found)
-            elsewhere = materialize(self._route_further(at_home, found, reach))
-            found = self._merge(found.unionByName(self._visit(elsewhere)))
-        return found
-
-    def _subdivide(self) -> None:
+        visits = self._route(plots).withColumns(columns(radius="double('inf')"))
+        if not self.subdivision.levels and self.routes.where(f"route_no > {ROOTS_IN_ONE_PASS}").isEmpty():
+            return self._merge(self._visit(visits, reach))
+
+        promise = f"PARTITION BY plot ORDER BY root_rows < {self.count}, block_distance + box_distance, root_rows DESC, root"
+        visits = materialize(visits.withColumns(columns(leads=f"NOT measurable OR row_number() OVER ({promise}) = 1")))
+        found = materialize(self._merge(self._visit(self.subdivision.locate(visits.where("leads")), reach)))
+        elsewhere = materialize(self._route_further(visits, found, reach))
+        return self._merge(found.unionByName(self._visit(elsewhere, reach)))
+
+    def _subdivided(self) -> "NeighbourIndex":
         # Identical cases tie for every plot, so only the earliest can ever be chosen. Leaving the
         # others out is what lets a block made mostly of copies be cut into small cells.
-        same_point = ["root", *self._axes, *FLAGS, "saison"]
-        large = first_rows(self._cases.where("oversized"), same_point, "row_id", self._count)
+        large = first_rows(self.cells.where("oversized"), ["root", *self.roles.inputs], "row_id", self.count)
         large = materialize(large.drop("rank_no"))
-        extents = {name: axis.extent for name, axis in self._axes.items()}
-        self._subdivision = Subdivision.fit(large, extents, self._sizes.max_cases)
-        earliest = first_rows(large, ["root"], "row_id", self._count).drop("rank_no")
+        subdivision = Subdivision.fit(large, self.subdivision.extents, self.sizes.max_cases)
+        earliest = first_rows(large, ["root"], "row_id", self.count).drop("rank_no")
         earliest = earliest.withColumns(columns(node=EARLIEST_NODE))
-        uncut = materialize(self._cases.where("NOT oversized").unionByName(earliest))
-        self._cases = uncut.unionByName(self._subdivision.locate(large))
+        uncut = materialize(self.cells.where("NOT oversized").unionByName(earliest))
+        return replace(self, cells=uncut.unionByName(subdivision.locate(large)), subdivision=subdivision)
 
     def _route(self, plots: DataFrame) -> DataFrame:
-        """A visit of each plot to each root of its scope."""
-        scoped = with_search_scope(plots.select("plot", *INPUTS), self._searchable)
+        """A visit of each plot to each root of its scope, with the least that a case there adds to its distance."""
+        coordinates, measurable = _coordinates(self.axes, self.roles), has_all_numbers(self.roles)
+        scoped = with_search_scope(plots.selectExpr("plot", f"{measurable} AS measurable", *coordinates), self.searchable)
         # A scope's first cases lie under the roots that start earliest.
-        needed = f"{HAS_ALL_NUMBERS} OR route_no <= {self._count}"
-        visits = lookup_join(scoped, self._routes, "scope").where(needed)
+        visits = lookup_join(scoped, self.routes, "scope").where(f"measurable OR route_no <= {self.count}")
+        # The blocks of a root share their crop.
+        alike = {"province": "exists(provinces, name -> name <=> province)", "culture": "culture <=> crop"}
+        mismatches = [
+            f"if({alike[name]}, 0D, {literal(DISTANCE_WEIGHTS[name])})" for name in alike if name in self.roles.categorical
+        ]
+        gaps = [f"greatest(0D, lows[{n}] - {axis.name}, {axis.name} - highs[{n}])" for n, axis in enumerate(self.axes)]
         return visits.selectExpr(
-            "root",
-            f"if(oversized AND NOT {HAS_ALL_NUMBERS}, {EARLIEST_NODE}, {TOP_NODE}) AS node",
-            "oversized",
-            "plot",
-            f"{HAS_ALL_NUMBERS} AS measurable",
-            f"{_BLOCK_DISTANCE} AS block_distance",
+            "* EXCEPT (scope, scope_rows, provinces, crop, route_no, lows, highs)",
+            f"if(oversized AND NOT measurable, {EARLIEST_NODE}, {TOP_NODE}) AS node",
+            f"{' + '.join(['0D', *mismatches])} AS block_distance",
+            f"{' + '.join(['0D', *gaps])} AS box_distance",
             "scope.province IS NOT NULL AS same_province",
             "scope.culture IS NOT NULL AS same_crop",
-            *(f"usual_{flag}" for flag in FLAGS),
-            *self._coordinates,
         )
 
-    def _route_further(self, at_home: DataFrame, found: DataFrame, reach: float) -> DataFrame:
+    def _route_further(self, visits: DataFrame, found: DataFrame, reach: float) -> DataFrame:
         """A visit of each plot to each other cell that could improve on what it has found."""
-        farthest = f"coalesce(get(neighbours, {self._count - 1}).distance, double('inf'))"
+        farthest = f"coalesce(get(neighbours, {self.count - 1}).distance, double('inf'))"
         limited = (
-            at_home.where("oversized AND measurable")
+            visits.where("measurable")
+            .drop("radius")
             .join(found.selectExpr("plot", f"{farthest} AS radius"), "plot")
-            .withColumns(columns(home="node", node=TOP_NODE))
+            .where(f"block_distance + box_distance <= radius * (1 + 1e-12) + {literal(TIE_MARGIN)}")
         )
-        nearby = self._subdivision.within(limited, "radius - block_distance", reach)
-        return nearby.where("node <> home").drop("home")
+        from_top = self.subdivision.locate(limited).withColumns(columns(searched="if(leads, node, NULL)", node=TOP_NODE))
+        nearby = self.subdivision.within(from_top, "radius - block_distance", reach) if self.axes else from_top
+        return nearby.where("NOT node <=> searched").drop("searched")
 
-    def _visit(self, visits: DataFrame) -> DataFrame:
+    def _visit(self, visits: DataFrame, reach: float) -> DataFrame:
         """Search each visit's cell, giving a cell one lane for every ``max_plots`` visitors."""
-        demand = named(lanes=f"int(ceil(count(*) / {self._sizes.max_plots}))")
-        lanes = lookup_table(visits.groupBy(*CELL).agg(*demand))
+        demand = precompute(visits.groupBy(*CELL).agg(*named(lanes=f"int(ceil(count(*) / {self.sizes.max_plots}))")))
+        lanes, cells = broadcast_if_small(demand), near_keys(near_keys(self.cells, demand, "root"), demand, "node")
         visits = visits.join(lanes, CELL).selectExpr(
-            "* EXCEPT (oversized, lanes)", "int(pmod(xxhash64(plot), lanes)) AS lane"
-        )
-        cases = self._cases.join(lanes, CELL).selectExpr(
-            "* EXCEPT (oversized, lanes)", "explode(sequence(0, lanes - 1)) AS lane"
+            "* EXCEPT (oversized, lanes, root_rows, block_distance, box_distance)",
+            "int(pmod(xxhash64(plot), lanes)) AS lane",
         )
+        cases = cells.join(lanes, CELL).selectExpr("* EXCEPT (oversized, lanes)", "explode(sequence(0, lanes - 1)) AS lane")
         search = cell_search.CellSearch(
-            scaled=list(self._axes),
-            flags={name: DISTANCE_WEIGHTS[name] for name in FLAGS},
-            names={name: DISTANCE_WEIGHTS[name] for name in CATEGORICAL},
+            scaled=[axis.name for axis in self.axes],
+            flags={name: DISTANCE_WEIGHTS[name] for name in self.roles.binary},
+            names={name: DISTANCE_WEIGHTS[name] for name in self.roles.categorical},
             label=LABEL,
-            count=self._count,
+            count=self.count,
+            reach=reach,
         )
 
         def search_cell(cell_plots: pa.Table, cell_cases: pa.Table) -> pa.Table:
@@ -180,7 +206,7 @@ class NeighbourIndex:
         return together.applyInArrow(search_cell, schema).where("array_size(neighbours) > 0")
 
     def _merge(self, lists: DataFrame) -> DataFrame:
-        return merge_sorted_lists(lists, ["plot"], "neighbours", self._count)
+        return merge_sorted_lists(lists, ["plot"], "neighbours", self.count)
 
 
 def ranked_neighbours(found: DataFrame, key: str) -> DataFrame:
@@ -190,27 +216,42 @@ def ranked_neighbours(found: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _fit_axes(history: DataFrame) -> Mapping[str, Axis]:
+def _fit_axes(history: DataFrame, roles: Roles) -> list[Axis]:
     """An axis for each continuous input that has any value in history."""
-    figures = summarize_columns(history, CONTINUOUS).collect()
+    figures = summarize_columns(history, roles.continuous).collect() if roles.continuous else []
     axes = {row.colonne: Axis(row.colonne, row.min_value, row.max_value, row.q50) for row in figures}
-    return {name: axes[name] for name in CONTINUOUS if name in axes}
+    return [axes[name] for name in roles.continuous if name in axes]
+
+
+def _coordinates(axes: Sequence[Axis], roles: Roles) -> list[str]:
+    names = dict.fromkeys((*roles.categorical, *scopes.PROVINCE_CROP))
+    return [*(f"{axis.coordinate(axis.name)} AS {axis.name}" for axis in axes), *roles.binary, *names]
+
 
+def _routes(blocks: DataFrame, axes: Sequence[Axis]) -> DataFrame:
+    """The roots of each scope, earliest first, each with its size, names and bounding box."""
 
-def _directory(history: DataFrame, sizes: CellSizes) -> list[DataFrame]:
-    """Three lookup tables: the searchable scopes, the roots of each scope, and each block's root."""
-    blocks = precompute(block_roots(history_blocks(history), sizes))
+    def corner(extreme: str, outermost: str) -> str:
+        sides = []
+        for axis in axes:
+            filler = f"if(count_{axis.name} < n_rows, {literal(axis.median)}, NULL)"
+            side = axis.coordinate(f"{outermost}({extreme}_{axis.name}, {filler})")
+            sides.append(f"{extreme}({side}) OVER (PARTITION BY root)")
+        return f"CAST(array({listed(sides)}) AS ARRAY<DOUBLE>)"
+
+    boxes = columns(
+        lows=corner("min", "least"),
+        highs=corner("max", "greatest"),
+        provinces="(collect_list(struct(province)) OVER (PARTITION BY root)).province",
+        crop="culture",
+        root_rows="sum(n_rows) OVER (PARTITION BY root)",
+    )
     # Blocks that share a root share their crop, so in a scope that names no province the first of
     # them stands for all.
-    routes = (
-        blocks.selectExpr("*", f"{scopes.each_scope()} AS scope")
+    return (
+        blocks.withColumns(boxes)
+        .selectExpr("*", f"{scopes.each_scope()} AS scope")
         .where("scope.province IS NOT NULL OR first_row_id = root")
         .withColumns(columns(route_no="row_number() OVER (PARTITION BY scope ORDER BY first_row_id)"))
-        .selectExpr("scope", _BLOCK, "root", "oversized", "route_no")
-    )
-    return concurrently(
-        history.sparkSession,
-        lambda: searchable_scopes(blocks),
-        lambda: precompute(routes),
-        lambda: precompute(blocks.selectExpr(_BLOCK, "root", "oversized")),
+        .selectExpr("scope", "root", "oversized", "route_no", *boxes)
     )

@@ -1,13 +1,16 @@
-"""Data quality and exploration tables."""
+"""Data quality and exploration tables.
+
+Most of them read a summary rather than the rows: a ``tally``, or the figures of ``quantiles``. One
+summary can therefore serve many tables, and the rows are scanned only for the summaries.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
-from sillon.domain import CONTINUOUS, DEFAULT_SEASON, FLAGS, LABEL
+from sillon.domain import DEFAULT_SEASON, FLAGS, LABEL
 from sillon.functions.labels import class_name
 from sillon.functions.numbers import (
-    magnitude_bucket,
     percent_of,
     quantile_sketch,
     round_even,
@@ -16,27 +19,38 @@ from sillon.functions.numbers import (
 from sillon.functions.sql import as_rows, literal, named, record
 from sillon.operators.joins import lookup_join
 from sillon.operators.ordering import with_rank
-from sillon.operators.quantiles import QUARTILES, long_values, summarize, summarize_columns
+from sillon.operators.quantiles import QUARTILES, long_values
+from sillon.operators.segments import pooled_mean
 
 WHISKER_REACH = 1.5
 
 
-def missing_values(rows: DataFrame, names: Sequence[str]) -> DataFrame:
+def tally(rows: DataFrame, groups: Sequence[str]) -> DataFrame:
+    """For each combination of the groups: ``n_rows``, every column's count and every numeric one's sum.
+
+    Spark leaves out whichever of them the table made from it does not use.
+    """
+    counts = {f"count_{name}": f"count({name})" for name in rows.columns}
+    sums = {f"sum_{name}": f"sum({name})" for name, kind in rows.dtypes if kind in ("int", "double")}
+    return rows.groupBy(*groups).agg(*named(n_rows="count(*)", **counts, **sums))
+
+
+def missing_values(tallies: DataFrame) -> DataFrame:
     """Count and percentage of missing values in each column."""
     counts = [
         record(
             colonne=literal(name),
-            nb_manquants=f"count(*) - count({name})",
-            pct_manquants=percent_of(f"count(*) - count({name})", "count(*)"),
+            nb_manquants=f"coalesce(sum(n_rows - count_{name}), 0)",
+            pct_manquants=percent_of(f"sum(n_rows - count_{name})", "sum(n_rows)"),
         )
-        for name in names
+        for name in _tallied(tallies)
     ]
-    return rows.selectExpr(as_rows(counts))
+    return tallies.selectExpr(as_rows(counts))
 
 
-def describe(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
-    """Count, mean, sample deviation, extremes and exact quartiles of each column."""
-    return for_every_column(summarize_columns(rows, measures, QUARTILES), measures).selectExpr(
+def describe(figures: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """Count, mean, sample deviation, extremes and quartiles of each column, from its summarised figures."""
+    return for_every_column(figures, measures).selectExpr(
         "colonne",
         "coalesce(n_values, 0) AS n_values",
         "mean_value",
@@ -86,9 +100,9 @@ def moments(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
     )
 
 
-def class_balance(rows: DataFrame) -> DataFrame:
+def class_balance(tallies: DataFrame) -> DataFrame:
     """Size and share of the good, bad and unlabelled rows, largest first."""
-    classes = rows.groupBy(LABEL).agg(*named(effectif="count(*)"))
+    classes = tallies.groupBy(LABEL).agg(*named(effectif="sum(n_rows)"))
     return classes.selectExpr(
         f"{class_name(LABEL)} AS libelle",
         f"{LABEL} AS classe",
@@ -98,41 +112,37 @@ def class_balance(rows: DataFrame) -> DataFrame:
     )
 
 
-def ranked_means(rows: DataFrame, group: str, measure: str) -> DataFrame:
+def ranked_means(tallies: DataFrame, group: str, measure: str) -> DataFrame:
     """Groups by falling mean. Means equal to nine decimals go by name, and nulls come last."""
-    means = rows.groupBy(group).agg(*named(**{measure: f"avg({measure})"}))
-    level = f"coalesce({round_even(measure, 9)}, -1e308)"
-    ranked = with_rank(
-        means, [], [f"-{magnitude_bucket(level)}"], f"{level} DESC, {group} NULLS LAST"
-    )
-    return ranked.selectExpr("int(rank_no) AS rank_no", group, measure)
+    means = tallies.groupBy(group).agg(*named(**{measure: pooled_mean(measure)}))
+    order = f"{round_even(measure, 9)} DESC NULLS LAST, {group} NULLS LAST"
+    return means.selectExpr(f"row_number() OVER (ORDER BY {order}) AS rank_no", group, measure)
 
 
-def totals_by(rows: DataFrame, group: str, measure: str) -> DataFrame:
+def totals_by(tallies: DataFrame, group: str, measure: str) -> DataFrame:
     """The sum of a measure for each non-null key; 0 where a key has no values."""
-    total = named(**{measure: f"coalesce(sum({measure}), 0D)"})
-    return rows.where(f"{group} IS NOT NULL").groupBy(group).agg(*total)
+    total = named(**{measure: f"coalesce(sum(sum_{measure}), 0D)"})
+    return tallies.where(f"{group} IS NOT NULL").groupBy(group).agg(*total)
 
 
-def success_rate(rows: DataFrame, flag: str, practice: str) -> DataFrame:
+def success_rate(tallies: DataFrame, flag: str, practice: str) -> DataFrame:
     """The share of good harvests with and without a practice, where both are known."""
     return (
-        rows.where(f"{flag} IS NOT NULL AND {LABEL} IS NOT NULL")
+        tallies.where(f"{flag} IS NOT NULL AND count_{LABEL} > 0")
         .groupBy(flag)
         .agg(
             *named(
                 libelle=f"concat(if({flag} = 1, 'Avec ', 'Sans '), {literal(practice)})",
-                n_rows="count(*)",
-                taux_bonne=f"avg({LABEL})",
+                n_rows=f"sum(count_{LABEL})",
+                taux_bonne=pooled_mean(LABEL),
             )
         )
     )
 
 
-def box_plot(rows: DataFrame, group: str, measure: str) -> DataFrame:
-    """Quartiles, whiskers and outlier count of a measure for each non-null key."""
-    values = rows.where(f"{group} IS NOT NULL").selectExpr(group, f"{measure} AS value")
-    boxes = summarize(values, [group], QUARTILES)
+def box_plot(rows: DataFrame, group: str, measure: str, boxes: DataFrame) -> DataFrame:
+    """Add whiskers and an outlier count to ``boxes``, the precomputed quartiles of each non-null key."""
+    values = rows.selectExpr(group, f"{measure} AS value")
     reach = f"{literal(WHISKER_REACH)} * (q75 - q25)"
     inside = f"value BETWEEN {round_even(f'q25 - {reach}', 9)} AND {round_even(f'q75 + {reach}', 9)}"
     return (
@@ -162,14 +172,14 @@ def vocabulary(rows: DataFrame, names: Sequence[str]) -> DataFrame:
     return ranked.selectExpr("colonne", "category", "int(rank_no) AS rank_no")
 
 
-def input_defaults(harvests: DataFrame) -> DataFrame:
-    """One row of typical inputs: the latest year, medians, and the commonest flags."""
+def input_defaults(figures: DataFrame) -> DataFrame:
+    """One row of typical inputs, from their summarised figures: the latest year, medians, and the commonest flags."""
 
     def figure(statistic: str, name: str) -> str:
         return f"max(if(colonne = {literal(name)}, {statistic}, NULL))"
 
     measured = ("altitude_m", "pluviometrie_mm", "temperature_moy_c", "superficie_ha")
-    return summarize_columns(harvests, CONTINUOUS + FLAGS).agg(
+    return figures.agg(
         *named(
             annee=f"int({figure('max_value', 'annee')})",
             saison=literal(DEFAULT_SEASON),
@@ -180,17 +190,17 @@ def input_defaults(harvests: DataFrame) -> DataFrame:
     )
 
 
-def dataset_summary(harvests: DataFrame) -> DataFrame:
+def dataset_summary(tallies: DataFrame) -> DataFrame:
     """One row: size, years, number of provinces and crops, and the most notable of each."""
-    groups = harvests.groupingSets([["province"], ["culture"]], "province", "culture").agg(
+    groups = tallies.groupingSets([["province"], ["culture"]], "province", "culture").agg(
         *named(
             per_province="grouping(province) = 0",
-            n_rows="count(*)",
-            n_labelled=f"count({LABEL})",
+            n_rows="sum(n_rows)",
+            n_labelled=f"sum(count_{LABEL})",
             year_min="min(annee)",
             year_max="max(annee)",
-            mean_yield=round_even("avg(rendement_t_ha)", 9),
-            mean_rain=round_even("avg(pluviometrie_mm)", 9),
+            mean_yield=round_even(pooled_mean("rendement_t_ha"), 9),
+            mean_rain=round_even(pooled_mean("pluviometrie_mm"), 9),
         )
     )
 
@@ -201,7 +211,7 @@ def dataset_summary(harvests: DataFrame) -> DataFrame:
     return groups.agg(
         *named(
             n_rows="coalesce(sum(if(per_province, n_rows, 0)), 0)",
-            n_columns=literal(len(harvests.drop("row_id").columns)),
+            n_columns=literal(len(_tallied(tallies))),
             n_labelled="coalesce(sum(if(per_province, n_labelled, 0)), 0)",
             year_min="min(year_min)",
             year_max="max(year_max)",
@@ -218,3 +228,7 @@ def for_every_column(figures: DataFrame, names: Sequence[str]) -> DataFrame:
     """``figures`` by ``colonne``, with a row of nulls for each name that it lacks."""
     listing = figures.sparkSession.sql(f"SELECT explode({literal(names)}) AS colonne")
     return listing.join(figures, "colonne", "left")
+
+
+def _tallied(tallies: DataFrame) -> list[str]:
+    return [name.removeprefix("count_") for name in tallies.columns if name.startswith("count_")]

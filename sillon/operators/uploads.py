@@ -74,10 +74,11 @@ def cell_rows(parsed: DataFrame) -> DataFrame:
     )
 
 
-def conform(parsed: DataFrame, expected: Expectations) -> DataFrame:
+def conform(parsed: DataFrame, expected: Expectations, keep: Sequence[str] = ()) -> DataFrame:
     """The readable lines as typed inputs and label, with all other cells in ``extra_columns``.
 
-    An input that the file lacks takes the models' default. An empty cell stays missing.
+    An input that the file lacks takes the models' default. An empty cell stays missing. Columns
+    of ``parsed`` that are named in ``keep`` come along.
     """
 
     def place(name: str) -> str:
@@ -101,8 +102,8 @@ def conform(parsed: DataFrame, expected: Expectations) -> DataFrame:
     texts = named(**{name: text(name) for name in READ_COLUMNS}, extra_columns=extras)
     return (
         parsed.where("problem IS NULL")
-        .select("line_id", "upload_id", *texts)
-        .select("line_id", "upload_id", *named(**typed), "extra_columns")
+        .select("line_id", "upload_id", *keep, *texts)
+        .select("line_id", "upload_id", *keep, *named(**typed), "extra_columns")
     )
 
 

@@ -6,8 +6,8 @@ from sillon.functions.formatting import percent_text, points_text, quantity_text
 from sillon.functions.sql import literal
 from sillon.operators.forms import audit_records
 from sillon.plans.evaluation import model_leaderboard
-from sillon.plans.predictions import serving_inputs
 from sillon.plans.quality import dataset_summary, target_distribution
+from sillon.plans.serving import serving_inputs
 from sillon.runtime import concurrently, new_folder
 from sillon.sources.csv_files import write_csv
 from sillon.sources.prediction_log import PredictionLog
@@ -15,12 +15,20 @@ from sillon.sources.prediction_log import PredictionLog
 LATEST_SHOWN = 6
 
 
-def prediction_record(spark: SparkSession, data_dir: str) -> DataFrame:
+def prediction_record(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Give each request the audit record it would get, without touching the log."""
-    return audit_records(*serving_inputs(spark, data_dir))
+    return audit_records(*serving_inputs(spark, data_dir, models_dir, index_dir))
 
 
-def predict_and_log(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def predict_and_log(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
     """Append an audit record for every request that has none, and return all the requests' records.
 
     The log in ``output_dir`` starts as a copy of the one in ``data_dir``. Name the same folder
@@ -29,7 +37,7 @@ def predict_and_log(spark: SparkSession, data_dir: str, output_dir: str | None =
     log = PredictionLog(spark, output_dir or new_folder(spark, "log"))
     (requests, models, history), _ = concurrently(
         spark,
-        lambda: serving_inputs(spark, data_dir),
+        lambda: serving_inputs(spark, data_dir, models_dir, index_dir),
         lambda: log.start_from(PredictionLog(spark, data_dir)),
     )
     log.append(audit_records(log.unlogged(requests), models, history))
@@ -66,7 +74,7 @@ def format_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_kpis(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Gather the home page in one row: data size and balance, best model, latest prediction."""
 
     def share(label: str) -> str:
@@ -80,7 +88,7 @@ def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
         target_distribution(spark, data_dir).selectExpr(
             share("Bonne"), share("Mauvaise"), share("Manquante")
         ),
-        model_leaderboard(spark, data_dir).selectExpr(
+        model_leaderboard(spark, data_dir, models_dir).selectExpr(
             "min_by(model, rank_no) AS best_model", "min_by(auc, rank_no) AS best_auc"
         ),
         log_latest(spark, data_dir).selectExpr(

@@ -108,27 +108,32 @@ scored AS MATERIALIZED (
 """
 
 _WEIGHTS = dict(zip(CONTINUOUS, (0.25, 0.75, 1.15, 0.85, 0.35, 0.30)))
-_DISTANCE = " + ".join(
-    [
-        *(
-            f"coalesce(abs(coalesce(h.{n}, median_{n}) - p.{n}) / span_{n} * {weight}e0, p.{n} * 0)"
-            for n, weight in _WEIGHTS.items()
-        ),
-        *(f"abs(coalesce(h.{flag}, usual_{flag}) - p.{flag}) * 0.45e0" for flag in FLAGS),
-        "if(h.saison IS DISTINCT FROM p.saison, 0.18e0, 0)",
-        "if(h.province IS DISTINCT FROM p.province, 0.55e0, 0)",
-        "if(h.culture IS DISTINCT FROM p.culture, 0.70e0, 0)",
-    ]
-)
 _SCOPES = """unnest([1, 2, 3, 4]) AS width,
     unnest([len(province) || ':' || province || culture, culture, province, '']) AS scope_key"""
 
-# From plots(id, inputs) and history to identical, scoped, nearest and evidence, by brute force.
-EVIDENCE = f"""
+
+def _distance(continuous: list[str]) -> str:
+    return " + ".join(
+        [
+            *(
+                f"coalesce(abs(coalesce(h.{n}, median_{n}) - p.{n}) / span_{n} * {_WEIGHTS[n]}e0, p.{n} * 0)"
+                for n in continuous
+            ),
+            *(f"abs(coalesce(h.{flag}, usual_{flag}) - p.{flag}) * 0.45e0" for flag in FLAGS),
+            "if(h.saison IS DISTINCT FROM p.saison, 0.18e0, 0)",
+            "if(h.province IS DISTINCT FROM p.province, 0.55e0, 0)",
+            "if(h.culture IS DISTINCT FROM p.culture, 0.70e0, 0)",
+        ]
+    )
+
+
+def evidence(continuous: list[str], k: int) -> str:
+    """From plots(id, inputs) and history to identical, scoped, nearest and evidence, by brute force."""
+    return f"""
 identical AS (
     SELECT id, h.row_id, h.bonne_recolte FROM plots p JOIN history h
     ON {each("p.# IS NOT DISTINCT FROM h.#", NAMES, " AND ")}
-    AND {each("abs(p.# - h.#) <= 1e-9", CONTINUOUS + FLAGS, " AND ")}),
+    AND {each("abs(p.# - h.#) <= 1e-9", continuous + FLAGS, " AND ")}),
 members AS (SELECT *, {_SCOPES} FROM history),
 scopes AS (
     SELECT width, scope_key, count(*) AS scope_rows,
@@ -142,9 +147,9 @@ ranges AS (
     FROM history),
 nearest AS (
     SELECT *, row_number() OVER (PARTITION BY id ORDER BY distance, row_id)::INT AS rank_no
-    FROM (SELECT id, h.row_id, h.bonne_recolte, {rounded(_DISTANCE, 9)} AS distance
+    FROM (SELECT id, h.row_id, h.bonne_recolte, {rounded(_distance(continuous), 9)} AS distance
           FROM scoped p JOIN members h USING (width, scope_key), ranges)
-    QUALIFY rank_no <= 25),
+    QUALIFY rank_no <= {k}),
 evidence AS (
     SELECT id, coalesce(e.rate, n.rate) AS r, if(e.rate IS NULL, n.distance, 0) AS mean_distance,
         CASE WHEN e.rate IS NOT NULL THEN 'Exacte' WHEN n.rate IS NULL THEN 'Non disponible'
@@ -161,6 +166,9 @@ evidence AS (
 """
 
 
+EVIDENCE = evidence(CONTINUOUS, 25)
+
+
 def anchored(plots: str, model_probability: str, history: str = HISTORY) -> str:
     """A WITH clause ending in ``anchored``: the plots with model probability m and final p."""
     return f"""

@@ -1,6 +1,7 @@
 """What the jobs of ``evaluation`` return, in DuckDB SQL."""
 
 from sillon.plans.common_sql import (
+    CONTINUOUS,
     HISTORY,
     LABELLED,
     MEAN,
@@ -8,6 +9,7 @@ from sillon.plans.common_sql import (
     MODELS,
     SCORING,
     anchored,
+    evidence,
     split,
     stacked,
 )
@@ -103,3 +105,20 @@ SELECT conformite_csv, count(*) AS n_rows, sum(bonne_recolte)::BIGINT AS n_good,
     count(*) FILTER ((p >= 0.5)::INT = bonne_recolte) AS n_right_final
 FROM anchored GROUP BY conformite_csv
 """
+
+_COMPARED = {"all": CONTINUOUS, "no_weather": ["annee", "altitude_m", "superficie_ha", "nb_menages"]}
+_SETTINGS = " UNION ALL ".join(
+    f"(WITH {evidence(continuous, k)} SELECT '{roles}' AS roles, {k} AS k, id, w, r FROM evidence)"
+    for roles, continuous in _COMPARED.items()
+    for k in (5, 10, 25, 50)
+)
+ANCHOR_TUNING = f"""
+WITH RECURSIVE {_HELD_OUT}, history AS {_TRAIN}, {SCORING},
+settings AS (FROM ({_SETTINGS} UNION ALL SELECT 'none', 0, id, 0, NULL FROM plots))
+SELECT roles, k, count(*) AS n_rows, count(*) FILTER (w = 1) AS n_exact,
+    count(*) FILTER (p >= 0.5 AND bonne_recolte = 0) AS false_positives,
+    count(*) FILTER (p < 0.5 AND bonne_recolte = 1) AS false_negatives,
+    avg(p) AS mean_final, avg((p - bonne_recolte) ** 2) AS brier
+FROM (SELECT *, (1 - w) * {MEAN} + w * coalesce(r, 0) AS p FROM scored JOIN settings USING (id))
+GROUP BY roles, k
+"""

@@ -4,15 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.domain import FLAGS, LABEL
 from sillon.functions.scopes import scope_name
+from sillon.functions.sql import named
 from sillon.operators import history
-from sillon.operators.anchoring import History
-from sillon.operators.copies import DistinctPlots
-from sillon.operators.exact_match import with_exact_matches
+from sillon.operators.neighbours import NEIGHBOURS
+from sillon.plans.serving import INDEX, open_history
+from sillon.runtime import new_folder
 from sillon.sources.csv_files import for_display
+from sillon.sources.history_index import save_history
 from sillon.sources.tables import read_harvests, read_requests
 
-# The approximate search leaves out cells that lie beyond this share of the exact search's limit.
-APPROXIMATE_REACH = 0.6
+# The approximate search leaves out the cells and boxes that lie beyond this share of the exact search's limit.
+APPROXIMATE_REACH = 0.45
 
 
 def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +22,22 @@ def labelled_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.labelled_history(read_harvests(spark, data_dir))
 
 
-def exact_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def index_history(spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = NEIGHBOURS) -> DataFrame:
+    """Store history ready for searching, and return how many cases it holds of each province and crop.
+
+    A job given that folder as ``index_dir`` reads only the part of history that its plots lead to, and
+    not the observations. It sees history as it is now, so run this again when they have changed.
+    """
+    output_dir = output_dir or new_folder(spark, "index")
+    save_history(open_history(spark, data_dir, None, k=k), f"{output_dir}/{INDEX}")
+    stored = open_history(spark, data_dir, output_dir, k=k).cases
+    return stored.groupBy("province", "culture").agg(*named(n_cases="count(*)", n_good=f"sum({LABEL})"))
+
+
+def exact_match(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """Count each request's identical past cases and give their success rate."""
-    distinct = DistinctPlots(read_requests(spark, data_dir))
-    matched = with_exact_matches(distinct.rows, labelled_history(spark, data_dir))
-    return distinct.attach(matched).select("request_id", "n_matches", "match_rate", "first_row_id")
+    matched = open_history(spark, data_dir, index_dir).exact_matches(read_requests(spark, data_dir))
+    return matched.select("request_id", "n_matches", "match_rate", "first_row_id")
 
 
 def out_of_domain(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,20 +53,24 @@ def neighbour_scope(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoped.selectExpr("request_id", f"{scope_name('scope')} AS scope", "scope_rows")
 
 
-def nearest_cases(spark: SparkSession, data_dir: str, reach: float = 1.0) -> DataFrame:
-    """Find the 25 most similar past harvests of every request."""
-    past = History(read_harvests(spark, data_dir))
+def nearest_cases(
+    spark: SparkSession, data_dir: str, reach: float = 1.0, k: int = NEIGHBOURS, index_dir: str | None = None
+) -> DataFrame:
+    """Find the most similar past harvests of every request, 25 of them by default."""
+    past = open_history(spark, data_dir, index_dir, k=k)
     return past.nearest_cases(read_requests(spark, data_dir), "request_id", reach)
 
 
-def approx_nearest_cases(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find 25 nearly most similar past harvests, visiting far fewer cells of a large history."""
-    return nearest_cases(spark, data_dir, APPROXIMATE_REACH)
+def approx_nearest_cases(
+    spark: SparkSession, data_dir: str, k: int = NEIGHBOURS, index_dir: str | None = None
+) -> DataFrame:
+    """Find nearly the most similar past harvests, measuring far fewer cases than the exact search."""
+    return nearest_cases(spark, data_dir, APPROXIMATE_REACH, k, index_dir)
 
 
-def supporting_cases(spark: SparkSession, data_dir: str) -> DataFrame:
+def supporting_cases(spark: SparkSession, data_dir: str, index_dir: str | None = None) -> DataFrame:
     """List the past harvests shown with each prediction: identical ones, else the nearest."""
-    past = History(read_harvests(spark, data_dir))
+    past = open_history(spark, data_dir, index_dir)
     cases = past.supporting_cases(read_requests(spark, data_dir), "request_id")
     return for_display(cases).selectExpr(
         "request_id",

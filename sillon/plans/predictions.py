@@ -1,34 +1,33 @@
 """Jobs that answer submitted forms with the stored models."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.functions.labels import confidence_band, harvest_verdict, risk_level, verdict
+from sillon.functions.sql import literal
 from sillon.operators import advice, forms, variants
-from sillon.operators.anchoring import History
 from sillon.operators.html_report import report_pages
-from sillon.operators.scoring import Models, by_model, with_votes
+from sillon.operators.neighbours import NEIGHBOURS
+from sillon.operators.scoring import by_model, with_votes
 from sillon.plans.evaluation import model_leaderboard
+from sillon.plans.serving import serving_inputs
 from sillon.runtime import concurrently, lookup_table, new_folder, task_count
-from sillon.sources.releases import load_expectations, load_models
+from sillon.sources.releases import Release
+from sillon.sources.report_pages import publish_reports, reports_of
 from sillon.sources.storage import publish_parquet
-from sillon.sources.tables import read_harvests, read_requests, table_path
-
-
-def serving_inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Models, History]:
-    """The requests, the stored models and the history to anchor to."""
-    history = History(read_harvests(spark, data_dir))
-    return read_requests(spark, data_dir), load_models(spark, data_dir), history
+from sillon.sources.tables import read_requests, table_path
 
 
-def request_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def request_violations(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """List the inputs of each request that are missing, out of bounds or unknown to the models."""
-    categories = load_expectations(spark, data_dir).categories
+    categories = Release(spark, models_dir or data_dir).expectations.categories
     return forms.violations(read_requests(spark, data_dir), categories)
 
 
-def score_long(spark: SparkSession, data_dir: str) -> DataFrame:
+def score_long(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Give each request the verdict and probabilities of each of the three models."""
-    scored = load_models(spark, data_dir).score(read_requests(spark, data_dir))
+    scored = Release(spark, models_dir or data_dir).models.score(read_requests(spark, data_dir))
     return by_model(scored, ["request_id", "seuil"]).selectExpr(
         "request_id",
         "model_key",
@@ -38,9 +37,9 @@ def score_long(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def model_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
+def model_consensus(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Let the three models vote on each request and measure their agreement."""
-    scored = load_models(spark, data_dir).score(read_requests(spark, data_dir))
+    scored = Release(spark, models_dir or data_dir).models.score(read_requests(spark, data_dir))
     return with_votes(scored, "seuil").select(
         "request_id",
         "mean_probability",
@@ -51,9 +50,11 @@ def model_consensus(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def historical_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
+def historical_anchor(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, index_dir: str | None = None, k: int = NEIGHBOURS
+) -> DataFrame:
     """Correct each request's model probability by the outcomes of identical or similar cases."""
-    return forms.assess(*serving_inputs(spark, data_dir)).select(
+    return forms.assess(*serving_inputs(spark, data_dir, models_dir, index_dir, k)).select(
         "request_id",
         "model_probability",
         "historical_probability",
@@ -65,9 +66,11 @@ def historical_anchor(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
+def risk_bands(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Give each request its verdict, confidence band and risk level."""
-    return forms.assess(*serving_inputs(spark, data_dir)).selectExpr(
+    return forms.assess(*serving_inputs(spark, data_dir, models_dir, index_dir)).selectExpr(
         "request_id",
         "final_probability AS probability",
         f"{harvest_verdict('final_probability', 'seuil')} AS prediction",
@@ -76,47 +79,88 @@ def risk_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+def recommendations(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Give prioritised field advice for each request."""
-    return advice.advice_rows(forms.assess(*serving_inputs(spark, data_dir)))
+    return advice.advice_rows(forms.assess(*serving_inputs(spark, data_dir, models_dir, index_dir)))
 
 
-def local_sensitivity(spark: SparkSession, data_dir: str) -> DataFrame:
+def local_sensitivity(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Rank eight single changes to each plot by their effect on the chosen model."""
-    return variants.sensitivity(read_requests(spark, data_dir), load_models(spark, data_dir))
+    return variants.sensitivity(read_requests(spark, data_dir), Release(spark, models_dir or data_dir).models)
 
 
-def response_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+def response_curve(spark: SparkSession, data_dir: str, models_dir: str | None = None) -> DataFrame:
     """Trace each model's probability for each plot as rainfall goes from 350 to 1,350 mm."""
-    return variants.rainfall_response(read_requests(spark, data_dir), load_models(spark, data_dir))
+    return variants.rainfall_response(read_requests(spark, data_dir), Release(spark, models_dir or data_dir).models)
 
 
-def intervention_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Compare bundles of rain, fertiliser and irrigation by their gain in anchored probability."""
-    return variants.interventions(*serving_inputs(spark, data_dir))
+def intervention_table(
+    spark: SparkSession,
+    data_dir: str,
+    models_dir: str | None = None,
+    index_dir: str | None = None,
+    anchored: bool = True,
+) -> DataFrame:
+    """Compare bundles of rain, fertiliser and irrigation by their gain in probability, anchored or raw."""
+    requests, models, history = serving_inputs(spark, data_dir, models_dir, index_dir)
+    return variants.interventions(requests, models, history if anchored else None)
 
 
-def what_if(spark: SparkSession, data_dir: str) -> DataFrame:
+def what_if(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Apply each request's own weather shifts and practices, and report the change and new risk."""
-    return variants.own_settings(*serving_inputs(spark, data_dir))
+    return variants.own_settings(*serving_inputs(spark, data_dir, models_dir, index_dir))
 
 
-def province_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+def province_outlook(
+    spark: SparkSession, data_dir: str, models_dir: str | None = None, index_dir: str | None = None
+) -> DataFrame:
     """Count each province's plots at risk and those that fertiliser or irrigation would rescue."""
-    requests, models, history = serving_inputs(spark, data_dir)
+    requests, models, history = serving_inputs(spark, data_dir, models_dir, index_dir)
     return variants.outlook_by(requests, "province", models, history)
 
 
-def row_reports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def row_reports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
     """Write one HTML report per request into the table ``reports``, and return that table.
 
     Its files are sorted by ``request_id``, so fetching one report reads little of each.
     """
     path = table_path(output_dir or new_folder(spark, "reports"), "reports")
+    return publish_parquet(_report_pages(spark, data_dir, models_dir, index_dir), path)
+
+
+def report_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    models_dir: str | None = None,
+    index_dir: str | None = None,
+) -> DataFrame:
+    """Publish each request's report as an HTML file of its own, and return the files as read back."""
+    output_dir = output_dir or new_folder(spark, "reports")
+    publish_reports(_report_pages(spark, data_dir, models_dir, index_dir), output_dir)
+    return reports_of(read_requests(spark, data_dir), output_dir)
+
+
+def fetch_reports(spark: SparkSession, reports_folder: str, request_ids: Sequence[int] = ()) -> DataFrame:
+    """Fetch by id some of the reports that ``report_files`` published in a folder."""
+    ids = spark.sql(f"SELECT explode(CAST({literal(request_ids)} AS ARRAY<BIGINT>)) AS request_id")
+    return reports_of(ids, reports_folder)
+
+
+def _report_pages(spark: SparkSession, data_dir: str, models_dir: str | None, index_dir: str | None) -> DataFrame:
     assessed, aucs = concurrently(
         spark,
-        lambda: forms.assess(*serving_inputs(spark, data_dir)),
-        lambda: lookup_table(model_leaderboard(spark, data_dir).select("model_key", "auc")),
+        lambda: forms.assess(*serving_inputs(spark, data_dir, models_dir, index_dir)),
+        lambda: lookup_table(model_leaderboard(spark, data_dir, models_dir).select("model_key", "auc")),
     )
-    in_order = assessed.repartition(task_count(spark), "request_id").sortWithinPartitions("request_id")
-    return publish_parquet(report_pages(in_order, aucs), path)
+    return report_pages(assessed.repartition(task_count(spark), "request_id").sortWithinPartitions("request_id"), aucs)

@@ -1,26 +1,25 @@
 """Jobs that describe the observations and their quality."""
 
-from collections.abc import Callable
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from sillon.domain import CATEGORICAL, NUMERIC_COLUMNS
+from sillon.domain import CATEGORICAL, LABEL, NUMERIC_COLUMNS, NUMERIC_INPUTS
 from sillon.operators import correlation, profiling
-from sillon.runtime import concurrently, new_folder
-from sillon.sources.csv_files import write_csv
+from sillon.operators.data_profile import DataProfile
+from sillon.operators.quantiles import QUARTILES, summarize, summarize_columns
+from sillon.runtime import new_folder
+from sillon.sources.csv_files import write_reports
 from sillon.sources.tables import read_harvests
 
 
 def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the missing values of every observed column."""
-    observed = read_harvests(spark, data_dir).drop("row_id")
-    return profiling.missing_values(observed, observed.columns)
+    return profiling.missing_values(_tally(spark, data_dir))
 
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give count, mean, deviation, extremes and exact quartiles of every numeric column."""
-    return profiling.describe(read_harvests(spark, data_dir), NUMERIC_COLUMNS)
+    figures = summarize_columns(read_harvests(spark, data_dir), NUMERIC_COLUMNS, QUARTILES)
+    return profiling.describe(figures, NUMERIC_COLUMNS)
 
 
 def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,27 +29,27 @@ def approx_describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def target_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show how the observations divide into good, bad and unlabelled harvests."""
-    return profiling.class_balance(read_harvests(spark, data_dir))
+    return profiling.class_balance(_tally(spark, data_dir, LABEL))
 
 
 def mean_yield_by_crop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the crops by mean yield."""
-    return profiling.ranked_means(read_harvests(spark, data_dir), "culture", "rendement_t_ha")
+    return profiling.ranked_means(_tally(spark, data_dir, "culture"), "culture", "rendement_t_ha")
 
 
 def mean_rain_by_province(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the provinces by mean rainfall."""
-    return profiling.ranked_means(read_harvests(spark, data_dir), "province", "pluviometrie_mm")
+    return profiling.ranked_means(_tally(spark, data_dir, "province"), "province", "pluviometrie_mm")
 
 
 def production_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each year's production."""
-    return profiling.totals_by(read_harvests(spark, data_dir), "annee", "production_totale_t")
+    return profiling.totals_by(_tally(spark, data_dir, "annee"), "annee", "production_totale_t")
 
 
 def success_rate_by_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the share of good harvests with and without fertiliser."""
-    return profiling.success_rate(read_harvests(spark, data_dir), "utilisation_engrais", "engrais")
+    return profiling.success_rate(_tally(spark, data_dir, "utilisation_engrais"), "utilisation_engrais", "engrais")
 
 
 def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,7 +59,9 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the figures of a box plot of yield for each crop."""
-    return profiling.box_plot(read_harvests(spark, data_dir), "culture", "rendement_t_ha")
+    harvests = read_harvests(spark, data_dir)
+    boxes = summarize(harvests.selectExpr("culture", "rendement_t_ha AS value"), ["culture"], QUARTILES)
+    return profiling.box_plot(harvests, "culture", "rendement_t_ha", boxes)
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,33 +71,22 @@ def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     """Derive the inputs that a model release assumes for columns absent from a file."""
-    return profiling.input_defaults(read_harvests(spark, data_dir))
+    return profiling.input_defaults(summarize_columns(read_harvests(spark, data_dir), NUMERIC_INPUTS))
 
 
 def dataset_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sum the observations up in one row: size, years, best and worst crop, wettest province."""
-    return profiling.dataset_summary(read_harvests(spark, data_dir))
+    return profiling.dataset_summary(_tally(spark, data_dir, "province", "culture", "annee"))
 
 
 def data_quality_run(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Publish the nine quality and exploration reports as CSV, and return the dataset summary."""
-    output_dir = output_dir or new_folder(spark, "quality")
-    reports = (
-        describe_numeric,
-        correlation_matrix,
-        box_stats,
-        missing_values,
-        target_distribution,
-        mean_yield_by_crop,
-        mean_rain_by_province,
-        production_by_year,
-        success_rate_by_flag,
-    )
-
-    def publish(report: Callable[[SparkSession, str], DataFrame]) -> None:
-        write_csv(report(spark, data_dir), output_dir, report.__name__)
-
-    concurrently(spark, *(partial(publish, report) for report in reports))
-    return dataset_summary(spark, data_dir)
+    profile = DataProfile(read_harvests(spark, data_dir))
+    write_reports(spark, profile.reports(), output_dir or new_folder(spark, "quality"))
+    return profile.summary()
+
+
+def _tally(spark: SparkSession, data_dir: str, *groups: str) -> DataFrame:
+    return profiling.tally(read_harvests(spark, data_dir).drop("row_id"), groups)

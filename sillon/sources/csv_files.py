@@ -1,18 +1,25 @@
 """CSV reports and exports that keep every space, quote and line break of their cells."""
 
-from collections.abc import Mapping
-from functools import partial
+import csv
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from sillon.functions.cleaning import display_crop
-from sillon.functions.sql import columns
+from sillon.functions.sql import columns, listed, named
 from sillon.operators.ordering import with_rank
 from sillon.runtime import concurrently, materialize
-from sillon.sources.storage import exists, replacing
+from sillon.sources.csv_records import FILE_POSITION, cut_files
+from sillon.sources.storage import published, replacing
 from sillon.sources.tables import empty_table, nan_as_null
 
+# Spark reads a file whose cells may hold line breaks in one task. Larger ones are cut up first.
+ONE_TASK_BYTES = 256 * 1024 * 1024
+
 _DIALECT = {
     "header": True,
     "encoding": "UTF-8",
@@ -22,13 +29,6 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# Columns that together put the rows of a scan in file order.
-FILE_POSITION = (
-    "_metadata.file_path",
-    "_metadata.file_block_start AS file_split",
-    "monotonically_increasing_id() AS file_place",
-)
-
 
 def for_display(frame: DataFrame) -> DataFrame:
     """The table with its crop column in export form."""
@@ -59,27 +59,57 @@ def read_csv(
 ) -> DataFrame:
     """CSV files under a declared schema, with columns taken by header name in any case.
 
-    An absent column, a value of the wrong type or a file whose header differs from the others
-    stops the job, since each would otherwise lose values silently. Only the column ``number_as``
-    may be absent; the rows are then numbered in file order. Unless cells may hold ``line_breaks``,
-    a large file is split between tasks.
+    Files may differ in the order of their columns. An absent column or a value of the wrong type
+    stops the job, since either would otherwise lose values silently. Only the column ``number_as``
+    may be absent, from all files; the rows are then numbered in file order. Saying that cells hold
+    no ``line_breaks`` spares large files a shuffle.
     """
-    options = {**_DIALECT, "multiLine": line_breaks, "enforceSchema": False, "lineSep": None}
-    text = spark.read.csv(path, **options)
-    present = {name.lower() for name in text.columns}
-    fields = StructType.fromDDL(schema).fields
-    if absent := [field.name for field in fields if field.name not in present | {number_as}]:
-        raise ValueError(f"The CSV files in {path} lack the column(s): {', '.join(absent)}.")
-    if number_as and number_as not in present:
-        placed = materialize(text.selectExpr("*", *FILE_POSITION))
-        numbered = with_rank(placed, [], ["file_path", "file_split"], "file_place")
+    fields, layouts = StructType.fromDDL(schema).fields, _layouts(spark, path, line_breaks)
+    if not layouts:
+        return empty_table(spark, schema)
+    numbering = number_as and not any(number_as in header for header, _, _ in layouts)
+    wanted = [field.name for field in fields if not (numbering and field.name == number_as)]
+
+    def read_layout(header: Sequence[str], large: bool, paths: list[str]) -> DataFrame:
+        if absent := [name for name in wanted if name not in header]:
+            raise ValueError(f"CSV files such as {paths[0]} lack the column(s): {', '.join(absent)}.")
+        cells = listed(f"cell{place} STRING" for place in range(len(header)))
+        if large:
+            records, files = cut_files(spark, paths)
+            if invalid := files.where("NOT is_utf8").first():
+                raise ValueError(f"{invalid.file} is not in UTF-8.")
+            records = records.where("record_no > 0")
+            position = named(file_path="file", file_split="shiftright(record_no, 20)", file_place="record_no")
+            rows = records.select(*position, F.inline(F.array(F.from_csv("csv_line", cells, {"escape": '"'}))))
+        else:
+            options = {**_DIALECT, "multiLine": line_breaks, "lineSep": None}
+            rows = spark.read.csv(paths, cells, **options).selectExpr(*FILE_POSITION, "*")
+        return rows.select("file_path", "file_split", "file_place", *named(**{n: f"cell{header.index(n)}" for n in wanted}))
+
+    text = reduce(DataFrame.union, (read_layout(*layout) for layout in layouts))
+    if numbering:
+        numbered = with_rank(materialize(text), [], ["file_path", "file_split"], "file_place")
         text = numbered.withColumns(columns(**{number_as: "string(rank_no)"}))
     return nan_as_null(text.selectExpr(*map(_typed, fields)))
 
 
 def read_optional_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A report that may not have been published yet, in which case it has no rows."""
-    return read_csv(spark, path, schema) if exists(spark, path) else empty_table(spark, schema)
+    source = published(spark, path)
+    return read_csv(spark, source, schema) if source else empty_table(spark, schema)
+
+
+def _layouts(spark: SparkSession, path: str, line_breaks: bool) -> list[tuple[list[str], bool, list[str]]]:
+    """The files grouped by their header, in lower case, and by whether they have to be cut up."""
+    lines = spark.read.text(path).selectExpr(*FILE_POSITION, "_metadata.file_size", "value")
+    groups = (
+        lines.where("file_split = 0 AND trim(value) <> ''")
+        .groupBy("file_path", *named(large=f"{line_breaks} AND file_size > {ONE_TASK_BYTES}"))
+        .agg(*named(header="lower(min_by(value, file_place))"))
+        .groupBy("header", "large")
+        .agg(*named(uris="collect_list(file_path)"))
+    )
+    return [(next(csv.reader([header])), large, list(map(unquote, uris))) for header, large, uris in groups.collect()]
 
 
 def _typed(field: StructField) -> str:

@@ -1,4 +1,7 @@
-"""The append-only prediction log. It has one writer at a time and one record per request."""
+"""The append-only prediction log. It has one writer at a time and one record per request.
+
+Files are sorted by request, and lookups filter on ids, so a small append reads little but their footers.
+"""
 
 from dataclasses import dataclass
 
@@ -8,12 +11,15 @@ from sillon.functions.cleaning import display_crop
 from sillon.functions.formatting import timestamp_text
 from sillon.functions.numbers import id_buckets
 from sillon.functions.sql import columns
+from sillon.operators.joins import near_keys
 from sillon.operators.ordering import with_rank
 from sillon.runtime import materialize
-from sillon.sources.storage import is_committed
+from sillon.sources.storage import is_committed, mark, matching
 from sillon.sources.tables import SCHEMAS, read_optional, table_path
 
 TABLE = "prediction_log"
+REACHED = "_reached"
+IDS_PER_MARKER = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -50,12 +56,19 @@ class PredictionLog:
 
     def unlogged(self, requests: DataFrame) -> DataFrame:
         """The requests that have no record yet. Appending only these makes any retry harmless."""
-        return requests.join(self.audit_records(), "request_id", "left_anti")
+        requests = materialize(requests)
+        return requests.join(near_keys(self.records(), requests, "request_id"), "request_id", "left_anti")
 
     def append(self, audit_records: DataFrame) -> None:
         """Add records under the next free ``log_id`` values."""
         log = self.records()
-        (last_id,) = log.selectExpr("coalesce(max(log_id), 0)").first()
+        # Markers name ids that the log has reached, so only the records beyond them are searched for the last.
+        markers = matching(self.spark, f"{self.path}/{REACHED}", "*")
+        reached = max((int(marker.rpartition("/")[2]) for marker in markers), default=0)
+        (last_id,) = log.where(f"log_id > {reached}").selectExpr(f"coalesce(max(log_id), {reached})").first()
         numbered = with_rank(materialize(audit_records), [], id_buckets("request_id"), "request_id")
         stored = columns(log_id=f"{last_id}L + rank_no", saved_at="CAST(saved_at AS TIMESTAMP_NTZ)")
-        numbered.withColumns(stored).select(*log.columns).write.parquet(self.path, mode="append")
+        added = numbered.withColumns(stored).select(*log.columns).sortWithinPartitions("request_id")
+        added.write.parquet(self.path, mode="append")
+        if last_id > reached + IDS_PER_MARKER:
+            mark(self.spark, f"{self.path}/{REACHED}/{last_id}")

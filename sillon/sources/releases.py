@@ -2,18 +2,23 @@
 
 Training writes the very tables that serving reads. They hold plain numbers and text, so a release
 can be inspected with SQL and does not depend on the Spark version that produced it.
+
+Each publication gets a dated folder under ``releases`` and never changes again. It counts only once
+its marker is written, so an interrupted one is ignored. A folder stands for its newest release, or
+for its own two tables if it has none. Name a dated folder to serve an earlier release.
 """
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import asdict
-from functools import reduce
+from functools import cached_property, partial, reduce
 from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sillon.domain import CATEGORICAL, FOREST, INPUT_KINDS, INPUTS, LOGISTIC, TREE
+from sillon.domain import CATEGORICAL, FOREST, INPUT_KINDS, INPUTS, LOGISTIC, TREE, Roles
 from sillon.functions.sql import literal
 from sillon.operators.inspection import node_table
 from sillon.operators.learners import Fitted, FittedLogistic
@@ -21,10 +26,12 @@ from sillon.operators.scoring import ModelInput, Models
 from sillon.operators.stored_trees import StoredTrees
 from sillon.operators.uploads import Expectations
 from sillon.runtime import concurrently
-from sillon.sources.storage import exists, publish_parquet, replacing
+from sillon.sources.storage import exists, is_committed, mark, matching, new_stamp
 from sillon.sources.tables import SCHEMAS, read_table, table_path
 
 INTERCEPT = "intercept"
+RELEASES = "releases"
+MODEL_TABLES = ("model_inputs", "model_nodes")
 
 
 class MissingModelError(FileNotFoundError):
@@ -34,42 +41,90 @@ class MissingModelError(FileNotFoundError):
         super().__init__(f"Found no {what} in {folder}. Run the training job to publish the models.")
 
 
-def load_models(spark: SparkSession, folder: str) -> Models:
-    """The three models of a release. No training data is read."""
+class Release:
+    """The release that a folder stands for now. Its parts load when first needed, from its files alone.
+
+    Only the job that is publishing a release may open it before it is complete, as a ``draft``.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, draft: bool = False) -> None:
+        markers = matching(spark, f"{folder}/{RELEASES}", "*/_SUCCESS")
+        self._spark, self.folder = spark, markers[-1].rpartition("/")[0] if markers else folder.rstrip("/")
+        if self.folder.split("/")[-2:-1] == [RELEASES] and not (draft or is_committed(spark, self.folder)):
+            raise MissingModelError("complete release", folder)
+
+    @cached_property
+    def models(self) -> Models:
+        """The three models."""
+        loads = (partial(self._load_trees, key) for key in (TREE, FOREST))
+        inputs, tree, forest = concurrently(self._spark, lambda: self._inputs, *loads)
+        return Models(inputs, inputs[INTERCEPT].coefficients[0], {TREE: tree, FOREST: forest})
+
+    @cached_property
+    def profile(self) -> dict[str, Any]:
+        """The JSON profile. Bare model tables give their roles, categories and defaults instead."""
+        if exists(self._spark, f"{self.folder}/profile"):
+            return json.loads(self._spark.read.text(f"{self.folder}/profile").first().value)
+        inputs = self._inputs
+        return {
+            "roles": {kind: [name for name in INPUTS if inputs[name].kind == kind] for kind in INPUT_KINDS},
+            "categories": {name: inputs[name].categories for name in CATEGORICAL},
+            "defaults": {name: inputs[name].default_value or None for name in INPUTS},
+        }
+
+    @property
+    def roles(self) -> Roles:
+        """The inputs by which the release compares plots with history."""
+        return Roles(**{kind: tuple(self.profile["roles"][kind]) for kind in INPUT_KINDS})
+
+    @property
+    def expectations(self) -> Expectations:
+        """The defaults, and the categories that the models know. The profile may list more of those."""
+        return Expectations(
+            {name: self._inputs[name].categories for name in CATEGORICAL},
+            {name: str(value) for name, value in self.profile["defaults"].items() if value is not None},
+        )
 
-    def load_trees(model_key: str) -> StoredTrees:
-        nodes = _model_table(spark, folder, "model_nodes").where(f"model_key = {literal(model_key)}")
+    def publish_copy(self, folder: str) -> None:
+        """Publish the same models and profile as the newest release of another folder."""
+        with publishing(self._spark, folder) as target:
+            for name in MODEL_TABLES:
+                self._table(name).write.parquet(table_path(target, name))
+            save_profile(self._spark, self.profile, target)
+
+    @cached_property
+    def _inputs(self) -> dict[str, ModelInput]:
+        needed = (*INPUTS, INTERCEPT)
+        rows = self._table("model_inputs").where(f"array_contains({literal(needed)}, colonne)").take(len(needed))
+        inputs = {row.colonne: ModelInput(**row.asDict()) for row in rows}
+        if absent := [name for name in needed if name not in inputs]:
+            raise MissingModelError(f"parameters for {', '.join(absent)}", self.folder)
+        return inputs
+
+    def _load_trees(self, model_key: str) -> StoredTrees:
         try:
-            return StoredTrees(nodes)
+            return StoredTrees(self._table("model_nodes").where(f"model_key = {literal(model_key)}"))
         except LookupError as error:
-            raise MissingModelError(f"complete {model_key}", folder) from error
-
-    inputs, tree, forest = concurrently(
-        spark,
-        lambda: _load_inputs(spark, folder),
-        lambda: load_trees(TREE),
-        lambda: load_trees(FOREST),
-    )
-    return Models(inputs, inputs[INTERCEPT].coefficients[0], {TREE: tree, FOREST: forest})
-
-
-def load_expectations(spark: SparkSession, folder: str) -> Expectations:
-    """A release's categories and defaults: from its profile if it has one, else from its inputs."""
-    if exists(spark, f"{folder}/profile"):
-        profile = load_profile(spark, folder)
-        defaults = {name: str(v) for name, v in profile["defaults"].items() if v is not None}
-        return Expectations(profile["categories"], defaults)
-    inputs = _load_inputs(spark, folder)
-    return Expectations(
-        {name: inputs[name].categories for name in CATEGORICAL},
-        {name: inputs[name].default_value for name in INPUTS if inputs[name].default_value},
-    )
+            raise MissingModelError(f"complete {model_key}", self.folder) from error
+
+    def _table(self, name: str) -> DataFrame:
+        if not exists(self._spark, table_path(self.folder, name)):
+            raise MissingModelError(f"table {name}", self.folder)
+        return read_table(self._spark, self.folder, name)
+
+
+@contextmanager
+def publishing(spark: SparkSession, folder: str) -> Iterator[str]:
+    """Give the place to write a release, which becomes the folder's newest if the block succeeds."""
+    target = f"{folder}/{RELEASES}/{new_stamp()}"
+    yield target
+    mark(spark, f"{target}/_SUCCESS")
 
 
 def save_models(
     spark: SparkSession, models: Mapping[str, Fitted], defaults: Mapping[str, Any], folder: str
 ) -> None:
-    """Write the three fitted models with their preparation, replacing the folder's earlier ones."""
+    """Write the three fitted models with their preparation into a release being published."""
     inputs = pa.Table.from_pylist([asdict(row) for row in _input_rows(models[LOGISTIC], defaults)])
     nodes = [
         node_table(spark, models[key]).selectExpr(
@@ -90,42 +145,13 @@ def save_models(
         "model_inputs": spark.createDataFrame(inputs, SCHEMAS["model_inputs"]),
     }
     for name, table in tables.items():
-        publish_parquet(table.repartition(1), table_path(folder, name))
+        table.hint("rebalance").write.parquet(table_path(folder, name))
 
 
 def save_profile(spark: SparkSession, profile: Mapping[str, Any], folder: str) -> None:
     """Write a release's profile as one JSON document. NaN is refused, since JSON has none."""
     document = json.dumps(profile, ensure_ascii=False, allow_nan=False)
-    with replacing(spark, f"{folder}/profile") as target:
-        spark.createDataFrame(pa.table({"value": [document]})).write.text(target)
-
-
-def profile_document(spark: SparkSession, folder: str) -> DataFrame:
-    """The JSON text of a release's profile, as the ``value`` of a single row."""
-    if not exists(spark, f"{folder}/profile"):
-        raise MissingModelError("profile", folder)
-    return spark.read.text(f"{folder}/profile")
-
-
-def load_profile(spark: SparkSession, folder: str) -> dict[str, Any]:
-    """The profile of a release."""
-    return json.loads(profile_document(spark, folder).first().value)
-
-
-def _model_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    if not exists(spark, table_path(folder, name)):
-        raise MissingModelError(f"table {name}", folder)
-    return read_table(spark, folder, name)
-
-
-def _load_inputs(spark: SparkSession, folder: str) -> dict[str, ModelInput]:
-    needed = (*INPUTS, INTERCEPT)
-    table = _model_table(spark, folder, "model_inputs")
-    rows = table.where(f"array_contains({literal(needed)}, colonne)").take(len(needed))
-    inputs = {row.colonne: ModelInput(**row.asDict()) for row in rows}
-    if absent := [name for name in needed if name not in inputs]:
-        raise MissingModelError(f"parameters for {', '.join(absent)}", folder)
-    return inputs
+    spark.createDataFrame(pa.table({"value": [document]})).write.text(f"{folder}/profile")
 
 
 def _input_rows(logistic: FittedLogistic, defaults: Mapping[str, Any]) -> list[ModelInput]:

@@ -1,5 +1,6 @@
 """Publishing results on any Hadoop file system, without ever deleting what was there."""
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -38,22 +39,48 @@ def uri_of(spark: SparkSession, path: str) -> str:
     return files.makeQualified(location).toUri().toASCIIString()
 
 
+def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    """The paths in a folder, if it exists, that match a glob pattern, in order."""
+    files, location = _resolve(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/{pattern}")
+    return sorted(found.getPath().toString() for found in files.globStatus(location) or ())
+
+
+def mark(spark: SparkSession, path: str) -> None:
+    """Create an empty file, which is a single step on every file system."""
+    files, location = _resolve(spark, path)
+    files.createNewFile(location)
+
+
+def new_stamp() -> str:
+    """A unique name that sorts by time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S.%f}-{uuid.uuid4().hex[:8]}"
+
+
+def published(spark: SparkSession, path: str) -> str | None:
+    """Where to read what was last published at ``path``, even if a replacement broke off; else None."""
+    return next((place for place in (path, _outgoing(path), path) if exists(spark, place)), None)
+
+
 @contextmanager
 def replacing(spark: SparkSession, path: str) -> Iterator[str]:
     """Give the place to write a result that is to end up at ``path``.
 
-    An earlier result stays where it is until the new one is complete, so a failed rerun harms
-    nothing. It is then kept in a dated folder under ``_replaced``, beside ``path``.
+    It appears there only once it is complete, and an earlier result stays until then, so a failed
+    run harms nothing. The earlier one is then kept in a dated folder under ``_replaced``.
     """
-    if not exists(spark, path):
-        yield path
-        return
     parent, _, name = path.rpartition("/")
-    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-    staged = f"{parent}/_staged-{stamp}"
+    staged, outgoing = f"{parent}/_staged-{new_stamp()}", _outgoing(path)
+
+    def archive() -> None:
+        if exists(spark, outgoing):
+            _move(spark, outgoing, f"{parent}/{REPLACED}/{new_stamp()}/{name}")
+
     yield staged
-    _move(spark, path, f"{parent}/{REPLACED}/{stamp}/{name}")
+    if exists(spark, path):
+        archive()
+        _move(spark, path, outgoing)
     _move(spark, staged, path)
+    archive()
 
 
 def publish_parquet(frame: DataFrame, path: str) -> DataFrame:
@@ -63,6 +90,12 @@ def publish_parquet(frame: DataFrame, path: str) -> DataFrame:
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
+def _outgoing(path: str) -> str:
+    # Spark would read even a hidden folder as a partition if its name had an equals sign.
+    parent, _, name = path.rpartition("/")
+    return f"{parent}/_outgoing-{name.replace('=', '-')}"
+
+
 def _move(spark: SparkSession, source: str, target: str) -> None:
     (files, origin), (_, destination) = _resolve(spark, source), _resolve(spark, target)
     if not (files.mkdirs(destination.getParent()) and files.rename(origin, destination)):

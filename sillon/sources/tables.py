@@ -6,7 +6,7 @@ A table is a Parquet file, or a folder of them, named ``<data_dir>/<table>.parqu
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.runtime import spread
-from sillon.sources.storage import exists
+from sillon.sources.storage import published
 
 PLOT_SCHEMA = """saison STRING, province STRING, culture STRING, annee INT, altitude_m DOUBLE,
     pluviometrie_mm DOUBLE, temperature_moy_c DOUBLE, superficie_ha DOUBLE, nb_menages INT,
@@ -22,6 +22,7 @@ SCHEMAS = {
         sim_irrigation INT""",
     "uploads": "upload_id BIGINT, file_name STRING, received_at TIMESTAMP_NTZ, header_line STRING",
     "upload_lines": "line_id BIGINT, upload_id BIGINT, csv_line STRING",
+    "upload_files": "file_id BIGINT, file_name STRING, received_at TIMESTAMP_NTZ, content BINARY",
     "scenarios": """scenario_id BIGINT, scenario STRING, province STRING, culture STRING,
         altitude_m DOUBLE, pluviometrie_mm DOUBLE, temperature_moy_c DOUBLE,
         utilisation_engrais INT, acces_irrigation INT""",
@@ -68,9 +69,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def read_optional(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """A Parquet table that may not have been written yet, in which case it has no rows."""
-    if not exists(spark, path):
-        return empty_table(spark, schema)
-    return nan_as_null(spark.read.schema(schema).parquet(path))
+    source = published(spark, path)
+    return nan_as_null(spark.read.schema(schema).parquet(source)) if source else empty_table(spark, schema)
 
 
 def read_harvests(spark: SparkSession, data_dir: str) -> DataFrame:

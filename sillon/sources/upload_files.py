@@ -1,65 +1,75 @@
-"""Cutting CSV files with unrelated headers into records, without reading any file in one task.
+"""Raw uploaded CSV files, each with a header of its own, as tables of records."""
 
-Spark's CSV reader wants one header for all files and cannot split a file whose cells hold line
-breaks. Here files are read as lines, and a line continues the previous record when an odd number of
-quotes precedes it.
-"""
+from dataclasses import dataclass
+from posixpath import basename
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from sillon.functions.cleaning import is_csv_record
-from sillon.functions.sql import columns, named
-from sillon.operators.ordering import running_totals
-from sillon.runtime import materialize
-from sillon.sources.csv_files import FILE_POSITION
-
-# A quote that stays open for longer than this is taken for a stray one.
-MAX_RECORD_LINES = 10_000
-
-
-def read_upload_files(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    """The tables ``uploads`` and ``upload_lines`` for the files of a folder, numbered by name."""
-    lines = _numbered_lines(spark, folder)
-    records = materialize(_records(lines))
-    files = lines.where("line_no = 1").select("upload_id", "file_name", "received_at")
-    headers = records.where("line_no = 1").selectExpr("upload_id", "text AS header_line")
-    others = records.where("line_no > 1").selectExpr("line_id", "upload_id", "text AS csv_line")
-    return {"uploads": files.join(headers, "upload_id"), "upload_lines": others}
-
-
-def _numbered_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Each line with its place in its file, and overall numbers for it, its record and its file."""
-    lines = spark.read.text(folder, lineSep="\n").selectExpr(
-        "value AS text",
-        """regexp_count(value, '"') AS quotes""",
-        "_metadata.file_name",
-        "CAST(_metadata.file_modification_time AS TIMESTAMP_NTZ) AS received_at",
-        *FILE_POSITION,
+from sillon.functions.sql import columns
+from sillon.operators.joins import lookup_join
+from sillon.runtime import materialize, precompute, spread
+from sillon.sources.csv_records import CutFiles, cut_contents, cut_files
+from sillon.sources.storage import exists
+from sillon.sources.tables import read_table, table_path
+
+
+@dataclass(frozen=True)
+class UploadFiles:
+    """Every record of every file, the header being number 0, with its ``problem`` if it has one.
+
+    That is ``unclosed_quote`` for a record that runs to the file's end. A file with ``bad_encoding``,
+    or an ``empty_file``, has a single row without a ``csv_line``.
+    """
+
+    records: DataFrame
+
+    @property
+    def uploads(self) -> DataFrame:
+        """The files whose header has no problem, as the table ``uploads``."""
+        headers = self.records.where("record_no = 0 AND problem IS NULL")
+        return headers.selectExpr("file_id AS upload_id", "file_name", "received_at", "csv_line AS header_line")
+
+    @property
+    def lines(self) -> DataFrame:
+        """The other records without a problem, as the table ``upload_lines`` with each ``record_no``."""
+        others = self.records.where("record_no > 0 AND problem IS NULL")
+        return others.selectExpr("line_id", "file_id AS upload_id", "csv_line", "record_no")
+
+    @property
+    def set_aside(self) -> DataFrame:
+        """The files and records that have a problem."""
+        return self.records.where("problem IS NOT NULL").select("file_id", "file_name", "record_no", "problem", "csv_line")
+
+
+def read_upload_files(spark: SparkSession, folder: str) -> UploadFiles:
+    """Cut up the folder's table ``upload_files`` or, if it has none, its own files, numbered by name."""
+    from_table = exists(spark, table_path(folder, "upload_files"))
+    files, cut = _from_table(spark, folder) if from_table else _from_folder(spark, folder)
+    files = precompute(files)
+    records = lookup_join(cut.records, files, "file").withColumns(columns(problem="if(unclosed, 'unclosed_quote', NULL)"))
+    unusable = (
+        files.join(cut.files, "file", "left")
+        .where("NOT (is_utf8 AND has_records) <=> true")
+        .withColumns(columns(record_no="0L", problem="if(NOT is_utf8, 'bad_encoding', 'empty_file')"))
     )
-    in_file = {"line_no": "1", "quotes_seen": "quotes"}
-    lines = running_totals(materialize(lines), ["file_path"], ["file_split"], "file_place", in_file)
-    overall = {
-        "line_id": "1",
-        "upload_id": "int(line_no = 1)",
-        "record_no": "int((quotes_seen - quotes) % 2 = 0)",
-    }
-    return materialize(running_totals(lines, [], ["file_path", "file_split"], "file_place", overall))
-
-
-def _records(lines: DataFrame) -> DataFrame:
-    """Join each record's lines. If they make no valid record they stay apart, and none is lost."""
-    runaway = lines.groupBy("record_no").count().where(f"count > {MAX_RECORD_LINES}")
-    gathered = (
-        lines.join(runaway, "record_no", "left")
-        .groupBy("upload_id", "record_no", *named(alone="nvl2(count, line_id, NULL)"))
-        .agg(*named(parts="sort_array(collect_list(struct(line_id, line_no, text)))"))
+    every = records.unionByName(unusable, allowMissingColumns=True)
+    return UploadFiles(
+        materialize(every.select("file_id", "record_no", "file_name", "csv_line", "problem", "line_id", "received_at"))
     )
-    joined = r"array_join(parts.text, '\n')"
-    whole = f"array(struct(parts[0].line_id, parts[0].line_no, {joined} AS text))"
-    is_valid = is_csv_record(_without_carriage_return(joined))
-    records = gathered.selectExpr("upload_id", f"inline(if({is_valid}, {whole}, parts))")
-    return records.withColumns(columns(text=_without_carriage_return("text")))
 
 
-def _without_carriage_return(text: str) -> str:
-    return rf"if(endswith({text}, '\r'), left({text}, length({text}) - 1), {text})"
+def _from_table(spark: SparkSession, folder: str) -> tuple[DataFrame, CutFiles]:
+    table = read_table(spark, folder, "upload_files").selectExpr("file_id AS file", "*")
+    return table.drop("content"), cut_contents(spread(table.select("file", "content")))
+
+
+def _from_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, CutFiles]:
+    scan = spark.read.load(folder, "binaryFile")
+    # A scan passes over empty files. Its listing has them, though with local URIs in another form.
+    uris = sorted(uri.replace("file:///", "file:/", 1) for uri in scan.inputFiles())
+    listing = {"file": uris, "file_id": range(1, len(uris) + 1), "file_name": [unquote(basename(uri)) for uri in uris]}
+    listed = spark.createDataFrame(pa.table(listing), "file STRING, file_id BIGINT, file_name STRING")
+    times = scan.selectExpr("_metadata.file_path AS file", "CAST(modificationTime AS TIMESTAMP_NTZ) AS received_at")
+    return listed.join(times, "file", "left"), cut_files(spark, folder)

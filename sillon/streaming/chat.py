@@ -7,12 +7,11 @@ withdraws them, which per-session stream state could only do by holding a whole
 from pyspark.sql import DataFrame, SparkSession
 
 from sillon.operators import intents
-from sillon.operators.joins import lookup_join
-from sillon.runtime import materialize, new_folder, precompute
+from sillon.runtime import materialize, new_folder
 from sillon.sources.intent_models import load_intent_model, save_intent_model
 from sillon.sources.storage import exists
 from sillon.sources.tables import read_table, read_utterances, stream_table, table_path
-from sillon.streaming.sinks import checkpoint_path, drain_batches, latest, read_batches, write_batch
+from sillon.streaming.sinks import UpsertTable, checkpoint_path, drain_batches
 
 TRANSCRIPT = "transcript"
 
@@ -29,23 +28,21 @@ def stream_chat_replies(
 ) -> DataFrame:
     """Keep the transcript of every session current, in the order in which messages were sent."""
     output_dir = output_dir or new_folder(spark, "chat")
-    path = table_path(output_dir, TRANSCRIPT)
+    table = UpsertTable(spark, table_path(output_dir, TRANSCRIPT), TRANSCRIPT_SCHEMA, ["session_id", "message_id"])
     model = _model_of_stream(spark, data_dir, output_dir)
     replies = read_table(spark, data_dir, "intent_replies")
 
     def answer_batch(arrived: DataFrame, batch_id: int) -> None:
-        stored = read_batches(spark, path, TRANSCRIPT_SCHEMA, before=batch_id)
-        sessions = precompute(arrived.select("session_id").distinct())
-        known = latest(lookup_join(stored, sessions, "session_id", "left_semi"), ["message_id"])
+        known = table.rows_for(arrived, batch_id)
         unseen = arrived.distinct().join(known, "message_id", "left_anti")
         answered = intents.answer(unseen, model, replies).selectExpr("*", "0 AS stored_turn")
         messages = answered.unionByName(known.withColumnRenamed("turn_no", "stored_turn"))
         changed = intents.with_turns(materialize(messages)).where("NOT turn_no <=> stored_turn")
-        write_batch(changed.drop("stored_turn"), path, batch_id)
+        table.write(changed.drop("stored_turn"), batch_id)
 
     stream = stream_table(spark, data_dir, "chat_messages", files_per_batch)
     drain_batches(stream, answer_batch, output_dir, TRANSCRIPT)
-    return intents.transcript(latest(read_batches(spark, path, TRANSCRIPT_SCHEMA), ["message_id"]))
+    return intents.transcript(table.rows())
 
 
 def _model_of_stream(spark: SparkSession, data_dir: str, output_dir: str) -> intents.IntentModel:

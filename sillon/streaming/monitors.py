@@ -13,7 +13,7 @@ from sillon.functions.sql import named
 from sillon.operators import profiling, segments
 from sillon.runtime import new_folder
 from sillon.sources.tables import stream_table, table_path
-from sillon.streaming.sinks import drain_batches, latest, read_batches, write_batch
+from sillon.streaming.sinks import UpsertTable, drain_batches
 
 
 def stream_quality_profile(
@@ -69,6 +69,6 @@ def _maintain(
     """Upsert the changed rows of a streaming aggregate into the table ``name``, and return it."""
     spark = aggregate.sparkSession
     output_dir = output_dir or new_folder(spark, name)
-    path = table_path(output_dir, name)
-    drain_batches(aggregate, lambda rows, batch: write_batch(rows, path, batch), output_dir, name)
-    return latest(read_batches(spark, path, aggregate.schema.toDDL()), keys)
+    table = UpsertTable(spark, table_path(output_dir, name), aggregate.schema.toDDL(), keys)
+    drain_batches(aggregate, table.write, output_dir, name)
+    return table.rows()

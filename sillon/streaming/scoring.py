@@ -4,14 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.domain import DEFAULT_THRESHOLD, PROBABILITIES
 from sillon.operators import uploads
-from sillon.operators.anchoring import History, score_batch
+from sillon.operators.anchoring import score_batch
 from sillon.operators.forms import audit_records
 from sillon.operators.scoring import with_votes
-from sillon.runtime import concurrently, materialize, new_folder, spread
+from sillon.plans.serving import open_history
+from sillon.runtime import concurrently, materialize, new_folder, setting, spread
 from sillon.sources.prediction_log import PredictionLog
-from sillon.sources.releases import load_expectations, load_models
-from sillon.sources.tables import read_harvests, read_table, stream_table, table_path
-from sillon.streaming.sinks import drain, drain_batches, latest, read_batches, write_batch
+from sillon.sources.releases import Release
+from sillon.sources.tables import read_table, stream_table, table_path
+from sillon.streaming.sinks import UpsertTable, drain, drain_batches, write_batch
+
+STATE_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 TALLY_SCHEMA = """upload_id BIGINT, n_scored BIGINT, n_to_watch BIGINT, sum_consensus DOUBLE,
     sum_probability DOUBLE"""
@@ -22,19 +25,21 @@ def stream_score_requests(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    models_dir: str | None = None,
 ) -> DataFrame:
     """Append the three models' scores and vote for each request, once however often it arrives.
 
-    A repeat may come at any time, so the id of every request seen is kept as state.
+    A repeat may come at any time, so the id of every request seen is kept as state, in RocksDB.
     """
     output_dir = output_dir or new_folder(spark, "request_scores")
     path = table_path(output_dir, "request_scores")
     requests = stream_table(spark, data_dir, "plot_requests", files_per_batch)
-    scored = load_models(spark, data_dir).score(requests.dropDuplicates(["request_id"]))
+    scored = Release(spark, models_dir or data_dir).models.score(requests.dropDuplicates(["request_id"]))
     scores = with_votes(scored, "seuil").select(
         "request_id", *PROBABILITIES, "consensus_prediction", "consensus_ratio"
     )
-    drain(scores.writeStream.format("parquet").option("path", path), output_dir, "request_scores")
+    with setting(spark, "spark.sql.streaming.stateStore.providerClass", STATE_ON_DISK):
+        drain(scores.writeStream.format("parquet").option("path", path), output_dir, "request_scores")
     return spark.read.schema(scores.schema).parquet(path)
 
 
@@ -43,6 +48,8 @@ def stream_predict_and_log(
     data_dir: str,
     output_dir: str | None = None,
     files_per_batch: int | None = None,
+    models_dir: str | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Anchor each arriving request and append its audit record to the log exactly once.
 
@@ -50,7 +57,8 @@ def stream_predict_and_log(
     """
     output_dir = output_dir or new_folder(spark, "log")
     log = PredictionLog(spark, output_dir)
-    models, history = load_models(spark, data_dir), History(read_harvests(spark, data_dir))
+    release = Release(spark, models_dir or data_dir)
+    models, history = release.models, open_history(spark, data_dir, index_dir, release.roles)
 
     def log_batch(arrived: DataFrame, _batch_id: int) -> None:
         requests = materialize(log.unlogged(arrived.distinct()))
@@ -67,6 +75,8 @@ def stream_score_uploads(
     output_dir: str | None = None,
     threshold: float = DEFAULT_THRESHOLD,
     files_per_batch: int | None = None,
+    models_dir: str | None = None,
+    index_dir: str | None = None,
 ) -> DataFrame:
     """Score uploaded lines as they arrive, and keep the running figures of each file."""
     output_dir = output_dir or new_folder(spark, "uploads")
@@ -74,26 +84,25 @@ def stream_score_uploads(
         table_path(output_dir, name) for name in ("scored_lines", "unreadable_lines", "upload_tallies")
     )
     headers = uploads.parse_headers(read_table(spark, data_dir, "uploads"))
-    models, expected = load_models(spark, data_dir), load_expectations(spark, data_dir)
-    history = History(read_harvests(spark, data_dir))
+    release = Release(spark, models_dir or data_dir)
+    models, history = release.models, open_history(spark, data_dir, index_dir, release.roles)
+    tallies = UpsertTable(spark, tallies_path, TALLY_SCHEMA, ["upload_id"])
 
     def score_lines(lines: DataFrame, batch_id: int) -> None:
         parsed = materialize(uploads.parse_lines(spread(lines), headers))
-        plots = materialize(uploads.conform(parsed, expected))
+        plots = materialize(uploads.conform(parsed, release.expectations))
         scored = materialize(score_batch(plots, models, history, threshold))
         added = uploads.add_tallies(uploads.line_tallies(scored, threshold))
-        earlier = read_batches(spark, tallies_path, TALLY_SCHEMA, before=batch_id)
-        so_far = latest(earlier.join(added, "upload_id", "left_semi"), ["upload_id"])
         concurrently(
             spark,
             lambda: write_batch(scored, scored_path, batch_id),
             lambda: write_batch(uploads.unreadable_lines(parsed), unreadable_path, batch_id),
-            lambda: write_batch(uploads.add_tallies(so_far.union(added)), tallies_path, batch_id),
+            lambda: tallies.write(uploads.add_tallies(tallies.rows_for(added, batch_id).union(added)), batch_id),
         )
 
     stream = stream_table(spark, data_dir, "upload_lines", files_per_batch)
     drain_batches(stream, score_lines, output_dir, "scored_lines")
-    return latest(read_batches(spark, tallies_path, TALLY_SCHEMA), ["upload_id"]).selectExpr(
+    return tallies.rows().selectExpr(
         "upload_id",
         "n_scored",
         "n_to_watch",

@@ -2,18 +2,65 @@
 
 The tables are partitioned by the micro-batch that wrote each row. After a failure Spark runs the
 last batch again under the same number. It then replaces its own partition and nothing else, so no
-row is lost or doubled. Read whole, such a table is append-only. Read through ``latest``, each write
-is an upsert that costs only the rows it changes.
+row is lost or doubled.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from sillon.operators.joins import lookup_join, near_keys
 from sillon.operators.ordering import first_rows
-from sillon.sources.storage import publish_parquet
-from sillon.sources.tables import read_optional
+from sillon.runtime import precompute
+from sillon.sources.storage import matching, publish_parquet
+from sillon.sources.tables import empty_table
+
+
+@dataclass(frozen=True)
+class UpsertTable:
+    """A table in which a micro-batch writes only the rows that it changes, and the newest of each key counts.
+
+    It compacts as it goes, like the carries of a binary counter: every second batch takes in the one
+    before it, every fourth the three before it, and so on. After ``n`` batches a read opens at most
+    ``log2(n) + 1`` partitions, each sorted by the first key. Older partitions are never read again.
+    """
+
+    spark: SparkSession
+    path: str
+    schema: str
+    keys: Sequence[str]
+
+    def rows(self) -> DataFrame:
+        """The current row of every key."""
+        written = [int(path.rpartition("=")[2]) for path in matching(self.spark, self.path, "batch_id=*")]
+        return self._latest(self._versions(0, max(written, default=-1) + 1))
+
+    def rows_for(self, others: DataFrame, batch_id: int) -> DataFrame:
+        """The rows that share their first key with any of ``others``, as they were before this batch."""
+        wanted = precompute(others.select(self.keys[0]).distinct())
+        nearby = near_keys(self._versions(0, batch_id), wanted, self.keys[0])
+        return self._latest(lookup_join(nearby, wanted, self.keys[0], "left_semi"))
+
+    def write(self, changed: DataFrame, batch_id: int) -> None:
+        """Store the changes of a micro-batch. Every batch has to write, even if it changes nothing."""
+        if batch_id % 2:
+            earlier = self._versions(batch_id & (batch_id + 1), batch_id)
+            changed = self._latest(earlier.unionByName(changed.selectExpr("*", f"{batch_id} AS batch_id")))
+        write_batch(changed.sortWithinPartitions(*self.keys), self.path, batch_id)
+
+    def _versions(self, first: int, stop: int) -> DataFrame:
+        """The fewest partitions that hold the batches from ``first`` to before ``stop``."""
+        paths, schema = [], f"{self.schema}, batch_id BIGINT"
+        while stop > first:
+            paths.append(f"{self.path}/batch_id={stop - 1}")
+            stop &= stop - 1
+        reader = self.spark.read.schema(schema).option("basePath", self.path)
+        return reader.parquet(*paths) if paths else empty_table(self.spark, schema)
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return first_rows(versions, self.keys, "batch_id DESC", 1).drop("rank_no", "batch_id")
 
 
 def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
@@ -21,17 +68,6 @@ def write_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     publish_parquet(rows, f"{path}/batch_id={batch_id}")
 
 
-def read_batches(spark: SparkSession, path: str, schema: str, before: int | None = None) -> DataFrame:
-    """The stored rows with their ``batch_id``. A batch must read only what came ``before`` it."""
-    rows = read_optional(spark, path, f"{schema}, batch_id BIGINT")
-    return rows if before is None else rows.where(f"batch_id < {before}")
-
-
-def latest(versions: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The current row of each key among rows from ``read_batches``."""
-    return first_rows(versions, keys, "batch_id DESC", 1).drop("rank_no", "batch_id")
-
-
 def checkpoint_path(output_dir: str, name: str) -> str:
     """Where the stream ``name`` keeps its progress and state: beside its output."""
     return f"{output_dir}/checkpoints/{name}"

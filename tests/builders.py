@@ -12,6 +12,8 @@ import pyarrow.parquet as pq
 from sillon.domain import INPUTS
 from sillon.sources.tables import SCHEMAS, table_path
 
+csv.field_size_limit(1 << 30)
+
 NAN = float("nan")
 BIG_ID = 5_000_000_000
 # This local time does not exist in Paris: the clocks skip it.
@@ -79,7 +81,7 @@ def stored_rows(folder, name):
 def csv_rows(folder):
     """The records of a CSV report, as Python's own reader sees them."""
     rows = []
-    for path in sorted(Path(folder).glob("*.csv")):
+    for path in sorted(Path(folder).rglob("*.csv")):
         with path.open(encoding="utf-8", newline="") as text:
             rows += csv.DictReader(text)
     return rows

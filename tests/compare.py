@@ -1,11 +1,14 @@
 """Comparing a job's result with DuckDB's."""
 
 import os
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql.classic.dataframe import DataFrame
 
 from sillon.sources.tables import SCHEMAS, table_path
 
@@ -13,7 +16,7 @@ from sillon.sources.tables import SCHEMAS, table_path
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
     """An in-memory connection with a view for each table in the folder."""
     connection = duckdb.connect(config={"temp_directory": ""})
-    for name in SCHEMAS:
+    for name in (*SCHEMAS, "documents", "pages"):
         path = table_path(data_dir, name)
         if os.path.exists(path):
             files = f"{path}/*.parquet" if os.path.isdir(path) else path
@@ -53,3 +56,32 @@ def physical_plan(result: DataFrame) -> str:
     """What ``explain("formatted")`` would print."""
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
     return explain(result._jdf.queryExecution(), "formatted")
+
+
+@contextmanager
+def intermediate_results() -> Iterator[list[DataFrame]]:
+    """Gather the frames that are checkpointed or fetched meanwhile, whose plans a result no longer shows."""
+    seen = []
+
+    def recording(action):
+        return lambda frame: seen.append(frame) or action(frame)
+
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("checkpoint", "toArrow", "collect"):
+            patch.setattr(DataFrame, name, recording(getattr(DataFrame, name)))
+        yield seen
+
+
+def shuffled_rows(executed: DataFrame) -> int:
+    """How many rows the shuffles of a frame wrote when it ran."""
+
+    def below(node) -> int:
+        if node.nodeName() == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if node.nodeName().endswith("QueryStage"):
+            return below(node.plan())
+        written, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        own = written.get().value() if written.isDefined() else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    return below(executed._jdf.queryExecution().executedPlan())

@@ -1,6 +1,6 @@
 """What the jobs write, and reading it back."""
 
-import json
+import csv
 from html.parser import HTMLParser
 from types import SimpleNamespace
 
@@ -9,17 +9,19 @@ import pytest
 from sillon import cli, runtime
 from sillon.operators.forms import AUDIT_FIELDS
 from sillon.plans import audit, batches, exploration, predictions
-from sillon.sources import upload_files
-from sillon.sources.csv_files import read_csv, write_csv
+from sillon.sources import csv_files, storage
+from sillon.sources.csv_files import read_csv, read_optional_csv, write_csv
 from sillon.sources.prediction_log import PredictionLog
-from sillon.sources.tables import read_harvests, read_table
+from sillon.sources.tables import read_harvests
 from tests.builders import BIG_ID, csv_rows, harvests, requests, rows_of, stored_rows, write_tables
 
 HARD_TEXTS = [" a ", 'x"y', '"', "a,b", "l1\nl2", "l1\r\nl2", "cr\r"]
 HARD_TEXTS += ["\\", '\\"', "#", "null", "\0", "é😀", "\ufeffb", "\t"]
 
 
-def test_csv_files_keep_every_value(spark, tmp_path):
+@pytest.mark.parametrize("one_task_bytes", [csv_files.ONE_TASK_BYTES, 0], ids=["read whole", "cut up"])
+def test_csv_files_keep_every_value(spark, tmp_path, monkeypatch, one_task_bytes):
+    monkeypatch.setattr(csv_files, "ONE_TASK_BYTES", one_task_bytes)
     numbers = {"altitude_m": 0.1 + 0.2, "superficie_ha": 5e-324, "pluviometrie_mm": None}
     rows = harvests([{**numbers, "province": text} for text in HARD_TEXTS], first=2**62 + 1)
     stored = read_harvests(spark, write_tables(tmp_path, harvests=rows))
@@ -40,6 +42,16 @@ def test_csv_from_a_spreadsheet_is_read_by_header_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), "name STRING, rain DOUBLE")
 
 
+def test_files_may_differ_in_the_order_of_their_columns(spark, tmp_path):
+    for name, text in {"a.csv": "n,name\n1,un\n", "b 2.csv": 'NAME,x,n\n"de\nux",,2\n', "c.csv": "n,name\n3,trois"}.items():
+        (tmp_path / name).write_text(text)
+    read = read_csv(spark, str(tmp_path), "id BIGINT, n INT, name STRING", "id")
+    assert sorted(read.collect()) == [(1, 1, "un"), (2, 2, "de\nux"), (3, 3, "trois")]
+    (tmp_path / "d.csv").write_text("n\n4\n")
+    with pytest.raises(ValueError, match="d.csv lack the column.*name"):
+        read_csv(spark, str(tmp_path), "n INT, name STRING")
+
+
 @pytest.mark.parametrize("line_breaks", [True, False])
 def test_rows_without_ids_are_numbered_in_file_order(spark, tmp_path, line_breaks):
     for name, values in {"a.csv": range(1, 10), "b.csv": range(10, 300)}.items():
@@ -78,6 +90,24 @@ def test_a_failed_rerun_leaves_the_earlier_report_in_place(spark, tmp_path):
     assert len(csv_rows(tmp_path / "report")) == 3
 
 
+def test_a_report_stays_readable_if_its_replacement_breaks_off_half_way(spark, tmp_path, monkeypatch):
+    def report():
+        return read_optional_csv(spark, f"{tmp_path}/report", "id BIGINT")
+
+    def move_old_only(spark, source, target, move=storage._move):
+        if "_staged" in source:
+            raise OSError("simulated crash")
+        move(spark, source, target)
+
+    write_csv(spark.range(3), str(tmp_path), "report")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(storage, "_move", move_old_only)
+        write_csv(spark.range(4), str(tmp_path), "report")
+    assert report().count() == 3
+    write_csv(spark.range(5), str(tmp_path), "report")
+    assert report().count() == 5
+
+
 def test_a_missing_log_or_report_is_an_empty_table(spark, small_dir, tmp_path):
     exported = audit.log_export(spark, str(tmp_path))
     assert exported.isEmpty()
@@ -101,41 +131,17 @@ def test_scored_uploads_account_for_every_line(spark, awkward_dir, tmp_path):
     returned = rows_of(batches.score_uploads(spark, awkward_dir, str(tmp_path), threshold=0.8))
     exported, unreadable = csv_rows(tmp_path / "predictions"), csv_rows(tmp_path / "unreadable_lines")
     sent = [row["line_id"] for row in stored_rows(awkward_dir, "upload_lines") if row["csv_line"]]
-    assert sorted(int(row["line_id"]) for row in exported + unreadable) == sorted(sent)
+    assert sorted(int(row["line_id"]) for row in returned + unreadable) == sorted(sent)
+    assert sorted(float(row["prob_bonne_moyenne"]) for row in exported) == sorted(r["prob_bonne_moyenne"] for r in returned)
     assert {row["problem"] for row in unreadable} == {"no_header", "bad_quotes", "too_many_cells"}
     assert len(csv_rows(tmp_path / "warnings")) == batches.validate_uploads(spark, awkward_dir).count()
 
     to_watch = sum(int(row["n_to_watch"]) for row in csv_rows(tmp_path / "upload_figures"))
     assert to_watch == sum(row["prob_bonne_moyenne"] < 0.8 for row in returned)
     assert to_watch == sum(row["prediction_conforme_donnees"] == "Mauvaise" for row in returned)
-    (line,) = [r for r in exported if (r["upload_id"], r["culture"]) == (str(BIG_ID + 1), "Mais")]
-    extras = json.loads(line["extra_columns"])
-    assert extras[:2] == [{"name": "culture", "value": "Riz"}, {"name": None, "value": "x"}]
-
-
-def test_csv_files_become_uploads_however_they_are_split(spark, tmp_path, monkeypatch):
-    files = {
-        "a.csv": ("x,y", [f'{n},"un\r\n""deux""\r\ntrois"' for n in range(40)], "\r\n"),
-        "b.csv": ('"deux\nlignes"', ["1", "", 'tuyau de 5" cassé', "2", "3"], "\n"),
-        "c.csv": ("seul", [], "\n"),
-        "d.csv": ("z", ['"jamais fermé', *map(str, range(20))], "\n"),
-    }
-    (tmp_path / "in").mkdir()
-    for name, (header, records, ending) in files.items():
-        (tmp_path / "in" / name).write_bytes(ending.join([header, *records, ""]).encode())
-    monkeypatch.setattr(upload_files, "MAX_RECORD_LINES", 10)
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 100)
-
-    uploads = rows_of(batches.import_uploads(session, f"{tmp_path}/in", str(tmp_path)))
-    lines = rows_of(read_table(spark, str(tmp_path), "upload_lines"), "line_id")
-    assert {
-        upload["file_name"]: (
-            upload["header_line"],
-            [line["csv_line"] for line in lines if line["upload_id"] == upload["upload_id"]],
-        )
-        for upload in uploads
-    } == {name: content[:2] for name, content in files.items()}
+    (export,) = tmp_path.glob(f"predictions/*/{BIG_ID + 1}.csv")
+    header, first, *_ = csv.reader(export.read_text("utf-8").splitlines())
+    assert list(zip(header, first))[:4] == [("culture", "Mais"), ("culture", "Riz"), ("", "x"), ("bonne_recolte", "0.0")]
 
 
 class Page(HTMLParser):
@@ -177,6 +183,20 @@ def test_reports_show_the_record_and_no_input_can_add_an_element(spark, small_di
     assert report in stored_rows(folder, "reports")
 
 
+def test_each_report_is_one_file_that_can_be_fetched_by_id(spark, awkward_dir, tmp_path):
+    expected = rows_of(predictions.row_reports(spark, awkward_dir), "request_id")
+    (tmp_path / "report_pages").mkdir()
+    (tmp_path / "report_pages/earlier.html").touch()
+    fetched = rows_of(predictions.report_files(spark, awkward_dir, str(tmp_path)), "request_id")
+    files = {path.name: path.read_bytes() for path in tmp_path.glob("report_pages/**/*.html")}
+    assert files == {f"rapport_prediction_agricole_{r['request_id']}.html": r["html"].encode() for r in expected}
+    for row, report in zip(fetched, expected, strict=True):
+        assert (row["prediction"], row["html"]) == (report["prediction"], report["html"])
+        assert row["n_bytes"] == len(files[row["file_name"]])
+    some = predictions.fetch_reports(spark, str(tmp_path), [fetched[0]["request_id"]] * 2 + [-77])
+    assert rows_of(some) == fetched[:1]
+
+
 def test_the_command_line_passes_options_to_a_job(spark, small_dir, tmp_path):
     options = f"--output-dir {tmp_path} --provinces --crops Riz --years 2019 2019"
     cli.main(["slice_export", small_dir, "--save", f"{tmp_path}/result.parquet", *options.split()])

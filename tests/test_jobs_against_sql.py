@@ -1,7 +1,9 @@
 """Every batch job whose result SQL can state, against DuckDB, on data full of odd rows."""
 
 import pytest
+from pyspark.sql import functions as F
 
+from sillon.operators.data_profile import DataProfile
 from sillon.plans import (
     audit,
     audit_sql,
@@ -22,7 +24,8 @@ from sillon.plans import (
     quality,
     quality_sql,
 )
-from tests.compare import assert_matches_sql, physical_plan
+from sillon.sources.tables import read_harvests
+from tests.compare import assert_matches_sql, intermediate_results, physical_plan
 
 STATEMENTS = {
     quality.missing_values: quality_sql.MISSING_VALUES,
@@ -79,6 +82,7 @@ STATEMENTS = {
     evaluation.model_leaderboard: evaluation_sql.MODEL_LEADERBOARD,
     evaluation.roc_curve: evaluation_sql.ROC_CURVE,
     evaluation.anchor_backtest: evaluation_sql.ANCHOR_BACKTEST,
+    evaluation.anchor_tuning: evaluation_sql.ANCHOR_TUNING,
     preparation.stratified_split: preparation_sql.STRATIFIED_SPLIT,
     preparation.impute_features: preparation_sql.IMPUTE_FEATURES,
     preparation.standardize: preparation_sql.STANDARDIZE,
@@ -95,11 +99,34 @@ def test_job_matches_sql_with_a_plan_that_scales(spark, awkward_dir, side_by_sid
     def check(job):
         result = job(spark, awkward_dir)
         assert_matches_sql(result, awkward_dir, STATEMENTS[job])
-        plan = physical_plan(result)
-        for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
-            assert slow_step not in plan
+        assert_scales(result)
 
-    side_by_side(request, check)
+    with intermediate_results() as steps:
+        side_by_side(request, check)
+    for step in steps:
+        assert_scales(step)
+
+
+def assert_scales(frame):
+    plan = physical_plan(frame)
+    for slow_step in ("CartesianProduct", "NestedLoopJoin", "BatchEvalPython"):
+        assert slow_step not in plan
+
+
+def test_all_quality_reports_and_the_profile_share_five_scans(spark, awkward_dir):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    @F.arrow_udf("boolean")
+    def counted(ids):
+        rows_read.add(len(ids))
+        return ids.is_valid()
+
+    observed = read_harvests(spark, awkward_dir)
+    profile = DataProfile(observed.where(counted.asNondeterministic()("row_id")))
+    profile.sections()
+    for name, report in profile.reports().items():
+        assert_matches_sql(report, awkward_dir, STATEMENTS[getattr(quality, name)])
+    assert 0 < rows_read.value <= 5 * observed.count()
 
 
 def test_recommendations_fire_the_right_rules(spark, awkward_dir):

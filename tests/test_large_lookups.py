@@ -5,15 +5,17 @@ import pytest
 from sillon import runtime
 from sillon.operators import exact_match, joins, stored_trees
 from sillon.plans import batches, chat, evidence, exploration, predictions, preparation, quality
-from tests.builders import harvests, requests, rows_of, write_tables
-from tests.compare import assert_matches_sql
+from tests.builders import harvests, numbered, requests, rows_of, write_tables
+from tests.compare import assert_matches_sql, intermediate_results, shuffled_rows
 from tests.test_jobs_against_sql import STATEMENTS
 
 
 @pytest.fixture
 def without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr(runtime, "SMALL_ROWS", 0)
-    monkeypatch.setattr(exact_match, "MAX_BROADCAST_KEYS", 0)
+    monkeypatch.setattr(exact_match, "KEYS_IN_FILTER", 0)
+    monkeypatch.setattr(joins, "KEYS_IN_FILTER", 0)
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 2)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 4)
     session = spark.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
@@ -80,3 +82,23 @@ def test_a_forest_in_many_groves_scores_as_in_one(spark, awkward_dir, monkeypatc
     monkeypatch.setattr(stored_trees, "NODES_IN_SQL", 0)
     job = predictions.local_sensitivity
     assert_matches_sql(job(spark, awkward_dir), awkward_dir, STATEMENTS[job])
+
+
+@pytest.mark.parametrize("job", [exploration.slice_preview, evidence.supporting_cases], ids=lambda job: job.__name__)
+def test_showing_a_few_cases_does_not_shuffle_the_others(spark, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(runtime, "SMALL_ROWS", 20)
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+
+    def shuffled_among(n_others):
+        folder = write_tables(
+            tmp_path / str(n_others),
+            harvests=harvests([{"altitude_m": float(n)} for n in range(40)] + [{"culture": "Riz"}] * n_others),
+            plot_requests=requests([{}]),
+            data_filters=numbered("filter_id", {"year_from": 2015, "year_to": 2024}, [{}]),
+        )
+        with intermediate_results() as steps:
+            job(session, folder).collect()
+        return sum(map(shuffled_rows, steps))
+
+    assert 0 < shuffled_among(20_000) <= shuffled_among(1000)

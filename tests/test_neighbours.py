@@ -5,11 +5,14 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
+from sillon.operators import neighbours
 from sillon.operators.anchoring import History
 from sillon.operators.cells import CELL, CellSizes, Subdivision
-from sillon.plans import evidence, evidence_sql, predictions
+from sillon.plans import evidence, evidence_sql, predictions, predictions_sql
+from sillon.plans.serving import INDEX
+from sillon.sources.history_index import save_history
 from sillon.sources.tables import read_harvests, read_requests
-from tests.builders import harvests, requests, rows_of, write_tables
+from tests.builders import harvests, requests, rows_of, stored_rows, write_tables
 from tests.compare import assert_matches_sql, duck
 
 
@@ -62,24 +65,62 @@ def test_deeply_subdivided_block_equals_brute_force(spark, one_block_dir):
     assert_matches_sql(found, one_block_dir, evidence_sql.NEAREST_CASES)
 
 
-def test_approximate_search_stays_close_to_the_exact_one(spark, one_block_dir):
+@pytest.mark.parametrize("sizes", [CellSizes(), CellSizes(max_cases=256), CellSizes(max_cases=4096)], ids=str)
+def test_approximate_search_skips_cases_but_stays_close_at_every_size(spark, one_block_dir, sizes):
     def distances(rows):
         by_request = defaultdict(list)
         for row in rows:
             by_request[row["request_id"]].append(row["distance"])
         return np.sort([by_request[key] for key in sorted(by_request)])
 
-    found = search(spark, one_block_dir, CellSizes(max_cases=256), evidence.APPROXIMATE_REACH)
+    found = search(spark, one_block_dir, sizes, evidence.APPROXIMATE_REACH)
     near = distances(rows_of(found))
     exact = distances(duck(one_block_dir).sql(evidence_sql.NEAREST_CASES).to_arrow_table().to_pylist())
     assert near.shape == exact.shape
     assert (near.mean(axis=1) <= 1.10 * exact.mean(axis=1)).mean() >= 0.95
-    assert (near <= exact[:, -1:]).mean() >= 0.90
-
-
-def test_approximate_search_is_exact_while_no_block_is_subdivided(spark, small_dir):
-    found = evidence.approx_nearest_cases(spark, small_dir)
-    assert_matches_sql(found, small_dir, evidence_sql.NEAREST_CASES)
+    assert 1 > (near <= exact[:, -1:]).mean() >= 0.90
+
+
+def test_a_stored_index_serves_without_the_observations(spark, awkward_dir, tmp_path):
+    history = History(read_harvests(spark, awkward_dir), CellSizes(packed_cases=200, max_cases=50))
+    save_history(history, f"{tmp_path}/{INDEX}")
+    folder = write_tables(tmp_path, models_from=awkward_dir, plot_requests=stored_rows(awkward_dir, "plot_requests"))
+    assert_matches_sql(evidence.supporting_cases(spark, folder, folder), awkward_dir, evidence_sql.SUPPORTING_CASES)
+    anchored = predictions.historical_anchor(spark, folder, index_dir=folder)
+    assert_matches_sql(anchored, awkward_dir, predictions_sql.HISTORICAL_ANCHOR)
+
+
+def test_one_request_reads_only_its_own_root_of_the_index(spark, tmp_path):
+    past = [{**plot, "culture": crop} for crop in ("Maïs", "Riz", "Mil") for plot in random_plots(30, 5)]
+    folder = write_tables(tmp_path, harvests=harvests(past), plot_requests=requests([{}]))
+    expected = rows_of(evidence.nearest_cases(spark, folder, k=3), "rank_no")
+    stored = evidence.index_history(spark, folder, folder, k=3)
+    assert sorted(stored.collect()) == [("Valdorine", crop, 30, 30) for crop in ("Maïs", "Mil", "Riz")]
+
+    unneeded = [tmp_path / "harvests.parquet", *tmp_path.glob(f"{INDEX}/*/root=[36]1/*.parquet")]
+    for path in unneeded:
+        path.write_text("Deliberately corrupted, so that reading this file fails the test.")
+    assert len(unneeded) >= 5 and len(expected) == 3
+    assert rows_of(evidence.nearest_cases(spark, folder, k=3, index_dir=folder), "rank_no") == expected
+    with pytest.raises(ValueError, match="not for 25 neighbours"):
+        evidence.nearest_cases(spark, folder, index_dir=folder)
+
+
+def test_a_plot_of_the_widest_scope_skips_the_roots_that_cannot_help(spark, tmp_path, monkeypatch):
+    past = [{"culture": f"c{n // 30}", "altitude_m": float(n)} for n in range(3000)]
+    asked = [{"province": "?", "culture": "?", "altitude_m": altitude} for altitude in (-50.0, 1499.5, 1e305)]
+    folder = write_tables(tmp_path, harvests=harvests(past), plot_requests=requests(asked))
+    visited, visit = [], neighbours.NeighbourIndex._visit
+    monkeypatch.setattr(
+        neighbours.NeighbourIndex,
+        "_visit",
+        lambda index, visits, reach: visited.extend(visits.collect()) or visit(index, visits, reach),
+    )
+    found = rows_of(evidence.nearest_cases(spark, folder), "request_id", "rank_no")
+    assert [row["row_id"] for row in found[:25]] == list(range(1, 26))
+    assert sorted(row["row_id"] for row in found[25:50]) == list(range(1488, 1513))
+    assert found[-1]["distance"] == pytest.approx(1e305 / 2999 * 0.75)
+    assert sum(row.altitude_m < 1 for row in visited) <= 6
 
 
 def test_cells_are_balanced_even_when_most_values_tie(spark):

@@ -10,11 +10,13 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
 from sillon.plans import audit_sql, chat, chat_sql
+from sillon.sources import prediction_log
 from sillon.sources.tables import table_path
 from sillon.streaming import monitors, scoring, streams_sql
 from sillon.streaming.chat import stream_chat_replies
+from sillon.streaming.sinks import UpsertTable
 from tests.builders import arrow_table, rows_of, stored_rows, write_tables
-from tests.compare import assert_matches_sql
+from tests.compare import assert_matches_sql, physical_plan
 
 
 class Feed:
@@ -79,6 +81,7 @@ def test_requests_are_scored_once_across_restarts(spark, awkward_dir, tmp_path):
         feed.deliver(*parts)
         scores = feed.run(spark, scoring.stream_score_requests)
         assert_matches_sql(scores, feed.data_dir, streams_sql.REQUEST_SCORES)
+    assert "RocksDB" in Path(feed.output_dir, "checkpoints/request_scores/offsets/0").read_text()
 
 
 def test_late_messages_renumber_turns_and_a_restart_keeps_the_model(spark, awkward_dir, tmp_path):
@@ -92,3 +95,25 @@ def test_late_messages_renumber_turns_and_a_restart_keeps_the_model(spark, awkwa
     feed.run_and_crash(spark, stream_chat_replies)
     transcript = rows_of(feed.run(spark, stream_chat_replies), "message_id")
     assert transcript == rows_of(chat.chatbot_run(spark, awkward_dir), "message_id")
+
+
+def test_an_upsert_table_compacts_and_looks_keys_up_in_the_scan(spark, tmp_path):
+    table, expected = UpsertTable(spark, str(tmp_path), "key BIGINT, value BIGINT", ["key"]), {}
+    for batch_id in (0, 1, 2, 3, 3, 4, 5):
+        table.write(spark.range(batch_id, batch_id + 3).selectExpr("id AS key", f"{batch_id}L AS value"), batch_id)
+        expected |= dict.fromkeys(range(batch_id, batch_id + 3), batch_id)
+    assert dict(table.rows().collect()) == expected
+    assert {Path(file).parent.name for file in table.rows().inputFiles()} == {"batch_id=3", "batch_id=5"}
+    earlier = table.rows_for(spark.range(5, 6).toDF("key"), batch_id=5)
+    assert earlier.collect() == [(5, 4)] and "EqualTo(key,5)" in physical_plan(earlier)
+
+
+def test_the_log_is_searched_by_key_and_numbers_on_past_its_markers(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(prediction_log, "IDS_PER_MARKER", 0)
+    records = prediction_log.PredictionLog(spark, small_dir).records().drop("request_id")
+    records = records.withColumnRenamed("log_id", "request_id")
+    log = prediction_log.PredictionLog(spark, str(tmp_path))
+    for part in range(3):
+        log.append(log.unlogged(records.where(f"request_id % 3 <= {part}")))
+    assert sorted(row.log_id for row in log.records().collect()) == list(range(1, records.count() + 1))
+    assert "In(request_id, [" in physical_plan(log.unlogged(records.limit(2)))

@@ -1,17 +1,19 @@
 """Training jobs end to end. The models are small here; their quality is tested with the learners."""
 
+import inspect
 import json
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from sillon.domain import FOREST, LABEL, MODELS, PROBABILITIES, probability_column
+from sillon import cli
+from sillon.domain import CATEGORICAL, FOREST, LABEL, MODELS, PROBABILITIES, probability_column
 from sillon.operators.learners import TrainingSettings
-from sillon.plans import experiments, predictions, preparation, quality_sql, training
+from sillon.plans import experiments, predictions, predictions_sql, preparation, quality_sql, training
 from sillon.sources import releases
 from tests.builders import csv_rows, rows_of, stored_rows, write_tables
-from tests.compare import duck
+from tests.compare import assert_matches_sql, duck
 from tests.solvers import pairwise_auc
 
 SMALL = TrainingSettings(forest_trees=6, forest_depth=5, swept_depths=(1, 3), swept_forests=(2, 9))
@@ -27,7 +29,7 @@ def release(spark, awkward_dir, tmp_path_factory):
 def test_saved_models_reproduce_the_metrics(spark, awkward_dir, release):
     folder, metrics = release
     rows = preparation.stratified_split(spark, awkward_dir)
-    scored = releases.load_models(spark, folder).score(rows).toArrow()
+    scored = releases.Release(spark, folder).models.score(rows).toArrow()
     labels, test = scored[LABEL].to_numpy(), scored["split"].to_numpy() == "test"
     for key in MODELS:
         scores, reported = scored[probability_column(key)].to_numpy(), metrics[key]
@@ -85,12 +87,12 @@ def test_cross_validation_tests_every_labelled_row_once(release):
 
 def test_the_profile_is_strict_json_and_loads_for_serving(spark, awkward_dir, release):
     folder, metrics = release
-    (document,) = Path(folder, "profile").glob("part-*")
+    (document,) = Path(folder).glob("releases/*/profile/part-*")
     profile = json.loads(document.read_text("utf-8"), parse_constant=pytest.fail)
     (defaults,) = duck(awkward_dir).sql(quality_sql.FEATURE_DEFAULTS).to_arrow_table().to_pylist()
     assert profile["defaults"] == defaults
     assert {row["model_key"]: row for row in profile["metrics"]} == metrics
-    assert releases.load_expectations(spark, folder).categories == profile["categories"]
+    assert releases.Release(spark, folder).profile == profile
 
     loaded = rows_of(training.profile_json(spark, awkward_dir, folder))
     sections = {r["section"]: json.loads(r["content"]) for r in loaded if r["scenario_id"] is None}
@@ -98,6 +100,79 @@ def test_the_profile_is_strict_json_and_loads_for_serving(spark, awkward_dir, re
     assert len(loaded) - len(sections) == len(stored_rows(awkward_dir, "scenarios"))
 
 
+def test_checks_go_by_the_categories_of_the_models_and_not_of_the_profile(spark, awkward_dir, release, tmp_path):
+    published = releases.Release(spark, release[0])
+    assert published.expectations.categories != published.profile["categories"]
+    tables = {name: stored_rows(published.folder, name) for name in releases.MODEL_TABLES}
+    bare = write_tables(tmp_path, **tables, plot_requests=stored_rows(awkward_dir, "plot_requests"))
+    found = predictions.request_violations(spark, awkward_dir, models_dir=release[0])
+    assert_matches_sql(found, bare, predictions_sql.REQUEST_VIOLATIONS)
+
+
+def test_an_interrupted_publication_leaves_the_earlier_release_in_service(spark, small_dir, release, tmp_path, monkeypatch):
+    def crash(*_):
+        raise OSError("simulated crash")
+
+    def scores(models_dir):
+        return sorted(predictions.score_long(spark, small_dir, str(models_dir)).collect())
+
+    releases.Release(spark, small_dir).publish_copy(str(tmp_path))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="simulated"):
+        patch.setattr(releases, "save_profile", crash)
+        releases.Release(spark, release[0]).publish_copy(str(tmp_path))
+    first, broken = sorted(tmp_path.glob("releases/*"))
+    stored = scores(small_dir)
+    assert scores(tmp_path) == stored
+    with pytest.raises(releases.MissingModelError, match="no complete release"):
+        scores(broken)
+
+    releases.Release(spark, release[0]).publish_copy(str(tmp_path))
+    assert scores(first) == stored != scores(tmp_path)
+
+
+def test_two_releases_serve_side_by_side(spark, awkward_dir, tmp_path):
+    served = rows_of(training.serve_release(spark, awkward_dir, str(tmp_path), SMALL), "request_id")
+    asked = {row["request_id"]: row for row in stored_rows(awkward_dir, "plot_requests")}
+    known = {
+        "old": {row["colonne"]: row["categories"] for row in stored_rows(awkward_dir, "model_inputs")},
+        "new": {name: {row[name] for row in stored_rows(awkward_dir, "harvests")} for name in CATEGORICAL},
+    }
+    alone = {
+        "old": duck(awkward_dir).sql(predictions_sql.HISTORICAL_ANCHOR).order("request_id").to_arrow_table().to_pylist(),
+        "new": rows_of(predictions.historical_anchor(spark, awkward_dir, f"{tmp_path}/new"), "request_id"),
+    }
+    for name, anchored in alone.items():
+        for row, expected in zip(served, anchored, strict=True):
+            request = asked[row["request_id"]]
+            for figure in ("model_probability", "final_probability"):
+                assert row[f"{name}_{figure}"] == pytest.approx(expected[figure])
+            assert (row[f"{name}_prediction"] == "Bonne recolte") == (row[f"{name}_final_probability"] >= request["seuil"])
+            assert row[f"{name}_n_unknown"] == sum(request[c] not in (None, *known[name][c]) for c in CATEGORICAL)
+            assert row["verdict_changed"] == (row["old_prediction"] != row["new_prediction"])
+    assert "categories" in {row["section"] for row in rows_of(training.profile_json(spark, awkward_dir, f"{tmp_path}/new"))}
+
+
+def test_every_job_that_loads_models_can_be_given_a_release():
+    for name, job in cli.jobs().items():
+        if job.__module__ != training.__name__ and any(use in inspect.getsource(job) for use in ("Release(", "serving_inputs(")):
+            assert "models_dir" in inspect.signature(job).parameters, name
+
+
+def test_single_model_jobs_agree_with_the_release(spark, awkward_dir, release):
+    folder, metrics = release
+    for job in (experiments.decision_tree, experiments.random_forest):
+        tested = [row for row in rows_of(job(spark, awkward_dir, SMALL)) if row["split"] == "test"]
+        assert np.mean([row["predicted"] == row[LABEL] for row in tested]) == metrics[job.__name__]["accuracy"]
+    nodes = rows_of(experiments.tree_nodes(spark, awkward_dir, SMALL))
+    assert sum(node["n_samples"] for node in nodes if node["is_leaf"]) == metrics[FOREST]["n_train"]
+
+    reported = {row["feature"]: float(row["coefficient"]) for row in csv_rows(f"{folder}/reports/coefficients_logistic_regression")}
+    largest = rows_of(experiments.top_coefficients(spark, awkward_dir), "rank_no")
+    assert {row["feature"]: row["coefficient"] for row in largest} == pytest.approx(reported, abs=1e-3)
+    chart = experiments.top_influences(spark, awkward_dir, SMALL).where("model_key = 'logistic_regression'")
+    assert {row["feature"] for row in rows_of(chart)} == {row["feature"] for row in largest[:14]}
+
+
 def test_loaded_models_score_like_the_fitted_ones(spark, awkward_dir):
     pairs = training.model_roundtrip(spark, awkward_dir, settings=SMALL).toArrow()
     assert len(pairs) == 3 * len({r["request_id"] for r in stored_rows(awkward_dir, "plot_requests")})
@@ -147,4 +222,4 @@ def test_missing_models_stop_a_job_with_a_clear_message(spark, small_dir, tmp_pa
         model_nodes=[n for n in stored_rows(small_dir, "model_nodes") if n["model_key"] != FOREST],
     )
     with pytest.raises(releases.MissingModelError, match=FOREST):
-        releases.load_models(spark, str(tmp_path))
+        predictions.score_long(spark, small_dir, models_dir=str(tmp_path))
