@@ -51,7 +51,9 @@ def transform(symbols: np.ndarray) -> Transform:
     return Transform(symbols[suffixes - 1], suffixes)
 
 
-def common_prefix_intervals(shards: Sequence[Transform], rows: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+def common_prefix_intervals(
+    shards: Sequence[Transform], rows: np.ndarray, length: int
+) -> tuple[np.ndarray, np.ndarray]:
     """Extend the suffixes in ``rows`` backwards by ``length`` bytes, and merge them by those bytes.
 
     Rows count through all shards. Gives, in merged order, the rows of the extended suffixes that have

@@ -19,7 +19,8 @@ _BYTE_HASHES = scramble(np.arange(1, 257))
 def segments(texts: pa.Array, length: int, reach: int) -> dict[str, np.ndarray | list[bytes]]:
     """The ``row``, ``start``, ``size``, ``anchor`` and 128-bit ``digest`` of every segment.
 
-    Each window of ``length`` bytes lies in exactly one. The texts must be at least that long.
+    Each window of ``length`` bytes lies in exactly one. The texts must be at least that long. Two
+    windows of one segment can be equal only if its anchor ``recurs``: it slides out, and yet stays.
     """
     data, offsets = flat_bytes(texts)
     hashes = _slide(_BYTE_HASHES[np.frombuffer(data, np.uint8)], length - reach + 1, _join_hashes)
@@ -32,11 +33,13 @@ def segments(texts: pa.Array, length: int, reach: int) -> dict[str, np.ndarray |
     row = np.searchsorted(offsets, start, "right") - 1
     inside = end <= offsets[row + 1]
     row, start, end = row[inside], start[inside], end[inside]
+    recurrences = np.flatnonzero((hashes[: len(anchors) - 1] == anchors[:-1]) & (anchors[1:] == anchors[:-1]))
     return {
         "row": row,
         "start": (start - offsets[row]).astype(np.int32),
         "size": (end - start).astype(np.int32),
         "anchor": anchors[start].view(np.int64),
+        "recurs": np.searchsorted(recurrences, start) < np.searchsorted(recurrences, end - length),
         "digest": [xxhash.xxh3_128_digest(data[first:last]) for first, last in zip(start.tolist(), end.tolist())],
     }
 

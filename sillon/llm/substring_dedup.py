@@ -55,7 +55,9 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, segments_per_anch
     occurrences = _segments_with_shared_anchors(texts, length, reach)
     distinct = stored(
         occurrences.groupBy("anchor", "digest").agg(
-            F.sum("copies").alias("copies"), F.count("*").alias("count"), F.min(F.struct("key", "start", "size")).alias("at")
+            F.sum("copies").alias("copies"),
+            F.count("*").alias("count"),
+            F.min(F.struct("key", "start", "size")).alias("at"),
         ),
         "distinct",
     )
@@ -68,9 +70,8 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, segments_per_anch
         narrower = _repeated_spans(crowded, length, max(reach // NARROWING, 1), segments_per_anchor)
         found = found.union(narrower.select("key", F.inline("spans")))
 
-    placed = salted_join(
-        occurrences.select("digest", "key", F.col("start").alias("base")), stored(found, "found"), "digest", key_counts=distinct
-    )
+    bases = occurrences.select("digest", "key", F.col("start").alias("base"))
+    placed = salted_join(bases, stored(found, "found"), "digest", key_counts=distinct)
     edges = (F.sort_array(F.collect_list(F.col("base") + F.col(edge))).alias(f"{edge}s") for edge in ("start", "end"))
     return placed.groupBy("key").agg(*edges).select("key", _united(F.col("starts"), F.col("ends")).alias("spans"))
 
@@ -82,9 +83,10 @@ def _segments_with_shared_anchors(texts: DataFrame, length: int, reach: int) ->
             owners = block.select(["key", "copies"]).take(cut.pop("row"))
             yield pa.record_batch({"key": owners["key"], "copies": owners["copies"], **cut})
 
-    schema = "key BINARY, copies LONG, start INT, size INT, anchor LONG, digest BINARY"
+    schema = "key BINARY, copies LONG, start INT, size INT, anchor LONG, recurs BOOLEAN, digest BINARY"
     every = stored(texts.mapInArrow(cut_batches, schema), "cuts")
-    anchors = every.groupBy("anchor").agg(F.sum("copies").alias("total"), F.count("*").alias("count"))
+    sightings = F.col("copies") + F.col("recurs").cast("int")
+    anchors = every.groupBy("anchor").agg(F.sum(sightings).alias("total"), F.count("*").alias("count"))
     shared = stored(anchors.where("total > 1").drop("total"), "anchors")
     return stored(salted_join(every, shared.select("anchor"), "anchor", key_counts=shared), "occurrences")
 
@@ -96,7 +98,7 @@ def _with_bytes(distinct: DataFrame, texts: DataFrame, segments_per_anchor: int
     flagged = salted_join(distinct.drop("count"), crowds, "anchor", "left", key_counts=crowds)
     request = F.struct("anchor", "digest", "copies", "at.start", "at.size", F.isnotnull("count").alias("crowded"))
     wanted = flagged.groupBy("at.key").agg(F.collect_list(request).alias("wanted"))
-    fetched = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one["start"] + 1, one["size"])))
+    fetched = F.transform("wanted", lambda one: one.withField("text", F.substring("text", one.start + 1, one.size)))
     return texts.select("key", "text").join(wanted.hint("shuffle_hash"), "key").select(F.inline(fetched))
 
 

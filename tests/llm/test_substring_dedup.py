@@ -1,15 +1,17 @@
 """Repeated strings against a count of every window."""
 
+import hashlib
 import random
 import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, settings, strategies
 
-from sillon.llm import bwt_merge, minimizers
+from sillon.llm import bwt_merge, jobs, minimizers
 from sillon.llm.substring_dedup import remove_repeated_strings
 from sillon.operators import joins
 from tests.llm.samples import documents, odd_rows, prose
@@ -46,9 +48,10 @@ def test_merged_transforms_find_every_repeat(texts, length):
 @given(TEXTS, strategies.integers(1, 6))
 def test_segments_hold_each_window_once_under_an_anchor_of_its_content(texts, reach):
     cut, anchors, seen = minimizers.segments(pa.array(texts), 6, reach), {}, []
-    for row, start, size, anchor in zip(cut["row"], cut["start"], cut["size"], cut["anchor"]):
-        assert size < 6 + reach
-        for at, window in enumerate(windows(texts[row][start : start + size], 6), start):
+    for row, start, size, anchor, recurs, _ in zip(*cut.values()):
+        inside = windows(texts[row][start : start + size], 6)
+        assert len(inside) <= reach and (recurs or len(set(inside)) == len(inside))
+        for at, window in enumerate(inside, start):
             assert anchors.setdefault(window, anchor) == anchor
             seen.append((row, at))
     assert seen == [(row, at) for row, text in enumerate(texts) for at in range(len(text) - 5)]
@@ -66,6 +69,7 @@ def test_removal_matches_brute_force(spark, monkeypatch, segments_per_anchor):
         f"é{exact[400:800]}",
         f"©{exact[400:800]}",
         f"{prose(22, 100)} once more {prose(22, 100)}",
+        *((f"loop{size} " * 100)[:size] for size in (407, 408, 500, 719, 720)),
         prose(23, 200)[:300],
         prose(23, 200)[300:600],
         prose(23, 200),
@@ -87,3 +91,13 @@ def test_removal_matches_brute_force(spark, monkeypatch, segments_per_anchor):
 
 def test_empty_table(spark):
     assert remove_repeated_strings(documents(spark, [])).collect() == []
+
+
+def test_job_matches_brute_force(spark, small_dir):
+    table = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id")
+    texts = [text.encode() for text in table["text"].to_pylist()]
+    expected = []
+    for doc_id, text, mask in zip(table["doc_id"].to_pylist(), texts, covered(texts, 400)):
+        kept = hashlib.sha256(bytes(byte for byte, gone in zip(text, mask) if not gone)).hexdigest()
+        expected.append((doc_id, len(text), sum(mask), len(re.findall(b"\x01+", mask)), kept))
+    assert sorted(jobs.repeated_passages(spark, small_dir).collect()) == expected
