@@ -59,7 +59,8 @@ class History:
         if counts:
             matched, found = (rows.selectExpr("*", f"explode({literal(counts)}) AS k") for rows in (matched, found))
             found = found.withColumns(columns(neighbours="slice(neighbours, 1, k)"))
-        # Distances have nine decimals. Adding them as whole numbers keeps the grade limits exact.
+        # Distances have nine decimals. Adding them as whole numbers keeps the grade limits exact,
+        # and only those that would overflow are counted in larger units.
         steps = "aggregate(neighbours, 0D, (total, one) -> total + rint(one.distance * unit))"
         near = found.withColumns(columns(unit="if(neighbours[0].distance < 1e290, 1e9, 1e-9)")).selectExpr(
             *keys,
@@ -82,7 +83,9 @@ class History:
 
     def nearest_cases(self, plots: DataFrame, key: str, reach: float = 1.0) -> DataFrame:
         """One row for each plot and each of its nearest cases; see ``NeighbourIndex.nearest``."""
-        distinct, index = concurrently(plots.sparkSession, lambda: DistinctPlots(plots, self._roles), lambda: self.index)
+        distinct, index = concurrently(
+            plots.sparkSession, lambda: DistinctPlots(plots, self._roles), lambda: self.index
+        )
         return ranked_neighbours(distinct.attach(index.nearest(distinct.rows, reach)), key)
 
     def supporting_cases(self, plots: DataFrame, key: str) -> DataFrame:

@@ -24,8 +24,9 @@ class DataProfile:
 
     def __init__(self, harvests: DataFrame) -> None:
         self._rows = harvests.drop("row_id")
-        whole = [record(colonne=literal(name), culture="string(NULL)", value=f"double({name})") for name in NUMERIC_COLUMNS]
-        values = harvests.selectExpr(as_rows([*whole, record(colonne=_BY_CROP, culture="culture", value="rendement_t_ha")]))
+        whole = [record(colonne=literal(n), culture="string(NULL)", value=f"double({n})") for n in NUMERIC_COLUMNS]
+        by_crop = record(colonne=_BY_CROP, culture="culture", value="rendement_t_ha")
+        values = harvests.selectExpr(as_rows([*whole, by_crop]))
         self._tallies, self._figures = concurrently(
             harvests.sparkSession,
             lambda: materialize(profiling.tally(self._rows, [*CATEGORICAL, "annee", "utilisation_engrais", LABEL])),

@@ -124,7 +124,9 @@ class Encoder:
         ]
         for name in CATEGORICAL:
             leveled = plots.selectExpr("*", f"{_level(name)} AS level")
-            entry = record(feature_no=f"{offset} + indicator_no", feature="indicator", tree_value="1D", logistic_value="1D")
+            entry = record(
+                feature_no=f"{offset} + indicator_no", feature="indicator", tree_value="1D", logistic_value="1D"
+            )
             numbered = lookup_join(leveled, self._indicator_numbers, "level", "left")
             plots = numbered.selectExpr(*plots.columns, f"{entry} AS _{name}")
             entries.append(f"_{name}")

@@ -61,7 +61,9 @@ def assess(requests: DataFrame, models: Models, history: History) -> DataFrame:
     return with_votes(anchor_requests(requests, models, history), "seuil")
 
 
-def with_answer(evidenced: DataFrame, models: Models, categories: Mapping[str, Sequence[str]], prefix: str) -> DataFrame:
+def with_answer(
+    evidenced: DataFrame, models: Models, categories: Mapping[str, Sequence[str]], prefix: str
+) -> DataFrame:
     """Add one release's probabilities, verdict and number of unknown names, under a prefix."""
     unknown = [
         f"int({name} IS NOT NULL AND NOT array_contains({literal(categories[name])}, {name}))" for name in CATEGORICAL

@@ -99,9 +99,14 @@ def _with_entries(texts: DataFrame, key: str, text: str, vocabulary: DataFrame)
     products = "sort_array(collect_list(struct(feature, term_count * idf AS weight)))"
     length = "sqrt(aggregate(products.weight, 0D, (total, weight) -> total + weight * weight))"
     scaled = f"transform(products, one -> {record(feature='one.feature', weight='one.weight / length')})"
-    weighed = known_terms(texts, key, text, vocabulary).groupBy(key).agg(*named(products=products))
-    weighed = weighed.withColumns(columns(length=length)).withColumns(columns(entries=f"if(length > 0, {scaled}, NULL)"))
-    return texts.join(weighed.select(key, "entries"), key, "left").withColumns(columns(entries="coalesce(entries, array())"))
+    weighed = (
+        known_terms(texts, key, text, vocabulary)
+        .groupBy(key)
+        .agg(*named(products=products))
+        .withColumns(columns(length=length))
+        .selectExpr(key, f"if(length > 0, {scaled}, NULL) AS entries")
+    )
+    return texts.join(weighed, key, "left").withColumns(columns(entries="coalesce(entries, array())"))
 
 
 def _vector(size: int) -> Column:

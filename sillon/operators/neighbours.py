@@ -127,8 +127,9 @@ class NeighbourIndex:
         if not self.subdivision.levels and self.routes.where(f"route_no > {ROOTS_IN_ONE_PASS}").isEmpty():
             return self._merge(self._visit(visits, reach))
 
-        promise = f"PARTITION BY plot ORDER BY root_rows < {self.count}, block_distance + box_distance, root_rows DESC, root"
-        visits = materialize(visits.withColumns(columns(leads=f"NOT measurable OR row_number() OVER ({promise}) = 1")))
+        promise = f"root_rows < {self.count}, block_distance + box_distance, root_rows DESC, root"
+        leads = f"NOT measurable OR row_number() OVER (PARTITION BY plot ORDER BY {promise}) = 1"
+        visits = materialize(visits.withColumns(columns(leads=leads)))
         found = materialize(self._merge(self._visit(self.subdivision.locate(visits.where("leads")), reach)))
         elsewhere = materialize(self._route_further(visits, found, reach))
         return self._merge(found.unionByName(self._visit(elsewhere, reach)))
@@ -146,14 +147,17 @@ class NeighbourIndex:
 
     def _route(self, plots: DataFrame) -> DataFrame:
         """A visit of each plot to each root of its scope, with the least that a case there adds to its distance."""
-        coordinates, measurable = _coordinates(self.axes, self.roles), has_all_numbers(self.roles)
-        scoped = with_search_scope(plots.selectExpr("plot", f"{measurable} AS measurable", *coordinates), self.searchable)
+        measurable = f"{has_all_numbers(self.roles)} AS measurable"
+        points = plots.selectExpr("plot", measurable, *_coordinates(self.axes, self.roles))
+        scoped = with_search_scope(points, self.searchable)
         # A scope's first cases lie under the roots that start earliest.
         visits = lookup_join(scoped, self.routes, "scope").where(f"measurable OR route_no <= {self.count}")
         # The blocks of a root share their crop.
         alike = {"province": "exists(provinces, name -> name <=> province)", "culture": "culture <=> crop"}
         mismatches = [
-            f"if({alike[name]}, 0D, {literal(DISTANCE_WEIGHTS[name])})" for name in alike if name in self.roles.categorical
+            f"if({alike[name]}, 0D, {literal(DISTANCE_WEIGHTS[name])})"
+            for name in alike
+            if name in self.roles.categorical
         ]
         gaps = [f"greatest(0D, lows[{n}] - {axis.name}, {axis.name} - highs[{n}])" for n, axis in enumerate(self.axes)]
         return visits.selectExpr(
@@ -174,7 +178,8 @@ class NeighbourIndex:
             .join(found.selectExpr("plot", f"{farthest} AS radius"), "plot")
             .where(f"block_distance + box_distance <= radius * (1 + 1e-12) + {literal(TIE_MARGIN)}")
         )
-        from_top = self.subdivision.locate(limited).withColumns(columns(searched="if(leads, node, NULL)", node=TOP_NODE))
+        located = self.subdivision.locate(limited)
+        from_top = located.withColumns(columns(searched="if(leads, node, NULL)", node=TOP_NODE))
         nearby = self.subdivision.within(from_top, "radius - block_distance", reach) if self.axes else from_top
         return nearby.where("NOT node <=> searched").drop("searched")
 
@@ -186,7 +191,9 @@ class NeighbourIndex:
             "* EXCEPT (oversized, lanes, root_rows, block_distance, box_distance)",
             "int(pmod(xxhash64(plot), lanes)) AS lane",
         )
-        cases = cells.join(lanes, CELL).selectExpr("* EXCEPT (oversized, lanes)", "explode(sequence(0, lanes - 1)) AS lane")
+        cases = cells.join(lanes, CELL).selectExpr(
+            "* EXCEPT (oversized, lanes)", "explode(sequence(0, lanes - 1)) AS lane"
+        )
         search = cell_search.CellSearch(
             scaled=[axis.name for axis in self.axes],
             flags={name: DISTANCE_WEIGHTS[name] for name in self.roles.binary},

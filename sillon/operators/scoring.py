@@ -64,10 +64,10 @@ class Models:
         With ``only_chosen``, trees are walked just for the requests whose ``model_key`` names them.
         """
         filled = {name: self.inputs[name].filled for name in INPUTS}
-        scores = {
-            probability_column(key): trees.probability(filled, f"model_key <=> {literal(key)}" if only_chosen else "true")
-            for key, trees in self.trees.items()
-        }
+        scores = {}
+        for key, trees in self.trees.items():
+            wanted = f"model_key <=> {literal(key)}" if only_chosen else "true"
+            scores[probability_column(key)] = trees.probability(filled, wanted)
         terms = [literal(self.intercept), *(self.inputs[name].log_odds for name in INPUTS)]
         scores[probability_column(LOGISTIC)] = F.expr(f"1 / (1 + exp(-({' + '.join(terms)})))")
         return plots.withColumns(scores)

@@ -25,8 +25,10 @@ class StoredTrees:
     def __init__(self, nodes: DataFrame) -> None:
         self._groves, self._small_tree = [], {}
         for grove in _in_groves(nodes):
-            self._groves.append(nodes.sparkSession.sparkContext.broadcast(trees := tree_walk.Trees(grove)))
-            small = len(self._groves) == trees.count == 1 and len(grove) <= NODES_IN_SQL
+            trees = tree_walk.Trees.from_nodes(grove)
+            # As a plain tuple, since a broadcast cannot carry the code of a class.
+            self._groves.append(nodes.sparkSession.sparkContext.broadcast(tuple(trees)))
+            small = len(self._groves) == trees.n_trees == 1 and len(grove) <= NODES_IN_SQL
             self._small_tree = {node["node_path"]: node for node in grove.to_pylist()} if small else {}
         if not self._groves:
             raise LookupError("The model has no nodes.")
@@ -47,10 +49,10 @@ class StoredTrees:
             plots = {name: column.filter(chosen) for name, column in zip(names, values)}
             rows = chosen.to_numpy(zero_copy_only=False)
             sums, walked = np.zeros((len(cuts), len(rows))), 0
-            for grove in groves:
+            for grove in (tree_walk.Trees(*shipped.value) for shipped in groves):
                 remaining = [(trees and max(trees - walked, 0), depth) for trees, depth in cuts]
-                sums[:, rows] += grove.value.sums(plots, remaining)
-                walked += grove.value.count
+                sums[:, rows] += grove.sums(plots, remaining)
+                walked += grove.n_trees
             means = [total / min(trees or walked, walked) for total, (trees, _) in zip(sums, cuts)]
             return pa.StructArray.from_arrays([pa.array(mean, mask=~rows) for mean in means], fields)
 

@@ -5,6 +5,7 @@ evaluate, and would be too large for the JVM to optimise.
 """
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,10 +18,20 @@ PATHS_AT_ONCE = 16_384
 Cut = tuple[int | None, int | None]
 
 
-class Trees:
-    """Some whole trees of a node table, as arrays."""
+class Trees(NamedTuple):
+    """Some whole trees, as arrays by node. ``tests`` lists the input and category of each ``feature``."""
 
-    def __init__(self, nodes: pa.Table) -> None:
+    n_trees: int
+    depth: int
+    tests: Sequence[Sequence[str]]
+    feature: np.ndarray
+    threshold: np.ndarray
+    left: np.ndarray
+    p_good: np.ndarray
+
+    @classmethod
+    def from_nodes(cls, nodes: pa.Table) -> "Trees":
+        """The trees whose rows of a node table these are."""
         # In this order a node's right child directly follows its left child.
         nodes = nodes.append_column("level", pc.utf8_length(nodes["node_path"])).sort_by(
             [("level", "ascending"), ("tree_no", "ascending"), ("node_path", "ascending")]
@@ -31,38 +42,40 @@ class Trees:
         tests = pc.binary_join_element_wise(nodes["colonne"], nodes["category"], "=").filter(inner)
         tests = tests.combine_chunks().dictionary_encode()
         by_category = pc.not_equal(nodes["category"], "").to_numpy()
-
-        self.count = int(np.count_nonzero(nodes["level"].to_numpy() == 0))
-        self.depth = nodes["level"][-1].as_py()
-        self._p_good = nodes["p_good"].to_numpy()
-        # A leaf leads back to itself, so all paths can take the same number of steps.
-        self._threshold = np.where(inner, np.where(by_category, 0.5, nodes["threshold"].to_numpy()), np.inf)
-        self._left = np.where(inner, left, np.arange(len(nodes)))
-        self._feature = np.zeros_like(self._left)
-        self._feature[inner] = tests.indices
-        self._features = [test.split("=", 1) for test in tests.dictionary.to_pylist()]
+        feature = np.zeros(len(nodes), np.int64)
+        feature[inner] = tests.indices
+        return cls(
+            n_trees=int(np.count_nonzero(nodes["level"].to_numpy() == 0)),
+            depth=nodes["level"][-1].as_py(),
+            tests=[test.split("=", 1) for test in tests.dictionary.to_pylist()],
+            feature=feature,
+            # A leaf leads back to itself, so all paths can take the same number of steps.
+            threshold=np.where(inner, np.where(by_category, 0.5, nodes["threshold"].to_numpy()), np.inf),
+            left=np.where(inner, left, np.arange(len(nodes))),
+            p_good=nodes["p_good"].to_numpy(),
+        )
 
     def sums(self, plots: Mapping[str, pa.Array], cuts: Sequence[Cut]) -> np.ndarray:
         """For each cut and plot, the summed probability of the nodes reached."""
         n_plots = len(next(iter(plots.values())))
-        features = np.zeros((max(len(self._features), 1), n_plots))
-        for feature, (name, category) in enumerate(self._features):
+        features = np.zeros((max(len(self.tests), 1), n_plots))
+        for feature, (name, category) in enumerate(self.tests):
             values = pc.equal(plots[name], category) if category else plots[name]
             features[feature] = values.to_numpy(zero_copy_only=False)
 
         sums = np.empty((len(cuts), n_plots))
-        step = max(PATHS_AT_ONCE // self.count, 1)
+        step = max(PATHS_AT_ONCE // self.n_trees, 1)
         for start in range(0, n_plots, step):
             chunk = np.ascontiguousarray(features[:, start : start + step].T)
             plot_offsets = np.arange(0, chunk.size, chunk.shape[1])[:, None]
-            levels = [np.tile(np.arange(self.count), (len(chunk), 1))]
+            levels = [np.tile(np.arange(self.n_trees), (len(chunk), 1))]
             for _ in range(self.depth):
                 nodes = levels[-1]
                 # All indices are valid; "wrap" is merely the fastest way to have numpy check them.
-                tested = self._feature.take(nodes, mode="wrap") + plot_offsets
-                right = chunk.take(tested, mode="wrap") > self._threshold.take(nodes, mode="wrap")
-                levels.append(self._left.take(nodes, mode="wrap") + right)
+                tested = self.feature.take(nodes, mode="wrap") + plot_offsets
+                right = chunk.take(tested, mode="wrap") > self.threshold.take(nodes, mode="wrap")
+                levels.append(self.left.take(nodes, mode="wrap") + right)
             for cut, (trees, depth) in enumerate(cuts):
                 reached = levels[-1 if depth is None else min(depth, self.depth)][:, :trees]
-                sums[cut, start : start + step] = self._p_good.take(reached).sum(axis=1)
+                sums[cut, start : start + step] = self.p_good.take(reached).sum(axis=1)
         return sums

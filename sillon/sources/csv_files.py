@@ -84,7 +84,8 @@ def read_csv(
         else:
             options = {**_DIALECT, "multiLine": line_breaks, "lineSep": None}
             rows = spark.read.csv(paths, cells, **options).selectExpr(*FILE_POSITION, "*")
-        return rows.select("file_path", "file_split", "file_place", *named(**{n: f"cell{header.index(n)}" for n in wanted}))
+        by_name = named(**{name: f"cell{header.index(name)}" for name in wanted})
+        return rows.select("file_path", "file_split", "file_place", *by_name)
 
     text = reduce(DataFrame.union, (read_layout(*layout) for layout in layouts))
     if numbering:

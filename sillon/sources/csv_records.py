@@ -58,8 +58,9 @@ def cut_contents(contents: DataFrame) -> CutFiles:
 def cut_files(spark: SparkSession, paths: str | Sequence[str]) -> CutFiles:
     """Cut files of any size, each known by its URI. Spark's line reader drops a byte order mark itself."""
     scanned = spark.read.text(paths, lineSep="\n").selectExpr(*FILE_POSITION, "_metadata.file_size", "value")
-    lines = scanned.selectExpr("* EXCEPT (value)", rf"""posexplode({_lines_of("concat(value, chr(10))")}) AS (n, line)""")
-    return _cut(lines.selectExpr("file_path AS file", "file_size", "file_split AS part", "struct(file_place, n) AS place", "line"))
+    lines = scanned.selectExpr("*", f"posexplode({_lines_of('concat(value, chr(10))')}) AS (n, line)")
+    position = named(file="file_path", part="file_split", place="struct(file_place, n)")
+    return _cut(lines.select(*position, "file_size", "line"))
 
 
 def _lines_of(text: str) -> str:
@@ -139,8 +140,9 @@ def _with_starts(rows: DataFrame, group: str, order: str) -> DataFrame:
     row keeps the state, flips it or sets it, so the last setting and the flips since then decide.
     """
     earlier = f"OVER (PARTITION BY {group} ORDER BY {order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    starts = "transform(array(0, 1), entry -> int((coalesce(set_to, entry) + flips) % 2))"
     return (
         rows.withColumns(columns(flips=f"count_if(ends[0] > ends[1]) {earlier}"))
         .withColumns(columns(set_to=f"last(if(ends[0] = ends[1], ends[0] + flips, NULL), true) {earlier}"))
-        .selectExpr(*rows.columns, "transform(array(0, 1), entry -> int((coalesce(set_to, entry) + flips) % 2)) AS starts")
+        .selectExpr(*rows.columns, f"{starts} AS starts")
     )

@@ -40,7 +40,8 @@ class UploadFiles:
     @property
     def set_aside(self) -> DataFrame:
         """The files and records that have a problem."""
-        return self.records.where("problem IS NOT NULL").select("file_id", "file_name", "record_no", "problem", "csv_line")
+        faulty = self.records.where("problem IS NOT NULL")
+        return faulty.select("file_id", "file_name", "record_no", "problem", "csv_line")
 
 
 def read_upload_files(spark: SparkSession, folder: str) -> UploadFiles:
@@ -48,7 +49,8 @@ def read_upload_files(spark: SparkSession, folder: str) -> UploadFiles:
     from_table = exists(spark, table_path(folder, "upload_files"))
     files, cut = _from_table(spark, folder) if from_table else _from_folder(spark, folder)
     files = precompute(files)
-    records = lookup_join(cut.records, files, "file").withColumns(columns(problem="if(unclosed, 'unclosed_quote', NULL)"))
+    records = lookup_join(cut.records, files, "file")
+    records = records.withColumns(columns(problem="if(unclosed, 'unclosed_quote', NULL)"))
     unusable = (
         files.join(cut.files, "file", "left")
         .where("NOT (is_utf8 AND has_records) <=> true")

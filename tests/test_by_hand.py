@@ -79,7 +79,7 @@ def test_advice_rules_fire_only_beyond_their_limits(spark, folder):
     ]
     data = folder(harvests=[], plot_requests=requests({"acces_irrigation": 1, **plot} for plot, _ in cases))
     assert values(predictions.recommendations(spark, data), "request_id", "advice_no", "rule_code") == [
-        (request_id, number, code) for request_id, (_, codes) in enumerate(cases, 1) for number, code in enumerate(codes, 1)
+        (asked, number, code) for asked, (_, codes) in enumerate(cases, 1) for number, code in enumerate(codes, 1)
     ]
 
 
@@ -164,13 +164,14 @@ def test_selections_and_segments(spark, folder):
         {"annee": 2020, "pluviometrie_mm": 900.0, "rendement_t_ha": 4.0, "culture": "Riz", "bonne_recolte": None},
         {"annee": 2019, "pluviometrie_mm": None, "rendement_t_ha": 7.0, "province": "Ailleurs"},
     ]
-    filters = [{"provinces": ["Valdorine", "Valdorine"]}, {"cultures": ["Maïs"], "year_from": 2018}, {"cultures": ["rien"]}]
+    filters = [{"provinces": ["Valdorine"] * 2}, {"cultures": ["Maïs"], "year_from": 2018}, {"cultures": ["rien"]}]
     data = folder(
         harvests=harvests(past),
         data_filters=numbered("filter_id", {"year_from": 2019, "year_to": 2020}, filters),
         plot_requests=requests([{}, {"culture": "rien"}, {"province": "nulle part"}]),
     )
-    assert values(exploration.slice_kpis(spark, data), "*") == [(1, 2, 550, 4, 0), (2, 3, 150, 4, 2 / 3), (3, 0, None, None, None)]
+    figures = values(exploration.slice_kpis(spark, data), "*")
+    assert figures == [(1, 2, 550, 4, 0), (2, 3, 150, 4, 2 / 3), (3, 0, None, None, None)]
     previews = values(exploration.slice_preview(spark, data), "filter_id", "rank_no", "row_id")
     assert previews == [(1, 1, 2), (1, 2, 3), (2, 1, 1), (2, 2, 2), (2, 3, 4)]
     assert values(exploration.segment_profile(spark, data), "*") == [

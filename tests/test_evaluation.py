@@ -6,6 +6,7 @@ import pytest
 
 from sillon.domain import LABEL, MODELS, PROBABILITIES, TREE
 from sillon.operators import evaluation, roc
+from sillon.plans.evaluation import approx_roc_auc, model_leaderboard
 from tests.builders import rows_of
 
 # Score, bad rows and good rows of the seven leaves of a small tree.
@@ -83,5 +84,11 @@ def test_plotted_roc_is_short_exact_at_its_points_and_close_in_area(spark):
     assert origin["auc"] == pytest.approx(of_tree(evaluation.model_metrics(rows))[0]["auc"], abs=1e-3)
 
 
+def test_the_plotted_curves_of_the_stored_models_have_their_areas(spark, small_dir):
+    plotted = {row["model_key"]: row["auc"] for row in rows_of(approx_roc_auc(spark, small_dir))}
+    exact = {row["model_key"]: row["auc"] for row in rows_of(model_leaderboard(spark, small_dir))}
+    assert plotted == pytest.approx(exact, abs=1e-3)
+
+
 def test_there_is_nothing_to_plot_for_one_class(spark):
     assert roc.plotted_curve(scored(spark, [(0.9, 0, 3)])).isEmpty()

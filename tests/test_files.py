@@ -43,7 +43,8 @@ def test_csv_from_a_spreadsheet_is_read_by_header_name(spark, tmp_path):
 
 
 def test_files_may_differ_in_the_order_of_their_columns(spark, tmp_path):
-    for name, text in {"a.csv": "n,name\n1,un\n", "b 2.csv": 'NAME,x,n\n"de\nux",,2\n', "c.csv": "n,name\n3,trois"}.items():
+    files = {"a.csv": "n,name\n1,un\n", "b 2.csv": 'NAME,x,n\n"de\nux",,2\n', "c.csv": "n,name\n3,trois"}
+    for name, text in files.items():
         (tmp_path / name).write_text(text)
     read = read_csv(spark, str(tmp_path), "id BIGINT, n INT, name STRING", "id")
     assert sorted(read.collect()) == [(1, 1, "un"), (2, 2, "de\nux"), (3, 3, "trois")]
@@ -132,7 +133,8 @@ def test_scored_uploads_account_for_every_line(spark, awkward_dir, tmp_path):
     exported, unreadable = csv_rows(tmp_path / "predictions"), csv_rows(tmp_path / "unreadable_lines")
     sent = [row["line_id"] for row in stored_rows(awkward_dir, "upload_lines") if row["csv_line"]]
     assert sorted(int(row["line_id"]) for row in returned + unreadable) == sorted(sent)
-    assert sorted(float(row["prob_bonne_moyenne"]) for row in exported) == sorted(r["prob_bonne_moyenne"] for r in returned)
+    written, computed = (sorted(float(row["prob_bonne_moyenne"]) for row in rows) for rows in (exported, returned))
+    assert written == computed
     assert {row["problem"] for row in unreadable} == {"no_header", "bad_quotes", "too_many_cells"}
     assert len(csv_rows(tmp_path / "warnings")) == batches.validate_uploads(spark, awkward_dir).count()
 
@@ -141,7 +143,7 @@ def test_scored_uploads_account_for_every_line(spark, awkward_dir, tmp_path):
     assert to_watch == sum(row["prediction_conforme_donnees"] == "Mauvaise" for row in returned)
     (export,) = tmp_path.glob(f"predictions/*/{BIG_ID + 1}.csv")
     header, first, *_ = csv.reader(export.read_text("utf-8").splitlines())
-    assert list(zip(header, first))[:4] == [("culture", "Mais"), ("culture", "Riz"), ("", "x"), ("bonne_recolte", "0.0")]
+    assert (header[:4], first[:4]) == (["culture", "culture", "", "bonne_recolte"], ["Mais", "Riz", "x", "0.0"])
 
 
 class Page(HTMLParser):

@@ -64,7 +64,8 @@ def test_a_vocabulary_too_large_to_fetch_gives_the_same_model(spark, small_dir,
 @pytest.fixture(scope="module")
 def many_crops_dir(tmp_path_factory):
     crops = [{"culture": f"essai {number * 7919 % 64_000}", "altitude_m": number % 997.0} for number in range(80_000)]
-    return write_tables(tmp_path_factory.mktemp("crops"), harvests=harvests(crops), plot_requests=requests(crops[::500]))
+    folder = tmp_path_factory.mktemp("crops")
+    return write_tables(folder, harvests=harvests(crops), plot_requests=requests(crops[::500]))
 
 
 @pytest.mark.parametrize(

@@ -119,6 +119,12 @@ def test_size_sweep_scores_the_first_trees_of_the_forest(data, models, dense):
         assert row["test_accuracy"] == ((found > 0.5) == dense.labels)[~dense.train].mean()
 
 
+def test_every_swept_forest_from_fifty_trees_keeps_up_with_the_majority_class(spark, medium_dir, dense):
+    sweep = rows_of(experiments.forest_size_sweep(spark, medium_dir), "n_estimators")
+    assert [row["n_estimators"] for row in sweep] == [10, 25, 50, 75, 100, 150, 200, 300, 400, 500]
+    assert min(row["test_accuracy"] for row in sweep[2:]) >= dense.labels[~dense.train].mean() - 0.01
+
+
 def test_cross_validated_forest_keeps_up_with_the_majority_class(spark, medium_dir):
     folds = rows_of(experiments.cross_validation(spark, medium_dir), "fold_no")
     assert [fold["fold_no"] for fold in folds] == [1, 2, 3, 4, 5]

@@ -109,7 +109,7 @@ def test_checks_go_by_the_categories_of_the_models_and_not_of_the_profile(spark,
     assert_matches_sql(found, bare, predictions_sql.REQUEST_VIOLATIONS)
 
 
-def test_an_interrupted_publication_leaves_the_earlier_release_in_service(spark, small_dir, release, tmp_path, monkeypatch):
+def test_an_interrupted_publication_leaves_the_earlier_release(spark, small_dir, release, tmp_path, monkeypatch):
     def crash(*_):
         raise OSError("simulated crash")
 
@@ -137,8 +137,9 @@ def test_two_releases_serve_side_by_side(spark, awkward_dir, tmp_path):
         "old": {row["colonne"]: row["categories"] for row in stored_rows(awkward_dir, "model_inputs")},
         "new": {name: {row[name] for row in stored_rows(awkward_dir, "harvests")} for name in CATEGORICAL},
     }
+    stored = duck(awkward_dir).sql(predictions_sql.HISTORICAL_ANCHOR)
     alone = {
-        "old": duck(awkward_dir).sql(predictions_sql.HISTORICAL_ANCHOR).order("request_id").to_arrow_table().to_pylist(),
+        "old": stored.order("request_id").to_arrow_table().to_pylist(),
         "new": rows_of(predictions.historical_anchor(spark, awkward_dir, f"{tmp_path}/new"), "request_id"),
     }
     for name, anchored in alone.items():
@@ -146,15 +147,18 @@ def test_two_releases_serve_side_by_side(spark, awkward_dir, tmp_path):
             request = asked[row["request_id"]]
             for figure in ("model_probability", "final_probability"):
                 assert row[f"{name}_{figure}"] == pytest.approx(expected[figure])
-            assert (row[f"{name}_prediction"] == "Bonne recolte") == (row[f"{name}_final_probability"] >= request["seuil"])
+            good = row[f"{name}_final_probability"] >= request["seuil"]
+            assert row[f"{name}_prediction"] == ("Bonne recolte" if good else "Mauvaise recolte")
             assert row[f"{name}_n_unknown"] == sum(request[c] not in (None, *known[name][c]) for c in CATEGORICAL)
             assert row["verdict_changed"] == (row["old_prediction"] != row["new_prediction"])
-    assert "categories" in {row["section"] for row in rows_of(training.profile_json(spark, awkward_dir, f"{tmp_path}/new"))}
+    unevaluated = training.profile_json(spark, awkward_dir, f"{tmp_path}/new")
+    assert "categories" in {row["section"] for row in rows_of(unevaluated)}
 
 
 def test_every_job_that_loads_models_can_be_given_a_release():
     for name, job in cli.jobs().items():
-        if job.__module__ != training.__name__ and any(use in inspect.getsource(job) for use in ("Release(", "serving_inputs(")):
+        loads_models = any(use in inspect.getsource(job) for use in ("Release(", "serving_inputs("))
+        if loads_models and job.__module__ != training.__name__:
             assert "models_dir" in inspect.signature(job).parameters, name
 
 
@@ -166,7 +170,8 @@ def test_single_model_jobs_agree_with_the_release(spark, awkward_dir, release):
     nodes = rows_of(experiments.tree_nodes(spark, awkward_dir, SMALL))
     assert sum(node["n_samples"] for node in nodes if node["is_leaf"]) == metrics[FOREST]["n_train"]
 
-    reported = {row["feature"]: float(row["coefficient"]) for row in csv_rows(f"{folder}/reports/coefficients_logistic_regression")}
+    report = csv_rows(f"{folder}/reports/coefficients_logistic_regression")
+    reported = {row["feature"]: float(row["coefficient"]) for row in report}
     largest = rows_of(experiments.top_coefficients(spark, awkward_dir), "rank_no")
     assert {row["feature"]: row["coefficient"] for row in largest} == pytest.approx(reported, abs=1e-3)
     chart = experiments.top_influences(spark, awkward_dir, SMALL).where("model_key = 'logistic_regression'")
