@@ -12,6 +12,8 @@ from sillon.llm.expressions import WHITE_SPACE
 
 # What a row costs beside its text, so that a block of tiny texts is bounded too.
 ROW_BYTES = 256
+# 2^64 over the golden ratio: steps by it visit all 64-bit values evenly.
+GOLDEN_STEP = np.uint64(0x9E3779B97F4A7C15)
 _IN_WORD = bytes(chr(byte) not in WHITE_SPACE for byte in range(256))
 
 

@@ -25,7 +25,8 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         return stored(edges.coalesce(1).mapInArrow(_contract, "node LONG, component LONG"), "components")
 
     contracted = edges.repartitionByRange(tasks, "a", "b").mapInArrow(_contract, "node LONG, root LONG")
-    nodes = stored(contracted.groupBy("node").agg(F.min("root").alias("a"), F.collect_set("root").alias("roots")), "nodes")
+    nodes = contracted.groupBy("node").agg(F.min("root").alias("a"), F.collect_set("root").alias("roots"))
+    nodes = stored(nodes, "nodes")
     ties = nodes.select("a", F.explode("roots").alias("b")).where("a != b").distinct()
     above = connected_components(ties, edges_per_task).withColumnRenamed("node", "a")
     joined = salted_join(nodes.select("node", "a"), above, "a", "left")

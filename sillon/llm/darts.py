@@ -1,4 +1,4 @@
-"""Weighted shingle sets and their DartMinHash signatures (Christiani, 2020). Runs inside tasks.
+"""DartMinHash signatures of weighted sets (Christiani, 2020). Runs inside tasks.
 
 Every element owns a plane of weight by rank, strewn with darts by a Poisson process that hashing
 makes the same for all sets. A set is hit by the darts that lie under its weight for their element.
@@ -10,56 +10,16 @@ hashes for ``n`` elements, where classic MinHash needs ``n * k``.
 """
 
 import math
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 
-from sillon.llm.arrays import expand, lowered_words, offsets_of, run_starts, scramble
+from sillon.llm.arrays import GOLDEN_STEP, expand, scramble
+from sillon.llm.shingles import WeightedSets
 
-# 2^64 over the golden ratio: steps by it visit all seeds evenly.
-_STEP = np.uint64(0x9E3779B97F4A7C15)
 # The number of darts in a unit area, by the top 16 bits of its hash.
 _POISSON = np.searchsorted(np.cumsum([2**16 / math.e / math.factorial(n) for n in range(12)]), np.arange(2**16) + 0.5)
 
 
-class WeightedSets(NamedTuple):
-    """Non-empty sets end to end, each sorted by element."""
-
-    elements: np.ndarray
-    weights: np.ndarray
-    offsets: np.ndarray
-
-
-def shingle_counts(texts: pa.Array, width: int) -> WeightedSets:
-    """Each text's shingles, weighted by how often they occur. A shorter text, even empty, is one shingle."""
-    words = lowered_words(texts)
-    hashes = np.append(words.hashes[words.codes], np.uint64(0))
-    counts = np.maximum(np.diff(words.offsets) - width + 1, 1)
-    text, place = expand(counts)
-    first, end = words.offsets[text] + place, words.offsets[text + 1]
-    shingles = np.zeros(len(text), np.uint64)
-    for step in range(width):
-        shingles = shingles * _STEP + hashes[np.where(first + step < end, first + step, -1)]
-
-    offsets = offsets_of(counts)
-    for own in np.split(shingles, offsets[1:-1]):
-        own.sort()
-    fresh = run_starts(shingles)
-    fresh[offsets[:-1]] = True
-    starts = np.flatnonzero(fresh)
-    return WeightedSets(shingles[starts], np.diff(starts, append=len(shingles)), np.searchsorted(starts, offsets))
-
-
-def similarity(sets: WeightedSets, left: int, right: int) -> float:
-    """The exact weighted Jaccard similarity of two of the sets."""
-    ours, theirs = (slice(*sets.offsets[which : which + 2]) for which in (left, right))
-    at = np.searchsorted(sets.elements[theirs][:-1], sets.elements[ours])
-    both = sets.elements[theirs][at] == sets.elements[ours]
-    shared = np.minimum(sets.weights[ours], sets.weights[theirs][at]) @ both
-    return shared / (sets.weights[ours].sum() + sets.weights[theirs].sum() - shared)
-
-
 def signatures(sets: WeightedSets, size: int) -> np.ndarray:
     """A row of ``size`` 64-bit hashes per set. Weights may be any positive numbers."""
     earliest = np.full((len(sets.offsets) - 1, size), np.inf)
@@ -89,9 +49,9 @@ def _throw(elements: np.ndarray, weights: np.ndarray, limits: np.ndarray) -> tup
     covered, reach = (weights[element] + 1 - width) / width, limits[element] * width
 
     region, strip = expand(np.ceil(reach).astype(np.int64))
-    seeds = scramble(seeds[region] + strip.view(np.uint64) * _STEP)
+    seeds = scramble(seeds[region] + strip.view(np.uint64) * GOLDEN_STEP)
     area, dart = expand(_POISSON[(seeds >> 48).view(np.int64)])
-    along = scramble(seeds[area] + dart.view(np.uint64) * _STEP)
+    along = scramble(seeds[area] + dart.view(np.uint64) * GOLDEN_STEP)
     region, height = region[area], strip[area] + (along >> 11).view(np.int64) * 2.0**-53
 
     across = scramble(along)

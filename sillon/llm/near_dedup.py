@@ -7,56 +7,48 @@ similarity of at least the threshold. A class is a connected component of those
 2. Nodes that agree on a whole band of their signatures share a bucket.
 3. Each node is checked against the most central node of its buckets. That settles a group of near
    copies, however large, with one check per member.
-4. Where a bucket still holds several components, the nodes outside its largest one meet all others
-   in tiles of bounded size. Pairs whose signatures are near enough are checked too. Nothing is capped.
+4. Where a bucket still holds several components, the nodes outside its largest one must meet all its
+   others. Nodes of one centre travel in blocks of bounded size, and a task compares two blocks and
+   gives only the links that connect something new. Nothing is capped, and no pair is ever a row.
 
 A text shorter than a shingle is one shingle, so null and blank texts form one class. Rows that
 share an id are one document. Rows without an id take no part: they have no class and are kept.
 """
 
-import math
-import operator
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sillon.llm import darts
+from sillon.llm import darts, shingles
 from sillon.llm.arrays import cut_bytes, scramble, text_blocks
 from sillon.llm.components import connected_components
 from sillon.llm.expressions import ids_and_bytes
 from sillon.llm.scratch import stored
 from sillon.operators.joins import salted_join
 
-# Small enough for a block's darts to stay in the processor's cache.
-BLOCK_BYTES = 1 << 18
-# Bits of each coordinate that are kept for comparing whole signatures.
-SKETCH_BITS = 8
+# So much text is signed at once, which keeps its darts in the processor's cache.
+CACHE_BYTES = 1 << 18
+# What a node costs in a block beside its text, since the work there grows with the pairs of nodes.
+NODE_BYTES = 1024
 
 
 @dataclass(frozen=True)
 class NearSettings:
     """What counts as near, and how it is searched for.
 
-    With these values, a pair just at the threshold shares no bucket, or has its sketches too far
-    apart, about once in ten thousand times. At a similarity of 0.85 it is under once in a million.
+    With these values, a pair just at the threshold shares no bucket once in twenty thousand times,
+    and one with a similarity of 0.85 once in two million.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    signature_size: int = 128
+    bands: int = 25
     band_size: int = 5
-    tile_nodes: int = 512
-
-    @property
-    def most_mismatches(self) -> int:
-        """Four standard deviations more coordinates than differ on average at the threshold."""
-        expected = self.signature_size * (1 - self.threshold)
-        return int(expected + 4 * math.sqrt(expected * self.threshold))
+    block_bytes: int = 3 << 20
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:
@@ -82,41 +74,30 @@ def _duplicates(docs: DataFrame, settings: NearSettings) -> DataFrame:
 
     members = stored(_bucket_members(nodes), "members")
     involved = stored(texts.withColumnRenamed("doc_id", "node").join(members, "node", "left_semi"), "texts")
-    stars = stored(_verified(_star_pairs(members), involved, settings), "links")
-    others = _pairs_across_components(members, connected_components(stars), nodes, settings)
+    centres = stored(_centres(members), "centres")
+    stars = stored(_links_to_centres(centres, involved, settings), "links")
+    others = _links_across_components(members, connected_components(stars), centres, involved, settings)
 
     shared = sets.where("count > 1")
     copies = salted_join(signed.select("doc_id", "digest"), shared, "digest", key_counts=shared)
-    links = stars.union(_verified(others, involved, settings)).union(copies.select("doc_id", "node"))
+    links = stars.union(others).union(copies.select("doc_id", "node"))
     return connected_components(links).where("node != component").toDF("doc_id", "class_id")
 
 
 def _sign(texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """Each text's 128-bit ``digest`` of its shingles, its ``buckets``, and its ``sketch`` in bit planes."""
-    n_bands = settings.signature_size // settings.band_size
-
-    def as_lists(rows: np.ndarray) -> pa.ListArray:
-        return pa.ListArray.from_arrays(np.arange(len(rows) + 1) * rows[0].size, rows.ravel().view(np.int64))
+    """Each text's 128-bit ``digest`` of its shingles, and the ``buckets`` of its bands."""
 
     def sign_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            sets = darts.shingle_counts(block["text"], settings.shingle_words)
+        for block in text_blocks(batches, CACHE_BYTES):
+            sets, rows = shingles.shingle_counts(block["text"], settings.shingle_words), np.arange(len(block) + 1)
             marks = scramble(scramble(sets.elements) + sets.weights.view(np.uint64))
             digests = np.add.reduceat(np.column_stack((marks, scramble(marks))), sets.offsets[:-1])
-            signatures = darts.signatures(sets, settings.signature_size)
-            bands = signatures[:, : n_bands * settings.band_size].reshape(len(block), n_bands, -1)
-            padded = np.pad(signatures.astype(np.uint8), ((0, 0), (0, -settings.signature_size % 64)))
-            planes = np.packbits(np.unpackbits(padded[:, None], axis=1), axis=2)
-            yield pa.record_batch(
-                {
-                    "doc_id": block["doc_id"],
-                    "digest": cut_bytes(digests, np.arange(len(block) + 1) * 16),
-                    "buckets": as_lists(bands.sum(axis=2)),
-                    "sketch": as_lists(planes.view(np.uint64)),
-                }
-            )
-
-    return texts.mapInArrow(sign_batches, "doc_id LONG, digest BINARY, buckets ARRAY<LONG>, sketch ARRAY<LONG>")
+            bands = darts.signatures(sets, settings.bands * settings.band_size).reshape(-1, settings.band_size)
+            buckets = pa.ListArray.from_arrays(rows * settings.bands, bands.sum(axis=1).view(np.int64))
+            digest = cut_bytes(digests, rows * 16)
+            yield pa.record_batch({"doc_id": block["doc_id"], "digest": digest, "buckets": buckets})
+
+    return texts.mapInArrow(sign_batches, "doc_id LONG, digest BINARY, buckets ARRAY<LONG>")
 
 
 def _bucket_members(nodes: DataFrame) -> DataFrame:
@@ -126,67 +107,68 @@ def _bucket_members(nodes: DataFrame) -> DataFrame:
     return salted_join(placed, shared, "bucket", key_counts=shared)
 
 
-def _star_pairs(members: DataFrame) -> DataFrame:
-    """Pair each node with the one, among those that it meets, whose buckets are fullest."""
-    centrality = F.struct(F.sum("count").over(Window.partitionBy("node")), (-F.col("node")).alias("negated"))
-    centres = members.withColumn("centre", centrality).groupBy("bucket").agg(F.max("centre").alias("centre"))
-    best = salted_join(members, centres, "bucket").groupBy("node").agg(F.max("centre").alias("centre"))
-    return best.select(F.col("node").alias("a"), (-F.col("centre.negated")).alias("b")).where("a != b")
+def _centres(members: DataFrame) -> DataFrame:
+    """The ``centre`` of each ``node``: of all the nodes in its buckets, the one whose buckets are fullest."""
+    centrality = F.struct((-F.sum("count").over(Window.partitionBy("node"))).alias("rank"), "node")
+    leaders = members.withColumn("centre", centrality).groupBy("bucket").agg(F.min("centre").alias("centre"))
+    return salted_join(members, leaders, "bucket").groupBy("node").agg(F.min("centre")["node"].alias("centre"))
+
+
+def _links_to_centres(centres: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """The nodes ``a`` whose whole text is near enough to that of their centre ``b``."""
+
+    def verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, CACHE_BYTES):
+            sets = shingles.shingle_counts(pa.concat_arrays([block["text"], block["other"]]), settings.shingle_words)
+            alike = [shingles.similarity(sets, row, row + len(block)) for row in range(len(block))]
+            yield block.select(["node", "centre"]).filter(np.array(alike) >= settings.threshold)
+
+    pairs = centres.where("node != centre")
+    sizes = pairs.groupBy("centre").count()
+    with_texts = salted_join(pairs.join(texts, "node"), texts.toDF("centre", "other"), "centre", key_counts=sizes)
+    return with_texts.mapInArrow(verify_batches, "node LONG, centre LONG").toDF("a", "b")
 
 
-def _pairs_across_components(
-    members: DataFrame, components: DataFrame, nodes: DataFrame, settings: NearSettings
+def _links_across_components(
+    members: DataFrame, components: DataFrame, centres: DataFrame, texts: DataFrame, settings: NearSettings
 ) -> DataFrame:
-    """Every pair that shares a bucket, is not yet connected, and has sketches near enough."""
-    labelled = members.join(components, "node", "left")
-    labelled = stored(labelled.select("bucket", "node", F.coalesce("component", "node").alias("component")), "labels")
+    """Links between the components that share a bucket and have two texts near enough."""
+
+    def link_blocks(nodes: pa.Table) -> pa.Table:
+        sets = shingles.shingle_counts(nodes["text"].combine_chunks(), settings.shingle_words)
+        links = list(shingles.spanning_links(sets, nodes["component"].to_numpy(), settings.threshold))
+        return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+    placed = _blocks(centres, texts, settings).join(components, "node", "left")
+    placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "blocks")
+    meetings = _meetings(stored(members.drop("count").join(placed, "node"), "members"))
+    return meetings.join(texts, "node").groupBy("low", "high").applyInArrow(link_blocks, "a LONG, b LONG")
+
+
+def _blocks(centres: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """The ``block`` of each ``node``. Those of a centre are dealt into as many as their texts need."""
+    sized = centres.join(texts.select("node", (F.length("text") + NODE_BYTES).alias("size")), "node")
+    lanes = sized.groupBy("centre").agg(F.ceil(F.sum("size") / settings.block_bytes).alias("lanes"))
+    block = F.xxhash64("centre", F.pmod(F.xxhash64("node"), "lanes"))
+    return salted_join(centres, lanes, "centre").select("node", block.alias("block"))
+
+
+def _meetings(members: DataFrame) -> DataFrame:
+    """Each ``node`` once for every pair of blocks, ``low`` and ``high``, in which it has someone to meet."""
     divided = stored(
-        labelled.groupBy("bucket", "component")
+        members.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"))
         .groupBy("bucket")
-        .agg(F.sum("n").alias("count"), (F.sum("n") - F.max("n")).alias("strays"), F.max_by("component", "n").alias("main"))
-        .where("strays > 0"),
+        .agg(F.sum("n").alias("count"), F.max(F.struct("n", "component")).alias("largest"))
+        .where("largest.n < count"),
         "buckets",
     )
-    entrants = salted_join(labelled, divided, "bucket", key_counts=divided).join(nodes.select("node", "sketch"), "node")
-    entrants = stored(entrants, "entrants")
-
-    def tiles(size: str) -> tuple[Column, Column]:
-        """Along one side of a bucket's grid: a node's own place, and every place."""
-        places = F.ceil(F.col(size) / settings.tile_nodes)
-        return F.pmod(F.xxhash64("node"), places), F.explode(F.sequence(F.lit(0), places - 1))
-
-    (own_row, every_row), (own_column, every_column) = tiles("strays"), tiles("count")
-    strays = entrants.where("component != main").select("*", own_row.alias("y"), every_column.alias("x"))
-    partners = entrants.select("*", every_row.alias("y"), own_column.alias("x"))
-    apart = F.expr("r.component = r.main OR l.component < r.component")
+    entrants = salted_join(members, divided, "bucket", key_counts=divided)
+    entrants = stored(entrants.select(*members.columns, F.expr("component != largest.component AS stray")), "entrants")
+    present = entrants.groupBy("bucket", F.col("block").alias("other")).agg(F.bool_or("stray").alias("other_stray"))
     return (
-        strays.alias("l")
-        .join(partners.alias("r"), ["bucket", "y", "x"])
-        .where(apart & (_mismatches(F.col("l.sketch"), F.col("r.sketch"), settings) <= settings.most_mismatches))
-        .select(F.least("l.node", "r.node").alias("a"), F.greatest("l.node", "r.node").alias("b"))
+        salted_join(entrants, present, "bucket", key_counts=divided)
+        .where("stray OR other_stray")
+        .select("node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .distinct()
     )
-
-
-def _mismatches(left: Column, right: Column, settings: NearSettings) -> Column:
-    """The number of coordinates in which any plane of two sketches differs."""
-    per_plane = math.ceil(settings.signature_size / 64)
-    differences = [left[at].bitwiseXOR(right[at]) for at in range(SKETCH_BITS * per_plane)]
-    counts = (F.bit_count(reduce(lambda a, b: a.bitwiseOR(b), differences[at::per_plane])) for at in range(per_plane))
-    return reduce(operator.add, counts)
-
-
-def _verified(pairs: DataFrame, texts: DataFrame, settings: NearSettings) -> DataFrame:
-    """The pairs of nodes ``a`` and ``b`` whose whole texts reach the threshold."""
-
-    def verify_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            sets = darts.shingle_counts(pa.concat_arrays([block["text"], block["other"]]), settings.shingle_words)
-            alike = [darts.similarity(sets, row, row + len(block)) for row in range(len(block))]
-            yield block.select(["a", "b"]).filter(np.array(alike) >= settings.threshold)
-
-    pairs = stored(pairs, "pairs")
-    with_texts = salted_join(pairs, texts.toDF("a", "text"), "a")
-    with_texts = salted_join(with_texts, texts.toDF("b", "other"), "b", key_counts=pairs.groupBy("b").count())
-    return with_texts.mapInArrow(verify_batches, "a LONG, b LONG")

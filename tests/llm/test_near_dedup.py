@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sillon.llm import darts
+from sillon.llm import darts, shingles
 from sillon.llm.components import connected_components
 from sillon.llm.near_dedup import NearSettings, drop_near_duplicates, near_duplicate_classes
 from sillon.operators import joins
@@ -49,11 +49,11 @@ def test_coordinates_agree_as_often_as_the_weighted_similarity(scale):
     rng = np.random.default_rng(0)
     left, right = rng.exponential(scale, (2, 40)) + [[0], [scale / 2]]
     elements = np.concatenate((np.arange(40), np.arange(5, 45))).astype(np.uint64)
-    sets = darts.WeightedSets(elements, np.concatenate((left, right)), np.array([0, 40, 80]))
+    sets = shingles.WeightedSets(elements, np.concatenate((left, right)), np.array([0, 40, 80]))
     shared = np.minimum(left[5:], right[:-5]).sum()
-    assert darts.similarity(sets, 0, 1) == pytest.approx(shared / (left.sum() + right.sum() - shared))
+    assert shingles.similarity(sets, 0, 1) == pytest.approx(shared / (left.sum() + right.sum() - shared))
     ours, theirs = darts.signatures(sets, 8192)
-    assert (ours == theirs).mean() == pytest.approx(darts.similarity(sets, 0, 1), abs=0.02)
+    assert (ours == theirs).mean() == pytest.approx(shingles.similarity(sets, 0, 1), abs=0.02)
 
 
 def test_components_across_many_tasks(spark):
@@ -78,7 +78,7 @@ def test_classes_match_all_pairs(spark, monkeypatch):
     rows = [*odd_rows(), *enumerate(texts, 100)]
 
     label = brute_force(rows)
-    found = near_duplicate_classes(documents(spark, rows), NearSettings(tile_nodes=16)).collect()
+    found = near_duplicate_classes(documents(spark, rows), NearSettings(block_bytes=32_000)).collect()
     assert Counter(map(tuple, found)) == Counter((i, label.get(i), label.get(i) == i) for i, _ in rows)
 
 
