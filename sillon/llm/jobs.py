@@ -102,7 +102,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_documents(spark, data_dir)
     planned = mixing.plan_mix(docs, mixing.cycle_weights(docs, SOURCE_WEIGHTS))
     taken = F.col("size") * F.col("copies")
-    return planned.select("row.doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
+    return planned.select("doc_id", "size", "source_size", "target", taken.alias("taken"), "copies")
 
 
 def bpe_tokens(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

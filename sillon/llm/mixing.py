@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sillon.llm.expressions import whole_text, words
-from sillon.llm.ranges import bytes_key, number_key, with_ranges
+from sillon.llm.ranges import bytes_key, number_key, shuffle_partitions, with_ranges
 from sillon.operators.ordering import with_rank
 from sillon.runtime import materialize
 
@@ -40,43 +40,52 @@ def cycle_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def plan_mix(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """Each input ``row`` as a struct, with its ``size`` and ``copies``, and its source's
-    ``source_size`` and ``target``. ``weights`` has a ``source`` and a ``weight``; repeats add up.
+    """Per input row: ``doc_id``, ``size`` and ``copies``, and its source's ``source_size`` and ``target``.
+
+    ``weights`` has a ``source`` and a ``weight``; repeats add up. No text is shuffled.
     """
+    return _with_copies(docs, weights, settings, "row.doc_id").withColumnRenamed("carried", "doc_id")
+
+
+def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
+    """The mix itself: every input row, with all its columns whatever their names, once per copy."""
+    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
+    return _with_copies(docs, weights, settings, "row").select("carried", repeats).select("carried.*")
+
+
+def _with_copies(docs: DataFrame, weights: DataFrame, settings: MixSettings, carried: str) -> DataFrame:
     source = bytes_key(F.col("source"))
     key = F.concat(*map(number_key, (F.xxhash64(source), F.size(words(whole_text())), F.col("doc_id"))))
     lined_up = with_ranges(docs, key).select(
-        "row",
+        F.col(carried).alias("carried"),
         "key",
         "range_no",
         bytes_key(F.col("row.source")).alias("source_key"),
-        # The size is read back from the key, which spares a second pass over the text.
+        # The size is read back from the key, which spares counting the words twice.
         F.conv(F.substring("key", 25, 8), 16, 10).cast("long").alias("size"),
     )
 
-    # A stretch is the part of one source within one range, so a huge source has many.
-    stretch = ["source_key", "range_no"]
+    # A stretch is the part of one source within one range, so a huge source has many. Each gets a
+    # heading row, without a key, that tells its documents where in the source they stand.
+    stretch = ["range_no", "source_key"]
     stretches = materialize(lined_up.groupBy(stretch).agg(F.count("*").alias("n"), F.sum("size").alias("size")))
     earlier = F.sum("n").over(Window.partitionBy("source_key").orderBy("range_no")) - F.col("n")
-    starts = stretches.join(_targets(stretches, weights, settings), "source_key").select(
-        *stretch, "source_size", "target", earlier.alias("n_earlier")
+    headings = stretches.join(_targets(stretches, weights, settings), "source_key").select(
+        *stretch, F.struct("source_size", "target", earlier.alias("n_earlier")).alias("heading")
+    )
+    in_stretch = Window.partitionBy(stretch).orderBy("key").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = (
+        lined_up.unionByName(headings, allowMissingColumns=True)
+        .repartitionById(shuffle_partitions(docs.sparkSession), "range_no")
+        .withColumns({"heading": F.first("heading").over(in_stretch), "place": F.count("key").over(in_stretch)})
+        .where("place > 0")
+        .select("carried", "size", "source_key", "heading.*", "place")
     )
 
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    rate, place = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0)), F.col("n_earlier") + F.col("place")
     offset = F.pmod(F.xxhash64(F.lit(settings.seed), "source_key"), F.lit(2**16)) / 2**16
-    place = F.col("place")
     copies = F.floor(offset + rate * place) - F.floor(offset + rate * (place - 1))
-    return (
-        lined_up.join(starts.hint("shuffle_hash"), stretch)
-        .withColumn("place", F.col("n_earlier") + F.row_number().over(Window.partitionBy(stretch).orderBy("key")))
-        .select("row", "size", "source_size", "target", copies.alias("copies"))
-    )
-
-
-def mix_sources(docs: DataFrame, weights: DataFrame, settings: MixSettings = MixSettings()) -> DataFrame:
-    """The mix itself: every input row, with all its columns whatever their names, once per copy."""
-    repeats = F.explode(F.array_repeat(F.lit(True), F.col("copies").cast("int")))
-    return plan_mix(docs, weights, settings).select("row", repeats).select("row.*")
+    return placed.select("carried", "size", "source_size", "target", copies.alias("copies"))
 
 
 def _targets(stretches: DataFrame, weights: DataFrame, settings: MixSettings) -> DataFrame:

@@ -12,22 +12,22 @@ SCHEMA = "doc_id LONG, text STRING, source STRING"
 
 
 def corpus():
-    names = ["hot", "hot", "hot", "Z", "é", "", None, "𝔞", "￿"]
+    names = ["hot", "hot", "hot", "Z", "é", "", None, "𝔞", "\uffff"]
     spread = [(100 + n, prose(n, 1 + n * 37 % 90), names[n % len(names)]) for n in range(900)]
     return [*spread, *((*row, "odd") for row in odd_rows()), (5000, None, "silent")]
 
 
 def test_weights_cycle_in_code_point_order_with_null_last(spark):
     weights = dict(cycle_weights(documents(spark, corpus(), SCHEMA), (3, 1, 2)).collect())
-    order = ["", "Z", "hot", "odd", "silent", "é", "￿", "𝔞", None]
+    order = ["", "Z", "hot", "odd", "silent", "é", "\uffff", "𝔞", None]
     assert [weights[name] for name in order] == [3, 1, 2] * 3
 
 
 def test_excess_is_shared_again_until_no_source_overflows(spark):
     sizes = {"a": 10, "b": 100, "c": 40, "d": 50, "e": 200}
     docs = documents(spark, [(n, "w " * size, name) for n, (name, size) in enumerate(sizes.items())], SCHEMA)
-    planned = plan_mix(docs, cycle_weights(docs, (3, 1, 2))).select("row.source", "target")
-    # Of 600 words, a, c and d fill up at once; b fills up on the 400 that b and e then share.
+    planned = plan_mix(docs, cycle_weights(docs, (3, 1, 2))).join(docs, "doc_id").select("source", "target")
+    # Of 600 words, a, c and d fill up at once; b just fills up on its half of the remaining 400.
     assert dict(planned.collect()) == {"a": 20, "b": 200, "c": 80, "d": 100, "e": 200}
 
 
@@ -42,10 +42,10 @@ def test_each_source_lands_within_one_document_of_its_target(spark):
     weights, settings = cycle_weights(docs, (3, 1, 2)), MixSettings(budget=0.6)
     planned = plan_mix(docs, weights, settings).collect()
     assert len(planned) == len(corpus())
-    sources = defaultdict(list)
+    sources, by_id = defaultdict(list), {row.doc_id: row for row in docs.collect()}
     for row in planned:
-        assert row.size == len((row.row.text or "").encode().split())
-        sources[row.row.source].append(row)
+        assert row.size == len((by_id[row.doc_id].text or "").encode().split())
+        sources[by_id[row.doc_id].source].append(row)
     assert sum(rows[0].target for rows in sources.values()) == pytest.approx(0.6 * sum(r.size for r in planned))
     for rows in sources.values():
         size, target = sum(row.size for row in rows), rows[0].target
@@ -57,7 +57,7 @@ def test_each_source_lands_within_one_document_of_its_target(spark):
 
     mixed = mix_sources(docs.repartition(5), weights, settings)
     assert mixed.dtypes == docs.dtypes
-    assert Counter(mixed.collect()) == Counter(row.row for row in planned for _ in range(row.copies))
+    assert Counter(mixed.collect()) == Counter(by_id[row.doc_id] for row in planned for _ in range(row.copies))
 
 
 def test_empty_table(spark):
