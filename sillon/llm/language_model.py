@@ -211,7 +211,8 @@ def _write_tries(texts: DataFrame, model: NgramModel) -> DataFrame:
         return pa.table({"shard": packs["shard"][:1], "spread": pa.ListArray.from_arrays([0, len(spread)], spread)})
 
     shards = texts.mapInArrow(count_ngrams, "shard INT, counted BINARY").repartitionById(model.n_shards, "shard")
-    return shards.groupBy("shard").applyInArrow(write_shard, "shard INT, spread ARRAY<STRUCT<word LONG, backoff DOUBLE>>")
+    schema = "shard INT, spread ARRAY<STRUCT<word LONG, backoff DOUBLE>>"
+    return shards.groupBy("shard").applyInArrow(write_shard, schema)
 
 
 def _pack(ngrams: np.ndarray) -> bytes:

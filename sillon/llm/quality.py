@@ -2,13 +2,12 @@
 
 One dictionary is built from good labelled text and one from bad. The difference between a text's
 two compressed sizes, over their sum, says which it resembles. A logistic curve, fitted on other
-labelled texts, turns that into a probability. Since the same difference means less for a text that
-is very short or that compresses to almost nothing, the curve also sees length and compression ratio.
+labelled texts, turns that into a probability. A text that mostly repeats itself hardly needs either
+dictionary, so the curve also sees by how much a text compresses better than good text usually does.
 """
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from math import log1p
 
 import pyarrow as pa
 import zstandard
@@ -17,13 +16,15 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sillon.llm.expressions import text_bytes
+from sillon.llm.expressions import bind, text_bytes
 from sillon.operators.ordering import first_rows
 from sillon.runtime import for_many_passes, materialize
 
 LEVEL = 3
-# Dictionaries learn from pieces of one size, so that no single long text sets their statistics.
+# Dictionaries learn from texts cut into pieces of one size. They are made of short snippets, so that
+# even a few texts contribute something of every kind and language.
 PIECE_BYTES = 1024
+SNIPPET_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -42,17 +43,18 @@ class QualitySettings:
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries and the calibration curve."""
+    """The two dictionaries, the median compression ratio of good text, and the calibration curve."""
 
     bad: bytes
     good: bytes
-    slopes: Sequence[float]
-    intercept: float
+    usual_ratio: float = 1.0
+    slopes: Sequence[float] = (0.0, 0.0)
+    intercept: float = 0.0
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Add, or replace, ``score``: the probability that the whole text is good.
 
-        A null text scores like the empty text, by its length alone.
+        A null text scores like the empty text, which resembles neither dictionary.
         """
         return docs.withColumn("score", self._probability())
 
@@ -61,7 +63,8 @@ class QualityModel:
         return docs.where(self._probability() >= threshold)
 
     def _probability(self) -> Column:
-        terms = F.zip_with(_evidence(self.bad, self.good), F.lit(list(self.slopes)), lambda x, slope: x * slope)
+        features = _features(_evidence(self.bad, self.good), self.usual_ratio)
+        terms = F.zip_with(features, F.lit(list(self.slopes)), lambda x, slope: x * slope)
         return 1 / (1 + F.exp(-F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)))
 
 
@@ -76,20 +79,22 @@ def fit_quality(docs: DataFrame, labels: DataFrame, settings: QualitySettings =
         _dictionary([bytes(row.excerpt) for row in sorted(excerpts) if row.quality == quality], settings)
         for quality in (0, 1)
     )
-    calibration = sample.where("excerpt IS NULL").select(
-        array_to_vector(_evidence(bad, good)).alias("features"), F.col("quality").alias("label")
-    )
+    calibration = sample.where("excerpt IS NULL").select(_evidence(bad, good).alias("evidence"), "quality", "weight")
     calibration = materialize(for_many_passes(calibration, 2 * settings.sample_rows, 100_000))
-    if calibration.select("label").distinct().count() < 2:
-        return QualityModel(bad, good, (0.0, 0.0, 0.0), 0.0)
-    curve = LogisticRegression(regParam=settings.penalty).fit(calibration)
-    return QualityModel(bad, good, tuple(map(float, curve.coefficients)), curve.intercept)
+    ratios = dict(calibration.groupBy("quality").agg(F.median("evidence.ratio")).collect())
+    if len(ratios) < 2:
+        return QualityModel(bad, good)
+    examples = calibration.withColumn("features", array_to_vector(_features(F.col("evidence"), ratios[1])))
+    curve = LogisticRegression(labelCol="quality", weightCol="weight", regParam=settings.penalty).fit(examples)
+    return QualityModel(bad, good, ratios[1], tuple(map(float, curve.coefficients)), curve.intercept)
 
 
 def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettings) -> DataFrame:
-    """The sampled texts, and the ``excerpt`` of those that build a dictionary."""
+    """The sampled texts, how many each stands for, and the ``excerpt`` of those that build a dictionary."""
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    present = known.join(docs.select("doc_id"), "doc_id", "left_semi")
+    present = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
+    class_sizes = dict(present.groupBy("quality").count().collect())
+    weights = F.lit([max(class_sizes.get(quality, 0) / settings.sample_rows, 1.0) for quality in (0, 1)])
     drawn = first_rows(present, ["quality"], "xxhash64(doc_id)", settings.sample_rows).drop("rank_no")
     # At most sample_rows ids per class are broadcast. Ranking again bounds the rows if ids repeat.
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(drawn), "doc_id")
@@ -98,22 +103,27 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettin
     builds = F.col("rank_no") % 2 == 1
     size = F.when(builds, F.length("text")).otherwise(0)
     room = settings.sample_bytes - F.sum(size).over(Window.partitionBy("quality").orderBy("rank_no")) + size
-    return ranked.withColumn("excerpt", F.when(builds & (room > 0), F.substring("text", 1, room.cast("int"))))
+    excerpt = F.when(builds & (room > 0), F.substring("text", 1, room.cast("int")))
+    return ranked.withColumns({"excerpt": excerpt, "weight": weights[F.col("quality").cast("int")]})
 
 
 def _dictionary(texts: Sequence[bytes], settings: QualitySettings) -> bytes:
     pieces = [text[at : at + PIECE_BYTES] for text in texts for at in range(0, len(text), PIECE_BYTES)]
     try:
-        return zstandard.train_dictionary(settings.dictionary_bytes, pieces, k=256, d=6, level=LEVEL).as_bytes()
+        return zstandard.train_dictionary(settings.dictionary_bytes, pieces, SNIPPET_BYTES, 6, level=LEVEL).as_bytes()
     except zstandard.ZstdError:
         # There is too little text to choose from, so all of it is the dictionary.
         return b"".join(pieces)
 
 
+def _features(evidence: Column, usual_ratio: float) -> Column:
+    return bind(evidence, lambda one: F.array(one.difference, F.greatest(usual_ratio - one.ratio, F.lit(0.0))))
+
+
 def _evidence(bad: bytes, good: bytes) -> Column:
-    """An array of the normalised size difference, the good dictionary's ratio and the log of the length."""
+    """The normalised ``difference`` of a text's two sizes, and its ``ratio`` under the good dictionary."""
 
-    @F.arrow_udf("array<double>")
+    @F.arrow_udf("difference DOUBLE, ratio DOUBLE")
     def compress(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         compressors = [
             zstandard.ZstdCompressor(
@@ -121,13 +131,14 @@ def _evidence(bad: bytes, good: bytes) -> Column:
             )
             for content in (bad, good)
         ]
+        kind = pa.struct({"difference": pa.float64(), "ratio": pa.float64()})
         frame_bytes = len(compressors[0].compress(b""))
 
-        def evidence(text: bytes) -> tuple[float, float, float]:
+        def evidence(text: bytes) -> tuple[float, float]:
             as_bad, as_good = (len(compressor.compress(text)) for compressor in compressors)
-            return (as_bad - as_good) / (as_bad + as_good), as_good / (len(text) + frame_bytes), log1p(len(text))
+            return (as_bad - as_good) / (as_bad + as_good), as_good / (len(text) + frame_bytes)
 
         for texts in batches:
-            yield pa.array([evidence(text.as_py()) for text in texts], pa.list_(pa.float64()))
+            yield pa.array([evidence(text.as_py()) for text in texts], kind)
 
     return compress(text_bytes())

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from sillon.runtime import new_folder
+from sillon.runtime import new_folder, setting
 
 FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -13,10 +13,7 @@ def stored(frame: DataFrame, purpose: str) -> DataFrame:
     Nothing needs the shuffles behind it again, so Spark is told to free their files at once.
     """
     spark = frame.sparkSession
-    path, before = new_folder(spark, purpose), spark.conf.get(FREE_SHUFFLE_FILES)
-    spark.conf.set(FREE_SHUFFLE_FILES, "true")
-    try:
+    path = new_folder(spark, purpose)
+    with setting(spark, FREE_SHUFFLE_FILES, "true"):
         frame.write.parquet(path, compression="zstd")
-    finally:
-        spark.conf.set(FREE_SHUFFLE_FILES, before)
     return spark.read.schema(frame.schema).parquet(path)

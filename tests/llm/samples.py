@@ -3,12 +3,9 @@
 import random
 from collections.abc import Iterable
 
-import duckdb
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tests.compare import assert_same
-
 SYLLABLES = "ba co di fu ga he ji ko lu ma né ño pü ra si to vu wa xe zo".split()
 
 ODD_TEXTS = [
@@ -17,8 +14,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "x",
     "Two words",
-    "naïve café 漢字かな 🙂👩‍🌾 é",
-    "no break space\u0085next line\x1c\x1f",
+    "naïve café 漢字かな 🙂👩\u200d🌾 e\u0301",
+    "no\u00a0break\u2003space\u0085next\u2028line\x1c\x1f",
     "nul\x00byte <|endoftext|> it's we'll 12345 ...\n\n",
     "a" * 3000,
     "ab " * 700,
@@ -53,11 +50,3 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     rows = list(enumerate([*ODD_TEXTS, prose(0, 60_000)]))
     twice = (50, prose(1, 150))
     return [*rows, twice, twice, (None, prose(2, 90)), (-(2**63), prose(3, 7)), (2**63 - 1, prose(4, 120))]
-
-
-def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
-    """The result is what DuckDB computes from the corpus tables in the folder."""
-    connection = duckdb.connect(config={"temp_directory": ""})
-    for name in ("documents", "pages"):
-        connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
-    assert_same(result.toArrow(), connection.sql(statement).to_arrow_table())

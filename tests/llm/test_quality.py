@@ -29,8 +29,8 @@ def test_job_is_accurate_and_calibrated_without_reading_held_out_labels(spark, m
     flipped = F.when(fold_of(5) == 0, 1 - F.col("quality")).otherwise(F.col("quality"))
     labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
     (tmp_path / "documents.parquet").symlink_to(f"{medium_dir}/documents.parquet")
-    again = jobs.quality_scores(spark, str(tmp_path))
-    assert dict(again.select("doc_id", "score").collect()) == pytest.approx(dict(scores.select("doc_id", "score").collect()))
+    again = jobs.quality_scores(spark, str(tmp_path)).select("doc_id", "score")
+    assert dict(again.collect()) == pytest.approx(dict(scores.select("doc_id", "score").collect()))
 
 
 def test_a_small_sample_scores_every_row_and_filters_whole_rows(spark):
@@ -47,6 +47,13 @@ def test_a_small_sample_scores_every_row_and_filters_whole_rows(spark):
     assert Counter(row.doc_id for row in kept.collect()) == Counter(row.doc_id for row in scored if row.score >= 0.5)
 
 
+def test_sampling_the_classes_alike_does_not_shift_the_score(spark):
+    docs = documents(spark, [(n, "the same text for all") for n in range(1000)])
+    labels = spark.createDataFrame([(n, int(n >= 100)) for n in range(1000)], LABELS)
+    model = fit_quality(docs, labels, QualitySettings(sample_rows=50))
+    assert model.score(docs).first().score == pytest.approx(0.9)
+
+
 @pytest.mark.parametrize("labels", [[], [(n, 1) for n in range(9)]], ids=["no labels", "one class"])
 def test_without_both_classes_every_text_scores_one_half(spark, labels):
     docs = documents(spark, odd_rows())

@@ -27,7 +27,9 @@ def expected_stream(rows, path, end_id):
     return [(row[0], start, len(ids), ids) for row, start, ids in zip(rows, starts, lists)]
 
 
-@pytest.mark.parametrize(("name", "end_id", "dtype"), [(jobs.TOKENIZER_FILE, 0, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")])
+@pytest.mark.parametrize(
+    ("name", "end_id", "dtype"), [(jobs.TOKENIZER_FILE, 0, "<u2"), ("word_bpe_49k.json", 70_000, "<u4")]
+)
 def test_files_hold_the_library_ids_in_document_order(spark, tmp_path, name, end_id, dtype):
     rows = [*enumerate(scrambled_texts(2000), 100), *odd_rows()][::-1]
     folder = tmp_path / "token files é"

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from sillon.llm import jobs, jobs_sql
 from sillon.llm.warc import page_id_in, read_warc, write_warc
 from sillon.llm.warc_records import read_records
-from tests.llm.samples import assert_matches_sql, documents, odd_rows
+from tests.compare import assert_matches_sql
+from tests.llm.samples import documents, odd_rows
 
 PAGES = "page_id LONG, url STRING, html STRING"
 
@@ -38,9 +39,8 @@ def test_pages_read_back_with_copies_as_revisits(spark, tmp_path, least):
         again = page_id not in (None, first) and len(payload) >= least
         expected[(page_id, "revisit", first, b"", None) if again else (page_id, "response", None, payload, None)] += 1
     headers = F.col("headers")
-    found = read_warc(spark, str(folder)).select(
-        page_id_in(headers["warc-record-id"]), headers["warc-type"], page_id_in(headers["warc-refers-to"]), "payload", "problem"
-    )
+    own, original = (page_id_in(headers[name]) for name in ("warc-record-id", "warc-refers-to"))
+    found = read_warc(spark, str(folder)).select(own, headers["warc-type"], original, "payload", "problem")
     assert Counter(map(tuple, found.collect())) == expected
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in folder.glob("*.gz"))
 
