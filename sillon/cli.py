@@ -3,6 +3,7 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -47,6 +48,7 @@ OPTIONS = {
     "models_dir": {"help": "folder of the model release to use"},
     "index_dir": {"help": "folder in which index_history stored the history to search"},
     "files_dir": {"help": "folder of raw CSV files"},
+    "tokenizer_dir": {"help": "folder of vocabulary files; by default that in TOKENIZER_DIR"},
     "request_ids": {"nargs": "+", "type": int, "help": "requests whose reports to fetch"},
     "k": {"type": int, "help": "number of nearest cases"},
     "counts": {"nargs": "+", "type": int, "help": "numbers of nearest cases to compare"},
@@ -66,7 +68,7 @@ OPTIONS = {
 MODEL_SIZES = ("tree_depth", "tree_bins", "forest_trees", "forest_depth", "forest_bins")
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """By name, the functions that need only a session and a folder and return a table."""
 
     def is_job(function: Callable[..., object]) -> bool:
@@ -76,17 +78,17 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
 
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and is_job(function)
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType]) -> argparse.ArgumentParser:
     """A parser whose commands and options mirror the jobs and their parameters."""
-    parser = argparse.ArgumentParser("sillon", description="Harvest prediction on Apache Spark.")
+    parser = argparse.ArgumentParser("sillon", description="Runs one job on Apache Spark.")
     commands = parser.add_subparsers(metavar="JOB", required=True)
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(
             name,
@@ -107,9 +109,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
     """Run one job, and save or print its result."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, folder, save = options.pop("job"), options.pop("folder"), options.pop("save", None)
     if sizes := {size: options.pop(size) for size in MODEL_SIZES if size in options}:
         options["settings"] = TrainingSettings(**sizes)

@@ -11,7 +11,6 @@ from contextlib import contextmanager
 from typing import Any
 from urllib.parse import urlparse
 
-import pyarrow as pa
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,11 +54,18 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 
 def precompute(frame: DataFrame) -> DataFrame:
-    """Evaluate a summary now: into memory if it proves small, else into a checkpoint."""
-    head = frame.limit(SMALL_ROWS + 1).toArrow()
-    if not _is_small(head):
+    """Evaluate a summary now: into memory if it proves small, else into a checkpoint.
+
+    Rows and bytes are measured on an executor, and a frame that is too large sends a single row.
+    """
+    head = frame.limit(SMALL_ROWS + 1).coalesce(1)
+    head = head.select(F.struct("*").alias("row"), F.spark_partition_id().alias("task"))
+    rows, size = (f"{total} OVER (PARTITION BY task)" for total in ("count(*)", "sum(octet_length(string(row)))"))
+    measured = head.selectExpr("row", f"{rows} <= {SMALL_ROWS} AND {size} <= {SMALL_BYTES} AS _small")
+    fetched = measured.where("_small OR monotonically_increasing_id() = 0").select("_small", "row.*").toArrow()
+    if len(fetched) and not fetched["_small"][0].as_py():
         return materialize(frame)
-    return frame.sparkSession.createDataFrame(head, frame.schema)
+    return frame.sparkSession.createDataFrame(fetched.drop_columns("_small"), frame.schema)
 
 
 def broadcast_if_small(precomputed: DataFrame) -> DataFrame:
@@ -111,7 +117,3 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
 
 def _on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.partition("[")[0] == "local"
-
-
-def _is_small(table: pa.Table) -> bool:
-    return table.num_rows <= SMALL_ROWS and table.nbytes <= SMALL_BYTES

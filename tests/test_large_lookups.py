@@ -39,6 +39,14 @@ def test_results_do_not_depend_on_broadcasting(without_broadcasts, awkward_dir,
     assert_matches_sql(job(without_broadcasts, awkward_dir), awkward_dir, STATEMENTS[job])
 
 
+@pytest.mark.parametrize(("n_rows", "width", "small"), [(0, 1, True), (9, 9, True), (11, 1, False), (2, 999, False)])
+def test_a_summary_is_fetched_only_if_both_its_rows_and_its_bytes_are_few(spark, monkeypatch, n_rows, width, small):
+    monkeypatch.setattr(runtime, "SMALL_ROWS", 10)
+    monkeypatch.setattr(runtime, "SMALL_BYTES", 1000)
+    summary = runtime.precompute(spark.range(n_rows).selectExpr("id", f"repeat('x', {width}) AS text"))
+    assert (summary.isLocal(), summary.count()) == (small, n_rows)
+
+
 @pytest.mark.parametrize("crowded_key", ["7", "NULL"])
 def test_salting_spreads_a_key_that_holds_half_of_the_rows(without_broadcasts, crowded_key):
     without_broadcasts.conf.set("spark.sql.adaptive.enabled", False)
