@@ -17,8 +17,8 @@ from sillon.llm import (
     warc,
 )
 from sillon.llm.expressions import fold_of
+from sillon.llm.tables import read_documents, read_labels, read_pages
 from sillon.runtime import new_folder
-from sillon.sources.tables import table_path
 
 QUALITY_FOLDS, QUALITY_HELD_OUT, QUALITY_THRESHOLD = 5, 0, 0.3
 LANGUAGE_FOLDS, LANGUAGE_HELD_OUT = 7, 2
@@ -27,14 +27,9 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 TOKENIZER_FILE, END_ID = "byte_bpe_50k.json", 0
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus, with whatever columns it has beside ``doc_id``, ``text`` and ``source``."""
-    return spark.read.parquet(table_path(data_dir, "documents"))
-
-
 def quality_model(docs: DataFrame, data_dir: str) -> quality.QualityModel:
     """Fit the quality classifier on the folder's labels, leaving out those of the held-out fold."""
-    labels = docs.sparkSession.read.parquet(table_path(data_dir, "labels"))
+    labels = read_labels(docs.sparkSession, data_dir)
     return quality.fit_quality(docs, labels.where(fold_of(QUALITY_FOLDS) != QUALITY_HELD_OUT))
 
 
@@ -127,7 +122,7 @@ def page_archive(spark: SparkSession, data_dir: str, output_dir: str | None = No
     A record that does not read back intact fails the job.
     """
     folder = output_dir or new_folder(spark, "archive")
-    warc.write_warc(spark.read.parquet(table_path(data_dir, "pages")), folder)
+    warc.write_warc(read_pages(spark, data_dir), folder)
     headers = F.col("headers")
     intact = F.assert_true(F.isnull("problem"), F.concat_ws(" ", "problem", F.lit("in"), "file")).isNull()
     return warc.read_warc(spark, folder).where(intact).select(
