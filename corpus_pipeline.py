@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sillon.llm import exact_dedup, jobs, mixing, near_dedup
 from sillon.llm.scratch import stored
+from sillon.llm.tables import read_documents
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,7 +48,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents. Each hands over through Parquet in the shared folder."""
-    docs = jobs.read_documents(spark, sf_dir)
+    docs = read_documents(spark, sf_dir)
     for name, stage in STAGES:
         docs = stored(stage(spark, docs, sf_dir), name)
     return docs
