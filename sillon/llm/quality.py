@@ -25,6 +25,8 @@ LEVEL = 3
 # even a few texts contribute something of every kind and language.
 PIECE_BYTES = 1024
 SNIPPET_BYTES = 64
+# A text is compared frame by frame. Given more at once, zstandard adapts to it and the dictionary fades.
+FRAME_BYTES = 512
 
 
 @dataclass(frozen=True)
@@ -94,8 +96,11 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettin
     known = labels.where("quality IN (0, 1)").groupBy("doc_id").agg(F.min("quality").alias("quality"))
     present = materialize(known.join(docs.select("doc_id"), "doc_id", "left_semi"))
     class_sizes = dict(present.groupBy("quality").count().collect())
-    weights = F.lit([max(class_sizes.get(quality, 0) / settings.sample_rows, 1.0) for quality in (0, 1)])
-    drawn = first_rows(present, ["quality"], "xxhash64(doc_id)", settings.sample_rows).drop("rank_no")
+    weights = [max(class_sizes.get(quality, 0) / settings.sample_rows, 1.0) for quality in (0, 1)]
+    weight = F.lit(weights)[F.col("quality").cast("int")]
+    # Only the ids whose hash is low enough to stand a chance are ranked: twice as many as are drawn.
+    hopeful = present.where((F.xxhash64("doc_id") / 2.0**64 + 0.5) * weight <= 2)
+    drawn = first_rows(hopeful, ["quality"], "xxhash64(doc_id)", settings.sample_rows).drop("rank_no")
     # At most sample_rows ids per class are broadcast. Ranking again bounds the rows if ids repeat.
     texts = docs.select("doc_id", text_bytes().alias("text")).join(F.broadcast(drawn), "doc_id")
     ranked = first_rows(texts, ["quality"], "xxhash64(doc_id), text", settings.sample_rows)
@@ -104,7 +109,7 @@ def _labelled_sample(docs: DataFrame, labels: DataFrame, settings: QualitySettin
     size = F.when(builds, F.length("text")).otherwise(0)
     room = settings.sample_bytes - F.sum(size).over(Window.partitionBy("quality").orderBy("rank_no")) + size
     excerpt = F.when(builds & (room > 0), F.substring("text", 1, room.cast("int")))
-    return ranked.withColumns({"excerpt": excerpt, "weight": weights[F.col("quality").cast("int")]})
+    return ranked.withColumns({"excerpt": excerpt, "weight": weight})
 
 
 def _dictionary(texts: Sequence[bytes], settings: QualitySettings) -> bytes:
@@ -132,11 +137,14 @@ def _evidence(bad: bytes, good: bytes) -> Column:
             for content in (bad, good)
         ]
         kind = pa.struct({"difference": pa.float64(), "ratio": pa.float64()})
-        frame_bytes = len(compressors[0].compress(b""))
+        overhead = len(compressors[0].compress(b""))
 
         def evidence(text: bytes) -> tuple[float, float]:
-            as_bad, as_good = (len(compressor.compress(text)) for compressor in compressors)
-            return (as_bad - as_good) / (as_bad + as_good), as_good / (len(text) + frame_bytes)
+            frames = [text[at : at + FRAME_BYTES] for at in range(0, len(text), FRAME_BYTES)]
+            as_bad, as_good = (sum(map(len, map(compressor.compress, frames))) for compressor in compressors)
+            # One more frame in the divisor keeps a few bytes from deciding the fate of a short text.
+            difference = (as_bad - as_good) / (as_bad + as_good + FRAME_BYTES)
+            return difference, len(compressors[1].compress(text)) / (len(text) + overhead)
 
         for texts in batches:
             yield pa.array([evidence(text.as_py()) for text in texts], kind)
