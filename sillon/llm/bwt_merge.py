@@ -19,8 +19,8 @@ SHARDS = 8
 # Symbols: 0 ends a shard, 1 ends a text, and a byte is its value plus 2.
 _SYMBOL_BITS = 9
 _SYMBOLS_PER_KEY = 7
-# Bytes by which one pass refines the interleave.
-_STRIDE = 4
+# One pass refines the interleave by up to 2 ** _DOUBLINGS bytes, read as a single symbol.
+_DOUBLINGS = 4
 
 
 class Transform(NamedTuple):
@@ -60,17 +60,16 @@ def common_prefix_intervals(
     those bytes in common with another, and the number of each one's interval.
     """
     bases = offsets_of([len(shard.symbols) for shard in shards])
-    before = (np.concatenate([shard.symbols for shard in shards]) - 2).astype(np.uint8)
+    before = (np.concatenate([shard.symbols for shard in shards]) - 2).astype(np.uint8).astype(np.uint32)
     longer = np.empty(bases[-1], np.int32)
     for base, shard in zip(bases, shards):
         longer[base + np.argsort(shard.symbols, kind="stable")] = np.arange(base, base + len(shard.symbols))
-    stride_before, stride_longer = before.astype(np.uint32), longer
-    for width in (8, 16):
-        stride_before = stride_before[stride_longer] << width | stride_before
-        stride_longer = stride_longer[stride_longer]
+    strides = [(before, longer)]
+    for _ in range(_DOUBLINGS):
+        strides.append(_doubled(*strides[-1]))
+    passes = [strides[-1]] * (length >> _DOUBLINGS) + [strides[bit] for bit in range(_DOUBLINGS) if length >> bit & 1]
 
     intervals = np.zeros(len(rows), np.int32)
-    passes = [(stride_before, stride_longer)] * (length // _STRIDE) + [(before, longer)] * (length % _STRIDE)
     for symbols, step_back in passes:
         # The old place in the low half makes a plain sort stable.
         keys = np.empty((len(rows), 2), "<u4")
@@ -84,6 +83,15 @@ def common_prefix_intervals(
     return rows, intervals
 
 
+def _doubled(symbols: np.ndarray, step_back: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The same transform over pairs of symbols. Pairs too wide for 32 bits are numbered in order."""
+    bits = int(symbols.max()).bit_length()
+    pairs = symbols.take(step_back).astype(np.uint64) << bits | symbols
+    if bits > 16:
+        _, pairs = np.unique(pairs, return_inverse=True)
+    return pairs.astype(np.uint32), step_back.take(step_back)
+
+
 def repeated_spans(texts: pa.Array, copies: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The text, start and end of each run of windows of ``length`` bytes that occur twice or more.
 

@@ -7,6 +7,7 @@ merges their Burrows-Wheeler transforms to find the repeated windows (``bwt_merg
 anchor too crowded for one task are cut again with a more selective anchor, so nothing is left out.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
@@ -20,9 +21,9 @@ from sillon.llm.ranges import number_key, shuffle_partitions
 from sillon.llm.scratch import stored
 from sillon.operators.joins import salted_join
 
-# Small enough for a block's hashes to stay in the processor's cache.
+# So much text is cut, and so much merged, at once. The arrays then stay in the processor's cache.
 BLOCK_BYTES = 1 << 16
-MERGE_BYTES = 1 << 20
+MERGE_BYTES = 1 << 18
 SEGMENTS_PER_ANCHOR = 2048
 # By how much the reach of an anchor shrinks when crowded segments are cut again.
 NARROWING = 18
@@ -61,7 +62,8 @@ def _repeated_spans(texts: DataFrame, length: int, reach: int, segments_per_anch
         ),
         "distinct",
     )
-    segments = stored(_with_bytes(distinct, texts, segments_per_anchor if reach > 1 else None), "segments")
+    # At a reach of 1 an anchor is the hash of a whole window, and cannot be narrowed any more.
+    segments = stored(_with_bytes(distinct, texts, segments_per_anchor if reach > 1 else math.inf), "segments")
     sizes = dict(segments.groupBy("crowded").sum("size").collect())
 
     found = _merge_by_anchor(segments.where("NOT crowded"), sizes.get(False, 0), length)
@@ -91,7 +93,7 @@ def _segments_with_shared_anchors(texts: DataFrame, length: int, reach: int) ->
     return stored(salted_join(every, shared.select("anchor"), "anchor", key_counts=shared), "occurrences")
 
 
-def _with_bytes(distinct: DataFrame, texts: DataFrame, segments_per_anchor: int | None) -> DataFrame:
+def _with_bytes(distinct: DataFrame, texts: DataFrame, segments_per_anchor: float) -> DataFrame:
     """Fetch each distinct segment's ``text`` from one occurrence, and tell whether its anchor is ``crowded``."""
     counts = distinct.groupBy("anchor").count()
     crowds = stored(counts.where(F.col("count") > segments_per_anchor), "crowds")
