@@ -1,6 +1,6 @@
 """Byte-level BPE encoding and decoding from a rank file, with the ids that tiktoken would give.
 
-Each task gathers the distinct words of its share of the corpus and replays the merges over all of
+Each task gathers the distinct words of thousands of documents and replays the merges over all of
 them together (``merge_replay``). No text is shuffled.
 
 There are no special tokens. Every function gives one row per input row, with its ``doc_id`` even
@@ -23,7 +23,8 @@ from sillon.llm.expressions import ids_and_bytes
 from sillon.llm.merge_replay import Merges, Replay
 from sillon.llm.pieces import SPLIT_PATTERN, encode_by_pieces
 
-PIECES_AT_ONCE = 1 << 16
+MEGABYTES_PER_REPLAY = 16
+PIECES_AT_ONCE = 1 << 14
 ROWS_AT_ONCE = 256
 
 
@@ -77,7 +78,7 @@ def _encoded(batches: Iterable[pa.RecordBatch], merges: Merges) -> Iterator[tupl
         ids = Replay(merges, words).run()
         return pa.ListArray.from_arrays(ids.offsets.take(bounds), ids.values)
 
-    return encode_by_pieces(batches, encode_pieces)
+    return encode_by_pieces(batches, encode_pieces, MEGABYTES_PER_REPLAY)
 
 
 def _split(pieces: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # ASCII white space: the space, tab, line feed, vertical tab, form feed and carriage return.
@@ -20,8 +20,17 @@ def text_bytes(name: str = "text") -> Column:
     return whole_text(name).cast("binary")
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python a few megabytes at a time, from now on. No result depends on it.
+
+    By default ten thousand documents travel at once, and are held several times over outside the heap.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", "4m")
+
+
 def ids_and_bytes(docs: DataFrame) -> DataFrame:
-    """What tasks work on: ``doc_id`` as a long, ``text`` as bytes, and no other column."""
+    """What Python tasks work on, in small batches: ``doc_id`` as a long and ``text`` as bytes."""
+    use_small_batches(docs.sparkSession)
     return docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
 
 

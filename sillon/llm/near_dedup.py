@@ -48,7 +48,7 @@ class NearSettings:
     shingle_words: int = 5
     bands: int = 25
     band_size: int = 5
-    block_bytes: int = 3 << 20
+    block_bytes: int = 2 << 20
 
 
 def near_duplicate_classes(docs: DataFrame, settings: NearSettings = NearSettings()) -> DataFrame:

@@ -18,8 +18,6 @@ from sillon.llm.expressions import WHITE_SPACE
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 BLOCK_BYTES = 1 << 20
-# Blocks whose distinct pieces are encoded together.
-BLOCKS_AT_ONCE = 32
 
 # VISIBLE starts a character that is certainly not white space. UNKNOWN is any other byte beyond ASCII.
 _ALNUM, _SYMBOL, _APOSTROPHE, _VISIBLE, _SPACE, _BREAK, _UNKNOWN = range(7)
@@ -68,18 +66,22 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 def encode_by_pieces(
-    batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], pa.ListArray]
+    batches: Iterable[pa.RecordBatch], encode: Callable[[pa.Array], pa.ListArray], blocks_at_once: int
 ) -> Iterator[tuple[pa.RecordBatch, pa.ListArray]]:
     """Blocks of rows in their order, each with the token ids of its ``text`` bytes.
 
-    ``encode`` gets the distinct pieces of many blocks and gives a list of ids for each.
+    ``encode`` gets the distinct pieces of so many blocks and gives a list of ids for each.
     """
-    for blocks in batched(text_blocks(batches, BLOCK_BYTES), BLOCKS_AT_ONCE):
+    for blocks in batched(text_blocks(batches, BLOCK_BYTES), blocks_at_once):
         distinct, codes, bounds = _distinct_pieces(blocks)
+        # Arrow keeps freed memory for itself, where NumPy and later tasks cannot use it.
+        pa.default_memory_pool().release_unused()
         encoded = encode(distinct)
         for block, own in zip(blocks, bounds):
             ids, codes = encoded.take(codes[: own[-1]]), codes[own[-1] :]
             yield block, pa.ListArray.from_arrays(ids.offsets.take(own), ids.values)
+        del blocks, distinct, codes, encoded
+        pa.default_memory_pool().release_unused()
 
 
 def _distinct_pieces(blocks: Iterable[pa.RecordBatch]) -> tuple[pa.Array, pa.Array, tuple[np.ndarray, ...]]:

@@ -16,7 +16,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sillon.llm.expressions import bind, text_bytes
+from sillon.llm.expressions import bind, text_bytes, use_small_batches
 from sillon.operators.ordering import first_rows
 from sillon.runtime import for_many_passes, materialize
 
@@ -58,10 +58,12 @@ class QualityModel:
 
         A null text scores like the empty text, which resembles neither dictionary.
         """
+        use_small_batches(docs.sparkSession)
         return docs.withColumn("score", self._probability())
 
     def keep_good(self, docs: DataFrame, threshold: float) -> DataFrame:
         """The rows whose score reaches the threshold, with all their columns whatever their names."""
+        use_small_batches(docs.sparkSession)
         return docs.where(self._probability() >= threshold)
 
     def _probability(self) -> Column:

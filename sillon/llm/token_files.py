@@ -31,6 +31,7 @@ from sillon.sources.task_files import NewFile, open_file
 
 SHARD = "shard LONG, dtype STRING, n_docs LONG, n_tokens LONG"
 MANIFEST = f"{SHARD}, doc_base LONG, token_base LONG"
+MEGABYTES_AT_ONCE = 32
 TEXTS_AT_ONCE = 512
 TOKENS_AT_ONCE = 1 << 20
 
@@ -103,7 +104,7 @@ def _tokenized(
         return pa.chunked_array(lists, kind).combine_chunks()
 
     if _only_splits_by_pattern(tokenizer):
-        return encode_by_pieces(batches, encode)
+        return encode_by_pieces(batches, encode, MEGABYTES_AT_ONCE)
     return ((block, encode(block["text"])) for block in text_blocks(batches, BLOCK_BYTES))
 
 
