@@ -24,7 +24,8 @@ EXAMPLES_PER_TASK = 100_000
 # MLlib divides each feature by its deviation, which blows the faintest terms up so far that its
 # optimiser needs thousands of passes. Each rare term therefore gets a ballast example, whose large
 # value lifts the deviation and whose tiny weight moves the coefficient by ``BALLAST_PULL`` at most.
-# A coefficient never exceeds its term's document count, so the value cannot overflow the softmax.
+# At the optimum no coefficient exceeds its term's document count, so the softmax cannot overflow
+# there. A trial step may; MLlib then logs "bad values" and halves it.
 RARE_TERM_DOCUMENTS = 30
 BALLAST_VALUE = "300D / doc_count"
 BALLAST_PULL = 0.001
