@@ -104,7 +104,7 @@ def _with_originals(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
         F.coalesce(F.col("url").cast("string"), F.lit("about:blank")).cast("binary").alias("url"),
         text_bytes("html").alias("payload"),
         F.unhex(F.sha2(text_bytes("html"), 256)).alias("content"),
-        F.pmod(F.xxhash64(page_id), F.lit(shuffle_partitions(pages.sparkSession))).alias("lane"),
+        F.pmod(F.xxhash64(page_id, "url"), F.lit(shuffle_partitions(pages.sparkSession))).alias("lane"),
     )
     originals = (
         keyed.where(page_id.isNotNull() & (F.length("payload") >= min_revisit_bytes))

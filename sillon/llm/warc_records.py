@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import re
 import zlib
 from collections.abc import Iterator, Mapping
 from typing import Any, BinaryIO
@@ -11,6 +12,8 @@ GZIP_LEVEL = 4
 _GZIP = zlib.MAX_WBITS | 16
 _GZIP_MAGIC = b"\x1f\x8b\x08"
 _BLANK_LINE = b"\r\n\r\n"
+_VERSION = b"WARC/"
+_LENGTH = re.compile("[0-9]{1,18}")
 _ALGORITHMS = ("md5", "sha1", "sha256", "sha512")
 
 
@@ -32,33 +35,57 @@ def record_member(fields: Mapping[str, str], block: bytes) -> bytes:
 
 
 def read_records(stream: BinaryIO) -> Iterator[dict[str, Any]]:
-    """The records of a seekable stream in order, holding one at a time.
+    """The records of a seekable stream in order, holding one at a time even where many share a member.
 
     Damage never ends the reading: it gives a record with a ``problem``, and the next member is sought.
     """
     offset, after_damage = 0, False
     while stream.read(1):
         stream.seek(offset)
-        content = _inflate_member(stream)
-        if content is not None:
-            yield from ({"offset": offset, **record} for record in _framed(content))
-        elif not after_damage:
-            yield {"offset": offset, "problem": "bad_gzip"}
-        after_damage = content is None
-        offset = _next_magic(stream, offset + 1) if after_damage else stream.tell()
+        try:
+            for record in _framed(_Member(stream)):
+                after_damage = False
+                yield {"offset": offset, **record}
+            offset = stream.tell()
+        except zlib.error:
+            if not after_damage:
+                yield {"offset": offset, "problem": "bad_gzip"}
+            offset, after_damage = _next_magic(stream, offset + 1), True
         stream.seek(offset)
 
 
-def _inflate_member(stream: BinaryIO) -> bytes | None:
-    """Decompress the member at the stream's position and stop at its end. None if it is corrupt or cut."""
-    inflater, parts = zlib.decompressobj(_GZIP), []
-    try:
-        while not inflater.eof and (chunk := stream.read(READ_BYTES)):
-            parts.append(inflater.decompress(chunk))
-    except zlib.error:
-        return None
-    stream.seek(stream.tell() - len(inflater.unused_data))
-    return b"".join(parts) if inflater.eof else None
+class _Member:
+    """The gzip member at a stream's position, inflated into ``held`` only as far as it is asked for.
+
+    One that is corrupt or cut raises ``zlib.error``. Once all is inflated, the stream stands at its end.
+    """
+
+    def __init__(self, stream: BinaryIO) -> None:
+        self.held = bytearray()
+        self._stream, self._inflater = stream, zlib.decompressobj(_GZIP)
+
+    def fill(self, size: int) -> bool:
+        """Hold at least so many bytes, if the member has them."""
+        while len(self.held) < size and not self._inflater.eof:
+            if not (chunk := self._stream.read(READ_BYTES)):
+                raise zlib.error("The member is cut short.")
+            self.held += self._inflater.decompress(chunk)
+            self._stream.seek(self._stream.tell() - len(self._inflater.unused_data))
+        return len(self.held) >= size
+
+    def find(self, mark: bytes) -> int:
+        """Hold everything up to the first ``mark``, and give its position, or -1."""
+        searched = 0
+        while (at := self.held.find(mark, max(searched - len(mark), 0))) < 0:
+            searched = len(self.held)
+            if not self.fill(searched + 1):
+                break
+        return at
+
+    def skip_rest(self) -> None:
+        """Go to the member's end without holding what lies before it."""
+        while self.fill(1):
+            self.held.clear()
 
 
 def _next_magic(stream: BinaryIO, offset: int) -> int:
@@ -71,20 +98,23 @@ def _next_magic(stream: BinaryIO, offset: int) -> int:
     return stream.tell()
 
 
-def _framed(content: bytes) -> Iterator[dict[str, Any]]:
+def _framed(member: _Member) -> Iterator[dict[str, Any]]:
     """Cut records by their ``Content-Length``, so that a block may hold anything, even other records."""
-    start = 0
-    while start < len(content):
-        head_end = content.find(_BLANK_LINE, start)
-        fields = _fields(content[start:head_end])
-        length = fields.get("content-length", "")
+    held = member.held
+    while member.fill(1):
+        head_end = member.find(_BLANK_LINE) if member.fill(len(_VERSION)) and held.startswith(_VERSION) else -1
+        fields = _fields(held[: max(head_end, 0)])
+        length = _LENGTH.fullmatch(fields.get("content-length", ""))
         block_start = head_end + len(_BLANK_LINE)
-        framed = content.startswith(b"WARC/", start) and head_end >= 0 and length.isdecimal()
-        if not (framed and content.startswith(_BLANK_LINE, block_start + int(length))):
+        block_end = block_start + int(length[0] if length else 0)
+        # Asking for a byte more has gzip's checksum tested before a member's last record is given out.
+        member.fill(block_end + len(_BLANK_LINE) + 1)
+        if not (length and held.startswith(_BLANK_LINE, block_end)):
+            member.skip_rest()
             yield {"headers": fields, "problem": "bad_framing"}
             return
-        yield _verified(fields, content[block_start : block_start + int(length)])
-        start = block_start + int(length) + len(_BLANK_LINE)
+        yield _verified(fields, bytes(held[block_start:block_end]))
+        del held[: block_end + len(_BLANK_LINE)]
 
 
 def _verified(fields: dict[str, str], block: bytes) -> dict[str, Any]:

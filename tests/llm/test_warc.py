@@ -4,12 +4,13 @@ import gzip
 import hashlib
 import io
 import random
+import tracemalloc
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from sillon.llm import jobs, jobs_sql
+from sillon.llm import jobs, jobs_sql, warc_records
 from sillon.llm.warc import page_id_in, read_warc, write_warc
 from sillon.llm.warc_records import read_records
 from tests.compare import assert_matches_sql
@@ -45,7 +46,9 @@ def test_pages_read_back_with_copies_as_revisits(spark, tmp_path, least):
     assert all(gzip.decompress(path.read_bytes()).startswith(b"WARC/1.1\r\n") for path in folder.glob("*.gz"))
 
 
-def test_damage_is_reported_and_later_records_survive():
+@pytest.mark.parametrize("read_bytes", [3, warc_records.READ_BYTES])
+def test_damage_is_reported_and_later_records_survive(monkeypatch, read_bytes):
+    monkeypatch.setattr(warc_records, "READ_BYTES", read_bytes)
     # Deliberately corrupted records, made up for the test.
     large = random.Random(0).randbytes(200_000)
     good = gzip.compress(hand_made(large, f"WARC-Block-Digest: sha256:{hashlib.sha256(large).hexdigest()}"))
@@ -57,6 +60,8 @@ def test_damage_is_reported_and_later_records_survive():
         (gzip.compress(hand_made(b"abc", length=2)), "bad_framing"),
         (gzip.compress(b"no record"), "bad_framing"),
         (good, None),
+        (gzip.compress(hand_made(b"abc", length="9" * 5000)), "bad_framing"),
+        (gzip.compress(hand_made(b"abc", length=10**17)), "bad_framing"),
         (good[:-3], "bad_gzip"),
     ]
     records = list(read_records(io.BytesIO(b"".join(member for member, _ in members))))
@@ -70,6 +75,22 @@ def test_records_that_share_a_member_are_framed_by_length():
     assert [record["payload"] for record in records] == [b"a\r\n\r\nb", b""]
 
 
+def test_an_archive_compressed_as_a_whole_is_not_held_as_a_whole():
+    rng = random.Random(0)
+    archive = io.BytesIO(gzip.compress(b"".join(hand_made(rng.randbytes(10_000)) for _ in range(1000)), 1))
+    tracemalloc.start()
+    sizes = Counter(len(record["payload"]) for record in read_records(archive))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert sizes == {10_000: 1000} and peak < 500_000
+
+
+def test_a_shared_member_that_is_cut_keeps_its_whole_records():
+    blocks = [random.Random(seed).randbytes(50_000) for seed in range(3)]
+    *whole, last = read_records(io.BytesIO(gzip.compress(b"".join(map(hand_made, blocks)))[:-1000]))
+    assert [record["payload"] for record in whole] == blocks[:2] and last["problem"] == "bad_gzip"
+
+
 def test_empty_table(spark, tmp_path):
     write_warc(documents(spark, [], PAGES), str(tmp_path / "out"))
     assert read_warc(spark, str(tmp_path / "out")).collect() == []
