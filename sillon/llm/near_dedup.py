@@ -10,6 +10,8 @@ similarity of at least the threshold. A class is a connected component of those
 4. Where a bucket still holds several components, the nodes outside its largest one must meet all its
    others. Nodes of one centre travel in blocks of bounded size, and a task compares two blocks and
    gives only the links that connect something new. Nothing is capped, and no pair is ever a row.
+5. Texts that share a template crowd buckets without being near. Before the many blocks of such a
+   bucket meet, the shingles that only one text has are weighed. They prove most meetings needless.
 
 A text shorter than a shingle is one shingle, so null and blank texts form one class. Rows that
 share an id are one document. Rows without an id take no part: they have no class and are kept.
@@ -26,7 +28,7 @@ from pyspark.sql import functions as F
 from sillon.llm import darts, shingles
 from sillon.llm.arrays import cut_bytes, scramble, text_blocks
 from sillon.llm.components import connected_components
-from sillon.llm.expressions import ids_and_bytes
+from sillon.llm.expressions import ids_and_bytes, words
 from sillon.llm.scratch import stored
 from sillon.operators.joins import salted_join
 
@@ -34,6 +36,8 @@ from sillon.operators.joins import salted_join
 CACHE_BYTES = 1 << 18
 # What a node costs in a block beside its text, since the work there grows with the pairs of nodes.
 NODE_BYTES = 1024
+# Sending a text to more blocks than these costs more than weighing its shingles. No result depends on it.
+CROWD_BLOCKS = 6
 
 
 @dataclass(frozen=True)
@@ -141,7 +145,11 @@ def _links_across_components(
 
     placed = _blocks(centres, texts, settings).join(components, "node", "left")
     placed = stored(placed.withColumn("component", F.coalesce("component", "node")), "blocks")
-    meetings = _meetings(stored(members.drop("count").join(placed, "node"), "members"))
+    members = stored(members.drop("count").join(placed, "node"), "members")
+    divided = stored(_divided_buckets(members), "buckets")
+    stray = F.expr("component != largest.component AS stray")
+    entrants = salted_join(members, divided, "bucket", key_counts=divided).select(*members.columns, stray)
+    meetings = _meetings(_thinned(stored(entrants, "entrants"), divided, centres, texts, settings), divided)
     return meetings.join(texts, "node").groupBy("low", "high").applyInArrow(link_blocks, "a LONG, b LONG")
 
 
@@ -153,22 +161,79 @@ def _blocks(centres: DataFrame, texts: DataFrame, settings: NearSettings) -> Dat
     return salted_join(centres, lanes, "centre").select("node", block.alias("block"))
 
 
-def _meetings(members: DataFrame) -> DataFrame:
-    """Each ``node`` once for every pair of blocks, ``low`` and ``high``, in which it has someone to meet."""
-    divided = stored(
+def _divided_buckets(members: DataFrame) -> DataFrame:
+    """Each ``bucket`` that holds several components, with its ``count`` of nodes and its ``largest`` component."""
+    return (
         members.groupBy("bucket", "component")
         .agg(F.count("*").alias("n"))
         .groupBy("bucket")
         .agg(F.sum("n").alias("count"), F.max(F.struct("n", "component")).alias("largest"))
-        .where("largest.n < count"),
-        "buckets",
+        .where("largest.n < count")
+    )
+
+
+def _thinned(
+    entrants: DataFrame, divided: DataFrame, centres: DataFrame, texts: DataFrame, settings: NearSettings
+) -> DataFrame:
+    """Keep only the ``_prospects`` of crowded buckets, seekers in blocks apart. Elsewhere every node ``seeks``."""
+    stray_blocks = entrants.where("stray").groupBy("bucket").agg(F.count_distinct("block").alias("blocks"))
+    crowded = stored(stray_blocks.where(F.col("blocks") > CROWD_BLOCKS), "crowded")
+    if crowded.isEmpty():
+        return entrants.withColumn("seeks", F.lit(True))
+
+    flagged = salted_join(entrants, crowded, "bucket", "left", key_counts=divided)
+    crowd, rest = (flagged.where(f"blocks IS {state}").drop("blocks") for state in ("NOT NULL", "NULL"))
+    prospects = stored(_prospects(texts.join(crowd, "node", "left_semi"), settings).join(centres, "node"), "prospects")
+    blocks = _blocks(prospects.select("node", F.xxhash64("centre", "seeks").alias("centre")), texts, settings)
+    regrouped = crowd.drop("block").join(prospects.drop("centre"), "node").join(blocks, "node")
+    return stored(rest.withColumn("seeks", F.lit(True)).unionByName(regrouped), "entrants")
+
+
+def _prospects(texts: DataFrame, settings: NearSettings) -> DataFrame:
+    """Each ``node`` that may be near another of these, and whether it ``seeks``. Of two near texts, one always does.
+
+    Let ``own`` be the weight of a text's shingles that no other text has. Its similarity to another is at
+    most ``(total - own) / (total + the other's own)``. So both texts of a near pair reach the threshold
+    with ``(total - own) / total``, and that with the smaller ``own`` even with ``(total - own) / (total + own)``.
+    """
+
+    def list_shingles(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in text_blocks(batches, settings.block_bytes):
+            sets = shingles.shingle_counts(block["text"], settings.shingle_words)
+            holders = np.repeat(block["holder"].to_numpy(), np.diff(sets.offsets))
+            distinct, first, n_holders = np.unique(sets.elements, return_index=True, return_counts=True)
+            own = sets.weights[first] * (n_holders == 1)
+            yield pa.record_batch({"shingle": distinct.view(np.int64), "holder": holders[first], "own": own})
+
+    # Rows that share an id are one node, but each of their texts is weighed by itself.
+    held = texts.withColumn("holder", F.xxhash64("node", "text"))
+    own_weights = (
+        held.mapInArrow(list_shingles, "shingle LONG, holder LONG, own LONG")
+        .groupBy("shingle")
+        .agg(F.count("*").alias("n"), F.min("holder").alias("holder"), F.min("own").alias("own"))
+        .where("n = 1")
+        .groupBy("holder")
+        .agg(F.sum("own").alias("own"))
+    )
+    n_shingles = F.greatest(F.size(words(F.col("text").cast("string"))) - (settings.shingle_words - 1), F.lit(1))
+    total, own = F.col("total"), F.coalesce("own", F.lit(0))
+    return (
+        held.select("node", "holder", n_shingles.alias("total"))
+        .join(own_weights, "holder", "left")
+        .where((total - own) / total >= settings.threshold)
+        .groupBy("node")
+        .agg(F.bool_or((total - own) / (total + own) >= settings.threshold).alias("seeks"))
+    )
+
+
+def _meetings(entrants: DataFrame, divided: DataFrame) -> DataFrame:
+    """Each ``node`` once for every pair of blocks, ``low`` and ``high``, in which it has someone to meet."""
+    present = entrants.groupBy("bucket", F.col("block").alias("other")).agg(
+        F.bool_or("stray").alias("other_stray"), F.bool_or("seeks").alias("other_seeks")
     )
-    entrants = salted_join(members, divided, "bucket", key_counts=divided)
-    entrants = stored(entrants.select(*members.columns, F.expr("component != largest.component AS stray")), "entrants")
-    present = entrants.groupBy("bucket", F.col("block").alias("other")).agg(F.bool_or("stray").alias("other_stray"))
     return (
         salted_join(entrants, present, "bucket", key_counts=divided)
-        .where("stray OR other_stray")
+        .where("(stray OR other_stray) AND (seeks OR other_seeks)")
         .select("node", "component", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"))
         .distinct()
     )

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from sillon.llm import darts, shingles
+from sillon.llm import darts, near_dedup, shingles
 from sillon.llm.components import connected_components
 from sillon.llm.near_dedup import NearSettings, drop_near_duplicates, near_duplicate_classes
 from sillon.operators import joins
@@ -65,7 +65,9 @@ def test_components_across_many_tasks(spark):
     assert sorted(found) == sorted(smallest_connected({node for link in links for node in link}, links).items())
 
 
-def test_classes_match_all_pairs(spark, monkeypatch):
+@pytest.mark.parametrize("crowd_blocks", [0, 2, 10**6], ids=["all crowded", "some crowded", "none crowded"])
+def test_classes_match_all_pairs(spark, monkeypatch, crowd_blocks):
+    monkeypatch.setattr(near_dedup, "CROWD_BLOCKS", crowd_blocks)
     monkeypatch.setattr(joins, "ROWS_PER_LANE", 30)
     chain = [prose(10, 300)]
     for step in range(25):
@@ -82,6 +84,20 @@ def test_classes_match_all_pairs(spark, monkeypatch):
     assert Counter(map(tuple, found)) == Counter((i, label.get(i), label.get(i) == i) for i, _ in rows)
 
 
+def test_texts_that_share_only_a_template_do_not_all_meet(spark, monkeypatch):
+    # Any two of these pages have a similarity of about 0.72. A few have a true near copy among them.
+    pages = [f"{prose(20, 160)} {prose(1000 + n, 30)}" for n in range(1500)]
+    copies = [(5000 + n, f"{pages[n]} and some more words") for n in range(0, 1500, 300)]
+    # The second text of id 1 is near that of id 2, and the row of id 3 comes twice.
+    rows = [*enumerate(pages), *copies, (1, f"{pages[2]} once more"), (3, pages[3])]
+
+    meetings, arrange = [], near_dedup._meetings
+    monkeypatch.setattr(near_dedup, "_meetings", lambda *tables: meetings.append(arrange(*tables)) or meetings[0])
+    found = near_duplicate_classes(documents(spark, rows), NearSettings(block_bytes=64_000))
+    assert dict(found.where("NOT kept").drop("kept").collect()) == {2: 1, **{n: n - 5000 for n, _ in copies}}
+    assert meetings[0].count() < 8 * len(rows)
+
+
 def test_dropping_keeps_whole_rows(spark):
     rows = [(7, edited(prose(1, 200), 0, 2)), (9, prose(1, 200)), (None, prose(1, 200)), (8, prose(2, 200))]
     docs = documents(spark, rows).select("count", "text", "class_id", "doc_id")
