@@ -1,33 +1,38 @@
 """An n-gram language model of every n-gram of a corpus, and the scoring of documents with it.
 
 The model is a folder of files that tasks write and memory-map: the vocabulary in parts, and the
-trie (``ngram_trie``) in shards. Both grow in number with the corpus, not in size, and no machine
-ever loads the whole. An n-gram's shard follows from its first word. Those of a common word are
-spread over more shards by their second word.
+trie (``ngram_trie``) in shards. Both grow in number with the corpus, not in size. An n-gram's shard
+follows from its first word. Those of a common word are spread over more shards by their second word.
+
+A task maps the whole vocabulary, or the whole trie, only if it has at most ``mapped_bytes``.
+Otherwise words and n-grams are shuffled to their files (``lookups``), with the same results.
 
 Tokens are the words between ASCII white space with A to Z in lower case, and then one boundary
 token, which also serves as the context of a text's first word. A null text is that token alone.
 """
 
 import json
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.llm import ngram_trie
-from sillon.llm.arrays import grouped, lowered_words, run_starts, scramble, text_blocks
+from sillon.llm.arrays import grouped, lowered_words, scramble, text_blocks
 from sillon.llm.expressions import ids_and_bytes
+from sillon.llm.lookups import FROZEN, Block, Found, Lookup, frozen, pack, unpack
 from sillon.llm.scratch import stored
 from sillon.sources.storage import new_directory, uri_of
 from sillon.sources.task_files import open_file, write_file
 
 BLOCK_BYTES = 6 << 20
-WORDS_PER_PART = 1_000_000
+MAPPED_BYTES = 1 << 30
+# A word's hash, rank and count.
+WORD_BYTES = 24
 # A word takes up another shard for each sixteenth of a shard that its n-grams would fill.
 LANES_PER_SHARD = 16
 BOUNDARY_HASH = np.uint64(0)
@@ -38,8 +43,9 @@ SCORES = "doc_id LONG, n_tokens LONG, n_known LONG, base_score DOUBLE, score DOU
 class NgramModel:
     """Where a model lies and how it is cut up.
 
-    ``spread_words`` are those in several shards, at most ``LANES_PER_SHARD`` per shard. No shard
-    knows their whole backoff, so ``spread_backoffs`` has it. ``empty_shards`` have no file.
+    ``spread_words`` are those in several shards, at most ``LANES_PER_SHARD`` per shard. No shard knows
+    their whole count or backoff, so ``spread_counts`` and ``spread_backoffs`` have them. ``empty_shards``
+    and ``empty_parts`` have no file.
     """
 
     uri: str
@@ -48,59 +54,81 @@ class NgramModel:
     n_words: int
     n_parts: int
     n_shards: int
+    trie_bytes: int = 0
+    empty_parts: list[int] = field(default_factory=list)
     empty_shards: list[int] = field(default_factory=list)
     spread_words: list[int] = field(default_factory=list)
+    spread_counts: list[int] = field(default_factory=list)
     spread_backoffs: list[float] = field(default_factory=list)
 
     def path(self, kind: str, number: int) -> str:
         """The file of a part of the ``vocabulary`` or a shard of the ``trie``."""
         return f"{self.uri}/{kind}-{number:06d}.arrow"
 
-    def ids_of(self, hashes: np.ndarray) -> np.ndarray:
-        """Each word's id: 0 if it is unknown, and otherwise the lower the commoner."""
-        ids = np.zeros(len(hashes), np.int64)
-        for part, rows in grouped(hashes.view(np.int64) % self.n_parts) if self.n_words else ():
-            known = ngram_trie.map_arrays(self.path("vocabulary", part))
-            rows = rows[np.argsort(hashes[rows])]
-            at = np.searchsorted(known["hashes"][:-1], hashes[rows])
-            ids[rows] = np.where(known["hashes"][at] == hashes[rows], known["ranks"][at] * self.n_parts + part + 1, 0)
-        return ids
-
-    def counts_of(self, ids: np.ndarray) -> np.ndarray:
-        """How often each word occurred in training."""
-        counts, known = np.zeros(len(ids), np.int64), np.flatnonzero(ids)
-        ranks, parts = np.divmod(ids[known] - 1, self.n_parts)
-        for part, rows in grouped(parts):
-            counts[known[rows]] = ngram_trie.map_arrays(self.path("vocabulary", part))["counts"][ranks[rows]]
-        return counts
+    def ids_of(self, part: int, ranks: np.ndarray) -> np.ndarray:
+        """The ids of a part's words: the lower, the commoner. The id 0 is left for unknown words."""
+        return ranks * self.n_parts + part + 1
 
     def lanes_of(self, counts: np.ndarray) -> np.ndarray:
         """Over how many shards the n-grams are spread that start with words of these counts."""
         return np.minimum(counts // (self.n_tokens // (self.n_shards * LANES_PER_SHARD) + 1) + 1, self.n_shards)
 
-
-def fit_ngram_model(docs: DataFrame, folder: str, order: int = 3, tokens_per_shard: int = 2_000_000) -> NgramModel:
+    def words_by_part(self, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each part with the numbers of its words in the block, and their hashes in order."""
+        hashes = block["hashes"]
+        for part, at in grouped(hashes % self.n_parts):
+            at = at[np.argsort(hashes[at])]
+            yield part, at, hashes[None, at]
+
+    def find_words(self, part: int, keys: np.ndarray) -> np.ndarray:
+        """Each word's id and its count in training; both are 0 if it is unknown."""
+        if part in self.empty_parts:
+            return np.zeros((2, keys.shape[1]), np.int64)
+        known = ngram_trie.map_arrays(self.path("vocabulary", part))
+        at = np.searchsorted(known["hashes"][:-1], keys[0])
+        ranks = known["ranks"][at]
+        return np.stack((self.ids_of(part, ranks), known["counts"][ranks])) * (known["hashes"][at] == keys[0])
+
+    def ngrams_by_shard(self, block: Block) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+        """Each shard with the starts of its n-grams and, as columns, their word ids.
+
+        An n-gram starts at every token but the last. Past the end of its text it is padded with the id 0.
+        """
+        ids, stream, ends = block["ids"], block["stream"], _text_ends(block)
+        first, second = stream[:-1], stream[1:]
+        scattered = (scramble(ids) >> 34).astype(np.uint32)
+        lanes = self.lanes_of(block["counts"]).astype(np.uint32)
+        steps = np.arange(self.order)[:, None]
+        for shard, at in grouped((scattered[first] + scattered[second] % lanes[first]) % self.n_shards):
+            yield shard, at, ids[stream.take(at + steps, mode="clip")] * (at + steps <= ends[at])
+
+    def find_ngrams(self, shard: int, ngrams: np.ndarray) -> np.ndarray:
+        """The shares of ``ngram_trie.walk``, and below them its backoffs."""
+        if shard in self.empty_shards:
+            return np.repeat(np.float32([[0], [1]]), self.order - 1, axis=0).repeat(ngrams.shape[1], axis=1)
+        return np.concatenate(ngram_trie.walk(ngram_trie.map_arrays(self.path("trie", shard)), ngrams))
+
+
+def fit_ngram_model(
+    docs: DataFrame,
+    folder: str,
+    order: int = 3,
+    tokens_per_shard: int = 2_000_000,
+    words_per_part: int = 1_000_000,
+    mapped_bytes: int = MAPPED_BYTES,
+) -> NgramModel:
     """Count the n-grams of every row, repeats included and none pruned, into a model in a new folder.
 
     Without rows the model knows no word, and gives every text the probability 1.
     """
     if order < 2:
         raise ValueError("A model needs n-grams of two words or more.")
-    texts, uri = ids_and_bytes(docs).select("text"), new_directory(docs.sparkSession, folder)
-    in_blocks = texts.mapInArrow(_count_words, "hash LONG, count LONG")
+    texts, uri = ids_and_bytes(docs), new_directory(docs.sparkSession, folder)
+    in_blocks = texts.select("text").mapInArrow(_count_words, "hash LONG, count LONG")
     words = stored(in_blocks.groupBy("hash").agg(F.sum("count").alias("count")), "words")
     n_tokens, n_words = words.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-    model = NgramModel(uri, order, n_tokens, n_words, n_words // WORDS_PER_PART + 1, n_tokens // tokens_per_shard + 1)
-
-    _write_vocabulary(words, model)
-    shards = stored(_write_tries(texts, model), "shards")
-    spread = sorted(shards.select(F.inline("spread")).groupBy("word").sum("backoff").collect())
-    model = replace(
-        model,
-        empty_shards=sorted({*range(model.n_shards)} - {row[0] for row in shards.select("shard").collect()}),
-        spread_words=[word for word, _ in spread],
-        spread_backoffs=[backoff for _, backoff in spread],
-    )
+    model = NgramModel(uri, order, n_tokens, n_words, n_words // words_per_part + 1, n_tokens // tokens_per_shard + 1)
+    model = _with_tries(texts, _with_vocabulary(words, model), mapped_bytes)
     write_file(f"{uri}/model.json", [json.dumps(asdict(model)).encode()])
     return model
 
@@ -111,66 +139,78 @@ def load_ngram_model(spark: SparkSession, folder: str) -> NgramModel:
     return NgramModel(**{**json.loads(open_file(f"{uri}/model.json").read()), "uri": uri})
 
 
-def score_texts(docs: DataFrame, model: NgramModel) -> DataFrame:
+def score_texts(docs: DataFrame, model: NgramModel, mapped_bytes: int = MAPPED_BYTES) -> DataFrame:
     """One row of ``SCORES`` per input row, whose other columns are ignored.
 
     ``score`` is the log10 probability of the whole text. ``base_score`` is that under the model's
     lowest level alone: word frequencies with one added to each count, and to that of unknown words.
     """
-
-    def score_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            yield pa.record_batch({"doc_id": block["doc_id"], **_Windows(block["text"], model).scores()})
-
-    return ids_and_bytes(docs).mapInArrow(score_batches, SCORES)
+    texts, scores = ids_and_bytes(docs), partial(_scores, model)
+    ngrams = Lookup(model.ngrams_by_shard, model.find_ngrams, np.float32)
+    if model.trie_bytes <= mapped_bytes:
+        return _map_blocks(texts, model, mapped_bytes, lambda block: scores(block, ngrams.here(block)), SCORES)
+    return ngrams.routed(_map_blocks(texts, model, mapped_bytes, frozen, FROZEN), scores, SCORES)
 
 
-class _Windows:
-    """A block of texts as one stream of tokens, with an n-gram starting at all but the last.
-
-    An n-gram that would run past the end of its text is padded with the id 0.
-    """
-
-    def __init__(self, texts: pa.Array, model: NgramModel) -> None:
-        words = lowered_words(texts)
-        self._model = model
-        self._ids = model.ids_of(np.append(words.hashes, BOUNDARY_HASH))
-        self._counts = model.counts_of(self._ids)
-        self._stream = np.insert(words.codes, words.offsets, len(words.hashes))
-        self._boundaries = words.offsets + np.arange(len(words.offsets))
-        self._ends = np.repeat(self._boundaries[1:], np.diff(self._boundaries))
-
-    def by_shard(self) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-        """Each shard with the starts of its n-grams and, as columns, their word ids."""
-        first, second = self._stream[:-1], self._stream[1:]
-        scattered = (scramble(self._ids) >> 34).astype(np.uint32)
-        lanes = self._model.lanes_of(self._counts).astype(np.uint32)
-        steps = np.arange(self._model.order)[:, None]
-        for shard, at in grouped((scattered[first] + scattered[second] % lanes[first]) % self._model.n_shards):
-            yield shard, at, self._ids[self._stream.take(at + steps, mode="clip")] * (at + steps <= self._ends[at])
-
-    def scores(self) -> dict[str, np.ndarray]:
-        """The figures of each text."""
-        model = self._model
-        shares = np.zeros((model.order - 1, len(self._ends)), np.float32)
-        backoffs = np.ones_like(shares)
-        for shard, at, ngrams in self.by_shard():
-            if shard not in model.empty_shards:
-                trie = ngram_trie.map_arrays(model.path("trie", shard))
-                shares[:, at], backoffs[:, at] = ngram_trie.walk(trie, ngrams)
-        spread = np.flatnonzero((model.lanes_of(self._counts) > 1)[self._stream[:-1]])
-        places = np.searchsorted(model.spread_words, self._ids)[self._stream[spread]]
-        backoffs[0, spread] = np.array(model.spread_backoffs)[places]
-
-        counts = self._counts[self._stream[1:]]
-        base = (counts + 1) / (model.n_tokens + model.n_words + 1)
-        chances = base.copy()
-        for depth in range(model.order - 1):
-            at = np.flatnonzero(np.arange(len(self._ends)) + depth < self._ends)
-            chances[at + depth] = shares[depth, at] + backoffs[depth, at] * chances[at + depth]
-        per_token = {"n_known": np.sign(counts), "base_score": np.log10(base), "score": np.log10(chances.clip(max=1))}
-        sums = {name: np.add.reduceat(values, self._boundaries[:-1]) for name, values in per_token.items()}
-        return {"n_tokens": np.diff(self._boundaries), **sums}
+def _token_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
+    """Each block of texts as one ``stream`` of positions in its distinct ``hashes``, with ``boundaries`` between."""
+    for block in text_blocks(batches, BLOCK_BYTES):
+        words = lowered_words(block["text"])
+        yield {
+            "doc_id": block["doc_id"].fill_null(0).to_numpy(),
+            "no_id": block["doc_id"].is_null().to_numpy(False),
+            "hashes": np.append(words.hashes, BOUNDARY_HASH).view(np.int64),
+            "stream": np.insert(words.codes, words.offsets, len(words.hashes)),
+            "boundaries": words.offsets + np.arange(len(words.offsets)),
+        }
+
+
+def _map_blocks(
+    texts: DataFrame, model: NgramModel, mapped_bytes: int, work: Callable[[Block], pa.RecordBatch], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the ``_token_blocks``, which have the ``ids`` and ``counts`` of their words for hashes."""
+    words = Lookup(model.words_by_part, model.find_words, np.int64)
+
+    def finish(block: Block, found: Found) -> pa.RecordBatch:
+        ids, counts = known = np.zeros((2, len(block["hashes"])), np.int64)
+        for at, values in found:
+            known[:, at] = values
+        return work({name: block[name] for name in block if name != "hashes"} | {"ids": ids, "counts": counts})
+
+    def finish_here(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (finish(block, words.here(block)) for block in _token_blocks(batches))
+
+    if model.n_words * WORD_BYTES <= mapped_bytes:
+        return texts.mapInArrow(finish_here, schema)
+    return words.routed(texts.mapInArrow(lambda batches: map(frozen, _token_blocks(batches)), FROZEN), finish, schema)
+
+
+def _text_ends(block: Block) -> np.ndarray:
+    """For each start of an n-gram, the place of the boundary that ends its text."""
+    return np.repeat(block["boundaries"][1:], np.diff(block["boundaries"]))
+
+
+def _scores(model: NgramModel, block: Block, found: Found) -> pa.RecordBatch:
+    """The figures of each text of a block, from the shares and backoffs found for its n-grams."""
+    stream, boundaries, ends = block["stream"], block["boundaries"], _text_ends(block)
+    figures = np.empty((2 * (model.order - 1), len(ends)), np.float32)
+    for at, values in found:
+        figures[:, at] = values
+    shares, backoffs = np.split(figures, 2)
+    spread = np.flatnonzero((model.lanes_of(block["counts"]) > 1)[stream[:-1]])
+    places = np.searchsorted(model.spread_words, block["ids"])[stream[spread]]
+    backoffs[0, spread] = np.array(model.spread_backoffs)[places]
+
+    counts = block["counts"][stream[1:]]
+    base = (counts + 1) / (model.n_tokens + model.n_words + 1)
+    chances = base.copy()
+    for depth in range(model.order - 1):
+        at = np.flatnonzero(np.arange(len(ends)) + depth < ends)
+        chances[at + depth] = shares[depth, at] + backoffs[depth, at] * chances[at + depth]
+    per_token = {"n_known": np.sign(counts), "base_score": np.log10(base), "score": np.log10(chances.clip(max=1))}
+    sums = {name: np.add.reduceat(values, boundaries[:-1]) for name, values in per_token.items()}
+    doc_ids = pa.array(block["doc_id"], mask=block["no_id"])
+    return pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(boundaries), **sums})
 
 
 def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -180,51 +220,69 @@ def _count_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": hashes.view(np.int64), "count": counts})
 
 
-def _write_vocabulary(words: DataFrame, model: NgramModel) -> None:
+def _with_vocabulary(words: DataFrame, model: NgramModel) -> NgramModel:
+    """Write the parts of the vocabulary, and note the words that are common enough to be spread."""
+
     def write_part(part: pa.Table) -> pa.Table:
         part = part.sort_by([("count", "descending"), ("hash", "ascending")])
-        hashes = part["hash"].to_numpy().view(np.uint64)
+        number, hashes, counts = part["part"][0].as_py(), part["hash"].to_numpy(), part["count"].to_numpy()
         ranks = np.argsort(hashes)
-        arrays = {"hashes": hashes[ranks], "ranks": ranks, "counts": part["count"].to_numpy()}
-        ngram_trie.save_arrays(model.path("vocabulary", part["part"][0].as_py()), arrays)
-        return part.select(["part"])[:1]
+        arrays = {"hashes": hashes[ranks], "ranks": ranks, "counts": counts}
+        ngram_trie.save_arrays(model.path("vocabulary", number), arrays)
+        common = np.flatnonzero(model.lanes_of(counts) > 1)
+        return pa.table({"part": part["part"][:1], "spread": _listed(model.ids_of(number, common), counts[common])})
 
     parts = words.withColumn("part", F.pmod("hash", F.lit(model.n_parts)).cast("int"))
-    parts.repartitionById(model.n_parts, "part").groupBy("part").applyInArrow(write_part, "part INT").collect()
+    schema = "part INT, spread ARRAY<STRUCT<word LONG, figure LONG>>"
+    written = parts.repartitionById(model.n_parts, "part").groupBy("part").applyInArrow(write_part, schema).collect()
+    spread = sorted(entry for row in written for entry in row.spread)
+    return replace(
+        model,
+        empty_parts=sorted({*range(model.n_parts)} - {row.part for row in written}),
+        spread_words=[word for word, _ in spread],
+        spread_counts=[count for _, count in spread],
+    )
 
 
-def _write_tries(texts: DataFrame, model: NgramModel) -> DataFrame:
-    """Write the shards, and list each with its part of the backoffs of ``spread`` words."""
+def _with_tries(texts: DataFrame, model: NgramModel, mapped_bytes: int) -> NgramModel:
+    """Write the shards, and add up their parts of the backoffs of spread words."""
 
-    def count_ngrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, BLOCK_BYTES):
-            packs = {shard: _pack(ngrams) for shard, _, ngrams in _Windows(block["text"], model).by_shard()}
-            yield pa.record_batch({"shard": pa.array(list(packs), pa.int32()), "counted": list(packs.values())})
+    def count_ngrams(block: Block) -> pa.RecordBatch:
+        packs = {shard: pack(_counted(ngrams)) for shard, _, ngrams in model.ngrams_by_shard(block)}
+        return pa.record_batch({"shard": pa.array(list(packs), pa.int32()), "counted": list(packs.values())})
 
     def write_shard(packs: pa.Table) -> pa.Table:
-        counted = np.concatenate([_unpack(pack.as_py(), model.order) for pack in packs["counted"]], axis=1)
-        words = np.unique(counted[0, run_starts(counted[0])])
-        totals = model.counts_of(words)
+        counted = np.concatenate([unpack(packed.as_py()) for packed in packs["counted"]], axis=1)
+        words, word_no = np.unique(counted[0], return_inverse=True)
+        totals, spread = np.bincount(word_no, counted[-1]), np.isin(words, model.spread_words)
+        totals[spread] = np.array(model.spread_counts)[np.searchsorted(model.spread_words, words[spread])]
         arrays, backoffs = ngram_trie.build(counted[:-1], counted[-1], totals)
         ngram_trie.save_arrays(model.path("trie", packs["shard"][0].as_py()), arrays)
-        spread = pa.StructArray.from_arrays([words, backoffs], ["word", "backoff"]).filter(model.lanes_of(totals) > 1)
-        return pa.table({"shard": packs["shard"][:1], "spread": pa.ListArray.from_arrays([0, len(spread)], spread)})
-
-    shards = texts.mapInArrow(count_ngrams, "shard INT, counted BINARY").repartitionById(model.n_shards, "shard")
-    schema = "shard INT, spread ARRAY<STRUCT<word LONG, backoff DOUBLE>>"
-    return shards.groupBy("shard").applyInArrow(write_shard, schema)
+        size, listed = sum(array.nbytes for array in arrays.values()), _listed(words[spread], backoffs[spread])
+        return pa.table({"shard": packs["shard"][:1], "size": [size], "spread": listed})
+
+    packs = _map_blocks(texts, model, mapped_bytes, count_ngrams, "shard INT, counted BINARY")
+    by_shard = packs.repartitionById(model.n_shards, "shard").groupBy("shard")
+    schema = "shard INT, size LONG, spread ARRAY<STRUCT<word LONG, figure DOUBLE>>"
+    shards = stored(by_shard.applyInArrow(write_shard, schema), "shards")
+    backoffs = dict(shards.select(F.inline("spread")).groupBy("word").sum("figure").collect())
+    sizes = dict(shards.select("shard", "size").collect())
+    return replace(
+        model,
+        trie_bytes=sum(sizes.values()),
+        empty_shards=sorted({*range(model.n_shards)} - {*sizes}),
+        spread_backoffs=[backoffs[word] for word in model.spread_words],
+    )
 
 
-def _pack(ngrams: np.ndarray) -> bytes:
-    """The distinct n-grams in order with their counts, compressed byte plane by byte plane."""
+def _counted(ngrams: np.ndarray) -> np.ndarray:
+    """The distinct n-grams in order, with their counts below them."""
     *_, (_, words, node) = ngram_trie.levels_of(ngrams)
-    counted = np.empty((len(ngrams) + 1, len(words)), "<i8")
+    counted = np.empty((len(ngrams) + 1, len(words)), np.int64)
     counted[:-1, node], counted[-1] = ngrams, np.bincount(node)
-    width = int(counted.max()).bit_length() // 8 + 1
-    planes = counted.view(np.uint8).reshape(*counted.shape, 8)[:, :, :width].transpose(2, 0, 1)
-    return bytes([width]) + zstandard.compress(planes.tobytes(), 1)
+    return counted
 
 
-def _unpack(pack: bytes, order: int) -> np.ndarray:
-    planes = np.frombuffer(zstandard.decompress(pack[1:]), np.uint8).reshape(pack[0], order + 1, -1)
-    return sum(plane.astype(np.int64) << 8 * place for place, plane in enumerate(planes))
+def _listed(words: np.ndarray, figures: np.ndarray) -> pa.ListArray:
+    """One list of the words, each with its figure."""
+    return pa.ListArray.from_arrays([0, len(words)], pa.StructArray.from_arrays([words, figures], ["word", "figure"]))

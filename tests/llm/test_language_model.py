@@ -14,6 +14,8 @@ from sillon.llm import elias_fano, jobs, language_model
 from sillon.llm.language_model import fit_ngram_model, load_ngram_model, score_texts
 from tests.llm.samples import documents, odd_rows, prose
 
+BOTH_PLANS = pytest.mark.parametrize("mapped_bytes", [language_model.MAPPED_BYTES, -1], ids=["mapped", "shuffled"])
+
 
 def tokens(text):
     return [b"", *(text or "").encode().lower().split(), b""]
@@ -74,23 +76,37 @@ def test_odd_rows_score_like_the_counted_model(spark, tmp_path, order):
         expected.check(dict(rows)[row.doc_id], row)
 
 
-def test_a_common_word_spread_over_shards_scores_as_in_one(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(language_model, "WORDS_PER_PART", 1000)
+@BOTH_PLANS
+def test_a_common_word_spread_over_shards_scores_as_in_one(spark, tmp_path, monkeypatch, mapped_bytes):
+    monkeypatch.setattr(language_model, "BLOCK_BYTES", 5000)
     rng = random.Random(0)
     texts = [" ".join(rng.choice(["the", word, word]) for word in prose(n, 300).split()) for n in range(420)]
-    model = fit_ngram_model(documents(spark, enumerate(texts[20:])), str(tmp_path / "model"), tokens_per_shard=20_000)
+    cut = {"tokens_per_shard": 20_000, "words_per_part": 1000, "mapped_bytes": mapped_bytes}
+    model = fit_ngram_model(documents(spark, enumerate(texts[20:])), str(tmp_path / "model"), **cut)
     sizes = [path.stat().st_size for path in (tmp_path / "model").glob("trie-*")]
     assert len(sizes) == 7 and max(sizes) < 1.5 * min(sizes)
-    assert model.n_parts > 1 and model.spread_words
+    assert model.n_parts > 1 and model.spread_words and 0.9 * sum(sizes) < model.trie_bytes <= sum(sizes)
     expected = CountedModel(texts[20:])
-    for row in score_texts(documents(spark, enumerate(texts[:20])), model).collect():
+    for row in score_texts(documents(spark, enumerate(texts[:20])), model, mapped_bytes).collect():
         expected.check(texts[row.doc_id], row)
 
 
-def test_empty_tables(spark, tmp_path):
-    model = fit_ngram_model(documents(spark, []), str(tmp_path / "model"))
-    assert score_texts(documents(spark, []), model).collect() == []
-    assert score_texts(documents(spark, [(1, "two words")]), model).collect() == [(1, 3, 0, 0.0, 0.0)]
+@pytest.mark.parametrize("training", [odd_rows(), [(1, "ba co " * 50)]], ids=["odd rows", "mostly empty files"])
+def test_shuffled_lookups_give_exactly_the_mapped_scores(spark, tmp_path, training):
+    n_tokens = CountedModel((text for _, text in training), 2).n_tokens
+    cut = {"tokens_per_shard": n_tokens // 8, "words_per_part": n_tokens // 100}
+    model = fit_ngram_model(documents(spark, training), str(tmp_path / "model"), **cut)
+    docs = documents(spark, odd_rows())
+    mapped = Counter(score_texts(docs, model).collect())
+    for mapped_bytes in (0, min(model.trie_bytes, model.n_words * language_model.WORD_BYTES)):
+        assert Counter(score_texts(docs, model, mapped_bytes).collect()) == mapped
+
+
+@BOTH_PLANS
+def test_empty_tables(spark, tmp_path, mapped_bytes):
+    model = fit_ngram_model(documents(spark, []), str(tmp_path / "model"), mapped_bytes=mapped_bytes)
+    assert score_texts(documents(spark, []), model, mapped_bytes).collect() == []
+    assert score_texts(documents(spark, [(1, "two words")]), model, mapped_bytes).collect() == [(1, 3, 0, 0.0, 0.0)]
 
 
 def test_job_learns_from_the_training_folds_and_beats_word_frequencies(spark, small_dir):
