@@ -209,7 +209,7 @@ def _scores(model: NgramModel, block: Block, found: Found) -> pa.RecordBatch:
         chances[at + depth] = shares[depth, at] + backoffs[depth, at] * chances[at + depth]
     per_token = {"n_known": np.sign(counts), "base_score": np.log10(base), "score": np.log10(chances.clip(max=1))}
     sums = {name: np.add.reduceat(values, boundaries[:-1]) for name, values in per_token.items()}
-    doc_ids = pa.array(block["doc_id"], mask=block["no_id"])
+    doc_ids = pa.array(block["doc_id"], mask=block["no_id"].astype(bool))
     return pa.record_batch({"doc_id": doc_ids, "n_tokens": np.diff(boundaries), **sums})
 
 

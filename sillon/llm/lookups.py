@@ -23,6 +23,7 @@ FROZEN = "payload BINARY"
 # In place of a file's number, on the row that carries the block itself.
 THE_BLOCK = -1
 
+# Named arrays of integers, none of them empty.
 Block = Mapping[str, np.ndarray]
 Found = Iterable[tuple[np.ndarray, np.ndarray]]
 
@@ -47,12 +48,9 @@ class Lookup:
         """What ``finish`` makes of each of the ``frozen`` blocks and of what ``here`` would have found for it."""
 
         def gather(messages: pa.Table) -> pa.Table:
-            sent = {message["file"]: message for message in messages.to_pylist()}
-            block = _thaw(sent[THE_BLOCK]["payload"])
-            found = (
-                (at, np.frombuffer(sent[file]["values"], self.dtype)[unpack(sent[file]["payload"])])
-                for file, at, _ in self.questions(block)
-            )
+            sent = {row["file"]: (row["values"], row["payload"]) for row in messages.to_pylist()}
+            block = _thaw(sent[THE_BLOCK][1])
+            found = ((at, _decoded(*sent[file], self.dtype)) for file, at, _ in self.questions(block))
             return pa.Table.from_batches([finish(block, found)])
 
         # Once stored, a block keeps its number and its texts however often a later task is retried.
@@ -75,7 +73,8 @@ class Lookup:
                     yield pa.record_batch(columns, ["block", "file", "lanes", "payload"])
 
         keys = blocks.mapInArrow(ask, "block LONG, file INT, lanes LONG, payload BINARY")
-        return keys.repartition(tasks, "file", F.pmod(F.xxhash64("block"), "lanes")).sortWithinPartitions("file")
+        task = (F.col("file") * F.col("lanes") + F.pmod(F.xxhash64("block"), "lanes")) % tasks
+        return keys.repartitionById(tasks, task.cast("int")).sortWithinPartitions("file")
 
     def _answers(self, keys: DataFrame) -> DataFrame:
         """For each row of keys, the distinct ``values`` and, as ``payload``, each key's position among them."""
@@ -90,7 +89,7 @@ class Lookup:
                     columns = [asked["block"], asked["file"], *zip(*map(_coded, replies))]
                     yield pa.record_batch(columns, ["block", "file", "values", "payload"])
 
-        return keys.mapInArrow(reply, "block LONG, file INT, values BINARY, payload BINARY")
+        return keys.mapInArrow(reply, "block LONG, file INT, values ARRAY<BINARY>, payload BINARY")
 
 
 def pack(columns: np.ndarray) -> bytes:
@@ -98,7 +97,13 @@ def pack(columns: np.ndarray) -> bytes:
     columns = np.ascontiguousarray(columns, "<i8")
     width = max((int(columns.view("<u8").max()).bit_length() + 7) // 8, 1)
     planes = columns.view(np.uint8).reshape(*columns.shape, 8)[:, :, :width].transpose(2, 0, 1)
-    return bytes([width, len(columns)]) + zstandard.compress(planes.tobytes(), 1)
+    # Planes differ in their statistics, so each gets a code of its own. Short matches cost more than they save.
+    settings = zstandard.ZstdCompressionParameters.from_level(1, source_size=planes.size, min_match=7)
+    stream = zstandard.ZstdCompressor(compression_params=settings).compressobj(planes.size)
+    parts = [bytes([width, len(columns)])]
+    for plane in np.ascontiguousarray(planes).reshape(-1, columns.shape[1]):
+        parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+    return b"".join([*parts, stream.flush()])
 
 
 def unpack(packed: bytes) -> np.ndarray:
@@ -109,18 +114,19 @@ def unpack(packed: bytes) -> np.ndarray:
 
 def frozen(block: Block) -> pa.RecordBatch:
     """A block as one compressed row of the schema ``FROZEN``."""
-    row = pa.record_batch({name: pa.ListArray.from_arrays([0, len(array)], array) for name, array in block.items()})
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
-    with pa.ipc.new_stream(sink, row.schema, options=options) as writer:
-        writer.write_batch(row)
-    return pa.record_batch({"payload": [sink.getvalue().to_pybytes()]})
+    row = pa.record_batch({name: [pack(array[None])] for name, array in block.items()})
+    return pa.record_batch({"payload": [row.schema.serialize().to_pybytes() + row.serialize().to_pybytes()]})
 
 
 def _thaw(payload: bytes) -> Block:
-    row = pa.ipc.open_stream(payload, options=pa.ipc.IpcReadOptions(use_threads=False)).read_next_batch()
-    return {name: column.values.to_numpy(False) for name, column in zip(row.column_names, row.columns)}
+    (row,) = pa.ipc.open_stream(payload).read_next_batch().to_pylist()
+    return {name: unpack(packed)[0] for name, packed in row.items()}
 
 
-def _coded(values: np.ndarray) -> tuple[bytes, bytes]:
-    coded = pa.array(values.ravel()).dictionary_encode()
-    return coded.dictionary.to_numpy().tobytes(), pack(coded.indices.to_numpy().reshape(values.shape))
+def _coded(values: np.ndarray) -> tuple[list[bytes], bytes]:
+    rows = [pa.array(row).dictionary_encode() for row in values]
+    return [row.dictionary.to_numpy().tobytes() for row in rows], pack(np.stack([row.indices for row in rows]))
+
+
+def _decoded(distinct: list[bytes], positions: bytes, dtype: type) -> np.ndarray:
+    return np.stack([np.frombuffer(values, dtype)[at] for values, at in zip(distinct, unpack(positions))])
