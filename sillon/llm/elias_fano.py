@@ -7,12 +7,14 @@ opens each bucket of equal high bits, and a one stands for each value in it.
 import numpy as np
 
 _SELECT_IN_BYTE = np.array([[*(bit for bit in range(8) if byte >> bit & 1), *[0] * 8][:8] for byte in range(256)])
+# So many bits can be read with one 64-bit load, wherever in a byte they start.
+WIDEST = 57
 
 
 def encode(values: np.ndarray) -> np.ndarray:
     """The 64-bit words of a non-empty sequence: a header, low bits, high bits and their rank directory."""
     values = values.astype(np.uint64)
-    width = max((int(values[-1]) // len(values)).bit_length() - 1, 0)
+    width = min(max((int(values[-1]) // len(values)).bit_length() - 1, 0), WIDEST)
 
     low = np.zeros(len(values) * width // 64 + 2, np.uint64)
     bits, places = values & (2**width - 1), np.arange(len(values), dtype=np.uint64) * width
@@ -33,7 +35,8 @@ class Sequence:
 
     def __init__(self, words: np.ndarray) -> None:
         self._length, self._width, self._largest, n_high = words[:4].tolist()
-        self._low, self._high = words[4 : -2 * n_high], words[-2 * n_high : -n_high]
+        low, self._high = words[4 : -2 * n_high], words[-2 * n_high : -n_high]
+        self._low_from_byte = np.ndarray(low.nbytes - 7, "<i8", low, strides=1)
         self._ones_before, self._zeros_before = words[-n_high:].view(np.uint32).reshape(2, -1)
 
     def __len__(self) -> int:
@@ -42,30 +45,42 @@ class Sequence:
     def __getitem__(self, at: np.ndarray) -> np.ndarray:
         return (self._select(at, ones=True) - at - 1) << self._width | self._low_bits(at)
 
+    def pairs(self, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The values at these positions, and at the ones after them."""
+        place = self._select(at, ones=True)
+        highs = place - at - 1, self._following(place, at, ones=True) - at - 2
+        return highs[0] << self._width | self._low_bits(at), highs[1] << self._width | self._low_bits(at + 1)
+
     def successor(self, sought: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The position of the first value that is at least ``sought``, and whether it is equal."""
         beyond = sought > self._largest
         bucket, low = np.where(beyond, 0, sought) >> self._width, sought & (2**self._width - 1)
-        start = self._select(bucket, ones=False) - bucket
-        stop = self._select(bucket + 1, ones=False) - bucket - 1
+        opening = self._select(bucket, ones=False)
+        start, stop = opening - bucket, self._following(opening, bucket, ones=False) - bucket - 1
         start[beyond] = self._length
-        equal = np.zeros(len(sought), bool)
-        unsettled = np.flatnonzero(start < stop)
-        while len(unsettled):
-            first, last = start[unsettled], stop[unsettled]
-            middle = (first + last) >> 1
-            gap = self._low_bits(middle) - low[unsettled]
-            equal[unsettled[gap == 0]] = True
-            start[unsettled] = first = np.where(gap < 0, middle + 1, first)
-            stop[unsettled] = last = np.where(gap < 0, last, middle)
-            unsettled = unsettled[first < last]
-        return start, equal
+
+        # A binary search by falling powers of two. With the fullest buckets first, each step takes a prefix.
+        steps = np.frexp((stop - start).clip(0))[1].astype(np.int8)
+        order = np.argsort(-steps, kind="stable")
+        below, last, wanted = start[order] - 1, stop[order] - 1, low[order]
+        for power in reversed(range(steps.max(initial=0))):
+            some = slice(np.count_nonzero(steps > power))
+            probe = np.minimum(below[some] + 2**power, last[some])
+            below[some] += (probe - below[some]) * (self._low_bits(probe) < wanted[some])
+        start[order] = below + 1
+        return start, (start < stop) & (self._low_bits(start) == low)
 
     def _low_bits(self, at: np.ndarray) -> np.ndarray:
         places = at * self._width
-        word, shift = places >> 6, (places & 63).view(np.uint64)
-        bits = self._low[word] >> shift | self._low[word + 1] << 1 << (63 - shift)
-        return (bits & (2**self._width - 1)).view(np.int64)
+        return self._low_from_byte[places >> 3] >> (places & 7) & (2**self._width - 1)
+
+    def _following(self, place: np.ndarray, rank: np.ndarray, ones: bool) -> np.ndarray:
+        """``_select`` of ``rank + 1``, given the ``place`` of ``rank``. Mostly it is in the same word."""
+        bits = self._high[place >> 6] if ones else ~self._high[place >> 6]
+        later = bits >> 1 >> (place & 63).view(np.uint64)
+        following, far = place + np.bitwise_count(later ^ (later - 1)), np.flatnonzero(later == 0)
+        following[far] = self._select(rank[far] + 1, ones)
+        return following
 
     def _select(self, rank: np.ndarray, ones: bool) -> np.ndarray:
         """The position of the one, or zero, that has ``rank`` of its kind before it."""

@@ -90,8 +90,8 @@ def _children(
     pointers, words = (elias_fano.Sequence(arrays[f"{name}{depth}"]) for name in ("pointers", "words"))
     present = contexts >= 0
     base, stop = np.zeros((2, len(contexts)), np.int64)
-    base[present] = words[pointers[contexts[present]]]
-    stop[present] = pointers[contexts[present] + 1]
+    start, stop[present] = pointers.pairs(contexts[present])
+    base[present] = words[start]
 
     asked = np.flatnonzero(present[parent] & (word > 0))
     after, equal = words.successor(base[parent[asked]] + word[asked])

@@ -54,11 +54,12 @@ class CountedModel:
         assert row.score == pytest.approx(score, abs=0.02 + 0.005 * row.n_tokens)
 
 
-@given(strategies.lists(strategies.integers(0, 40) | strategies.integers(0, 2**50), min_size=1, max_size=300))
+@given(strategies.lists(strategies.integers(0, 40) | strategies.integers(0, 2**62), min_size=1, max_size=300))
 def test_sequences_read_and_search_like_arrays(values):
     values = np.sort(values)
     sequence = elias_fano.Sequence(elias_fano.encode(values))
     assert sequence[np.arange(len(sequence))].tolist() == values.tolist()
+    assert np.array_equal(sequence.pairs(np.arange(len(values) - 1)), (values[:-1], values[1:]))
     sought = np.concatenate((values, values + 1, values // 2, [0, 2**60]))
     at, equal = sequence.successor(sought)
     assert at.tolist() == np.searchsorted(values, sought).tolist()
