@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sillon.llm import ngram_trie
-from sillon.llm.arrays import grouped, lowered_words, scramble, text_blocks
+from sillon.llm.arrays import grouped, lowered_words, run_starts, scramble, text_blocks
 from sillon.llm.expressions import ids_and_bytes
 from sillon.llm.lookups import FROZEN, Block, Found, Lookup, frozen, pack, unpack
 from sillon.llm.scratch import stored
@@ -172,10 +172,13 @@ def _map_blocks(
     words = Lookup(model.words_by_part, model.find_words, np.int64)
 
     def finish(block: Block, found: Found) -> pa.RecordBatch:
-        ids, counts = known = np.zeros((2, len(block["hashes"])), np.int64)
+        known = np.zeros((2, len(block["hashes"])), np.int64)
         for at, values in found:
             known[:, at] = values
-        return work({name: block[name] for name in block if name != "hashes"} | {"ids": ids, "counts": counts})
+        # In the order of their ids, common words get small positions, which compress and cache better.
+        ids, first, positions = np.unique(known[0], return_index=True, return_inverse=True)
+        coded = {"ids": ids, "counts": known[1, first], "stream": positions[block["stream"]]}
+        return work({name: block[name] for name in block if name != "hashes"} | coded)
 
     def finish_here(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (finish(block, words.here(block)) for block in _token_blocks(batches))
@@ -253,8 +256,9 @@ def _with_tries(texts: DataFrame, model: NgramModel, mapped_bytes: int) -> Ngram
 
     def write_shard(packs: pa.Table) -> pa.Table:
         counted = np.concatenate([unpack(packed.as_py()) for packed in packs["counted"]], axis=1)
-        words, word_no = np.unique(counted[0], return_inverse=True)
-        totals, spread = np.bincount(word_no, counted[-1]), np.isin(words, model.spread_words)
+        runs = np.flatnonzero(run_starts(counted[0]))
+        words, word_no = np.unique(counted[0, runs], return_inverse=True)
+        totals, spread = np.bincount(word_no, np.add.reduceat(counted[-1], runs)), np.isin(words, model.spread_words)
         totals[spread] = np.array(model.spread_counts)[np.searchsorted(model.spread_words, words[spread])]
         arrays, backoffs = ngram_trie.build(counted[:-1], counted[-1], totals)
         ngram_trie.save_arrays(model.path("trie", packs["shard"][0].as_py()), arrays)

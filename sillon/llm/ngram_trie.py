@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 from sillon.llm import elias_fano
-from sillon.llm.arrays import offsets_of
+from sillon.llm.arrays import offsets_of, run_starts
 from sillon.sources.task_files import NewFile, open_file
 
 CODES = 256
@@ -40,7 +40,7 @@ def levels_of(ngrams: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.n
     node = np.zeros(ngrams.shape[1], np.int64)
     for words in ngrams:
         bits = int(words.max()).bit_length()
-        keys, node = np.unique(node << bits | words, return_inverse=True)
+        keys, node = _distinct(node << bits | words)
         yield keys >> bits, keys & (2**bits - 1), node
 
 
@@ -83,6 +83,23 @@ def walk(arrays: Mapping[str, np.ndarray], ngrams: np.ndarray) -> tuple[np.ndarr
     return shares, backoffs
 
 
+def _distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's number among them."""
+    bits = (len(keys) - 1).bit_length()
+    if int(keys.max()).bit_length() + bits > 64:
+        return np.unique(keys, return_inverse=True)
+    # Sorting keys that carry their position is several times faster than sorting positions by key.
+    tagged = (keys << bits | np.arange(len(keys))).view(np.uint64)
+    tagged.sort()
+    order = (tagged & (2**bits - 1)).view(np.int64)
+    tagged >>= bits
+    starts, numbers = np.flatnonzero(run_starts(tagged)), np.empty(len(keys), np.int64)
+    steps = np.zeros(len(keys), np.int32)
+    steps[starts[1:]] = 1
+    numbers[order] = steps.cumsum(dtype=np.int32)
+    return tagged[starts].view(np.int64), numbers
+
+
 def _children(
     arrays: Mapping[str, np.ndarray], depth: int, contexts: np.ndarray, parent: np.ndarray, word: np.ndarray
 ) -> np.ndarray:

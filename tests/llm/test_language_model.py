@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given, strategies
 
-from sillon.llm import elias_fano, jobs, language_model
+from sillon.llm import elias_fano, jobs, language_model, ngram_trie
 from sillon.llm.language_model import fit_ngram_model, load_ngram_model, score_texts
 from tests.llm.samples import documents, odd_rows, prose
 
@@ -66,6 +66,12 @@ def test_sequences_read_and_search_like_arrays(values):
     assert equal.tolist() == np.isin(sought, values).tolist()
 
 
+@given(strategies.lists(strategies.integers(0, 5) | strategies.integers(2**56, 2**62), min_size=1, max_size=50))
+def test_a_level_lists_each_word_once_however_large_its_id(words):
+    ((_, listed, node),) = ngram_trie.levels_of(np.array([words]))
+    assert listed.tolist() == sorted(set(words)) and listed[node].tolist() == words
+
+
 @pytest.mark.parametrize("order", [2, 4])
 def test_odd_rows_score_like_the_counted_model(spark, tmp_path, order):
     fit_ngram_model(documents(spark, odd_rows()), str(tmp_path / "model"), order)
