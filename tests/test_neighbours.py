@@ -8,7 +8,7 @@ import pytest
 from sillon.operators import neighbours
 from sillon.operators.anchoring import History
 from sillon.operators.cells import CELL, CellSizes, Subdivision
-from sillon.plans import evidence, evidence_sql, predictions, predictions_sql
+from sillon.plans import evaluation, evaluation_sql, evidence, evidence_sql, predictions, predictions_sql
 from sillon.plans.serving import INDEX
 from sillon.sources.history_index import save_history
 from sillon.sources.tables import read_harvests, read_requests
@@ -190,3 +190,23 @@ def test_grades_of_fit_include_their_limits(spark, small_dir, tmp_path):
     for row in anchored:
         weight = row["history_weight"]
         assert row["final_probability"] == (1 - weight) * row["model_probability"] + weight * 0.5
+
+
+def test_lists_of_plots_that_one_cell_settles_are_never_merged(spark, tmp_path, monkeypatch):
+    past = [{**plot, "culture": crop} for crop in ("Maïs", "Riz") for plot in random_plots(60, 6)]
+    asked = [*random_plots(20, 7), {"province": "?", "culture": "?"}]
+    folder = write_tables(tmp_path, harvests=harvests(past), plot_requests=requests(asked))
+    merged, merge = set(), neighbours.merge_sorted_lists
+    monkeypatch.setattr(neighbours, "ROOTS_IN_ONE_PASS", 1)
+    monkeypatch.setattr(
+        neighbours,
+        "merge_sorted_lists",
+        lambda lists, *how: merged.update(lists.selectExpr("hex(plot)").collect()) or merge(lists, *how),
+    )
+    assert_matches_sql(search(spark, folder, CellSizes()), folder, evidence_sql.NEAREST_CASES)
+    assert len(merged) == 1
+
+
+def test_settings_compare_alike_when_history_takes_two_passes(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(neighbours, "ROOTS_IN_ONE_PASS", 1)
+    assert_matches_sql(evaluation.anchor_tuning(spark, awkward_dir), awkward_dir, evaluation_sql.ANCHOR_TUNING)
