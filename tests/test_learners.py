@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import numpy as np
 import pytest
 
+from sillon import runtime
 from sillon.domain import FOREST, LABEL, LOGISTIC, MODELS, TREE
 from sillon.operators import inspection, learners, splitting, tuning
 from sillon.operators.learners import HoldOut, TrainingSettings
@@ -165,3 +166,11 @@ def test_logistic_model_needs_both_classes(spark, tmp_path):
     folder = write_tables(tmp_path, harvests=harvests([{}] * 10))
     with pytest.raises(ValueError, match="both good and bad"):
         experiments.logistic_regression(spark, folder)
+
+
+def test_more_train_rows_make_more_tasks_and_not_larger_ones(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    rows = HoldOut.for_training(read_harvests(spark, small_dir)).rows
+    sizes = [row["count"] for row in rows_of(rows.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    assert sum(sizes) == read_harvests(spark, small_dir).where(f"{LABEL} IS NOT NULL").count()
+    assert max(sizes) < 150
