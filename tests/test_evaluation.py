@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from sillon import runtime
 from sillon.domain import LABEL, MODELS, PROBABILITIES, TREE
 from sillon.operators import evaluation, roc
 from sillon.plans.evaluation import approx_roc_auc, model_leaderboard
@@ -92,3 +93,11 @@ def test_the_plotted_curves_of_the_stored_models_have_their_areas(spark, small_d
 
 def test_there_is_nothing_to_plot_for_one_class(spark):
     assert roc.plotted_curve(scored(spark, [(0.9, 0, 3)])).isEmpty()
+
+
+def test_more_scores_are_sorted_by_more_tasks(spark, monkeypatch):
+    rows = scored(spark, [((place + 1) / 1002, place % 2, 1 - place % 2) for place in range(1000)])
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 200)
+    curve = roc.exact_curve(rows).selectExpr("spark_partition_id() AS task").toArrow()
+    assert len(curve) == 1001 * len(MODELS)
+    assert np.bincount(curve["task"]).max() < 300
