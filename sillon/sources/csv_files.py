@@ -19,6 +19,8 @@ from sillon.sources.tables import empty_table, nan_as_null
 
 # Spark reads a file whose cells may hold line breaks in one task. Larger ones are cut up first.
 ONE_TASK_BYTES = 256 * 1024 * 1024
+# Exports start a new file after so many rows, which keeps them well under that size.
+ROWS_PER_FILE = 500_000
 
 _DIALECT = {
     "header": True,
@@ -38,7 +40,7 @@ def for_display(frame: DataFrame) -> DataFrame:
 def write_csv(frame: DataFrame, output_dir: str, name: str) -> None:
     """Write the report ``name`` inside ``output_dir``, replacing its previous edition."""
     with replacing(frame.sparkSession, f"{output_dir}/{name}") as target:
-        frame.write.options(**_DIALECT, emptyValue="").csv(target)
+        frame.write.options(**_DIALECT, emptyValue="", maxRecordsPerFile=ROWS_PER_FILE).csv(target)
 
 
 def write_reports(spark: SparkSession, reports: Mapping[str, DataFrame], output_dir: str) -> None:

@@ -215,3 +215,11 @@ def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_a_long_export_is_cut_into_files_that_read_back_whole(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "ROWS_PER_FILE", 40)
+    csv_files.write_csv(spark.range(100, numPartitions=1), str(tmp_path), "ids")
+    assert len(list(tmp_path.glob("ids/*.csv"))) == 3
+    read = csv_files.read_csv(spark, f"{tmp_path}/ids", "id BIGINT, place BIGINT", number_as="place")
+    assert sorted(read.collect()) == [(number, number + 1) for number in range(100)]
