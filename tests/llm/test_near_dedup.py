@@ -11,6 +11,7 @@ from sillon.llm import darts, near_dedup, shingles
 from sillon.llm.components import connected_components
 from sillon.llm.near_dedup import NearSettings, drop_near_duplicates, near_duplicate_classes
 from sillon.operators import joins
+from sillon.runtime import setting
 from tests.llm.samples import documents, odd_rows, prose
 
 
@@ -106,3 +107,15 @@ def test_dropping_keeps_whole_rows(spark):
 
 def test_empty_table(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []
+
+
+def test_the_corpus_is_not_shuffled_to_pick_the_texts_that_share_a_bucket(spark, monkeypatch, capsys):
+    texts = [prose(seed, 200) for seed in range(20)]
+    docs = spark.createDataFrame(list(enumerate([*texts, edited(texts[3], 0, 1)])), "doc_id LONG, text STRING")
+    steps, store = {}, near_dedup.stored
+    monkeypatch.setattr(near_dedup, "stored", lambda frame, name: steps.update({name: frame}) or store(frame, name))
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        assert near_duplicate_classes(docs).where("NOT kept").collect() == [(20, 3, False)]
+        steps["texts"].explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Join") == plan.count("BroadcastHashJoin") == 1
