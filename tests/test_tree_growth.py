@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sillon.domain import FOREST, TREE
 from sillon.operators import inspection, learners, tree_growth
 from sillon.operators.learners import HoldOut, TrainingSettings
 from sillon.operators.split_counts import NODE, OPEN, Block, SplitSearch, replaced
@@ -65,3 +66,11 @@ def test_every_split_is_the_best_for_the_bootstrap_sample():
             left = [sum(labels[own[side]].var() * side.sum() for side in (one, ~one) if side.any()) for one in met]
             assert left[test] == pytest.approx(min(left), rel=1e-12)
             reaching |= {2 * node: own[~met[test]], 2 * node + 1: own[met[test]]}
+
+
+def test_values_are_counted_once_for_all_numbers_of_bins(data, monkeypatch):
+    scans, scan = [], tree_growth.long_values
+    monkeypatch.setattr(tree_growth, "long_values", lambda *what: scans.append(what) or scan(*what))
+    settings = TrainingSettings(tree_depth=1, forest_trees=2, forest_depth=1)
+    learners.fit_models(HoldOut(data.rows), [TREE, FOREST], settings)
+    assert len(scans) == 1
