@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from sillon.domain import FOREST, TREE
-from sillon.operators import inspection, learners, tree_growth
+from sillon.operators import inspection, learners, tree_growth, tuning
 from sillon.operators.learners import HoldOut, TrainingSettings
 from sillon.operators.split_counts import NODE, OPEN, Block, SplitSearch, replaced
 from sillon.sources.tables import read_harvests
@@ -74,3 +74,14 @@ def test_values_are_counted_once_for_all_numbers_of_bins(data, monkeypatch):
     settings = TrainingSettings(tree_depth=1, forest_trees=2, forest_depth=1)
     learners.fit_models(HoldOut(data.rows), [TREE, FOREST], settings)
     assert len(scans) == 1
+
+
+def test_folds_are_stored_compressed_and_not_as_a_checkpoint_of_rows(spark, small_dir, monkeypatch):
+    stored, fit = set(), tuning.fit_forest
+    monkeypatch.setattr(
+        tuning, "fit_forest", lambda fold, *how: stored.update(fold.rows.inputFiles()) or fit(fold, *how)
+    )
+    settings = TrainingSettings(forest_trees=2, forest_depth=1)
+    folds = rows_of(tuning.cross_validate(read_harvests(spark, small_dir), settings, folds=2))
+    assert [fold["fold_no"] for fold in folds] == [1, 2]
+    assert stored and spark.read.parquet(*stored).count() == sum(fold["n_test"] for fold in folds)
