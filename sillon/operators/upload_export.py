@@ -22,15 +22,19 @@ def with_export_cells(scored: DataFrame, results: Sequence[str]) -> DataFrame:
     values = listed(display_crop(name) if name == "culture" else f"string({name})" for name in computed)
     unwanted = f"if(array_position(header, {literal(LABEL)}) > 0, '', {literal(OBSERVED_CLASS)})"
     names = f"concat(header, array_except(array_remove({literal(computed)}, _unwanted), header))"
-    is_computed = "name <> _unwanted AND array_position(export_names, name) = i + 1"
-    sources = f"transform(export_names, (name, i) -> if({is_computed}, array_position({literal(computed)}, name), 0))"
+    # Only a name of the header can be a repeat.
+    is_computed = "name <> _unwanted AND (i >= array_size(header) OR array_position(header, name) = i + 1)"
+    source = f"find_in_set(name, {literal(','.join(computed))})"
+    sources = f"transform(export_names, (name, i) -> if({is_computed}, {source}, 0))"
+    # As the argument of a function, the values are formatted once for a line and not for each of its cells.
+    cells = "transform(_sources, (at, i) -> if(at > 0, texts[at - 1], get(cells, i)))"
     return (
-        scored.withColumns(columns(_unwanted=unwanted, _values=f"array({values})"))
+        scored.withColumns(columns(_unwanted=unwanted))
         .withColumns(columns(export_names=names))
         .withColumns(columns(_sources=sources))
-        .withColumns(columns(export_cells="transform(_sources, (at, i) -> if(at > 0, _values[at - 1], get(cells, i)))"))
+        .withColumns(columns(export_cells=f"transform(array(array({values})), texts -> {cells})[0]"))
         .withColumns(columns(extra_cells="filter(export_cells, (cell, i) -> _sources[i] = 0)"))
-        .drop("_unwanted", "_values", "_sources")
+        .drop("_unwanted", "_sources")
     )
 
 

@@ -1,7 +1,11 @@
 """The steps that every uploaded line goes through, and what keeps them cheap."""
 
+from sillon.functions.sql import literal
+from sillon.operators.upload_export import with_export_cells
 from sillon.plans import batches
 from sillon.sources.releases import Release
+from tests.builders import PLOT
+from tests.compare import physical_plan
 
 
 def test_lines_are_conformed_by_methods_that_the_jvm_compiles(spark, small_dir, monkeypatch):
@@ -13,3 +17,14 @@ def test_lines_are_conformed_by_methods_that_the_jvm_compiles(spark, small_dir,
     lines, plots = batches._score_lines(parsed, Release(spark, small_dir), small_dir, None, 0.5)
     assert plots.count() == lines.where("problem IS NULL").count()
     assert int(limits[-1]) <= 8000 and spark.conf.get(name) == before
+
+
+def test_export_cells_are_placed_without_searching_all_names_for_each(spark):
+    header = ["annee", "annee", "saison,province", "cible_observee", "score"]
+    line = {**PLOT, "header": header, "cells": list("abcde"), "score": 0.25, "cible_observee": "Bonne"}
+    scored = spark.range(1).selectExpr(*(f"{literal(value)} AS {name}" for name, value in line.items()))
+    exported = with_export_cells(scored.localCheckpoint(), ["score", "cible_observee"])
+    assert "array_position(export_names" not in physical_plan(exported)
+    row = exported.first()
+    assert row.export_cells[:6] == [str(PLOT["annee"]), "b", "c", "d", "0.25", PLOT["saison"]]
+    assert row.extra_cells == ["b", "c", "d"]
