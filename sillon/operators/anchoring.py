@@ -56,9 +56,10 @@ class History:
         distinct, matched = self._match_while_indexing(plots, with_exact_matches)
         summary = f"array({listed(map(_near_figures, counts or [self._count]))})"
         near = self.index.nearest(matched.where("n_matches = 0"), summary=summary)
-        known = matched.join(near, "plot", "left").selectExpr(
-            "plot", "n_matches AS _n_matches", "match_rate AS _match_rate", "neighbours AS _near"
+        exact = matched.where("n_matches > 0").selectExpr(
+            "plot", "n_matches AS _n_matches", "match_rate AS _match_rate"
         )
+        known = exact.unionByName(near.selectExpr("plot", "neighbours AS _near"), allowMissingColumns=True)
         each_count = f"posexplode({literal(counts)}) AS (_place, k)" if counts else "0 AS _place"
         rate, distance = "_near[_place].rate", "_near[_place].distance"
 
@@ -73,7 +74,7 @@ class History:
             ],
             otherwise=blended(*POOR_FIT),
         )
-        evidenced = distinct.attach(known).selectExpr("*", each_count).withColumns(columns(_fields=evidence))
+        evidenced = distinct.attach(known, "left").selectExpr("*", each_count).withColumns(columns(_fields=evidence))
         return evidenced.select("*", "_fields.*").drop("_n_matches", "_match_rate", "_near", "_place", "_fields")
 
     def nearest_cases(self, plots: DataFrame, key: str, reach: float = 1.0) -> DataFrame:

@@ -31,9 +31,9 @@ class DistinctPlots:
         self._keyed = plots.selectExpr("*", f"{key} AS plot")
         self.rows = materialize(self._keyed.groupBy("plot", *PROVINCE_CROP, *named(**others)).count())
 
-    def attach(self, results: DataFrame) -> DataFrame:
+    def attach(self, results: DataFrame, how: str = "inner") -> DataFrame:
         """Join each row of the original table to the results for its ``plot``."""
-        return salted_join(self._keyed, results, "plot", key_counts=self.rows).drop("plot")
+        return salted_join(self._keyed, results, "plot", how, key_counts=self.rows).drop("plot")
 
 
 def _fingerprint(names: tuple[str, ...]) -> str:

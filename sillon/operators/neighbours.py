@@ -6,7 +6,8 @@
    other cells whose bounding box lies within that distance. A history of few cells is instead
    searched in a single pass.
 4. The best lists of each plot are merged. Most plots have a single cell for their scope. One visit
-   settles them, and their list can be summed up in the task that found it.
+   settles them, and their list can be summed up in the task that found it. Nor is a list shuffled
+   if no other cell has anything to add to it.
 
 A cell that attracts too many plots is searched by several tasks, each with a share of them. Pairs
 of a plot and a case are never rows, so the shuffles grow with the inputs and not with their product.
@@ -27,7 +28,7 @@ from sillon.operators import cell_search
 from sillon.operators.cells import CELL, SLABS, TIE_MARGIN, TOP_NODE, CellSizes, Subdivision, block_roots
 from sillon.operators.copies import has_all_numbers
 from sillon.operators.history import history_blocks, searchable_scopes, with_search_scope
-from sillon.operators.joins import lookup_join, near_keys
+from sillon.operators.joins import lookup_join, near_keys, with_sieve_mark
 from sillon.operators.ordering import first_rows, merge_sorted_lists
 from sillon.operators.parcels import in_parcels
 from sillon.operators.quantiles import summarize_columns
@@ -148,8 +149,12 @@ class NeighbourIndex:
             columns(summary=f"if(settled, {summary}, NULL)", neighbours="if(settled, NULL, neighbours)")
         )
         last = as_table(last, "neighbours")
-        merged = self._merge(found.unionByName(last.where("NOT settled").drop("summary")), summary)
-        return merged.union(last.where("settled").select("plot", "summary"))
+        offers = last.where("NOT settled").select("plot", "neighbours")
+        # A plot without distances has a list from each of several roots.
+        found, contested = with_sieve_mark(found, offers, "plot"), "_passed IS TRUE OR neighbours[0].distance IS NULL"
+        merged = self._merge(found.where(contested).select(*offers.columns).union(offers), summary)
+        unopposed = found.where(f"NOT ({contested})").selectExpr("plot", summary)
+        return merged.union(unopposed).union(last.where("settled").select("plot", "summary"))
 
     def _subdivided(self) -> "NeighbourIndex":
         # Identical cases tie for every plot, so only the earliest can ever be chosen. Leaving the

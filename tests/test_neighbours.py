@@ -210,3 +210,16 @@ def test_lists_of_plots_that_one_cell_settles_are_never_merged(spark, tmp_path,
 def test_settings_compare_alike_when_history_takes_two_passes(spark, awkward_dir, monkeypatch):
     monkeypatch.setattr(neighbours, "ROOTS_IN_ONE_PASS", 1)
     assert_matches_sql(evaluation.anchor_tuning(spark, awkward_dir), awkward_dir, evaluation_sql.ANCHOR_TUNING)
+
+
+def test_lists_that_no_other_cell_adds_to_are_never_merged(spark, one_block_dir, monkeypatch):
+    merged, merge = [], neighbours.merge_sorted_lists
+    monkeypatch.setattr(
+        neighbours,
+        "merge_sorted_lists",
+        lambda lists, *how: merged.extend(lists.groupBy("plot").count().collect()) or merge(lists, *how),
+    )
+    found = search(spark, one_block_dir, CellSizes(max_cases=8192))
+    assert_matches_sql(found, one_block_dir, evidence_sql.NEAREST_CASES)
+    assert 0 < len(merged) < 200
+    assert min(row["count"] for row in merged) > 1
