@@ -48,6 +48,11 @@ def block_roots(blocks: DataFrame, sizes: CellSizes) -> DataFrame:
     )
 
 
+def sampled(one_in: int) -> str:
+    """The condition that picks one in so many cases. Its sample includes that of any multiple."""
+    return f"pmod(xxhash64(row_id), {one_in}) = 0"
+
+
 @dataclass(frozen=True)
 class Subdivision:
     """The cuts of the oversized blocks. Every case lies from 0 to ``extents[axis]`` on each axis."""
@@ -56,12 +61,15 @@ class Subdivision:
     levels: Sequence[DataFrame]
 
     @classmethod
-    def fit(cls, cases: DataFrame, extents: Mapping[str, float], max_cases: int) -> "Subdivision":
-        """Choose cuts from a sample. The sample affects the balance of the cells, not any result."""
+    def fit(cls, cases: DataFrame, extents: Mapping[str, float], max_cases: int, one_in: int = 1) -> "Subdivision":
+        """Choose cuts from a sample. The sample affects the balance of the cells, not any result.
+
+        The cases may already be narrowed to those that are ``sampled(one_in)``.
+        """
         # Cells grow with a vast history, so that even the deepest cuts can usually be broadcast.
-        max_cases = min(max(max_cases, cases.count() // PREFERRED_CELLS), MAX_GROWTH * max_cases)
-        stride = max(max_cases // SAMPLE_PER_CELL, 1)
-        sample = cases.where(f"pmod(xxhash64(row_id), {stride}) = 0").select(*CELL, *extents)
+        max_cases = min(max(max_cases, cases.count() * one_in // PREFERRED_CELLS), MAX_GROWTH * max_cases)
+        stride = max(max_cases // SAMPLE_PER_CELL // one_in, 1) * one_in
+        sample = cases.where(sampled(stride)).select(*CELL, *extents)
         levels = []
         while extents and len(levels) < MAX_LEVELS:
             sample = materialize(sample)

@@ -25,7 +25,7 @@ from sillon.domain import DISTANCE_WEIGHTS, LABEL, Roles
 from sillon.functions import scopes
 from sillon.functions.sql import columns, listed, literal, named
 from sillon.operators import cell_search
-from sillon.operators.cells import CELL, SLABS, TIE_MARGIN, TOP_NODE, CellSizes, Subdivision, block_roots
+from sillon.operators.cells import CELL, SLABS, TIE_MARGIN, TOP_NODE, CellSizes, Subdivision, block_roots, sampled
 from sillon.operators.copies import has_all_numbers
 from sillon.operators.history import history_blocks, searchable_scopes, with_search_scope
 from sillon.operators.joins import lookup_join, near_keys, with_sieve_mark
@@ -39,6 +39,9 @@ cloudpickle.register_pickle_by_value(cell_search)
 
 NEIGHBOURS = 25
 ROOTS_IN_ONE_PASS = 64
+# Oversized blocks are prepared from a sample of so many cases for each cell. No exact result depends on it.
+SAMPLED_PER_CELL = 1024
+FEW_SAMPLED_COPIES = 4
 NEIGHBOUR_LIST = f"ARRAY<STRUCT<distance: DOUBLE, row_id: BIGINT, {LABEL}: INT>>"
 
 # A visit that brings a radius yields few neighbours, so a lane takes so many in place of one without.
@@ -157,15 +160,33 @@ class NeighbourIndex:
         return merged.union(unopposed).union(last.where("settled").select("plot", "summary"))
 
     def _subdivided(self) -> "NeighbourIndex":
+        """Cut up the oversized blocks. A sample tells which few of their cases have to be sorted for that."""
+        one_in, alike = max(self.sizes.max_cases // SAMPLED_PER_CELL, 1), ["root", *self.roles.inputs]
+        cases = self.cells.selectExpr("*", f"xxhash64({listed(alike)}) AS inputs")
+        sample = materialize(cases.where(f"oversized AND {sampled(one_in)}"))
+        earliest = self._earliest(sample)
+
         # Identical cases tie for every plot, so only the earliest can ever be chosen. Leaving the
         # others out is what lets a block made mostly of copies be cut into small cells.
-        large = first_rows(self.cells.where("oversized"), ["root", *self.roles.inputs], "row_id", self.count)
-        large = materialize(large.drop("rank_no"))
-        subdivision = Subdivision.fit(large, self.subdivision.extents, self.sizes.max_cases)
-        earliest = first_rows(large, ["root"], "row_id", self.count).drop("rank_no")
-        earliest = earliest.withColumns(columns(node=EARLIEST_NODE))
-        uncut = materialize(self.cells.where("NOT oversized").unionByName(earliest))
-        return replace(self, cells=uncut.unionByName(subdivision.locate(large)), subdivision=subdivision)
+        many = f"count > {max(self.count // one_in, FEW_SAMPLED_COPIES)}"
+        common = precompute(sample.groupBy("inputs").count().where(many))
+        if not common.isEmpty():
+            marked = [lookup_join(rows, common, "inputs", "left") for rows in (cases, sample)]
+            copies = first_rows(marked[0].where("count IS NOT NULL"), alike, "row_id", self.count)
+            copies = materialize(copies.select(*cases.columns))
+            cases, sample = (rows.where("count IS NULL").drop("count").unionByName(copies) for rows in marked)
+            cases, sample = cases if common.isLocal() else materialize(cases), sample.where(sampled(one_in))
+        subdivision = Subdivision.fit(sample.where("oversized"), self.subdivision.extents, self.sizes.max_cases, one_in)
+        cells = earliest.unionByName(subdivision.locate(cases.drop("inputs")))
+        return replace(self, cells=cells, subdivision=subdivision)
+
+    def _earliest(self, sample: DataFrame) -> DataFrame:
+        """The first cases of each oversized block. None comes later than as many of the sample do."""
+        last = first_rows(sample, ["root"], "row_id", self.count).where(f"rank_no = {self.count}")
+        latest = precompute(last.selectExpr("root", "row_id AS latest"))
+        early = lookup_join(self.cells.where("oversized"), latest, "root", "left")
+        first = first_rows(early.where("latest IS NULL OR row_id <= latest"), ["root"], "row_id", self.count)
+        return materialize(first.select(*self.cells.columns).withColumns(columns(node=EARLIEST_NODE)))
 
     def _route(self, plots: DataFrame) -> DataFrame:
         """A visit of each plot to each root of its scope, with the least that a case there adds to its distance."""
@@ -226,7 +247,7 @@ class NeighbourIndex:
         )
 
         def search_cell(cell_plots: pa.Table, cell_cases: pa.Table) -> pa.Table:
-            return search.run(cell_plots, cell_cases).append_column("settled", cell_plots["settled"])
+            return search.run(cell_plots, unpack(cell_cases)).append_column("settled", cell_plots["settled"])
 
         schema = visits.selectExpr("plot", f"CAST(NULL AS {NEIGHBOUR_LIST}) AS neighbours", "settled").schema
         # Plots and cases may come from one table. Renaming lets Spark tell their columns apart.

@@ -223,3 +223,16 @@ def test_lists_that_no_other_cell_adds_to_are_never_merged(spark, one_block_dir,
     assert_matches_sql(found, one_block_dir, evidence_sql.NEAREST_CASES)
     assert 0 < len(merged) < 200
     assert min(row["count"] for row in merged) > 1
+
+
+def test_large_blocks_are_prepared_without_sorting_their_cases(spark, tmp_path, monkeypatch):
+    asked = [*random_plots(20, 9), {}, {"altitude_m": None}, {"province": "?"}]
+    past = [*random_plots(15_000, 8), *[{}] * 5000, *[{"culture": "Riz"}] * 30]
+    folder = write_tables(tmp_path, harvests=harvests(past), plot_requests=requests(asked))
+    ranked, rank = [], neighbours.first_rows
+    monkeypatch.setattr(neighbours, "first_rows", lambda rows, *how: ranked.append(rows.count()) or rank(rows, *how))
+    history = History(read_harvests(spark, folder), CellSizes(max_cases=4096))
+    found = history.nearest_cases(read_requests(spark, folder), "request_id")
+    assert_matches_sql(found, folder, evidence_sql.NEAREST_CASES)
+    assert max(ranked) < 6000
+    assert history.index.cells.groupBy(*CELL).count().where("count >= 5000").isEmpty()
