@@ -5,7 +5,7 @@ out on their axis and their difference is capped at the weight of a mismatch.
 """
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,9 +14,12 @@ import pyarrow as pa
 # Distances are compared in whole steps, that is at nine decimals.
 STEPS_PER_UNIT = 1e9
 NOT_FOUND = np.iinfo(np.int64).max
+# Most pairs are ruled out on a grid that has at most so many steps along all sides of a box together.
+GRID_STEPS = 30_000
 
 MIN_BOX_CASES = 384
 PAIRS_AT_ONCE = 32_768
+ROUGH_PAIRS_AT_ONCE = 131_072
 PLOTS_AT_ONCE = 8_192
 
 
@@ -77,23 +80,45 @@ class CellSearch:
 
 
 class _Box:
-    """Some nearby cases and the smallest box around them."""
+    """Some nearby cases and the smallest box around them, whose ``sides`` are each axis's ends and cap."""
 
     def __init__(self, points: np.ndarray, rows: np.ndarray, caps: np.ndarray) -> None:
         self.rows, self._caps = rows, caps[:, None]
         self._low, self._high = points.min(axis=1)[:, None], points.max(axis=1)[:, None]
+        self.sides = np.hstack([self._low, self._high, self._caps]).tolist()
         self._varying = (self._low < self._high).ravel()
         self._points = points[self._varying]
-
-    def gaps(self, asked: np.ndarray) -> np.ndarray:
-        """How far each plot lies outside the box, on each axis."""
-        return np.maximum(self._low - asked, asked - self._high).clip(0, self._caps)
+        self._gridded = self._varying & (caps == np.inf)
+        self._grid_scale = GRID_STEPS / ((self._high - self._low)[self._gridded].sum() + 1)
+        self._grid = self._on_grid(points)
 
     def distances(self, asked: np.ndarray) -> np.ndarray:
         """The distance from each plot to each case."""
-        total = self.gaps(asked)[~self._varying].sum(axis=0)[:, None].repeat(len(self.rows), axis=1)
-        for mine, theirs, (cap,) in zip(asked[self._varying], self._points, self._caps[self._varying]):
-            term = np.subtract.outer(mine, theirs)
+        total = self._shared_distances(asked)[:, None].repeat(len(self.rows), axis=1)
+        return self._added(total, map(np.subtract.outer, asked[self._varying], self._points))
+
+    def pairs_within(self, asked: np.ndarray, room: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The plot, row and distance of at least all pairs that are at most ``room`` farther than the box."""
+        apart = self._on_grid(asked)[:, :, None] - self._grid[:, None, :]
+        rough = np.abs(apart, out=apart).sum(axis=0, dtype=np.int16)
+        # The grid overstates a difference by less than a step on each axis.
+        allowed = np.fmin(room * self._grid_scale + len(apart) + 1, np.iinfo(np.int16).max).astype(np.int16)
+        plots, cases = np.divmod(np.flatnonzero(rough <= allowed[:, None]), len(self.rows))
+        differences = asked[self._varying].take(plots, axis=1) - self._points.take(cases, axis=1)
+        return plots, self.rows[cases], self._added(self._shared_distances(asked)[plots], differences)
+
+    def _on_grid(self, points: np.ndarray) -> np.ndarray:
+        """The place in the box that is closest to each point."""
+        low, high = self._low[self._gridded], self._high[self._gridded]
+        return ((np.minimum(np.maximum(points[self._gridded], low), high) - low) * self._grid_scale).astype(np.int16)
+
+    def _shared_distances(self, asked: np.ndarray) -> np.ndarray:
+        """Each plot's distance along the axes on which all the cases agree."""
+        fixed = ~self._varying
+        return np.minimum(np.abs(asked[fixed] - self._low[fixed]), self._caps[fixed]).sum(axis=0)
+
+    def _added(self, total: np.ndarray, differences: Iterable[np.ndarray]) -> np.ndarray:
+        for term, (cap,) in zip(differences, self._caps[self._varying].tolist()):
             total += np.abs(term, out=term) if cap == np.inf else (term != 0) * cap
         return total
 
@@ -138,32 +163,59 @@ def _boxes(
             yield _Box(points[:, :count], rows[:count], caps)
 
 
+def _gaps(asked: np.ndarray, boxes: Sequence[_Box]) -> np.ndarray:
+    """How far from each box each plot lies. A side that a box shares with the one before is not measured again."""
+    gaps, by_axis, measured = np.empty((len(boxes), asked.shape[1])), np.empty_like(asked), [None] * len(asked)
+    for total, box in zip(gaps, boxes):
+        for values, gap, side, before in zip(asked, by_axis, box.sides, measured):
+            if side != before:
+                low, high, cap = side
+                np.abs(np.subtract(values.clip(low, high, out=gap), values, out=gap), out=gap)
+                if cap < np.inf:
+                    np.minimum(gap, cap, out=gap)
+        by_axis.sum(axis=0, out=total)
+        measured = box.sides
+    return gaps
+
+
 def _nearest(
     asked: np.ndarray, radius: np.ndarray, boxes: Sequence[_Box], n_cases: int, search: CellSearch
 ) -> tuple[np.ndarray, np.ndarray]:
     """The rows of each plot's best cases within its radius (-1 for none), and their distances."""
-    count, gaps = search.count, np.array([box.gaps(asked).sum(axis=0) for box in boxes])
+    count, gaps = search.count, _gaps(asked, boxes)
     # A distance so vast that it has no decimals left is not scaled, lest it overflow.
     per_unit = np.where(gaps.min(axis=0) < 2**53, STEPS_PER_UNIT, 1.0)
     gaps *= per_unit
-    home = gaps.argmin(axis=0)
+    closest = gaps.min(axis=0)
+    home = (gaps == closest).argmax(axis=0)
     # Counted from the closest box, a distance and a row fit one integer that orders by both.
-    origin = np.floor(gaps.min(axis=0))
+    origin = np.floor(closest)
     best = np.full((len(home), count), NOT_FOUND)
     limit = radius * per_unit + 1
 
-    def scan(box: _Box, visitors: np.ndarray) -> None:
-        for part in _in_parts(np.flatnonzero(visitors), PAIRS_AT_ONCE // len(box.rows) + 1):
-            steps = np.rint(box.distances(asked[:, part]) * per_unit[part, None]) - origin[part, None]
-            offers = steps.clip(0, NOT_FOUND // (2 * n_cases)).astype(np.int64) * n_cases + box.rows
-            best[part] = np.partition(np.hstack([best[part], offers]), count - 1)[:, :count]
-            limit[part] = np.minimum(limit[part], origin[part] + best[part, -1] // n_cases + 1)
+    def ranked(plots: np.ndarray, rows: np.ndarray, distances: np.ndarray) -> np.ndarray:
+        steps = np.rint(distances * per_unit[plots]) - origin[plots]
+        return steps.clip(0, NOT_FOUND // (2 * n_cases)).astype(np.int64) * n_cases + rows
 
-    # The closest box gives each plot a tight limit, which most other boxes then fail to meet.
-    for number, box in enumerate(boxes):
-        scan(box, home == number)
+    def keep_best(plots: np.ndarray, offers: np.ndarray) -> None:
+        best[plots] = kept = np.partition(np.hstack([best[plots], offers]), count - 1)[:, :count]
+        limit[plots] = np.minimum(limit[plots], origin[plots] + kept[:, -1] // n_cases + 1)
+
+    # The closest box gives each plot a tight limit, which most other boxes and their cases then fail to meet.
     for number, box in enumerate(boxes):
-        scan(box, (home != number) & (gaps[number] - origin <= search.reach * (limit - origin)))
+        for part in _in_parts(np.flatnonzero(home == number), PAIRS_AT_ONCE // len(box.rows) + 1):
+            keep_best(part, ranked(part[:, None], box.rows, box.distances(asked.take(part, axis=1))))
+    for number, (box, gap) in enumerate(zip(boxes, gaps)):
+        visitors = np.flatnonzero((home != number) & (gap - origin <= search.reach * (limit - origin)))
+        for part in _in_parts(visitors, ROUGH_PAIRS_AT_ONCE // len(box.rows) + 1):
+            room = (limit[part] * (1 + 1e-12) + 1 - gap[part]) / per_unit[part]
+            plots, rows, distances = box.pairs_within(asked.take(part, axis=1), room)
+            if len(plots):
+                n_offers = np.bincount(plots)
+                (offered,) = n_offers.nonzero()
+                offers = np.full((len(offered), n_offers.max()), NOT_FOUND)
+                offers[np.arange(offers.shape[1]) < n_offers[offered, None]] = ranked(part[plots], rows, distances)
+                keep_best(part[offered], offers)
     best.sort(axis=1)
     steps = origin[:, None] + best // n_cases
     return np.where((best < NOT_FOUND) & (steps <= limit[:, None]), best % n_cases, -1), steps / per_unit[:, None]
