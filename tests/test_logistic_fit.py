@@ -2,10 +2,12 @@
 
 import numpy as np
 
+from sillon.domain import LABEL
 from sillon.operators import learners, logistic_fit
 from sillon.operators.learners import HoldOut
 from sillon.sources.tables import read_harvests
 from tests.builders import harvests, write_tables
+from tests.solvers import newton_logistic
 
 
 def probabilities(data, model):
@@ -23,6 +25,13 @@ def test_a_dozen_passes_reach_the_optimum(spark, awkward_dir, monkeypatch):
     np.testing.assert_allclose(found.influences, expected.influences, atol=1e-4)
     np.testing.assert_allclose(probabilities(data, found), probabilities(data, expected), atol=1e-4)
 
+    rows = data.side("train").toArrow().sort_by("row_id")
+    cells = data.encoder.matrix(data.side("train"), "row_id").toArrow()
+    scaled = np.zeros((len(rows), len(data.encoder.features)))
+    scaled[np.searchsorted(rows["row_id"], cells["row_id"]), cells["feature_no"].to_numpy()] = cells["logistic_value"]
+    _, optimum = newton_logistic(scaled, rows[LABEL].to_numpy())
+    assert np.abs(found.influences - optimum).max() < min(1e-8, np.abs(expected.influences - optimum).max())
+
 
 def test_a_step_that_overshoots_is_shortened(spark, tmp_path, monkeypatch):
     rows = [{"bonne_recolte": 0, "altitude_m": 3000.0}] * 5 + [{"bonne_recolte": 1, "altitude_m": 900.0}] * 995
