@@ -1,5 +1,7 @@
 """Newton's method for the logistic model, against MLlib's fit of the same rows."""
 
+import tracemalloc
+
 import numpy as np
 
 from sillon.domain import LABEL
@@ -39,3 +41,30 @@ def test_a_step_that_overshoots_is_shortened(spark, tmp_path, monkeypatch):
     found = learners.fit_logistic(data)
     monkeypatch.setattr(logistic_fit, "MAX_FEATURES", 0)
     np.testing.assert_allclose(probabilities(data, found), probabilities(data, learners.fit_logistic(data)), atol=1e-4)
+
+
+def test_the_sums_are_exact_without_a_cell_for_every_row_and_indicator(spark, tmp_path, monkeypatch):
+    rows = [
+        {"bonne_recolte": no % 3 % 2, "province": f"P{no % 199}", "culture": f"C{no % 31}", "nb_menages": no % 50}
+        for no in range(10_000)
+    ]
+    data = HoldOut.for_training(read_harvests(spark, write_tables(tmp_path, harvests=harvests(rows))))
+    examples = data.logistic_examples().collect()
+    features = np.array([np.r_[1, example.features.toArray()] for example in examples])
+    weights = np.random.default_rng(0).normal(0, 0.3, features.shape[1])
+    good, labels = 1 / (1 + np.exp(-features @ weights)), np.array([example.label for example in examples])
+
+    blocks = logistic_fit.packed_examples(data.packed, data.encoder)
+    steps, run = [], blocks.mapInArrow
+    monkeypatch.setattr(blocks, "mapInArrow", lambda step, schema: steps.append(step) or run(step, schema))
+    loss, gradient, curvature = logistic_fit._summing(blocks, data.encoder)(weights)
+    np.testing.assert_allclose(loss, -np.log(np.where(labels, good, 1 - good)).sum(), rtol=1e-12)
+    np.testing.assert_allclose(gradient, (good - labels) @ features, atol=1e-9)
+    np.testing.assert_allclose(curvature, features.T * (good * (1 - good)) @ features, atol=1e-9)
+
+    batches = blocks.toArrow().to_batches()
+    tracemalloc.start()
+    list(steps[0](batches))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak < features.nbytes / 2
