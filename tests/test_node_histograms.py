@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from sillon.operators import node_histograms
 from sillon.operators.node_histograms import HistogramCounter, deflate, inflate, nodes_to_count
 from sillon.operators.split_counts import NODE, OPEN, Block, SplitSearch, replaced
 
@@ -40,3 +41,21 @@ def test_counting_the_smaller_siblings_gives_the_counts_of_all_open_nodes(widths
 def test_counts_of_any_size_survive_a_shuffle(largest):
     counts = np.array([[0, largest, largest // 3], [largest // 2, 0, 0]])
     assert np.array_equal(inflate(deflate(counts), 2, 3), counts)
+
+
+def test_the_rows_of_hundreds_of_nodes_are_listed_in_one_go(monkeypatch):
+    draw, depth, n_rows = np.random.default_rng(0), 10, 70_001
+    codes, labels = draw.integers(2, size=(depth, n_rows)), draw.integers(2, size=n_rows)
+    block = Block((2 * codes + labels).astype(np.uint8), draw.integers(2**32, size=n_rows, dtype=np.uint32))
+    tests = np.array([(column, column, 1, 2) for column in range(depth)])
+    search = SplitSearch(np.full(depth, 2), *tests.T, depth, depth, depth + 1, bootstrap=True, seed=42)
+    tree = np.array([(7, node, node.bit_length() - 1, 2, 1) for node in range(1, 2 << depth)], NODE)
+    tree["test"][tree["test"] == depth] = OPEN
+    listings, listed = [], node_histograms._listed
+    monkeypatch.setattr(node_histograms, "_listed", lambda bits: listings.append(bits) or listed(bits))
+
+    expected, leaves = np.zeros((2**depth, 2, 2 * depth), int), 2 ** np.arange(depth)[::-1] @ codes
+    for column in range(depth):
+        np.add.at(expected, (leaves, labels, 2 * column + codes[column]), search.draw(7, block))
+    assert np.array_equal(HistogramCounter(search, block).count(tree, nodes_to_count(tree)), expected[::2])
+    assert len(listings) == 1
