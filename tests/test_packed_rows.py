@@ -2,8 +2,9 @@
 
 import pytest
 
+from sillon import runtime
 from sillon.domain import MODELS
-from sillon.operators import learners
+from sillon.operators import learners, packed_rows
 from sillon.operators.learners import HoldOut, TrainingSettings
 from sillon.sources.tables import read_harvests
 from tests.builders import harvests, write_tables
@@ -50,3 +51,14 @@ def test_a_tally_teaches_the_encoder_the_same_as_the_rows(survey):
     assert (found.fills, found.levels) == (expected.fills, expected.levels)
     for name, scaling in expected.scaling.items():
         assert found.scaling[name] == pytest.approx(scaling, rel=1e-9)
+
+
+def test_the_blocks_of_one_large_file_are_dealt_whole_to_many_tasks(spark, survey, monkeypatch):
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 100)
+    monkeypatch.setattr(packed_rows, "MIN_TASK_ROWS", 1)
+    with runtime.setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "10"):
+        packed = HoldOut.for_training(survey).packed
+    tallied = packed.tally(["saison"]).selectExpr("spark_partition_id() AS task", packed_rows.COPIES)
+    sizes = [size for _, size in tallied.groupBy("task").sum(packed_rows.COPIES).collect()]
+    assert (sum(sizes), packed.blocks.count()) == (1600, 160)
+    assert max(sizes) <= 100
