@@ -7,7 +7,7 @@ from sillon.domain import MODELS
 from sillon.operators import learners, packed_rows
 from sillon.operators.learners import HoldOut, TrainingSettings
 from sillon.sources.tables import read_harvests
-from tests.builders import harvests, write_tables
+from tests.builders import harvests, rows_of, write_tables
 
 TINY = TrainingSettings(tree_depth=2, forest_trees=2, forest_depth=2)
 
@@ -62,3 +62,11 @@ def test_the_blocks_of_one_large_file_are_dealt_whole_to_many_tasks(spark, surve
     sizes = [size for _, size in tallied.groupBy("task").sum(packed_rows.COPIES).collect()]
     assert (sum(sizes), packed.blocks.count()) == (1600, 160)
     assert max(sizes) <= 100
+
+
+@pytest.mark.parametrize(("depth", "n_nodes"), [(0, 1), (1, 3)])
+def test_the_root_is_sized_and_split_in_the_same_pass(survey, passes, depth, n_nodes):
+    data = HoldOut.for_training(survey)
+    nodes = rows_of(learners.fit_tree(data, depth, 256).nodes, "node_path")
+    assert (len(nodes), nodes[0]["n_samples"], nodes[0]["n_good"]) == (n_nodes, 1600, data.encoder.n_good)
+    assert sum("codes" in columns for columns in passes) == 1
