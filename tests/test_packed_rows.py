@@ -4,7 +4,7 @@ import pytest
 
 from sillon import runtime
 from sillon.domain import MODELS
-from sillon.operators import learners, packed_rows
+from sillon.operators import learners, packed_rows, tree_growth
 from sillon.operators.learners import HoldOut, TrainingSettings
 from sillon.sources.tables import read_harvests
 from tests.builders import harvests, rows_of, write_tables
@@ -70,3 +70,15 @@ def test_the_root_is_sized_and_split_in_the_same_pass(survey, passes, depth, n_n
     nodes = rows_of(learners.fit_tree(data, depth, 256).nodes, "node_path")
     assert (len(nodes), nodes[0]["n_samples"], nodes[0]["n_good"]) == (n_nodes, 1600, data.encoder.n_good)
     assert sum("codes" in columns for columns in passes) == 1
+
+
+def test_more_rows_in_deep_branches_make_more_tasks(survey, monkeypatch):
+    data = HoldOut.for_training(survey)
+    expected = rows_of(learners.fit_tree(data, 3, 256).nodes, "node_path")
+    n_rows = sum(node["n_samples"] for node in expected if len(node["node_path"]) == 1 and not node["is_leaf"])
+    counts, deal = [], type(survey).repartition
+    monkeypatch.setattr(type(survey), "repartition", lambda rows, *how: counts.append(how[0]) or deal(rows, *how))
+    monkeypatch.setattr(tree_growth, "BRANCH_DEPTH", 1)
+    monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
+    assert rows_of(learners.fit_tree(data, 3, 256).nodes, "node_path") == expected
+    assert 20 * min(counts) >= n_rows > 0
