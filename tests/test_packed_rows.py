@@ -82,3 +82,11 @@ def test_more_rows_in_deep_branches_make_more_tasks(survey, monkeypatch):
     monkeypatch.setattr(runtime, "ROWS_PER_TASK", 20)
     assert rows_of(learners.fit_tree(data, 3, 256).nodes, "node_path") == expected
     assert 20 * min(counts) >= n_rows > 0
+
+
+def test_rows_are_scored_from_the_survey_and_not_from_a_stored_copy(survey):
+    data = HoldOut.for_training(survey)
+    scored = learners.predictions(data, learners.fit_tree(data, 2, 256))
+    assert scored.inputFiles() == survey.inputFiles()
+    leaves = scored.where("split = 'train'").groupBy("probability").avg("bonne_recolte").collect()
+    assert len(leaves) > 1 and all(probability == pytest.approx(share) for probability, share in leaves)
