@@ -147,7 +147,7 @@ def report_files(
 ) -> DataFrame:
     """Publish each request's report as an HTML file of its own, and return the files as read back."""
     output_dir = output_dir or new_folder(spark, "reports")
-    publish_reports(_report_pages(spark, data_dir, models_dir, index_dir), output_dir)
+    publish_reports(_report_pages(spark, data_dir, models_dir, index_dir), output_dir, dealt=True)
     return reports_of(read_requests(spark, data_dir), output_dir)
 
 
@@ -158,6 +158,7 @@ def fetch_reports(spark: SparkSession, reports_folder: str, request_ids: Sequenc
 
 
 def _report_pages(spark: SparkSession, data_dir: str, models_dir: str | None, index_dir: str | None) -> DataFrame:
+    """The page of each request, partitioned by ``request_id``."""
     assessed, aucs = concurrently(
         spark,
         lambda: forms.assess(*serving_inputs(spark, data_dir, models_dir, index_dir)),

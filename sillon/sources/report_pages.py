@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 
 from sillon.operators.html_report import shown_verdict
+from sillon.runtime import task_count
 from sillon.sources.text_files import fetch_text_files, in_subfolder, publish_text_files
 
 FOLDER = "report_pages"
@@ -10,14 +11,19 @@ FILE_NAME = "concat('rapport_prediction_agricole_', request_id, '.html')"
 _PATH = f"{in_subfolder('request_id', FILE_NAME)} AS path"
 
 
-def publish_reports(pages: DataFrame, output_dir: str) -> None:
-    """Write the ``html`` of each ``request_id``, replacing the folder's earlier reports."""
-    publish_text_files(pages.selectExpr(_PATH, "0 AS place", "html AS text"), f"{output_dir}/{FOLDER}")
+def publish_reports(pages: DataFrame, output_dir: str, dealt: bool = False) -> None:
+    """Write the ``html`` of each ``request_id``, replacing the folder's earlier reports.
+
+    Pages that are ``dealt`` to partitions by their id are written where they are.
+    """
+    publish_text_files(pages.selectExpr(_PATH, "0 AS place", "html AS text"), f"{output_dir}/{FOLDER}", dealt)
 
 
 def reports_of(requests: DataFrame, output_dir: str) -> DataFrame:
     """The published report of each ``request_id``, once. An id without one gives no row."""
-    wanted = requests.select("request_id").distinct().selectExpr("request_id", _PATH)
+    # Ids take so few bytes that Spark would have a single task open a great many files.
+    ids = requests.select("request_id").repartition(task_count(requests.sparkSession), "request_id")
+    wanted = ids.distinct().selectExpr("request_id", _PATH)
     return fetch_text_files(wanted, f"{output_dir}/{FOLDER}").selectExpr(
         "request_id",
         f"{FILE_NAME} AS file_name",

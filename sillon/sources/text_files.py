@@ -5,12 +5,13 @@ from itertools import chain, groupby
 from operator import itemgetter
 
 import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sillon.runtime import task_count
 from sillon.sources.storage import new_directory, published, replacing, uri_of
-from sillon.sources.task_files import open_file, write_file
+from sillon.sources.task_files import write_file
 
 SUBFOLDERS = 256
 
@@ -20,10 +21,11 @@ def in_subfolder(number: str, name: str) -> str:
     return f"concat(pmod(xxhash64(bigint({number})), {SUBFOLDERS}), '/', {name})"
 
 
-def publish_text_files(parts: DataFrame, folder: str) -> None:
+def publish_text_files(parts: DataFrame, folder: str, dealt: bool = False) -> None:
     """Replace ``folder`` by a UTF-8 file for each relative ``path``, made of its ``text`` in order of ``place``.
 
-    A file is streamed from Spark's external sort, so it need not fit in memory.
+    A file is streamed from Spark's external sort, so it need not fit in memory. Parts that are
+``dealt`` already, with all of a file in one partition, are not shuffled again.
     """
     spark = parts.sparkSession
     with replacing(spark, folder) as target:
@@ -31,11 +33,12 @@ def publish_text_files(parts: DataFrame, folder: str) -> None:
 
         def write_files(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = chain.from_iterable(zip(batch["path"].to_pylist(), batch["text"].to_pylist()) for batch in batches)
+            files, root = fs.FileSystem.from_uri(uri)
             for path, own in groupby(rows, itemgetter(0)):
-                write_file(f"{uri}/{path}", map(itemgetter(1), own))
+                write_file(f"{root}/{path}", map(itemgetter(1), own), files)
             yield from ()
 
-        in_order = parts.repartition(task_count(spark), "path").sortWithinPartitions("path", "place")
+        in_order = (parts if dealt else parts.repartition(task_count(spark), "path")).sortWithinPartitions("path", "place")
         written = in_order.selectExpr("path", "binary(text) AS text").mapInArrow(write_files, "path STRING")
         written.write.format("noop").mode("append").save()
 
@@ -44,15 +47,16 @@ def fetch_text_files(wanted: DataFrame, folder: str) -> DataFrame:
     """The rows whose relative ``path`` is a file in the folder, with its ``content``. Nothing is listed."""
     uri = uri_of(wanted.sparkSession, published(wanted.sparkSession, folder) or folder)
 
-    def read(path: str) -> bytes | None:
+    def read(files: fs.FileSystem, path: str) -> bytes | None:
         try:
-            with open_file(f"{uri}/{path}") as stream:
+            with files.open_input_file(path) as stream:
                 return stream.read()
         except FileNotFoundError:
             return None
 
     @F.arrow_udf("binary")
     def read_files(paths: pa.Array) -> pa.Array:
-        return pa.array(map(read, paths.to_pylist()), pa.binary())
+        files, root = fs.FileSystem.from_uri(uri)
+        return pa.array((read(files, f"{root}/{path}") for path in paths.to_pylist()), pa.binary())
 
     return wanted.withColumn("content", read_files.asNondeterministic()("path")).where("content IS NOT NULL")
