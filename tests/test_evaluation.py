@@ -101,3 +101,13 @@ def test_more_scores_are_sorted_by_more_tasks(spark, monkeypatch):
     curve = roc.exact_curve(rows).selectExpr("spark_partition_id() AS task").toArrow()
     assert len(curve) == 1001 * len(MODELS)
     assert np.bincount(curve["task"]).max() < 300
+
+
+def test_more_scores_are_grouped_by_more_tasks(spark):
+    rows = scored(spark, [((place + 1) / 1002, 1, 1) for place in range(1000)]).repartition(8)
+    tallies = roc.score_tallies(rows, 16)
+    for grouped in (tallies, roc.score_groups(tallies, 16)):
+        found = grouped.selectExpr("spark_partition_id() AS task", "good + bad AS size").toArrow()
+        sizes = np.bincount(found["task"], found["size"])
+        assert sizes.sum() == 2000 * len(MODELS) and sizes.max() < sizes.sum() / 5
+    assert len(found) == 1000 * len(MODELS)
