@@ -21,6 +21,7 @@ MIN_BOX_CASES = 384
 PAIRS_AT_ONCE = 32_768
 ROUGH_PAIRS_AT_ONCE = 131_072
 PLOTS_AT_ONCE = 8_192
+VALUES_AT_ONCE = 32_768
 
 
 @dataclass(frozen=True)
@@ -42,8 +43,9 @@ class CellSearch:
         cases = cases.sort_by("row_id")
         axes = [*self.scaled, *self.flags, *self.names]
         caps = np.array([self.names.get(axis, np.inf) for axis in axes])
-        points = np.array([self._coordinates(axis, plots, cases) for axis in axes])
-        asked, known = points[:, : len(plots)].copy(), points[:, len(plots) :].copy()
+        asked, known = np.empty((len(axes), len(plots))), np.empty((len(axes), len(cases)))
+        for place, axis in enumerate(axes):
+            asked[place], known[place] = np.split(self._coordinates(axis, plots, cases), [len(plots)])
         radius = plots["radius"].to_numpy()
         measurable = plots["measurable"].to_numpy()
         usual = {axes.index(f): plots[f"usual_{f}"].to_numpy() * w for f, w in self.flags.items()}
@@ -60,7 +62,10 @@ class CellSearch:
                 eligible[axis, np.isnan(eligible[axis])] = fills[members[0]]
             # Small boxes take time to make, which only many plots repay.
             box_size = max(MIN_BOX_CASES, 64 * math.isqrt(len(rows) // len(members)))
-            boxes = list(_boxes(eligible, rows, caps, box_size, self.count))
+            halving = _boxes(eligible, rows, caps, box_size, self.count)
+            # This copy of the cases can then be freed as soon as it is halved.
+            del eligible
+            boxes = list(halving)
             for part in _in_parts(members, PLOTS_AT_ONCE):
                 found = _nearest(asked.take(part, axis=1), radius[part], boxes, len(cases), self)
                 chosen[part], distances[part] = found
@@ -153,8 +158,10 @@ def _boxes(
         if len(rows) <= size:
             yield _Box(points, rows, caps)
             continue
-        shifted = points - points[:, :1]
-        values = shifted[np.minimum(shifted.std(axis=1), caps / 2).argmax()]
+        few_axes = _in_parts(points, VALUES_AT_ONCE // len(rows) + 1)
+        spreads = np.concatenate([(axes - axes[:, :1]).std(axis=1) for axes in few_axes])
+        widest = np.minimum(spreads, caps / 2).argmax()
+        values = points[widest] - points[widest, 0]
         below = values < values.mean()
         if below.any():
             pending += [(points.compress(side, axis=1), rows[side]) for side in (below, ~below)]

@@ -1,5 +1,7 @@
 """The search within one cell: exact, though few pairs are measured exactly."""
 
+import tracemalloc
+
 import numpy as np
 import pyarrow as pa
 
@@ -29,3 +31,15 @@ def test_the_grid_rules_out_most_pairs_and_no_neighbour(monkeypatch):
         steps = np.rint(np.abs(cases - plot).sum(axis=1) * 1e9)
         assert [one["row_id"] for one in neighbours] == np.argsort(steps, kind="stable")[:25].tolist()
     assert sum(measured) < 800 * len(plots)
+
+
+def test_a_large_cell_is_searched_with_few_copies_of_its_cases():
+    cases = np.random.default_rng(0).random((100_000, len(AXES)))
+    asked = table_of(cases[:50], radius=np.inf, measurable=True, same_province=True, same_crop=True)
+    known = table_of(cases, label=1)
+    tracemalloc.start()
+    found = cell_search.CellSearch(AXES, {}, {}, "label", 25, 1.0).run(asked, known)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert [neighbours[0]["row_id"] for neighbours in found["neighbours"].to_pylist()] == list(range(50))
+    assert peak < 4.5 * cases.nbytes
