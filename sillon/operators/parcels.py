@@ -21,17 +21,20 @@ def in_parcels(rows: DataFrame, keys: Sequence[str], n_keys: int) -> tuple[DataF
     """The integer ``keys``, never null, with ``parcel``s of their rows, and a function that unpacks these in a task."""
     schema, at_once = to_arrow_schema(rows.drop(*keys).schema), ROWS_AT_ONCE
 
-    def pack(batch: pa.RecordBatch) -> pa.RecordBatch:
-        values = np.array([batch[key].to_numpy() for key in keys])
-        order = np.lexsort(values)
-        values, contents = values[:, order], batch.select(schema.names).cast(schema).take(order)
-        starts = np.union1d(np.flatnonzero(np.diff(values).any(axis=0)) + 1, np.arange(0, len(order), PARCEL_ROWS))
+    def pack(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        order = np.lexsort([batch[key].to_numpy() for key in keys])
+        for start in range(0, len(order), PARCEL_ROWS):
+            yield pack_sorted(batch.take(order[start : start + PARCEL_ROWS]))
+
+    def pack_sorted(batch: pa.RecordBatch) -> pa.RecordBatch:
+        values, contents = np.array([batch[key].to_numpy() for key in keys]), batch.select(schema.names).cast(schema)
+        starts = np.r_[0, np.flatnonzero(np.diff(values).any(axis=0)) + 1]
         sizes, parcels = [], []
-        for start, end in zip(starts, [*starts[1:], len(order)]):
+        for start, end in zip(starts, [*starts[1:], len(batch)]):
             plain = contents[start:end].serialize()
             sizes.append(plain.size)
             parcels.append(pa.compress(plain, "zstd", asbytes=True))
-        fields = [*(batch[key].take(order[starts]) for key in keys), sizes, parcels]
+        fields = [*(batch[key].take(starts) for key in keys), sizes, parcels]
         return pa.record_batch(fields, [*keys, "n_bytes", "parcel"])
 
     def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -40,9 +43,10 @@ def in_parcels(rows: DataFrame, keys: Sequence[str], n_keys: int) -> tuple[DataF
             waiting.append(batch)
             if sum(map(len, waiting)) >= at_once:
                 batch, waiting = pa.concat_batches(waiting), []
-                yield pack(batch)
+                yield from pack(batch)
         if sum(map(len, waiting)):
-            yield pack(pa.concat_batches(waiting))
+            batch, waiting = pa.concat_batches(waiting), []
+            yield from pack(batch)
 
     def unpack(parcels: pa.Table) -> pa.Table:
         sized = zip(parcels["parcel"], parcels["n_bytes"].to_pylist())

@@ -1,5 +1,6 @@
 """Parcels hold every row under its own key, whatever the number of keys."""
 
+import pyarrow as pa
 import pytest
 
 from sillon.operators import parcels
@@ -19,3 +20,19 @@ def test_parcels_are_few_and_lose_nothing(spark, monkeypatch, keys_at_once):
         for b in (0, 1):
             own, expected = (t.filter((t["a"].to_numpy() == a) & (t["b"].to_numpy() == b)) for t in (packed, rows))
             assert unpack(own).sort_by("id").to_pylist() == expected.drop_columns(["a", "b"]).to_pylist()
+
+
+def test_packing_holds_no_sorted_copy_of_all_rows(spark, monkeypatch):
+    rows = spark.range(300_000).selectExpr("id % 7 AS a", *(f"id / {n} AS x{n}" for n in range(1, 6)))
+    batches, steps, held, compress = rows.toArrow().to_batches(), [], [], pa.compress
+    monkeypatch.setattr(rows, "mapInArrow", lambda step, _: steps.append(step))
+    parcels.in_parcels(rows, ["a"], 7)
+
+    def watched(*what, **how):
+        held.append(pa.total_allocated_bytes())
+        return compress(*what, **how)
+
+    monkeypatch.setattr(pa, "compress", watched)
+    before = pa.total_allocated_bytes()
+    list(steps[0](batches))
+    assert max(held) - before < 1.3 * sum(batch.nbytes for batch in batches)
