@@ -111,3 +111,14 @@ def test_more_scores_are_grouped_by_more_tasks(spark):
         sizes = np.bincount(found["task"], found["size"])
         assert sizes.sum() == 2000 * len(MODELS) and sizes.max() < sizes.sum() / 5
     assert len(found) == 1000 * len(MODELS)
+
+
+def test_ties_count_half_when_their_tallies_are_left_apart(spark):
+    metrics = evaluation.model_metrics(scored(spark, LEAVES).repartition(8))
+    won = sum(
+        good * bad * ((high > low) + (high == low) / 2) for high, _, good in LEAVES for low, bad, _ in LEAVES
+    )
+    _, n_bad, n_good = np.sum(LEAVES, axis=0)
+    assert [row["auc"] for row in rows_of(metrics)] == [won / (n_good * n_bad)] * len(MODELS)
+    plan = metrics._jdf.queryExecution().executedPlan().toString()
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "probability#" in line]
