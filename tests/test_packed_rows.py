@@ -4,7 +4,7 @@ import pytest
 
 from sillon import runtime
 from sillon.domain import MODELS
-from sillon.operators import learners, packed_rows, tree_growth
+from sillon.operators import learners, packed_rows, tree_growth, tuning
 from sillon.operators.learners import HoldOut, TrainingSettings
 from sillon.sources.tables import read_harvests
 from tests.builders import harvests, rows_of, write_tables
@@ -90,3 +90,10 @@ def test_rows_are_scored_from_the_survey_and_not_from_a_stored_copy(survey):
     assert scored.inputFiles() == survey.inputFiles()
     leaves = scored.where("split = 'train'").groupBy("probability").avg("bonne_recolte").collect()
     assert len(leaves) > 1 and all(probability == pytest.approx(share) for probability, share in leaves)
+
+
+def test_folds_share_one_conversion_and_still_learn_from_the_other_folds_alone(survey, passes, monkeypatch):
+    shared = rows_of(tuning.cross_validate(survey, TINY, folds=2), "fold_no")
+    assert sum("province" in columns for columns in passes) == 1
+    monkeypatch.setattr(tuning, "HoldOut", lambda rows, _: HoldOut(rows))
+    assert shared == rows_of(tuning.cross_validate(survey, TINY, folds=2), "fold_no")
